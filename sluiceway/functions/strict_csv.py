@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 NULL_MARKER = r"\N"
 
+# Quotes are escaped by doubling. Without the second option the parser drops NUL characters.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # RFC 4180: a quoted field with doubled quotes inside, or a bare one without quotes and commas.
 TEXT_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 
@@ -22,7 +25,7 @@ def split_record(line: Column, schema: T.StructType) -> Column:
     """A struct with the text of each field, or null unless the line has the schema's shape."""
     shape = r"\A" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
     texts = ", ".join(f"`{name}` string" for name in schema.names)
-    return F.from_csv(F.when(line.rlike(shape), line), texts, {"escape": '"'})
+    return F.from_csv(F.when(line.rlike(shape), line), texts, QUOTING)
 
 
 def typed_fields(record: Column, schema: T.StructType) -> dict[str, Column]:

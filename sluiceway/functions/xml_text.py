@@ -2,7 +2,7 @@
 
 Spark's ``xpath`` functions fail the job on a malformed document, and ``from_xml`` checks neither
 the root's name nor what follows it. So documents are parsed here by the standard library, once
-each, in Arrow batches. External entities are never fetched.
+each, in Arrow batches. External entities are never fetched; a document that uses one is unreadable.
 """
 
 from __future__ import annotations

@@ -5,3 +5,24 @@ that stores something takes an ``output`` folder or a ``database`` and by defaul
 in shared scratch space. The ``..._SQL`` constant beside a job states its result in DuckDB's SQL,
 which the tests compare it with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job in this package, by the name of its function."""
+    jobs = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            own = function.__module__ == module.__name__ and not name.startswith("_")
+            if own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                jobs[name] = function
+    return jobs

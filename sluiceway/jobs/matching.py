@@ -186,15 +186,17 @@ def load_during_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "job_records")
         .where(F.col("job_status") == "ERROR")
         .select(
-            "record_id",
+            F.col("record_id").alias("id"),
             engine_of_job().alias("engine_info"),
             F.col("start_time").alias("start"),
             F.col("emitted_at").alias("end"),
         )
     )
-    requests = read_table(spark, data_dir, "instructions").withColumnRenamed("received_at", "at")
-    return count_in_spans(failures, requests, ["engine_info"], "record_id").select(
-        "record_id",
+    requests = read_table(spark, data_dir, "instructions").withColumnsRenamed(
+        {"request_id": "id", "received_at": "at"}
+    )
+    return count_in_spans(failures, requests, ["engine_info"]).select(
+        F.col("id").alias("record_id"),
         "engine_info",
         F.col("n_points").alias("requests_during"),
         F.col("last_point").alias("last_received_at"),

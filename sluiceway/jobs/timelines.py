@@ -110,10 +110,10 @@ def running_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     running = W.SlicedWindow(log, ["account_id"], ["accessed_at", "access_id"]).add(
         log.distinct(), charged=W.running_sum(F.col("charge")), sizes=W.recent(F.col("n_bytes"), 5)
     )
-    last_day = log.withColumns(
-        {"start": time - F.lit(timedelta(days=1)), "end": time + F.lit(timedelta(microseconds=1))}
-    )
-    counts = count_in_spans(last_day, log.withColumn("at", time), ["account_id"], "access_id")
+    points = log.withColumnsRenamed({"access_id": "id", "accessed_at": "at"})
+    day, tick = F.lit(timedelta(days=1)), F.lit(timedelta(microseconds=1))
+    last_day = points.withColumns({"start": F.col("at") - day, "end": F.col("at") + tick})
+    counts = count_in_spans(last_day, points, ["account_id"]).withColumnRenamed("id", "access_id")
     sizes = F.array_compact("sizes")
     size_sum = F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size)
     return running.join(counts, ["account_id", "access_id"]).select(

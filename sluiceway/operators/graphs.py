@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         labels = cut_lineage(_relabel(merges.pop(), "component", labels))
-    return labels
+    return labels.select("node", "component")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -9,40 +9,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators import windows as W
 
 
-def count_in_spans(
-    spans: DataFrame, points: DataFrame, keys: Sequence[str], span_id: str
-) -> DataFrame:
+def count_in_spans(spans: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each span, the points of its key from ``start`` (included) to ``end`` (excluded).
 
-    ``spans`` has ``keys``, ``span_id``, ``start`` and ``end``; copies of a span count once.
-    ``points`` has ``keys`` and ``at``. The result has ``keys``, ``span_id``, ``n_points`` and
+    ``spans`` has ``keys``, ``id``, ``start`` and ``end``; ``points`` has ``keys``, ``id`` and
+    ``at``. Copies count once. The result has a span's ``keys`` and ``id``, ``n_points``, and
     ``last_point``, the greatest ``at`` counted.
     """
     edges = F.array(
         F.struct(F.col("start").alias("at"), F.lit(-1).alias("sign")),
         F.struct(F.greatest("start", "end").alias("at"), F.lit(1).alias("sign")),
     )
-    probes = spans.select(*keys, span_id, F.inline(edges), F.lit(False).alias("is_point"))
-    marks = probes.unionByName(
-        points.select(*keys, "at", F.lit(True).alias("is_point")), allowMissingColumns=True
+    is_point = F.col("is_point")
+    marks = spans.select(*keys, "id", F.inline(edges), F.lit(False).alias("is_point")).union(
+        points.select(*keys, "id", "at", F.lit(0), F.lit(True))
     )
-    # Probes sort before the points of their instant, so each sees the strictly earlier ones.
-    order = ["at", "is_point", span_id, "sign"]
-    swept = W.SlicedWindow(marks, keys, order).add(
-        marks.groupBy(*keys, *order).agg(F.count_if("is_point").alias("n")),
-        earlier=W.running_sum(F.col("n")),
-        latest=W.last_known(F.when(F.col("is_point"), F.col("at"))),
+    # The edges of spans sort before the points of their instant, so each sees the earlier ones.
+    swept = W.SlicedWindow(marks, keys, ["at", "is_point", "id", "sign"]).add(
+        marks.distinct(),
+        earlier=W.running_sum(is_point.cast("int")),
+        latest=W.last_known(F.when(is_point, F.col("at"))),
     )
     n_points = F.sum(F.col("sign") * F.col("earlier"))
     return (
-        swept.where(~F.col("is_point"))
-        .groupBy(*keys, span_id)
+        swept.where(~is_point)
+        .groupBy(*keys, "id")
         .agg(n_points.alias("n_points"), F.when(n_points > 0, F.max("latest")).alias("last_point"))
     )
 
@@ -115,6 +112,6 @@ def number_sessions(
     """Add ``session_no``, which counts from 1 and rises after each pause longer than ``gap``."""
     timeline = W.SlicedWindow(events, keys, [time, event_id])
     paced = timeline.add(events, _before=W.previous(F.col(time)))
-    opens: Column = F.coalesce(F.col(time) - F.col("_before") > F.lit(gap), F.lit(True))
+    opens = F.coalesce(F.col(time) - F.col("_before") > F.lit(gap), F.lit(True))
     numbered = timeline.add(paced, session_no=W.running_sum(opens.cast("int")))
     return numbered.select(*events.columns, "session_no")

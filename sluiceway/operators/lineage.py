@@ -41,7 +41,7 @@ def families(touches: DataFrame) -> DataFrame:
     sizes = labels.groupBy("component").agg(
         F.min("node").alias("family"), F.count("*").alias("size")
     )
-    return balanced_join(labels, sizes, ["component"], "left").drop("component")
+    return balanced_join(labels, sizes, ["component"], "left").select("node", "family", "size")
 
 
 def depths(touches: DataFrame, narrow_side: int = NARROW_SIDE) -> DataFrame:

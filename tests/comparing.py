@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -49,6 +52,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: Path) -> set[str]:
+    """The files below ``folder`` that Spark would read, as relative paths."""
+    paths = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
+    return {str(path) for path in paths if not any(part[0] in "._" for part in path.parts)}
+
+
 def _columns(fields: Iterable[pa.Field]) -> list[tuple]:
     return [(field.name, _shape(field.type)) for field in fields]
 
@@ -60,7 +75,8 @@ def _shape(data_type: pa.DataType) -> object:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    numbers = (value.as_integer_ratio() if isinstance(value, Decimal) else value for value in row)
+    exact = [repr(value) for value in numbers if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float) and not math.isnan(value)]
 
 
