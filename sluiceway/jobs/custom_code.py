@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -105,8 +106,8 @@ def request_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements of every submitted script, through a table function called from SQL."""
     requests = read_table(spark, data_dir, "instructions").select("request_id", "instruction")
     session = job_session(spark, {"requests": spread(requests)})
-    returns = "statement_no int, statement_text string"
-    user_code.register_table_function(session, "split_statements", split_statements, returns)
+    takes, returns = "script string", "statement_no int, statement_text string"
+    user_code.register_table_function(session, "split_statements", split_statements, takes, returns)
     statement = """
         SELECT request_id, statement_no, statement_text
         FROM requests, LATERAL split_statements(instruction)"""
@@ -132,7 +133,7 @@ def column_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     session = hive_session(spark)
     for name, class_name in HIVE_FUNCTIONS.items():
         register_compiled(session, name, class_name)
-    read_table(session, data_dir, "catalog_tables").createTempView("catalog_tables")
+    read_table(session, data_dir, "catalog_tables").createOrReplaceTempView("catalog_tables")
     return session.sql("""
         SELECT upper_case(col_type) AS type_name, add_up(1) AS n_columns
         FROM catalog_tables LATERAL VIEW each_entry(tbl_columns.col_type) AS col_type
@@ -176,31 +177,40 @@ def file_merge_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_code.map_batches(tables, _plan_merges, schema)
 
 
-def _smoothed_alone(jobs: pa.Table) -> np.ndarray:
-    seconds = pd.Series(jobs["take_time"].to_numpy(), dtype="float64")
-    return seconds.ewm(alpha=SMOOTHING, adjust=False).mean().to_numpy()
+class _Run(NamedTuple):
+    """Consecutive jobs, by their first and last smoothed values if nothing came before them."""
 
+    length: int
+    first: float
+    last: float
 
-def _summarise_run(jobs: pa.Table) -> tuple[int, float, float]:
-    """A run of jobs as its length and its first and last smoothed values, with nothing before it."""
-    smoothed = _smoothed_alone(jobs)
-    return len(smoothed), float(smoothed[0]), float(smoothed[-1])
 
+def _smoothed(jobs: pa.RecordBatch, carried: float | None = None) -> list[float]:
+    def blend(smoothed: float, seconds: float) -> float:
+        return SMOOTHING * seconds + (1 - SMOOTHING) * smoothed
 
-def _extend_run(earlier: tuple, later: tuple) -> tuple[int, float, float]:
-    (done, start, carried), (length, first, last) = earlier, later
-    return done + length, start, last + (1 - SMOOTHING) ** length * (carried - first)
+    seconds = map(float, jobs["take_time"].to_numpy())
+    return list(accumulate(seconds, blend, initial=carried))[-jobs.num_rows :]
 
 
-def _smooth(jobs: pa.Table, before: tuple | None) -> user_code.Columns:
-    """Smoothing is linear, so what came before a slice only adds a term that fades row by row."""
-    alone, steps = _smoothed_alone(jobs), np.arange(1, jobs.num_rows + 1)
-    done, _, carried = before or (0, None, alone[0])
+def _summarise_run(jobs: pa.RecordBatch) -> _Run:
+    smoothed = _smoothed(jobs)
+    return _Run(len(smoothed), smoothed[0], smoothed[-1])
+
+
+def _extend_run(earlier: _Run, later: _Run) -> _Run:
+    """Smoothing is linear, so what came before a run only adds a term that fades row by row."""
+    faded = (1 - SMOOTHING) ** later.length * (earlier.last - later.first)
+    return _Run(earlier.length + later.length, earlier.first, later.last + faded)
+
+
+def _smooth(jobs: pa.RecordBatch, before: _Run | None) -> user_code.Columns:
+    done, carried = (before.length, before.last) if before else (0, None)
     return {
         "record_id": jobs["record_id"],
         "user_name": jobs["user_name"],
-        "run_no": done + steps,
-        "smoothed_seconds": alone + (1 - SMOOTHING) ** steps * (carried - alone[0]),
+        "run_no": range(done + 1, done + jobs.num_rows + 1),
+        "smoothed_seconds": _smoothed(jobs, carried),
     }
 
 
@@ -238,7 +248,7 @@ SELECT * FROM smoothed
 """
 
 
-def _check_lifetime(records: pa.Table, accesses: pa.Table) -> user_code.Columns:
+def _check_lifetime(records: pa.RecordBatch, accesses: pa.RecordBatch) -> user_code.Columns:
     logged, strays = records.to_pydict(), None
     if records.num_rows:
         start, end = min(logged["start"]), max(logged["end"])

@@ -198,10 +198,11 @@ def enriched_access_stream(spark: SparkSession, data_dir: str, output: str | Non
     session = stream_session(spark)
     accounts = read_table(session, data_dir, "accounts").select("account_id", "user_name", "team")
     tables = read_table(session, data_dir, "catalog_tables").select("table_id", "db_name", "tbl_name")
+    so_far = read_table(session, data_dir, "table_accesses")
     enriched = (
         stream_table(session, data_dir, "table_accesses")
-        .transform(balanced_join, accounts, ["account_id"], "left")
-        .transform(balanced_join, tables, ["table_id"], "left")
+        .transform(balanced_join, accounts, ["account_id"], "left", sample_from=so_far)
+        .transform(balanced_join, tables, ["table_id"], "left", sample_from=so_far)
         .select("access_id", "n_bytes", "user_name", "team", "db_name", "tbl_name")
     )
     return _drain_to_folder(spark, "enriched_accesses", enriched, output)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import split_lines
+from sluiceway.operators.skew import HotKeys
 from sluiceway.plans.results import ResultStore
 from sluiceway.plans.statements import Statement, parse_variables, run_script, run_sql
-from sluiceway.session import move_to, scratch_folder
+from sluiceway.session import cut_lineage, move_to, scratch_folder
 from sluiceway.sources.tables import read_table, read_tables
 
 DAILY_VOLUME_STATEMENT = """
@@ -120,27 +121,40 @@ FROM instructions GROUP BY hour(received_at)
 """
 
 # The mean is compared in whole numbers, so that a size of exactly three times the mean stays out.
-# The hint lets adaptive execution split a hot table's accesses if the totals are too many to
-# broadcast: it cannot split a join that reuses the partitions of an aggregation.
 OVERSIZED_ACCESSES_STATEMENT = """
-WITH accesses AS (
-    SELECT DISTINCT access_id, table_id, job_key, n_bytes
-    FROM table_accesses WHERE n_bytes IS NOT NULL AND table_id IS NOT NULL)
+WITH totals AS (
+    SELECT table_id, table_piece, sum(count(*)) OVER whole AS n,
+           sum(sum(n_bytes::decimal(20))) OVER whole AS total
+    FROM accesses GROUP BY table_id, table_piece
+    WINDOW whole AS (PARTITION BY table_id))
 SELECT access_id, table_id, n_bytes, double(total) / n AS table_mean
-FROM accesses
-JOIN (SELECT /*+ REBALANCE */ table_id, count(*) AS n, sum(n_bytes::decimal(20)) AS total
-      FROM accesses GROUP BY table_id
-      HAVING table_id IN (SELECT table_id FROM catalog_tables)) USING (table_id)
+FROM accesses a
+JOIN (SELECT * FROM totals WHERE table_id IN (SELECT table_id FROM catalog_tables))
+    USING (table_id, table_piece)
 WHERE n_bytes::decimal(20) * n > :factor * total
-  AND NOT EXISTS (SELECT 1 FROM job_records
-                  WHERE job_records.job_key = accesses.job_key AND job_status = 'ERROR'
-                  GROUP BY job_records.job_key)
+  AND NOT EXISTS (SELECT 1 FROM failed_jobs f
+                  WHERE f.job_key = a.job_key AND f.job_piece = a.job_piece)
 """
 
 
 def oversized_accesses(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
-    """Accesses far above their listed table's mean size, by jobs that never failed."""
-    tables = read_tables(spark, data_dir, "table_accesses", "catalog_tables", "job_records")
+    """Accesses far above their listed table's mean size, by jobs that never failed.
+
+    The statement matches on a key and its piece, so a hot table or job is shared among tasks.
+    """
+    log = (
+        read_table(spark, data_dir, "table_accesses")
+        .select("access_id", "table_id", "job_key", "n_bytes")
+        .where(F.col("table_id").isNotNull() & F.col("n_bytes").isNotNull())
+    )
+    hot_tables, hot_jobs = HotKeys.find(log, ["table_id"]), HotKeys.find(log, ["job_key"])
+    failed = read_table(spark, data_dir, "job_records").where(F.col("job_status") == "ERROR")
+    accesses = hot_jobs.scatter(hot_tables.scatter(log.distinct(), "table_piece"), "job_piece")
+    tables = {
+        "accesses": cut_lineage(accesses),
+        "failed_jobs": hot_jobs.replicate(failed.select("job_key").distinct(), "job_piece"),
+        "catalog_tables": read_table(spark, data_dir, "catalog_tables"),
+    }
     return move_to(run_sql(spark, OVERSIZED_ACCESSES_STATEMENT, {"factor": factor}, tables), spark)
 
 

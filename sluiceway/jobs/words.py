@@ -25,19 +25,14 @@ def count_words_in_folder(
     return text.read_counts(spark, output_path, "word", "cnt")
 
 
-def unpack_text_files(files: DataFrame) -> str:
-    """Write each row of ``text_files`` as ``FILE_ID.txt`` and return the folder."""
-    folder = scratch_folder(files.sparkSession, "text_files")
-    name = F.concat(F.col("file_id").cast("string"), F.lit(".txt"))
-    rows = spread(files.select("file_id", "file_text"))
-    text.write_whole_files(rows, name, F.col("file_text"), folder)
+def _text_folder(spark: SparkSession, data_dir: str) -> str:
+    """A folder of text files with the lines of all ``text_files`` rows."""
+    folder = scratch_folder(spark, "texts")
+    texts = read_table(spark, data_dir, "text_files").select("file_text")
+    text.write_concatenated(spread(texts), "file_text", folder)
     return folder
 
 
-def _file_id(path: str) -> Column:
-    return F.regexp_extract(path, r"(-?[0-9]+)\.txt\z", 1).cast("bigint").alias("file_id")
-
-
 LINES_SQL = r"""
 SELECT file_id, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
 FROM (SELECT file_id,
@@ -61,9 +56,8 @@ FROM (SELECT file_id, line_no, string_split(regexp_replace(line, ' +$', ''), ' '
 
 def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the words of all text files and save the counts as text."""
-    folder = unpack_text_files(read_table(spark, data_dir, "text_files"))
     output = output or scratch_folder(spark, "word_counts")
-    return count_words_in_folder(spark, folder, output, files=None)
+    return count_words_in_folder(spark, _text_folder(spark, data_dir), output, files=None)
 
 
 WORD_COUNT_SQL = rf"""
@@ -73,31 +67,27 @@ SELECT word, count(*) AS cnt FROM ({TOKEN_POSITIONS_SQL}) GROUP BY word
 """
 
 
-def line_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the text files as lines and describe each file, to spot uploads that are not prose."""
-    folder = unpack_text_files(read_table(spark, data_dir, "text_files"))
-    lines = text.read_lines(spark, folder).select(_file_id("_metadata.file_name"), "value")
-    return lines.groupBy("file_id").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("value") == "").alias("empty_lines"),
-        F.max(F.length("value")).alias("longest_line"),
-    )
+def line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of the text files have each length, in characters."""
+    lines = text.read_lines(spark, _text_folder(spark, data_dir))
+    return lines.groupBy(F.length("value").alias("line_length")).agg(F.count("*").alias("lines"))
 
 
-LINE_STATISTICS_SQL = rf"""
+LINE_LENGTHS_SQL = rf"""
 WITH text_files AS (
     SELECT file_id, regexp_replace(file_text, '^\x{{FEFF}}', '') AS file_text FROM main.text_files)
-SELECT file_id, count(*) AS n_lines, count(*) FILTER (line = '') AS empty_lines,
-       max(length(line))::INT AS longest_line
-FROM ({LINES_SQL}) GROUP BY file_id
+SELECT length(line)::INT AS line_length, count(*) AS lines FROM ({LINES_SQL}) GROUP BY 1
 """
 
 
-def file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each non-empty text file whole and list its size and SHA-256."""
-    folder = unpack_text_files(read_table(spark, data_dir, "text_files"))
-    return text.read_whole_files(spark, folder).select(
-        _file_id("path"),
+def file_digests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each text as ``FILE_ID.txt``, then list the size and SHA-256 of each non-empty file."""
+    output = output or scratch_folder(spark, "text_files")
+    files = read_table(spark, data_dir, "text_files").select("file_id", "file_text")
+    name = F.concat(F.col("file_id").cast("string"), F.lit(".txt"))
+    text.write_whole_files(spread(files), name, F.col("file_text"), output)
+    return text.read_whole_files(spark, output).select(
+        F.regexp_extract("path", r"(-?[0-9]+)\.txt\z", 1).cast("bigint").alias("file_id"),
         F.length("content").cast("bigint").alias("n_bytes"),
         F.length(F.col("content").cast("string")).cast("bigint").alias("n_chars"),
         F.sha2("content", 256).alias("text_sha256"),

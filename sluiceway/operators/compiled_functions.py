@@ -28,6 +28,6 @@ def register_compiled(spark: SparkSession, name: str, class_name: str, jar: str
     """Make a Hive UDF, UDAF or UDTF callable from SQL in a ``hive_session``."""
     source = f" USING JAR {sql_string(jar)}" if jar else ""
     spark.sql(
-        f"CREATE TEMPORARY FUNCTION IDENTIFIER({sql_string(name)}) "
+        f"CREATE OR REPLACE TEMPORARY FUNCTION IDENTIFIER({sql_string(name)}) "
         f"AS {sql_string(class_name)}{source}"
     )

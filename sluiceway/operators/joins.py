@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,47 @@ JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 GRID_BLOCK_ROWS = 4096
 
 
+class LargeSide:
+    """The left side of equi-joins on ``keys`` that must not send a hot key to one task.
+
+    Its hot keys are looked for once, when a join first needs them. ``sample_from`` may name a
+    cheaper table with the same keys. For a stream it is a table of past rows; without one, a
+    stream's skewed batches are left to adaptive execution.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
+    ) -> None:
+        self._rows, self._keys, self._sample_from = rows, list(keys), sample_from or rows
+
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Broadcast ``other`` if its size is within the session's threshold; else shuffle.
+
+        In a shuffle each hot key is split into pieces, and the other side's rows for that key are
+        copied to every piece. An inner join does this in both directions.
+        """
+        if how not in JOIN_TYPES:
+            raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
+        rows, keys, salts = self._rows, self._keys, []
+        if rows.select(keys).dtypes != other.select(keys).dtypes:
+            raise ValueError(f"the keys {keys} must have the same types on both sides")
+        if fits_broadcast(other):
+            return rows.join(F.broadcast(other), keys, how)
+        other_hot = how == "inner" and HotKeys.find(other, keys)
+        if self._hot:
+            salts.append(salt := "_left_piece")
+            rows, other = self._hot.scatter(rows, salt), self._hot.replicate(other, salt)
+        if other_hot:
+            salts.append(salt := "_right_piece")
+            rows, other = other_hot.replicate(rows, salt), other_hot.scatter(other, salt)
+        return rows.join(other, keys + salts, how).drop(*salts)
+
+    @cached_property
+    def _hot(self) -> HotKeys | None:
+        source = self._sample_from
+        return None if source.isStreaming else HotKeys.find(source, self._keys)
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -22,46 +64,8 @@ def balanced_join(
     how: str = "inner",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on equal ``keys`` without sending a hot key to one task.
-
-    ``right`` is broadcast if its size is within the session's threshold. Otherwise both sides
-    are shuffled, with hot keys salted. They are looked for in ``sample_from``, a cheaper table
-    with the same keys as ``left``, if one is given. A stream cannot be sampled, so its skewed
-    batches are left to adaptive execution.
-    """
-    if how not in JOIN_TYPES:
-        raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
-    keys = list(keys)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), keys, how)
-    if left.isStreaming:
-        return left.join(right, keys, how)
-    left_hot = HotKeys.find(left if sample_from is None else sample_from, keys)
-    right_hot = HotKeys.find(right, keys) if how == "inner" else None
-    return salted_join(left, right, keys, how, left_hot, right_hot)
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    left_hot: HotKeys,
-    right_hot: HotKeys | None = None,
-) -> DataFrame:
-    """Split each side's hot keys into pieces and copy the other side's rows to every piece."""
-    if right_hot and how != "inner":
-        raise ValueError("only an inner join can split keys of its right side")
-    if left.select(*keys).dtypes != right.select(*keys).dtypes:
-        raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
-    salts = []
-    if left_hot:
-        salts.append("_left_piece")
-        left, right = left_hot.scatter(left, salts[-1]), left_hot.replicate(right, salts[-1])
-    if right_hot:
-        salts.append("_right_piece")
-        left, right = right_hot.replicate(left, salts[-1]), right_hot.scatter(right, salts[-1])
-    return left.join(right, [*keys, *salts], how).drop(*salts)
+    """A single ``LargeSide.join``."""
+    return LargeSide(left, keys, sample_from).join(right, how)
 
 
 def grid(rows: DataFrame, columns: DataFrame, block_rows: int = GRID_BLOCK_ROWS) -> DataFrame:

@@ -7,13 +7,13 @@ instead of becoming a link for every pair.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators import graphs
-from sluiceway.operators.joins import balanced_join
+from sluiceway.operators.joins import LargeSide, balanced_join
 from sluiceway.session import cut_and_measure, cut_lineage
 
 # A job with at most this many tables on one side has at most this many links per touch.
@@ -72,21 +72,20 @@ def ranks(
 ) -> DataFrame:
     """For each linked ``node``: its PageRank ``score``, flowing upstream, and how many it ``feeds``."""
     links, hubs = _links_and_hubs(touches, narrow_side, MAX_LISTED_HUBS)
-    routes = _Routes.build(links, hubs)
-    ones = _linked_tables(links, hubs).select("node", F.lit(1).alias("amount"))
+    routes = _routes(links, hubs)
+    downstream, upstream = _Flow(routes, "src", "dst"), _Flow([r[::-1] for r in routes], "dst", "src")
+    ones = cut_lineage(_linked_tables(links, hubs).select("node", F.lit(1).alias("amount")))
     degrees = cut_lineage(
-        routes.carry(ones, "src", "dst")
+        downstream.carry(ones)
         .withColumnRenamed("amount", "fan_out")
-        .unionByName(routes.carry(ones, "dst", "src"), allowMissingColumns=True)
+        .unionByName(upstream.carry(ones), allowMissingColumns=True)
         .groupBy("node")
         .agg(
             F.zeroifnull(F.sum("fan_out")).alias("fan_out"),
             F.zeroifnull(F.sum("amount")).alias("feeds"),
         )
     )
-    scores = graphs.page_rank(
-        degrees, lambda amounts: routes.carry(amounts, "dst", "src"), iterations, damping
-    )
+    scores = graphs.page_rank(degrees, upstream.carry, iterations, damping)
     return scores.join(degrees.select("node", "feeds"), "node")
 
 
@@ -122,56 +121,60 @@ def _linked_tables(links: DataFrame, hubs: DataFrame | None) -> DataFrame:
     return ends.groupBy("node").agg(F.max("fed").alias("fed"))
 
 
-@dataclass(frozen=True)
-class _Routes:
-    """Carries an amount along every link exactly once, also where jobs overlap.
+def _routes(links: DataFrame, hubs: DataFrame | None) -> list[list[DataFrame]]:
+    """Chains of ``(src, dst, weight)`` tables that together cover every link exactly once.
 
-    A route is a chain of tables ``(src, dst, weight)``. Ordinary links are a route of one step.
-    Tables that the same hubs read, or write, form a class; the hub route leads from a table to
-    its class, on to the classes it shares a hub with, and to their tables.
+    Ordinary links are a route of one step. Tables that the same hubs read, or write, form a
+    class; the hub route leads from a table to its class, on to the classes that share a hub with
+    it, and to their tables.
     """
-
-    routes: list[list[DataFrame]]
-
-    @classmethod
-    def build(cls, links: DataFrame, hubs: DataFrame | None) -> _Routes:
-        one = F.lit(1).alias("weight")
-        if hubs is None:
-            return cls([[links.select("src", "dst", one)]])
-        read, written = _hub_classes(hubs, "reads", "src"), _hub_classes(hubs, "writes", "dst")
-        through_hub = F.coalesce(F.arrays_overlap("src_hubs", "dst_hubs"), F.lit(False))
-        described = balanced_join(balanced_join(links, read, ["src"], "left"), written, ["dst"], "left")
-        direct = described.where(~through_hub).select("src", "dst", one)
-        # The hub route also leads from a table to itself, which a negative link takes back.
-        both = read.join(written, F.col("src") == F.col("dst")).where(through_hub)
-        direct = direct.union(both.select("src", "dst", F.lit(-1)))
-
-        def hubs_of(classes: DataFrame, end: str) -> DataFrame:
-            heads = classes.where(F.col(end) == F.col(f"{end}_class"))
-            return heads.select(end, F.explode(f"{end}_hubs").alias("job"))
-
-        shared = balanced_join(hubs_of(read, "src"), hubs_of(written, "dst"), ["job"])
-        hub_route = [
-            read.select("src", F.col("src_class").alias("dst"), one),
-            cut_lineage(shared.select("src", "dst", one).distinct()),
-            written.select(F.col("dst_class").alias("src"), "dst", one),
+    one = F.lit(1).alias("weight")
+    if hubs is None:
+        return [[links.select("src", "dst", one)]]
+    read, written = _hub_classes(hubs, "reads", "src"), _hub_classes(hubs, "writes", "dst")
+    through_hub = F.coalesce(F.arrays_overlap("src_hubs", "dst_hubs"), F.lit(False))
+    described = balanced_join(links, read, ["src"], "left")
+    described = balanced_join(described, written, ["dst"], "left", sample_from=links)
+    direct = described.where(~through_hub).select("src", "dst", one)
+    # The hub route also leads from a table to itself, which a negative link takes back.
+    both = read.join(written, F.col("src") == F.col("dst")).where(through_hub)
+    direct = direct.union(both.select("src", "dst", F.lit(-1)))
+
+    def hubs_of(classes: DataFrame, end: str) -> DataFrame:
+        heads = classes.where(F.col(end) == F.col(f"{end}_class"))
+        return heads.select(end, F.explode(f"{end}_hubs").alias("job"))
+
+    shared = balanced_join(hubs_of(read, "src"), hubs_of(written, "dst"), ["job"])
+    hub_route = [
+        read.select("src", F.col("src_class").alias("dst"), one),
+        cut_lineage(shared.select("src", "dst", one).distinct()),
+        written.select(F.col("dst_class").alias("src"), "dst", one),
+    ]
+    return [[cut_lineage(direct)], hub_route]
+
+
+class _Flow:
+    """Carries amounts along routes, from each step's ``start`` column to its ``end`` column."""
+
+    def __init__(self, routes: list[list[DataFrame]], start: str, end: str) -> None:
+        names = {start: "node", end: "receiver"}
+        self._routes = [
+            [LargeSide(step.withColumnsRenamed(names), ["node"]) for step in route]
+            for route in routes
         ]
-        return cls([[cut_lineage(direct)], hub_route])
-
-    def carry(self, amounts: DataFrame, start: str, end: str) -> DataFrame:
-        """Rows of ``node`` and ``amount`` that add up to what each node at ``end`` receives."""
-        result = None
-        for route in self.routes:
-            moving = amounts
-            for index, step in enumerate(route if start == "src" else reversed(route)):
-                if index:
-                    moving = moving.groupBy("node").agg(F.sum("amount").alias("amount"))
-                met = balanced_join(step, moving.withColumnRenamed("node", start), [start], "left")
-                moving = met.where(F.col("amount").isNotNull()).select(
-                    F.col(end).alias("node"), (F.col("amount") * F.col("weight")).alias("amount")
-                )
-            result = moving if result is None else result.union(moving)
-        return result
+
+    def carry(self, amounts: DataFrame) -> DataFrame:
+        """Rows of ``node`` and ``amount`` that add up to what each node receives."""
+        return reduce(DataFrame.union, (self._along(route, amounts) for route in self._routes))
+
+    @staticmethod
+    def _along(route: list[LargeSide], amounts: DataFrame) -> DataFrame:
+        for step in route:
+            if step is not route[0]:
+                amounts = amounts.groupBy("node").agg(F.sum("amount").alias("amount"))
+            met = step.join(amounts, "left").where(F.col("amount").isNotNull())
+            amounts = met.selectExpr("receiver AS node", "amount * weight AS amount")
+        return amounts
 
 
 def _hub_classes(hubs: DataFrame, flag: str, end: str) -> DataFrame:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sluiceway.functions.numbers import MEBIBYTE
+
 # An input with less than this for each core may be too few file splits to keep all cores busy.
-SMALL_SHARE_BYTES = 16 * 1024 * 1024
+SMALL_SHARE_BYTES = 16 * MEBIBYTE
+
+MIN_TASK_BYTES, MAX_TASK_BYTES = 4 * MEBIBYTE, 256 * MEBIBYTE
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -19,6 +23,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def task_bytes(frame: DataFrame) -> int:
+    """How much of ``frame`` one writing task should get: a core's share, within sensible file sizes."""
+    share = estimated_bytes(frame) // frame.sparkSession.sparkContext.defaultParallelism
+    return min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work.
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 MIN_SLICE_ROWS = "spark.sluiceway.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -69,14 +70,20 @@ class HotKeys:
         return fingerprint(self.keys).isin(list(self.pieces))
 
     def scatter(self, frame: DataFrame, salt: str) -> DataFrame:
-        """Send each row to one piece of its key, by content, so that a retried task agrees."""
-        content = F.xxhash64(F.struct(*frame.columns).cast("string"))
+        """Send each row to one piece of its key.
+
+        The piece follows from the row's values and its task, not from chance or row order. So a
+        retried task agrees with the first attempt, and copies of a row still spread out.
+        """
+        plain = [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
+        content = F.xxhash64(F.spark_partition_id(), *plain) if self else F.lit(0)
         piece = F.when(self.is_hot(), F.pmod(content, self._piece_count())).otherwise(0)
         return frame.withColumn(salt, piece.cast("int"))
 
     def replicate(self, frame: DataFrame, salt: str) -> DataFrame:
         """Send each row to every piece of its key."""
-        return frame.withColumn(salt, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+        every = F.explode(F.sequence(F.lit(0), self._piece_count() - 1))
+        return frame.withColumn(salt, every if self else F.lit(0))
 
     def _piece_count(self) -> Column:
         by_count = defaultdict(list)

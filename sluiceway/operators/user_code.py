@@ -5,20 +5,25 @@ Rows reach the code as Arrow data, so nullable 64-bit integers keep every digit.
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
+from sluiceway.functions.times import EXACT_TIMES
 from sluiceway.operators.skew import HotKeys
 from sluiceway.operators.windows import SlicedWindow, attach_per_slice
+from sluiceway.session import unique_name
+
+GROUP = "_group"
 
 # What the caller's code returns: the values of each output column, by name.
 Columns = Mapping[str, Any]
@@ -28,11 +33,11 @@ Columns = Mapping[str, Any]
 class Handover:
     """Lets the slices of a hot group run side by side.
 
-    ``summarise`` reduces consecutive rows to a small state made of built-in types. ``extend``
-    joins the states of two neighbouring runs of rows, the earlier first.
+    ``summarise`` reduces consecutive rows to a small state. ``extend`` joins the states of two
+    neighbouring runs of rows, the earlier first.
     """
 
-    summarise: Callable[[pa.Table], Any]
+    summarise: Callable[[pa.RecordBatch], Any]
     extend: Callable[[Any, Any], Any]
 
 
@@ -74,15 +79,30 @@ def register_aggregate(
 
 
 def register_table_function(
-    spark: SparkSession, name: str, function: Callable[..., Iterator[tuple]], returns: str
+    spark: SparkSession,
+    name: str,
+    function: Callable[..., Iterable[tuple]],
+    takes: str,
+    returns: str,
 ) -> None:
-    """Make ``function``, which yields rows for one input row, callable with SQL's ``LATERAL``."""
+    """Make ``function``, which yields rows for one input row, callable with SQL's ``LATERAL``.
+
+    Python returns a list per row, a batch at a time, and Spark unfolds the lists. That is several
+    times faster than a Python UDTF, which exchanges a batch for every input row.
+    """
+    rows_type = T.ArrayType(T.DataType.fromDDL(returns))
+    arrow_type, lists = to_arrow_type(rows_type), unique_name(name)
 
-    class TableFunction:
-        def eval(self, *values: Any) -> Iterator[tuple]:
-            yield from function(*values)
+    def as_lists(*columns: pa.Array) -> pa.Array:
+        inputs = zip(*(column.to_pylist() for column in columns))
+        return pa.array([list(function(*values)) for values in inputs], arrow_type)
 
-    spark.udtf.register(name, F.udtf(TableFunction, returnType=returns, useArrow=True))
+    spark.udf.register(lists, F.arrow_udf(as_lists, rows_type))
+    arguments = ", ".join(T.DataType.fromDDL(takes).names)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({takes}) RETURNS TABLE ({returns}) "
+        f"RETURN SELECT * FROM inline({lists}({arguments}))"
+    )
 
 
 def map_batches(
@@ -102,7 +122,7 @@ def map_groups(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    function: Callable[[pa.Table, Any], Columns],
+    function: Callable[[pa.RecordBatch, Any], Columns],
     schema: str,
     handover: Handover | None = None,
     sample_from: DataFrame | None = None,
@@ -112,71 +132,101 @@ def map_groups(
     With a ``handover``, a hot group arrives in slices, and ``before`` is the state of all its
     earlier rows. It is None for a first slice and for a whole group.
     """
-    output = _arrow_schema(schema)
-    ascending = [(name, "ascending") for name in order]
-
-    def in_order(rows: pa.Table) -> pa.Table:
-        return rows.sort_by(ascending, null_placement="at_start")
-
-    def run(rows: pa.Table) -> pa.Table:
-        state = rows["_before"][0].as_py() if "_before" in rows.column_names else None
-        return pa.table(function(in_order(rows), state and pickle.loads(state)), output)
-
-    window = handover and SlicedWindow(frame if sample_from is None else sample_from, keys, order)
+    window = handover and SlicedWindow(sample_from or frame, keys, order)
     if not (window and window.has_hot_keys):
-        return frame.groupBy(*keys).applyInArrow(run, schema)
+        return _for_each_group(frame, keys, order, lambda rows: function(rows, None), schema)
 
     cell = [*keys, window.slice]
     sliced = window.with_slices(frame)
-    per_slice = T.StructType([*sliced.select(*cell).schema, T.StructField("_before", T.BinaryType())])
+    per_slice = sliced.select(*cell, F.lit(b"").alias("_state")).schema.toNullable()
 
-    def with_states(slices: pa.Table, states: Sequence[Any]) -> pa.Table:
-        packed = pa.array(map(pickle.dumps, states), pa.binary())
-        return slices.select(cell).append_column("_before", packed)
+    def summarise(rows: pa.RecordBatch) -> Columns:
+        return {**rows[:1].to_pydict(), "_state": [cloudpickle.dumps(handover.summarise(rows))]}
 
-    def summarise(rows: pa.Table) -> pa.Table:
-        return with_states(rows.slice(0, 1), [handover.summarise(in_order(rows))])
+    def hand_over(slices: pa.RecordBatch) -> Columns:
+        own = map(cloudpickle.loads, slices["_state"].to_pylist()[:-1])
+        before = [None, *accumulate(own, handover.extend)]
+        return {**slices.to_pydict(), "_state": [cloudpickle.dumps(state) for state in before]}
 
-    def hand_over(slices: pa.Table) -> pa.Table:
-        slices = slices.sort_by(cell[-1])
-        own = [pickle.loads(state) for state in slices["_before"].to_pylist()]
-        return with_states(slices, [None, *accumulate(own[:-1], handover.extend)])
+    def resume(rows: pa.RecordBatch) -> Columns:
+        state = rows["_state"][0].as_py()
+        return function(rows, state and cloudpickle.loads(state))
 
-    summaries = sliced.where(window.is_hot()).groupBy(*cell).applyInArrow(summarise, per_slice)
-    states = summaries.groupBy(*keys).applyInArrow(hand_over, per_slice)
-    return attach_per_slice(sliced, states, cell).groupBy(*cell).applyInArrow(run, schema)
+    summaries = _for_each_group(sliced.where(window.is_hot()), cell, order, summarise, per_slice)
+    states = _for_each_group(summaries, keys, [window.slice], hand_over, per_slice)
+    return _for_each_group(attach_per_slice(sliced, states, cell), cell, order, resume, schema)
 
 
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    function: Callable[[pa.Table, pa.Table], Columns],
+    function: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
     schema: str,
     pieces: Pieces | None = None,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``function`` on both tables' rows for each key. Either side may be empty."""
+    sample_from = sample_from or left.select(*keys).union(right.select(*keys))
+    hot, cell = pieces and HotKeys.find(sample_from, keys), list(keys)
+    if hot:
+        cell.append("_piece")
+        condensed = left.where(hot.is_hot()).groupBy(*keys).agg(*_named(pieces.condense))
+        left = hot.replicate(left.where(~hot.is_hot()).unionByName(condensed), "_piece")
+        right = hot.scatter(right, "_piece")
+
+    def run(rows: pa.RecordBatch) -> Columns:
+        lefts, rights = rows["_left"], rows["_right"]
+        sides = lefts[: rights.null_count], rights[rights.null_count :]
+        return function(*map(pa.RecordBatch.from_struct_array, sides))
+
+    stacked = left.select(*cell, F.struct("*").alias("_left")).unionByName(
+        right.select(*cell, F.struct("*").alias("_right")), allowMissingColumns=True
+    )
+    results = _for_each_group(stacked, cell, [F.col("_left").isNull()], run, schema)
+    return results.groupBy(*keys).agg(*_named(pieces.merge)) if hot else results
+
+
+def _for_each_group(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: T.StructType | str,
+) -> DataFrame:
+    """Like ``applyInArrow``, but with sorted groups, and with many small groups in one transfer."""
     output = _arrow_schema(schema)
 
-    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        return pa.table(function(left_rows, right_rows), output)
-
-    if sample_from is None:
-        sample_from = left.select(*keys).union(right.select(*keys))
-    hot = pieces and HotKeys.find(sample_from, keys)
-    if not hot:
-        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
-
-    condensed = left.where(hot.is_hot()).groupBy(*keys).agg(*_named(pieces.condense))
-    left = hot.replicate(left.where(~hot.is_hot()).unionByName(condensed), "_piece")
-    right = hot.scatter(right, "_piece")
-    paired = left.groupBy(*keys, "_piece").cogroup(right.groupBy(*keys, "_piece"))
-    return paired.applyInArrow(run, schema).groupBy(*keys).agg(*_named(pieces.merge))
-
-
-def _arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(T.DataType.fromDDL(schema))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _without_broken_groups(batches):
+            ends = pc.run_end_encode(batch[GROUP]).run_ends.to_pylist()
+            rows, results = batch.drop_columns(GROUP), {name: [] for name in output.names}
+            for start, end in pairwise([0, *ends]):
+                produced = function(rows[start:end])
+                for name, values in results.items():
+                    new = produced[name]
+                    values.extend(new.tolist() if hasattr(new, "tolist") else new)
+            yield pa.RecordBatch.from_pydict(results, output)
+
+    ordered = frame.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.withColumn(GROUP, F.to_json(F.struct(*keys), EXACT_TIMES)).mapInArrow(run, schema)
+
+
+def _without_broken_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a sorted stream anew, holding back each batch's last group until it is complete."""
+    held = []
+    for batch in batches:
+        last_start = pc.index(batch[GROUP], batch[GROUP][-1]).as_py()
+        if last_start or held and held[-1][GROUP][-1] != batch[GROUP][0]:
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _arrow_schema(schema: T.StructType | str) -> pa.Schema:
+    return to_arrow_schema(T.DataType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

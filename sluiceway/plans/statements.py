@@ -52,7 +52,7 @@ def job_session(spark: SparkSession, tables: Tables | None = None) -> SparkSessi
     # Spark's own ${...} substitution would rewrite literals and expose environment variables.
     session = child_session(spark, {"spark.sql.variable.substitute": "false"})
     for name, table in (tables or {}).items():
-        move_to(table, session).createTempView(name)
+        move_to(table, session).createOrReplaceTempView(name)
     return session
 
 

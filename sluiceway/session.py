@@ -42,15 +42,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the caller's catalog and settings, but its own views and functions.
+    """A copy of the session that shares its catalog and executors.
 
-    Nothing set or registered in it is seen by other jobs that share ``spark``.
+    No setting, view or function added to the copy is seen by other jobs that use ``spark``.
     """
-    child = spark.newSession()
-    inherited = child.conf.getAll
-    for key, value in {**spark.conf.getAll, **(settings or {})}.items():
-        if inherited.get(key) != value:
-            child.conf.set(key, value)
+    # newSession() would drop the settings that the caller made at run time.
+    child = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in (settings or {}).items():
+        child.conf.set(key, value)
     return child
 
 

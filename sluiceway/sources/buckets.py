@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sluiceway.operators.joins import balanced_join
 from sluiceway.operators.sizing import estimated_bytes
 from sluiceway.operators.skew import HotKeys
+from sluiceway.sources.catalog import table_location
+from sluiceway.sources.paths import SharedPath
 
 BUCKET_BYTES = 256 * 1024 * 1024
 HOT = "hot_key"
@@ -40,11 +42,12 @@ def write_cobucketed(tables: Mapping[str, DataFrame], key: str, buckets: int | N
 
 def join_cobucketed(spark: SparkSession, left: str, right: str, key: str) -> DataFrame:
     """The inner join of two such tables. Other columns that both have come from ``left``."""
-    first, second = spark.table(left), spark.table(right)
-    second = second.drop(*set(first.columns) - {key, HOT})
-
-    def part(table: DataFrame, hot: int) -> DataFrame:
-        return table.where(F.col(HOT) == hot).drop(HOT)
-
-    in_place = part(first, 0).join(part(second, 0).hint("merge"), key)
-    return in_place.unionByName(balanced_join(part(first, 1), part(second, 1), [key]))
+    tables = [spark.table(name).where(F.col(HOT) == 0).drop(HOT) for name in (left, right)]
+    tables[1] = tables[1].drop(*set(tables[0].columns) - {key})
+    in_place = tables[0].join(tables[1].hint("merge"), key)
+    folders = [SharedPath(spark, table_location(spark, name)) / f"{HOT}=1" for name in (left, right)]
+    if not all(folder.exists() for folder in folders):
+        return in_place
+    # Read through the catalog, all files of a hot key's bucket would go to one task.
+    hot = [spark.read.schema(t.schema).parquet(str(f)) for t, f in zip(tables, folders)]
+    return in_place.unionByName(balanced_join(*hot, [key]))

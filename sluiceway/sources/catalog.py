@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from sluiceway.functions.text import empty_to_null
 from sluiceway.operators.joins import balanced_join
+from sluiceway.operators.sizing import task_bytes
 from sluiceway.session import child_session, cut_lineage, move_to, scratch_folder, unique_name
 
 MAX_PARTITIONS = 20_000
@@ -118,6 +119,10 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return _describe(spark, name).get("partition_columns", [])
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    return _describe(spark, name)["location"]
+
+
 def drop_external_table(spark: SparkSession, name: str) -> None:
     """Forget an external table; its files stay. A managed table would lose them, and is refused."""
     if _describe(spark, name)["type"] != "EXTERNAL":
@@ -150,6 +155,7 @@ def _arranged(frame: DataFrame, partition_by: Sequence[str], max_partitions: int
         "hive.exec.dynamic.partition": "true",
         "hive.exec.dynamic.partition.mode": "nonstrict",
         "hive.exec.max.dynamic.partitions": str(max_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes(frame)),
         # Opening a file costs more than a small partition's rows do, so keep all cores writing.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }

@@ -13,6 +13,11 @@ from sluiceway.functions.text import before_last
 from sluiceway.sources.paths import SharedPath, open_in_task
 from sluiceway.sources.tasks import for_each_partition
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
+ROW_IDS_PER_TASK = 1 << 33
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``value`` per line. LF, CR and CRLF end a line; an opening byte-order mark is dropped."""
@@ -27,6 +32,21 @@ def write_lines(lines: DataFrame, path: str, files: int | None = None) -> None:
     (lines.repartition(files) if files else lines).write.text(path)
 
 
+def write_concatenated(frame: DataFrame, column: str, path: str) -> None:
+    """Write many texts end to end into few files that have the same lines as one file each would.
+
+    This spares line readers from listing and opening a file per text.
+    """
+    body = F.regexp_replace(column, rf"\A{BYTE_ORDER_MARK}", "").alias("body")
+    bodies = frame.where(~F.col(column).isin("", BYTE_ORDER_MARK)).select(body)
+    # Readers drop a mark that opens a file, so each file gets one that no text will miss.
+    opens_file = F.monotonically_increasing_id() % ROW_IDS_PER_TASK == 0
+    mark = F.when(opens_file, BYTE_ORDER_MARK).otherwise("")
+    # The writer puts the final LF back, and after a final CR the two are one line end.
+    content = F.concat(mark, F.regexp_replace("body", r"\n\z", ""))
+    bodies.select(content).write.option("maxRecordsPerFile", 0).text(path)
+
+
 def write_counts(counts: DataFrame, path: str, files: int | None = None) -> None:
     """Write a table of a key and a count as unescaped ``(key,count)`` lines."""
     key, count = counts.columns
