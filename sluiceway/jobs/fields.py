@@ -5,16 +5,16 @@ from __future__ import annotations
 from datetime import timedelta
 from xml.etree.ElementTree import Element
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions import strict_json
 from sluiceway.functions.maps import last_wins_map, parse_entries
 from sluiceway.functions.numbers import MEBIBYTE, ceil_div, finite
 from sluiceway.functions.text import empty_to_null, error_headline, error_traceback, plain_base64
 from sluiceway.functions.times import day_of, period_number
 from sluiceway.functions.uris import uri_parts
 from sluiceway.functions.xml_text import element_text, read_document
+from sluiceway.jobs.gateway import VARIABLES_SQL, with_variables
 from sluiceway.operators.aggregates import pairs_to_map
 from sluiceway.operators.sizing import spread
 from sluiceway.sources.tables import read_table
@@ -227,47 +227,23 @@ FROM winners WINDOW w AS (PARTITION BY access_id)
 
 def request_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variables sent with each request; all null unless they are a JSON array of objects."""
-
-    def decoded(variable: Column) -> Column:
-        return F.struct(*[strict_json.as_text(variable[n]).alias(n) for n in ("name", "value")])
-
-    objects = F.transform(
-        strict_json.elements(F.col("json")), lambda item: strict_json.fields(item, ["name", "value"])
-    )
-    checked = F.when(F.forall("objects", F.isnotnull), F.transform("objects", decoded))
     variables = F.col("variables")
     days = F.filter(variables, lambda variable: variable["name"] == "day")
     requests = read_table(spark, data_dir, "instructions").select("request_id", "variables_json")
-    return (
-        spread(requests)
-        .withColumn("json", strict_json.parse(F.col("variables_json")))
-        .withColumn("objects", objects)
-        .withColumn("variables", checked)
-        .select(
-            "request_id",
-            F.array_size(variables).alias("n_variables"),
-            variables["name"].alias("variable_names"),
-            F.get(variables, 0)["value"].alias("first_text"),
-            F.try_element_at(days, F.lit(-1))["value"].alias("day_text"),
-        )
+    return with_variables(spread(requests)).select(
+        "request_id",
+        F.array_size(variables).alias("n_variables"),
+        variables["name"].alias("variable_names"),
+        F.get(variables, 0)["value"].alias("first_text"),
+        F.try_element_at(days, F.lit(-1))["value"].alias("day_text"),
     )
 
 
-REQUEST_VARIABLES_SQL = """
-WITH parsed AS (SELECT request_id, try_cast(variables_json AS JSON) AS body FROM instructions),
-arrays AS (
-    SELECT request_id, if(json_type(body) = 'ARRAY', json_extract(body, '$[*]'), NULL) AS items
-    FROM parsed),
-variables AS (
-    SELECT request_id,
-        if(len(list_filter(items, lambda i: json_type(i) IS DISTINCT FROM 'OBJECT')) = 0,
-           list_transform(items, lambda i: {
-               'name': if(json_type(i, '$.name') = 'VARCHAR', i ->> 'name', NULL),
-               'value': if(json_type(i, '$.value') = 'VARCHAR', i ->> 'value', NULL)}), NULL) AS v
-    FROM arrays)
-SELECT request_id, len(v)::INT AS n_variables, list_transform(v, lambda x: x.name) AS variable_names,
-       v[1].value AS first_text, list_filter(v, lambda x: x.name = 'day')[-1].value AS day_text
-FROM variables
+REQUEST_VARIABLES_SQL = f"""
+SELECT request_id, len(v)::INT AS n_variables,
+       list_transform(v, lambda x: x.name) AS variable_names, v[1].value AS first_text,
+       list_filter(v, lambda x: x.name = 'day')[-1].value AS day_text
+FROM ({VARIABLES_SQL})
 """
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions import strict_json
 from sluiceway.functions.text import before_last
 from sluiceway.functions.times import moment
 
@@ -14,6 +15,8 @@ from sluiceway.functions.times import moment
 DEFAULT_ENGINE_TAG = "default"
 DEFAULT_WORKERS = 6
 
+PROGRESS_TOPIC = "stream_progress"
+
 # Where incremental jobs divide a log into an earlier and a later load unless told otherwise.
 LOAD_CUTOFF = date(2024, 3, 1)
 
@@ -35,3 +38,34 @@ def two_loads(log: DataFrame, cutoff: date, time: str = "logged_at") -> tuple[Da
 def volume() -> list[Column]:
     """The usual measures of a group of table accesses."""
     return [F.count("*").alias("accesses"), F.sum("n_bytes").alias("total_bytes")]
+
+
+def with_variables(requests: DataFrame) -> DataFrame:
+    """Add ``variables``, the list of ``(name, value)`` texts in ``variables_json``.
+
+    It is null unless that is a JSON array of objects. A member that is no string is null.
+    """
+    members = ["name", "value"]
+
+    def texts(item: Column) -> Column:
+        return F.struct(*[strict_json.as_text(item[name]).alias(name) for name in members])
+
+    items = strict_json.elements(F.col("variables"))
+    checked = F.when(F.forall("variables", F.isnotnull), F.transform("variables", texts))
+    return (
+        requests.withColumn("variables", strict_json.parse(F.col("variables_json")))
+        .withColumn("variables", F.transform(items, lambda item: strict_json.fields(item, members)))
+        .withColumn("variables", checked)
+    )
+
+
+VARIABLES_SQL = """
+SELECT request_id,
+    if(len(list_filter(items, lambda i: json_type(i) IS DISTINCT FROM 'OBJECT')) = 0,
+       list_transform(items, lambda i: {
+           'name': if(json_type(i, '$.name') = 'VARCHAR', i ->> 'name', NULL),
+           'value': if(json_type(i, '$.value') = 'VARCHAR', i ->> 'value', NULL)}), NULL) AS v
+FROM (SELECT request_id, try_cast(variables_json AS JSON) AS body,
+             if(json_type(body) = 'ARRAY', json_extract(body, '$[*]'), NULL) AS items
+      FROM instructions)
+"""

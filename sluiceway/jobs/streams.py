@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.text import lower_hex, split_lines
 from sluiceway.functions.times import micros_between
 from sluiceway.jobs.exports import REQUEST_MESSAGE_FIELDS, encode_requests
-from sluiceway.jobs.gateway import LOAD_CUTOFF, has_ended, two_loads, volume
+from sluiceway.jobs.gateway import LOAD_CUTOFF, PROGRESS_TOPIC, has_ended, two_loads, volume
 from sluiceway.jobs.words import TOKEN_POSITIONS_SQL
 from sluiceway.operators.joins import balanced_join
 from sluiceway.operators.words import count_words
@@ -75,7 +75,7 @@ def progress_message_intake(
 ) -> DataFrame:
     """Decode the ``stream_progress`` topic into a folder, with a quarantine, exactly once."""
     output = output or scratch_folder(spark, "progress_intake")
-    messages = read_table(spark, data_dir, "topic_records").where(F.col("topic") == "stream_progress")
+    messages = read_table(spark, data_dir, "topic_records").where(F.col("topic") == PROGRESS_TOPIC)
     inbox = Inbox(f"{output}/inbox", messages.schema)
     triage = triage_progress_messages(inbox.stream(stream_session(spark)))
     job = StreamJob(name, f"{output}/progress", triage.stream_to(f"{output}/rows"))
@@ -214,26 +214,45 @@ FROM table_accesses LEFT JOIN accounts USING (account_id) LEFT JOIN catalog_tabl
 """
 
 
-def prompt_outcomes(
-    spark: SparkSession, data_dir: str, late_days: int = 7, output: str | None = None
-) -> DataFrame:
-    """Pair the request stream with the job outcomes that follow within an hour.
+def pair_outcomes(requests: DataFrame, records: DataFrame, lateness: timedelta) -> DataFrame:
+    """Pair a request stream with the final records, from another stream, that follow within an hour.
 
-    Records that reach the log more than ``late_days`` after they arose are ignored.
+    Records that reach the log more than ``lateness`` after they arose are ignored.
     """
-    session, lateness = stream_session(spark), timedelta(days=late_days)
-    requests = stream_table(session, data_dir, "instructions").select(
+    in_time = F.col("logged_at") - F.col("emitted_at") <= F.lit(lateness)
+    outcomes = records.where(has_ended() & in_time)
+    pairs = join_within(requests, outcomes, "job_key", "received_at", "emitted_at", HOUR, lateness)
+    delay = micros_between(F.col("received_at"), F.col("emitted_at")).alias("delay_micros")
+    return pairs.select("request_id", "record_id", "job_key", "job_status", delay)
+
+
+def prompt_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    late_days: int = 7,
+    cutoff: date = LOAD_CUTOFF,
+    output: str | None = None,
+) -> DataFrame:
+    """Append each request and its outcome to a folder, if the job ends within an hour."""
+    output = output or scratch_folder(spark, "prompt_outcomes")
+    requests = read_table(spark, data_dir, "instructions").select(
         "request_id", "job_key", "received_at"
     )
-    outcomes = (
-        stream_table(session, data_dir, "job_records")
-        .where(has_ended() & (F.col("logged_at") - F.col("emitted_at") <= F.lit(lateness)))
-        .select("record_id", "job_key", "job_status", "emitted_at")
+    records = read_table(spark, data_dir, "job_records").select(
+        "record_id", "job_key", "job_status", "emitted_at", "logged_at"
     )
-    pairs = join_within(requests, outcomes, "job_key", "received_at", "emitted_at", HOUR, lateness)
-    delay = micros_between(F.col("received_at"), F.col("emitted_at")).alias("delay_micros")
-    rows = pairs.select("request_id", "record_id", "job_key", "job_status", delay)
-    return _drain_to_folder(spark, "prompt_outcomes", rows, output)
+    request_inbox = Inbox(f"{output}/inbox/requests", requests.schema)
+    record_inbox = Inbox(f"{output}/inbox/records", records.schema)
+    session = stream_session(spark)
+    pairs = pair_outcomes(
+        request_inbox.stream(session), record_inbox.stream(session), timedelta(days=late_days)
+    )
+    job = StreamJob("prompt_outcomes", f"{output}/progress", append_to_folder(pairs, f"{output}/rows"))
+    for asked, logged in zip(two_loads(requests, cutoff, "received_at"), two_loads(records, cutoff)):
+        request_inbox.deliver(asked)
+        record_inbox.deliver(logged)
+        job.drain()
+    return spark.read.schema(pairs.schema).parquet(f"{output}/rows")
 
 
 PROMPT_OUTCOMES_SQL = """

@@ -121,16 +121,16 @@ FROM instructions GROUP BY hour(received_at)
 """
 
 # The mean is compared in whole numbers, so that a size of exactly three times the mean stays out.
+# any_value keeps the catalog lookup after the grouping, where it sees each table and not each row.
 OVERSIZED_ACCESSES_STATEMENT = """
 WITH totals AS (
     SELECT table_id, table_piece, sum(count(*)) OVER whole AS n,
            sum(sum(n_bytes::decimal(20))) OVER whole AS total
     FROM accesses GROUP BY table_id, table_piece
+    HAVING any_value(table_id) IN (SELECT table_id FROM catalog_tables)
     WINDOW whole AS (PARTITION BY table_id))
 SELECT access_id, table_id, n_bytes, double(total) / n AS table_mean
-FROM accesses a
-JOIN (SELECT * FROM totals WHERE table_id IN (SELECT table_id FROM catalog_tables))
-    USING (table_id, table_piece)
+FROM accesses a JOIN totals USING (table_id, table_piece)
 WHERE n_bytes::decimal(20) * n > :factor * total
   AND NOT EXISTS (SELECT 1 FROM failed_jobs f
                   WHERE f.job_key = a.job_key AND f.job_piece = a.job_piece)

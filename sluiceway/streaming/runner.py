@@ -12,19 +12,31 @@ from pyspark.sql.types import StructType
 from sluiceway.session import child_session
 from sluiceway.sources.paths import SharedPath
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Keeps state on the executors' disks rather than their heaps, saves only each batch's changes,
+# and lets a join use one store per task instead of four.
+ROCKSDB_STATE = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def stream_session(spark: SparkSession) -> SparkSession:
     """An isolated session for one stream job.
 
-    A stream's state keeps the number of partitions that it starts with. Unless the caller has
-    chosen that number, it is the cluster's number of cores rather than Spark's fixed 200.
+    A stream's state keeps the store and the number of partitions that it starts with. Unless the
+    caller has chosen them, they are RocksDB and the cluster's number of cores.
     """
-    partitions = "spark.sql.shuffle.partitions"
     settings = {
-        partitions: spark.conf.get(partitions, str(spark.sparkContext.defaultParallelism)),
+        PARTITIONS: spark.conf.get(PARTITIONS, str(spark.sparkContext.defaultParallelism)),
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         "spark.sql.streaming.multipleWatermarkPolicy": "min",
     }
+    if spark.conf.get(STATE_STORE, None) is None:
+        settings |= ROCKSDB_STATE
     return child_session(spark, settings)
 
 

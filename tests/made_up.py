@@ -21,6 +21,7 @@ BIG_ID = 2**60 + 1
 FRAGMENTS = [
     *" \t\n\r\x00\x01\x1f\x85\xa0\u2028\u3000\ufeff,;:'\"\\/=&<>()[]{}#%$_éİΣ词🙂",
     *["a", "B", "12", "  ", "\r\n", '""', "\\N", "]]>", "&amp;", "<table>", "join", "OVERWRITE"],
+    *["${day}", "${x}"],
 ]
 
 # The load cutoff, a month's edge, and the hour that New York skips in spring.
@@ -42,9 +43,14 @@ LOCATIONS = [
     *["hdfs://h:123456/p", "hdfs://[::1]:80", "file:///a b/c.db\n", "?#", "h://a:1\n/d.db/e.db"],
 ]
 SPECS = [None, "", "/", "dt=1/dt=2", "dt=1/dt", "a=b=c//=/x", " dt =1/DT=2", "=", "z=词/dt=\n"]
+SETTING_KEYS = [
+    *["run.queue", "Run.Queue", "", "é", "🙂", "\uff5e"],
+    *["run.parallelism", "run.memory", "run.timeout", "out.targets"],
+]
 VALUES = [
     *[None, "", "  ", " 6 ", "+007", "-0", "2147483647", "2147483648", "-2147483648", "8.0", "1e2"],
     *["\t5", "5\n", "٣", "TRUE", " false", "true\n", "yes", "0" * 30 + "7", "-"],
+    *["16G", "1.5g", "-2kb", "10min", "9999999p", "3 m", "a,\t,b ,a"],
 ]
 VARIABLES = [
     *[None, "", "[]", " [ ] ", "[1]", "[null]", "[{}]", "{}", "null", '[{"name":', "[] x"],
@@ -157,7 +163,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return topic, skewed([0, 1]), BIG_ID + n + n // 7 * 3, time(), key, pick(MESSAGES)
 
     def setting(n):
-        key = pick(["run.queue", "Run.Queue", "", "é", "🙂", "\uff5e"])
+        key = pick(SETTING_KEYS)
         return BIG_ID + n, skewed(jobs), key, VALUES[n % len(VALUES)]
 
     def engine(n):
@@ -168,7 +174,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             table("text_files", 60, lambda n: (n - 3, f"f{n}", jumble(draw, most=n))),
             table("instructions", 150, request),
             table("job_records", 240, record, copies=True),
-            table("job_settings", 100, setting),
+            table("job_settings", 600, setting),
             table("engines", 5, engine),
             table("topic_records", 120, message, copies=True),
             table("accounts", len(accounts), account),
