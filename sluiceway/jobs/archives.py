@@ -121,9 +121,8 @@ def account_database_copy(
         raise ValueError(f"set {JDBC_URL} to a database that all executors can reach")
     database = Database(url or embedded_database(spark, unique_name("accounts")))
     accounts = read_table(spark, data_dir, "accounts").drop("auth_token")
-    database.write(accounts, table, mode="overwrite", connections=ranges)
-    # Accounts are unique, so any copy in the table comes from a write task that ran twice.
-    return database.read(spark, table, "account_id", ranges).distinct()
+    database.replace(accounts, table, connections=ranges)
+    return database.read(spark, table, "account_id", ranges)
 
 
 ACCOUNT_DATABASE_COPY_SQL = "SELECT account_id, user_name, team, budget, created_at FROM accounts"

@@ -105,8 +105,7 @@ def team_history(spark: SparkSession, data_dir: str, database: str | None = None
     periods = state_periods(_memberships(spark, data_dir), ["account_id"])
     version_no = F.col("period_no").cast("int").alias("version_no")
     history = periods.select("account_id", version_no, "state.team", "valid_from", "valid_to")
-    catalog.create_table(history, table)
-    return spark.table(table)
+    return catalog.refresh_table(history, table)
 
 
 TEAM_HISTORY_SQL = """
@@ -141,9 +140,7 @@ def team_chargeback(spark: SparkSession, data_dir: str, database: str | None = N
         F.count_distinct("account_id").alias("n_accounts"),
         F.zeroifnull(F.sum("charge")).cast("decimal(22,4)").alias("total_charge"),
     )
-    # Checking the partitions and writing them both read the bill, so it is computed only once.
-    catalog.create_table(cut_lineage(bill), table, ["bill_month"])
-    return spark.table(table).select(bill.columns)
+    return catalog.refresh_table(bill, table, ["bill_month"])
 
 
 TEAM_CHARGEBACK_SQL = """

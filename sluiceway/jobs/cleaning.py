@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import finite, parse_flag, parse_int
 from sluiceway.functions.times import day_of, micros_between
 from sluiceway.jobs.gateway import DEFAULT_WORKERS, engine_of_job, has_ended
+from sluiceway.operators.aggregates import top_distinct
 from sluiceway.operators.sampling import split_number, stratified_sample
 from sluiceway.sources.tables import read_table
 
@@ -136,15 +137,10 @@ FROM instructions GROUP BY 1, 2, 3, 4
 
 
 def largest_accesses(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` largest reads and writes. Each task keeps only its own best ``k``."""
-    order = [F.desc("n_bytes"), F.asc("access_id")]
-    accesses = (
-        read_table(spark, data_dir, "table_accesses")
-        .where(F.col("n_bytes").isNotNull())
-        .select("access_id", "table_id", "access_kind", "n_bytes")
-    )
-    best = accesses.distinct().orderBy(order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(order)).alias("place"), "*")
+    """The ``k`` largest reads and writes."""
+    log = read_table(spark, data_dir, "table_accesses")
+    accesses = log.select("access_id", "table_id", "access_kind", "n_bytes")
+    return top_distinct(accesses, "access_id", "n_bytes", k)
 
 
 LARGEST_ACCESSES_SQL = """

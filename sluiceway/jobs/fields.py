@@ -203,10 +203,12 @@ def partition_spec_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("access_id", last_wins_map(F.col("entries")).alias("spec"))
         .select(
             "access_id",
-            F.explode(spec).alias("spec_key", "spec_value"),
+            F.explode_outer(spec).alias("spec_key", "spec_value"),
             F.size(spec).alias("n_keys"),
             spec["dt"].alias("dt_value"),
         )
+        # A plain explode would make Spark parse each spec twice more, to skip empty maps early.
+        .where(F.col("spec_key").isNotNull())
     )
 
 

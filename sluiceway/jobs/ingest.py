@@ -26,7 +26,7 @@ PROPERTY_FIELDS = "prop_name: string, prop_value: string, is_locked: boolean, or
 def _store(triage: Triage, name: str, output: str | None, database: str | None) -> DataFrame:
     spark = triage.rows.sparkSession
     table = f"{database or scratch_database(spark, 'ingest')}.{name}"
-    return triage.store(output or scratch_folder(spark, name), table).together()
+    return triage.store(output or scratch_folder(spark, name), table)
 
 
 def request_intake(

@@ -1,8 +1,9 @@
 """Stream jobs over the gateway's logs.
 
-Each job runs its stream until the input is exhausted and returns what the sink then holds. Those
-that must survive restarts get their input in two deliveries and are stopped between them. Sink,
-saved progress and any inbox are subfolders of ``output``.
+Each stream is defined by a function from input streams to a sink, which ``StreamJob.start`` can
+keep running on any source. The job beside it runs that stream over a stored log until the log is
+exhausted, and returns what the sink then holds. Where state has to outlast a restart, the log is
+replayed in two deliveries with a stop between them.
 """
 
 from __future__ import annotations
@@ -13,42 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import lower_hex, split_lines
-from sluiceway.functions.times import micros_between
+from sluiceway.functions.times import day_of, micros_between
 from sluiceway.jobs.exports import REQUEST_MESSAGE_FIELDS, encode_requests
 from sluiceway.jobs.gateway import LOAD_CUTOFF, PROGRESS_TOPIC, has_ended, two_loads, volume
 from sluiceway.jobs.words import TOKEN_POSITIONS_SQL
 from sluiceway.operators.joins import balanced_join
 from sluiceway.operators.words import count_words
-from sluiceway.session import scratch_folder
 from sluiceway.sources import topics
 from sluiceway.sources.tables import read_table, stream_table
 from sluiceway.sources.triage import Triage
-from sluiceway.sources.upserts import KeyedTable
 from sluiceway.streaming.event_time import closed_windows, join_within, open_windows
-from sluiceway.streaming.runner import Inbox, StreamJob, stream_session
-from sluiceway.streaming.sinks import LiveTable, append_to_folder, upsert_into
-from sluiceway.streaming.state import FoldRule, track_state
+from sluiceway.streaming.runner import Replay, StreamJob
+from sluiceway.streaming.sinks import Append, Publish, Upsert
+from sluiceway.streaming.state import FoldRule, PythonRule, track_state
 
 HOUR = timedelta(hours=1)
 PROGRESS_SCHEMA = "streamJobName string NOT NULL, batchId bigint, inputRows bigint"
+MESSAGE_COLUMNS = ["topic", "partition_no", "msg_offset", "msg_key", "msg_value"]
+RECORD_COLUMNS = ["record_id", "job_key", "job_status", "emitted_at", "logged_at"]
 
 
-def _drain_to_folder(spark: SparkSession, name: str, rows: DataFrame, output: str | None) -> DataFrame:
-    output = output or scratch_folder(spark, name)
-    StreamJob(name, f"{output}/progress", append_to_folder(rows, f"{output}/rows")).drain()
-    return spark.read.schema(rows.schema).parquet(f"{output}/rows")
-
-
-def _drain_to_table(
-    spark: SparkSession, name: str, updates: DataFrame, keys: list[str], output: str | None
-) -> DataFrame:
-    output = output or scratch_folder(spark, name)
-    table = LiveTable(updates, keys, f"{output}/rows")
-    StreamJob(name, f"{output}/progress", table.writer()).drain()
-    return table.read(spark)
-
-
-def triage_progress_messages(messages: DataFrame) -> Triage:
+def sort_progress_messages(messages: DataFrame) -> Triage:
     """Decode stream progress messages; bad ones and tombstones keep their raw bytes."""
     decoded = topics.decode_checked(messages, "msg_value", PROGRESS_SCHEMA).withColumns(
         {
@@ -73,14 +59,11 @@ def progress_message_intake(
     cutoff: date = LOAD_CUTOFF,
     output: str | None = None,
 ) -> DataFrame:
-    """Decode the ``stream_progress`` topic into a folder, with a quarantine, exactly once."""
-    output = output or scratch_folder(spark, "progress_intake")
-    messages = read_table(spark, data_dir, "topic_records").where(F.col("topic") == PROGRESS_TOPIC)
-    inbox = Inbox(f"{output}/inbox", messages.schema)
-    triage = triage_progress_messages(inbox.stream(stream_session(spark)))
-    job = StreamJob(name, f"{output}/progress", triage.stream_to(f"{output}/rows"))
-    inbox.feed(job, two_loads(messages, cutoff))
-    return triage.read(spark, f"{output}/rows").together().select(*triage.accepted)
+    """Decode the progress topic into a folder, with a quarantine, exactly once."""
+    log = read_table(spark, data_dir, "topic_records").where(F.col("topic") == PROGRESS_TOPIC)
+    job = Replay(spark, name, output)
+    triage = sort_progress_messages(job.stream(two_loads(log, cutoff), MESSAGE_COLUMNS))
+    return job.run(triage).select(*triage.accepted)
 
 
 PROGRESS_MESSAGE_INTAKE_SQL = """
@@ -99,34 +82,36 @@ FROM checked
 """
 
 
+def total_words(files: DataFrame) -> Publish:
+    lines = files.select(F.explode(split_lines(F.col("file_text"))).alias("value"))
+    return Publish(count_words(lines), ["word"])
+
+
 def running_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep word totals up to date as text files arrive."""
-    output = output or scratch_folder(spark, "running_words")
-    files = read_table(spark, data_dir, "text_files").select("file_id", "file_text")
-    inbox = Inbox(f"{output}/inbox", files.schema)
-    lines = inbox.stream(stream_session(spark)).select(
-        F.explode(split_lines(F.col("file_text"))).alias("value")
-    )
-    totals = LiveTable(count_words(lines), ["word"], f"{output}/rows")
+    files = read_table(spark, data_dir, "text_files")
     # Files carry no arrival time, so a hash of the id decides which delivery brings each.
     comes_first = F.hash("file_id") < 0
-    inbox.feed(
-        StreamJob("running_words", f"{output}/progress", totals.writer()),
-        [files.where(comes_first), files.where(~comes_first)],
-    )
-    return totals.read(spark)
+    job = Replay(spark, "running_words", output)
+    arriving = job.stream([files.where(comes_first), files.where(~comes_first)], ["file_text"])
+    return job.run(total_words(arriving))
 
 
 RUNNING_WORD_COUNTS_SQL = f"SELECT word, count(*) AS cnt FROM ({TOKEN_POSITIONS_SQL}) GROUP BY word"
 
 
-def hourly_access_volume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the read and write volume of each hour up to date, however late a row arrives."""
-    accesses = stream_table(stream_session(spark), data_dir, "table_accesses")
-    hours = open_windows(accesses, "accessed_at", HOUR, volume(), keys=["access_kind"])
+def total_hours(accesses: DataFrame) -> Publish:
     keys = ["window_start", "access_kind"]
-    table = _drain_to_table(spark, "hourly_volume", hours, keys, output)
-    return table.select(*keys, "window_end", "accesses", "total_bytes")
+    hours = open_windows(accesses, "accessed_at", HOUR, volume(), keys=["access_kind"])
+    return Publish(hours.select(*keys, "window_end", "accesses", "total_bytes"), keys)
+
+
+def hourly_access_volume(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the read and write volume of each hour up to date, however late a row arrives."""
+    job = StreamJob(spark, "hourly_volume", output)
+    return job.run(total_hours(stream_table(job.session, data_dir, "table_accesses")))
 
 
 HOURLY_ACCESS_VOLUME_SQL = """
@@ -137,9 +122,7 @@ FROM table_accesses WHERE accessed_at IS NOT NULL GROUP BY 1, 2
 """
 
 
-def sliding_failure_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the failure rate of two-hour windows that start every hour up to date."""
-    ended = stream_table(stream_session(spark), data_dir, "job_records").where(has_ended())
+def rate_failures(records: DataFrame) -> Publish:
     failed = F.count_if(F.col("job_status") == "ERROR")
     measures = [
         F.count("*").alias("ended"),
@@ -147,8 +130,16 @@ def sliding_failure_rate(spark: SparkSession, data_dir: str, output: str | None
         (failed / F.count("*")).alias("failure_rate"),
         F.max("take_time").alias("max_seconds"),
     ]
-    windows = open_windows(ended, "emitted_at", 2 * HOUR, measures, slide=HOUR)
-    return _drain_to_table(spark, "failure_rate", windows, ["window_start"], output)
+    windows = open_windows(records.where(has_ended()), "emitted_at", 2 * HOUR, measures, slide=HOUR)
+    return Publish(windows, ["window_start"])
+
+
+def sliding_failure_rate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the failure rate of two-hour windows that start every hour up to date."""
+    job = StreamJob(spark, "failure_rate", output)
+    return job.run(rate_failures(stream_table(job.session, data_dir, "job_records")))
 
 
 SLIDING_FAILURE_RATE_SQL = """
@@ -161,6 +152,12 @@ GROUP BY window_start
 """
 
 
+def close_windows(accesses: DataFrame, length: timedelta) -> Append:
+    """A window closes once the stream has moved on by another window's length."""
+    timed = accesses.where(F.col("accessed_at").isNotNull())
+    return Append(closed_windows(timed, "accessed_at", length, volume(), delay=length))
+
+
 def closed_access_windows(
     spark: SparkSession,
     data_dir: str,
@@ -168,16 +165,11 @@ def closed_access_windows(
     cutoff: date = LOAD_CUTOFF,
     output: str | None = None,
 ) -> DataFrame:
-    """Append each window's access volume once, a window's length after its end; later rows are dropped."""
-    output = output or scratch_folder(spark, "closed_windows")
-    accesses = read_table(spark, data_dir, "table_accesses")
-    inbox = Inbox(f"{output}/inbox", accesses.select("accessed_at", "n_bytes").schema)
-    length = timedelta(minutes=minutes)
-    stream = inbox.stream(stream_session(spark)).where(F.col("accessed_at").isNotNull())
-    windows = closed_windows(stream, "accessed_at", length, volume(), delay=length)
-    job = StreamJob("closed_windows", f"{output}/progress", append_to_folder(windows, f"{output}/rows"))
-    inbox.feed(job, two_loads(accesses, cutoff))
-    return spark.read.schema(windows.schema).parquet(f"{output}/rows")
+    """Append each window's access volume once it closes, and drop the rows that come too late."""
+    loads = two_loads(read_table(spark, data_dir, "table_accesses"), cutoff)
+    job = Replay(spark, "closed_windows", output)
+    accesses = job.stream(loads, ["accessed_at", "n_bytes"])
+    return job.run(close_windows(accesses, timedelta(minutes=minutes)))
 
 
 CLOSED_ACCESS_WINDOWS_SQL = """
@@ -193,19 +185,27 @@ GROUP BY 1, 2
 """
 
 
-def enriched_access_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append every access to a folder, with its account's team and its table's name."""
-    session = stream_session(spark)
-    accounts = read_table(session, data_dir, "accounts").select("account_id", "user_name", "team")
-    tables = read_table(session, data_dir, "catalog_tables").select("table_id", "db_name", "tbl_name")
+def enrich_accesses(accesses: DataFrame, data_dir: str) -> Append:
+    """The stored access log tells which accounts and tables are hot."""
+    session = accesses.sparkSession
     so_far = read_table(session, data_dir, "table_accesses")
-    enriched = (
-        stream_table(session, data_dir, "table_accesses")
-        .transform(balanced_join, accounts, ["account_id"], "left", sample_from=so_far)
-        .transform(balanced_join, tables, ["table_id"], "left", sample_from=so_far)
-        .select("access_id", "n_bytes", "user_name", "team", "db_name", "tbl_name")
+    owners = read_table(session, data_dir, "accounts").select("account_id", "user_name", "team")
+    names = read_table(session, data_dir, "catalog_tables").select(
+        "table_id", "db_name", "tbl_name"
     )
-    return _drain_to_folder(spark, "enriched_accesses", enriched, output)
+    owned = balanced_join(accesses, owners, ["account_id"], "left", sample_from=so_far)
+    named = balanced_join(owned, names, ["table_id"], "left", sample_from=so_far)
+    return Append(named.select("access_id", "n_bytes", "user_name", "team", "db_name", "tbl_name"))
+
+
+def enriched_access_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Append every access to a folder, with its account's team and its table's name."""
+    job = StreamJob(spark, "enriched_accesses", output)
+    accesses = stream_table(job.session, data_dir, "table_accesses")
+    needed = accesses.select("access_id", "account_id", "table_id", "n_bytes")
+    return job.run(enrich_accesses(needed, data_dir))
 
 
 ENRICHED_ACCESS_STREAM_SQL = """
@@ -214,16 +214,13 @@ FROM table_accesses LEFT JOIN accounts USING (account_id) LEFT JOIN catalog_tabl
 """
 
 
-def pair_outcomes(requests: DataFrame, records: DataFrame, lateness: timedelta) -> DataFrame:
-    """Pair a request stream with the final records, from another stream, that follow within an hour.
-
-    Records that reach the log more than ``lateness`` after they arose are ignored.
-    """
+def pair_outcomes(requests: DataFrame, records: DataFrame, lateness: timedelta) -> Append:
+    """Records that reach the log more than ``lateness`` after they arose are ignored."""
     in_time = F.col("logged_at") - F.col("emitted_at") <= F.lit(lateness)
     outcomes = records.where(has_ended() & in_time)
     pairs = join_within(requests, outcomes, "job_key", "received_at", "emitted_at", HOUR, lateness)
     delay = micros_between(F.col("received_at"), F.col("emitted_at")).alias("delay_micros")
-    return pairs.select("request_id", "record_id", "job_key", "job_status", delay)
+    return Append(pairs.select("request_id", "record_id", "job_key", "job_status", delay))
 
 
 def prompt_outcomes(
@@ -233,26 +230,13 @@ def prompt_outcomes(
     cutoff: date = LOAD_CUTOFF,
     output: str | None = None,
 ) -> DataFrame:
-    """Append each request and its outcome to a folder, if the job ends within an hour."""
-    output = output or scratch_folder(spark, "prompt_outcomes")
-    requests = read_table(spark, data_dir, "instructions").select(
-        "request_id", "job_key", "received_at"
-    )
-    records = read_table(spark, data_dir, "job_records").select(
-        "record_id", "job_key", "job_status", "emitted_at", "logged_at"
-    )
-    request_inbox = Inbox(f"{output}/inbox/requests", requests.schema)
-    record_inbox = Inbox(f"{output}/inbox/records", records.schema)
-    session = stream_session(spark)
-    pairs = pair_outcomes(
-        request_inbox.stream(session), record_inbox.stream(session), timedelta(days=late_days)
-    )
-    job = StreamJob("prompt_outcomes", f"{output}/progress", append_to_folder(pairs, f"{output}/rows"))
-    for asked, logged in zip(two_loads(requests, cutoff, "received_at"), two_loads(records, cutoff)):
-        request_inbox.deliver(asked)
-        record_inbox.deliver(logged)
-        job.drain()
-    return spark.read.schema(pairs.schema).parquet(f"{output}/rows")
+    """Pair the request stream with the stream of job outcomes that follow within an hour."""
+    asked = two_loads(read_table(spark, data_dir, "instructions"), cutoff, "received_at")
+    logged = two_loads(read_table(spark, data_dir, "job_records"), cutoff)
+    job = Replay(spark, "prompt_outcomes", output)
+    requests = job.stream(asked, ["request_id", "job_key", "received_at"])
+    records = job.stream(logged, RECORD_COLUMNS)
+    return job.run(pair_outcomes(requests, records, timedelta(days=late_days)))
 
 
 PROMPT_OUTCOMES_SQL = """
@@ -278,23 +262,22 @@ def life_cycle_rule() -> FoldRule:
     )
 
 
+def track_jobs(records: DataFrame, rule: FoldRule | PythonRule) -> Publish:
+    """Update each job's state by ``rule``, which sees every record once.
+
+    Redeliveries are recognised by a state per record id, so a job's own state keeps a fixed size.
+    """
+    fresh = records.where(F.col("job_key") != "").dropDuplicates(["record_id"])
+    return Publish(track_state(fresh, ["job_key"], rule), ["job_key"])
+
+
 def job_life_cycles(
     spark: SparkSession, data_dir: str, cutoff: date = LOAD_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """Track each job's state from the stream of job records.
-
-    Redeliveries are recognised by a state per record id, so a job's own state stays a fixed size.
-    """
-    output = output or scratch_folder(spark, "life_cycles")
-    records = read_table(spark, data_dir, "job_records")
-    fields = records.select("record_id", "job_key", "job_status", "emitted_at").schema
-    inbox = Inbox(f"{output}/inbox", fields)
-    stream = inbox.stream(stream_session(spark)).where(F.col("job_key") != "")
-    changed = track_state(stream.dropDuplicates(["record_id"]), ["job_key"], life_cycle_rule())
-    states = LiveTable(changed, ["job_key"], f"{output}/rows")
-    job = StreamJob("life_cycles", f"{output}/progress", states.writer())
-    inbox.feed(job, two_loads(records, cutoff))
-    return states.read(spark)
+    """Track each job's life cycle from the stream of job records."""
+    loads = two_loads(read_table(spark, data_dir, "job_records"), cutoff)
+    job = Replay(spark, "life_cycles", output)
+    return job.run(track_jobs(job.stream(loads, RECORD_COLUMNS), life_cycle_rule()))
 
 
 JOB_LIFE_CYCLES_SQL = """
@@ -307,20 +290,20 @@ FROM job_records WHERE job_key <> '' GROUP BY 1
 """
 
 
+def keep_latest(messages: DataFrame) -> Upsert:
+    """A deleted key stays in the table with its null value, which keeps older messages out."""
+    keyed = messages.where(F.col("msg_key").isNotNull())
+    return Upsert(keyed, keys=["topic", "partition_no", "msg_key"], order=["msg_offset"])
+
+
 def latest_messages(
     spark: SparkSession, data_dir: str, cutoff: date = LOAD_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Keep a table of the latest value of each message key. A null value deletes its key."""
-    output = output or scratch_folder(spark, "latest_messages")
-    messages = read_table(spark, data_dir, "topic_records")
-    inbox = Inbox(f"{output}/inbox", messages.drop("logged_at").schema)
-    keys = ["topic", "partition_no", "msg_key"]
-    table = KeyedTable(f"{output}/rows", inbox.schema, keys, order=["msg_offset"])
-    keyed = inbox.stream(stream_session(spark)).where(F.col("msg_key").isNotNull())
-    job = StreamJob("latest_messages", f"{output}/progress", upsert_into(keyed, table))
-    inbox.feed(job, two_loads(messages, cutoff))
-    present = table.read(spark).where(F.col("msg_value").isNotNull())
-    return present.select(
+    loads = two_loads(read_table(spark, data_dir, "topic_records"), cutoff)
+    job = Replay(spark, "latest_messages", output)
+    table = job.run(keep_latest(job.stream(loads, MESSAGE_COLUMNS)))
+    return table.where(F.col("msg_value").isNotNull()).select(
         "topic",
         "partition_no",
         lower_hex(F.col("msg_key")).alias("key_hex"),
@@ -337,12 +320,15 @@ QUALIFY row_number() OVER (PARTITION BY topic, partition_no, msg_key ORDER BY ms
 """
 
 
-def request_message_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def request_message_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Encode requests as broker messages while they arrive, and count what the topic then holds."""
-    requests = stream_table(stream_session(spark), data_dir, "instructions")
-    messages = _drain_to_folder(spark, "request_messages", encode_requests(requests), output)
+    job = StreamJob(spark, "request_messages", output)
+    requests = stream_table(job.session, data_dir, "instructions")
+    messages = job.run(Append(encode_requests(requests)))
     decoded = topics.decode(messages, requests.select(REQUEST_MESSAGE_FIELDS).schema)
-    return decoded.groupBy("topic", F.col("received_at").cast("date").alias("request_day")).agg(
+    return decoded.groupBy("topic", day_of("received_at").alias("request_day")).agg(
         F.count("*").alias("messages"), F.count("key_text").alias("keyed_messages")
     )
 

@@ -298,8 +298,7 @@ def error_digest(
         "first_record_id",
         (F.col("errors") / F.col("day_errors")).alias("day_share"),
     )
-    catalog.create_table(digest, table, ["error_day"])
-    return spark.table(table).select(digest.columns)
+    return catalog.refresh_table(digest, table, ["error_day"])
 
 
 ERROR_DIGEST_SQL = r"""

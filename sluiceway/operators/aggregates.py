@@ -15,6 +15,11 @@ from sluiceway.operators import windows as W
 # 2^14 registers give a relative standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+GROUPS_PER_TOP_ROW = 8
+
+# A whole-table sketch is first merged in this many groups, so no task receives every task's own.
+SKETCH_MERGE_GROUPS = 1024
+
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``."""
@@ -23,6 +28,22 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "_winner.*").select(*frame.columns)
 
 
+def top_distinct(frame: DataFrame, row_id: str, value: str, k: int) -> DataFrame:
+    """The ``k`` distinct rows with the greatest non-null ``value``, ties by id, with their ``place``.
+
+    Removing copies first would shuffle the whole table. Instead the ids are hashed into groups.
+    The maxima of ``k`` groups come from ``k`` different rows, so the least of them is a floor
+    that the scan can filter on, and only the few rows above it are shuffled.
+    """
+    group = F.pmod(F.xxhash64(row_id), F.lit(GROUPS_PER_TOP_ROW * max(k, 1)))
+    maxima = frame.groupBy(group).agg(F.max(value).alias("top")).orderBy(F.desc("top")).limit(k)
+    found, floor = maxima.agg(F.count("top"), F.min("top")).first()
+    candidates = frame.where(F.col(value) >= floor if found == k else F.col(value).isNotNull())
+    order = [F.desc(value), F.asc(row_id)]
+    best = candidates.distinct().orderBy(order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(order)).alias("place"), "*")
+
+
 def pairs_to_map(
     pairs: DataFrame, ids: Sequence[str], key: str, value: str, order: str, into: str
 ) -> DataFrame:
@@ -145,9 +166,17 @@ def frequent_items(frame: DataFrame, column: str, share: float) -> DataFrame:
     tenth of ``share`` times the total.
     """
     most = math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(20 * most))
-    sketched = frame.where(F.col(column).isNotNull()).agg(
-        top.alias("top"), F.count("*").alias("total")
+    tracked = F.lit(20 * most)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
+    sketched = (
+        frame.where(F.col(column).isNotNull())
+        .withColumn("_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("total").alias("total"))
     )
     found = sketched.select(F.inline("top"), "total").withColumnRenamed("count", "estimate")
     return found.where(F.col("estimate") >= share * F.col("total"))

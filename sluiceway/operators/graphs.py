@@ -11,6 +11,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,9 @@ from sluiceway.session import cut_and_measure, cut_lineage
 # A task holds at most about this many edges in memory at a time.
 CHUNK_EDGES = 1_000_000
 
+# Most paths are short, so the search for them runs this often before it spends work on shortcuts.
+PLAIN_ITERATIONS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of the bigint edges ``(src, dst)``.
@@ -58,27 +62,30 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``edges`` has string ends ``src`` and ``dst`` and an int ``cost`` of 0 or more. ``origins``
     has ``node`` and a bigint ``origin``; among equally near ones the smallest wins.
     """
-    label = F.struct("distance", "origin")
     labels = origins.select("node", F.lit(0).alias("distance"), "origin", F.lit(True).alias("new"))
-    while True:
+    for iteration in count(1):
         frontier = labels.where("new").select(F.col("node").alias("src"), "distance", "origin")
         offers = balanced_join(edges, frontier, ["src"], "left").mapInArrow(
             _local_paths, "node string, distance int, origin long"
         )
-        candidates = labels.withColumn("new", F.lit(False)).unionByName(
-            offers.withColumn("new", F.lit(True))
-        )
-        best = candidates.groupBy("node").agg(F.min(F.struct(label.alias("to"), "new")).alias("b"))
-        labels, changed = cut_and_measure(
-            best.select("node", "b.to.*", "b.new"),
-            nearest=F.min(F.when(F.col("new"), F.col("distance"))),
+        # An offer that only equals the known label sorts after it, and so is not new.
+        best = (
+            labels.withColumn("new", F.lit(False))
+            .unionByName(offers.withColumn("new", F.lit(True)))
+            .groupBy("node")
+            .agg(F.min(F.struct("distance", "origin", "new")).alias("label"))
         )
+        nearest_new = F.min(F.when(F.col("new"), F.col("distance")))
+        labels, changed = cut_and_measure(best.select("node", "label.*"), nearest=nearest_new)
         if changed["nearest"] is None:
-            return labels.drop("new")
+            break
         # Later offers all start from a changed label, so nothing nearer can still improve.
-        settled = labels.where(F.col("distance") < changed["nearest"])
-        targets = settled.select(F.col("node").alias("dst"))
-        edges = cut_lineage(balanced_join(edges, targets, ["dst"], "left_anti").hint("rebalance"))
+        settled = labels.where(F.col("distance") < changed["nearest"]).selectExpr("node AS dst")
+        edges = balanced_join(edges, settled, ["dst"], "left_anti")
+        if iteration >= PLAIN_ITERATIONS:
+            edges = _with_shortcuts(cut_lineage(edges), labels)
+        edges = cut_lineage(edges.hint("rebalance"))
+    return labels.drop("new")
 
 
 def page_rank(
@@ -117,6 +124,27 @@ def page_rank(
     return scores.select("node", (F.col("score") / size).alias("score"))
 
 
+def _with_shortcuts(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Let an edge start one step earlier where its unreached start has only one way in.
+
+    This halves every chain, so that even the longest takes few iterations.
+    """
+    only_ways = (
+        edges.groupBy("dst")
+        .agg(F.count("*").alias("ways"), F.min(F.struct("src", "cost")).alias("way"))
+        .where(F.col("ways") == 1)
+        .join(labels, F.col("dst") == F.col("node"), "left_anti")
+        .select(F.col("dst").alias("src"), "way")
+    )
+    longer = balanced_join(edges, only_ways, ["src"], "left").select(
+        F.coalesce("way.src", "src").alias("src"),
+        "dst",
+        F.try_add("cost", F.zeroifnull("way.cost")).alias("cost"),
+    )
+    # A cost overflows only by circling in a cycle that nothing leads into.
+    return longer.where((F.col("src") != F.col("dst")) & F.col("cost").isNotNull())
+
+
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = balanced_join(frame, lookup, [column], "left")

@@ -75,32 +75,32 @@ class SlicedWindow:
         tied, order = self.order[:ties], self.order[ties:]
         cell = [*self.keys, self.slice, *tied]
         inside = Window.partitionBy(*cell).orderBy(*order)
-        rows = self.with_slices(frame).withColumns(
-            {name: measure.within(inside) for name, measure in measures.items()}
-        )
-        if not self._cuts:
-            types = rows.schema
-            return rows.withColumns(
-                {
-                    name: measure.combine(F.col(name), F.lit(None).cast(types[name].dataType))
-                    for name, measure in measures.items()
-                }
-            )
-
-        position = F.struct(*order)
-        summaries = (
-            rows.where(self.is_hot())
-            .groupBy(*cell)
-            .agg(*[m.summarise(F.col(name), position).alias(name) for name, m in measures.items()])
+        own = {name: measure.within(inside) for name, measure in measures.items()}
+        sliced = self.with_slices(frame)
+        # Partitions by slice serve this window and later ones; partitions by tie would not.
+        first_by_ties = tied and sliced is not frame
+        placed = sliced.repartition(*self.keys, self.slice) if first_by_ties else sliced
+        rows = placed.withColumns(own)
+        if self._cuts:
+            hot_rows = sliced.where(self.is_hot()).withColumns(own)
+            carried = attach_per_slice(rows, self._carries(hot_rows, ties, measures), cell)
+        else:
+            carried = rows.withColumn("_carry", F.lit(None).cast(rows.select(*own).schema))
+        combined = {n: m.combine(F.col(n), F.col("_carry")[n]) for n, m in measures.items()}
+        return carried.withColumns(combined).drop("_carry")
+
+    def _carries(self, hot_rows: DataFrame, ties: int, measures: dict[str, Measure]) -> DataFrame:
+        """For each slice, the struct ``_carry`` of what the other slices add to each measure."""
+        tied, position = self.order[:ties], F.struct(*self.order[ties:])
+        cell = [*self.keys, self.slice, *tied]
+        summaries = hot_rows.groupBy(*cell).agg(
+            *[m.summarise(F.col(name), position).alias(name) for name, m in measures.items()]
         )
         if tied:
             summaries = self._at_slice_ends(summaries, tied)
         among = Window.partitionBy(*self.keys, *tied).orderBy(self.slice)
-        carries = summaries.select(
-            *cell, *[m.across(F.col(n), among).alias(f"_carry_{n}") for n, m in measures.items()]
-        )
-        combined = {n: m.combine(F.col(n), F.col(f"_carry_{n}")) for n, m in measures.items()}
-        return attach_per_slice(rows, carries, cell).withColumns(combined).select(*rows.columns)
+        carries = [m.across(F.col(name), among).alias(name) for name, m in measures.items()]
+        return summaries.select(*cell, F.struct(*carries).alias("_carry"))
 
     def _at_slice_ends(self, summaries: DataFrame, tied: list[str]) -> DataFrame:
         """Keep the first and last run of each slice; no other run can continue in a neighbour."""

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Recording where each column was written takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

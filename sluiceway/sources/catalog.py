@@ -14,6 +14,7 @@ from sluiceway.operators.joins import balanced_join
 from sluiceway.operators.sizing import task_bytes
 from sluiceway.session import child_session, cut_lineage, move_to, scratch_folder, unique_name
 
+# The most partitions that one write may touch. More usually means a wrong partition column.
 MAX_PARTITIONS = 20_000
 
 
@@ -93,6 +94,18 @@ def insert(
     spark.catalog.refreshTable(name)
 
 
+def refresh_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Create a table, or on a later run overwrite the partitions in ``frame``, and return it."""
+    spark = frame.sparkSession
+    # Counting the partitions and writing them both read the rows, so those are computed first.
+    rows = cut_lineage(frame) if partition_by else frame
+    if spark.catalog.tableExists(name):
+        insert(rows, name, overwrite=True)
+    else:
+        create_table(rows, name, partition_by)
+    return spark.table(name).select(*frame.columns)
+
+
 def insert_into_folder(
     frame: DataFrame,
     path: str,

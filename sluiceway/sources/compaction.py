@@ -23,8 +23,10 @@ from sluiceway.session import cut_lineage, unique_name
 from sluiceway.sources.catalog import MAX_PARTITIONS
 from sluiceway.sources.paths import SharedPath
 
+# A partition whose mean file size is below the first is merged into files of about the second.
 SMALL_FILE_BYTES = 16 * MEBIBYTE
 TARGET_FILE_BYTES = 256 * MEBIBYTE
+
 WORK_FOLDER = "_compaction"
 
 # Rows move in runs of 2^16, so that neighbours stay together and compress as well as before.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,6 @@ from sluiceway.sources.paths import SharedPath
 ROUTE, ACCEPTED, QUARANTINE = "route", "accepted", "quarantine"
 
 
-class Sorted(NamedTuple):
-    accepted: DataFrame
-    quarantined: DataFrame
-
-    def together(self) -> DataFrame:
-        """All rows, with null in the columns that their side does not have."""
-        return self.accepted.unionByName(self.quarantined, allowMissingColumns=True)
-
-
 @dataclass(frozen=True)
 class Triage:
     """Checked ``rows``, and the columns to keep for those that are ``good`` and for the others.
@@ -38,28 +29,26 @@ class Triage:
     accepted: Sequence[str]
     quarantined: Sequence[str]
 
-    def store(self, path: str, table: str | None = None) -> Sorted:
-        """Write a new folder, and with ``table`` list its accepted side in the catalog."""
+    def store(self, path: str, table: str | None = None) -> DataFrame:
+        """Write a new folder and ``read`` it. With ``table``, the catalog lists its accepted side."""
         spark = self.rows.sparkSession
-        self._routed().write.partitionBy(ROUTE).parquet(path)
-        stored = self.read(spark, path)
-        if table is None:
-            return stored
-        location = SharedPath(spark, path) / f"{ROUTE}={ACCEPTED}"
-        location.make_folder()
-        declare_table(spark, table, stored.accepted.schema, location=location.absolute())
-        return stored._replace(accepted=spark.table(table))
-
-    def stream_to(self, path: str) -> DataStreamWriter:
-        return self._routed().writeStream.format("parquet").partitionBy(ROUTE).option("path", path)
-
-    def read(self, spark: SparkSession, path: str) -> Sorted:
-        stored = spark.read.schema(self._routed().schema).parquet(path)
-        return Sorted(
-            stored.where(F.col(ROUTE) == ACCEPTED).select(*self.accepted),
-            stored.where(F.col(ROUTE) == QUARANTINE).select(*self.quarantined),
-        )
-
+        self._routed.write.partitionBy(ROUTE).parquet(path)
+        if table:
+            location = SharedPath(spark, path) / f"{ROUTE}={ACCEPTED}"
+            location.make_folder()
+            schema = self.rows.select(*self.accepted).schema
+            declare_table(spark, table, schema, location=location.absolute())
+        return self.read(spark, path)
+
+    def writer(self, path: str) -> DataStreamWriter:
+        """For rows that are a stream: append both sides to the folder, exactly once."""
+        return self._routed.writeStream.format("parquet").partitionBy(ROUTE).option("path", path)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """All stored rows with their ``route``; null in the columns that their side does not keep."""
+        return spark.read.schema(self._routed.schema).parquet(path)
+
+    @cached_property
     def _routed(self) -> DataFrame:
         def kept(name: str) -> Column:
             if name in self.accepted and name in self.quarantined:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from sluiceway.session import child_session
+from sluiceway.session import child_session, scratch_folder, unique_name
 from sluiceway.sources.paths import SharedPath
+from sluiceway.streaming.sinks import Sink
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -40,47 +39,70 @@ def stream_session(spark: SparkSession) -> SparkSession:
     return child_session(spark, settings)
 
 
-@dataclass(frozen=True)
 class StreamJob:
-    """A named stream whose progress and state are saved in ``checkpoint``.
+    """A named stream that keeps its output, progress and state below one folder.
 
-    Every start resumes where the last run stopped. While it runs it is in ``spark.streams``.
+    Build the stream from ``session``. Every start resumes where the last run on that folder
+    stopped, and while it runs the job is listed in ``session.streams``.
     """
 
-    name: str
-    checkpoint: str
-    writer: DataStreamWriter
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None) -> None:
+        self.name, self.folder = name, folder or scratch_folder(spark, "stream")
+        self.session, self._caller = stream_session(spark), spark
 
-    def start(self, every: str = "10 seconds") -> StreamingQuery:
+    def start(self, sink: Sink, every: str = "10 seconds") -> StreamingQuery:
         """Keep running until the returned query is stopped."""
-        return self._start(self.writer.trigger(processingTime=every))
+        return self._writer(sink).trigger(processingTime=every).start()
 
-    def drain(self) -> StreamingQuery:
+    def drain(self, sink: Sink) -> StreamingQuery:
         """Process everything that has arrived, then stop."""
-        query = self._start(self.writer.trigger(availableNow=True))
+        query = self._writer(sink).trigger(availableNow=True).start()
         query.awaitTermination()
         return query
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.queryName(self.name).option("checkpointLocation", self.checkpoint).start()
+    def read(self, sink: Sink) -> DataFrame:
+        """What the sink holds so far."""
+        return sink.read(self._caller, f"{self.folder}/rows")
 
+    def run(self, sink: Sink) -> DataFrame:
+        """Drain the input and return what the sink then holds."""
+        self.drain(sink)
+        return self.read(sink)
 
-@dataclass(frozen=True)
-class Inbox:
-    """A folder into which producers deliver Parquet files for a stream to pick up."""
+    def _writer(self, sink: Sink) -> DataStreamWriter:
+        writer = sink.writer(f"{self.folder}/rows").queryName(self.name)
+        return writer.option("checkpointLocation", f"{self.folder}/progress")
 
-    path: str
-    schema: StructType
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        SharedPath(spark, self.path).make_folder()
-        return spark.readStream.schema(self.schema).parquet(self.path)
+class Replay(StreamJob):
+    """A stream job that is fed from tables, one delivery per run, as a backfill is.
 
-    def deliver(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).write.mode("append").parquet(self.path)
+    The stream stops after each delivery and resumes for the next. A delivery is made only once
+    per folder, so a replay that was cut short can be run again.
+    """
 
-    def feed(self, job: StreamJob, deliveries: Iterable[DataFrame]) -> None:
-        """Run ``job`` once per delivery, as a schedule would: it stops and resumes between them."""
-        for delivery in deliveries:
-            self.deliver(delivery)
-            job.drain()
+    def __init__(self, spark: SparkSession, name: str, folder: str | None = None) -> None:
+        super().__init__(spark, name, folder)
+        self._inputs: list[list[DataFrame]] = []
+
+    def stream(self, deliveries: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+        """Add an input, and return the stream on which ``columns`` of its deliveries arrive."""
+        inbox = self._inbox(len(self._inputs))
+        inbox.make_folder()
+        self._inputs.append([delivery.select(*columns) for delivery in deliveries])
+        reader = self.session.readStream.schema(self._inputs[-1][0].schema)
+        return reader.parquet(str(inbox), recursiveFileLookup=True)
+
+    def run(self, sink: Sink) -> DataFrame:
+        for turn, deliveries in enumerate(zip(*self._inputs, strict=True)):
+            for number, rows in enumerate(deliveries):
+                target = self._inbox(number) / str(turn)
+                if not target.exists():
+                    draft = self._inbox(number) / unique_name("_draft")
+                    rows.write.parquet(str(draft))
+                    draft.move_to(target)
+            self.drain(sink)
+        return self.read(sink)
+
+    def _inbox(self, number: int) -> SharedPath:
+        return SharedPath(self.session, f"{self.folder}/inbox/{number}")

@@ -1,8 +1,10 @@
-"""Stream sinks that give the same table when a batch is replayed."""
+"""What a stream does with its rows. Every sink holds the same rows if a batch is replayed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,32 +16,68 @@ from sluiceway.sources.upserts import KeyedTable
 BATCH = "batch_no"
 
 
-def append_to_folder(stream: DataFrame, path: str) -> DataStreamWriter:
+class Sink(Protocol):
+    """A stream, how it is written to a folder, and how that folder is read."""
+
+    def writer(self, path: str) -> DataStreamWriter: ...
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class Append:
     """Spark's file sink, whose log makes each batch visible to readers exactly once."""
-    return stream.writeStream.format("parquet").option("path", path)
+
+    rows: DataFrame
+
+    def writer(self, path: str) -> DataStreamWriter:
+        return self.rows.writeStream.format("parquet").option("path", path)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(self.rows.schema).parquet(path)
 
 
-def upsert_into(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(lambda batch, _number: table.merge(batch))
+@dataclass(frozen=True)
+class Upsert:
+    """A table with the row of each key that is greatest in ``order``, whichever batch brings it."""
 
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
 
-class LiveTable:
-    """The current rows of a running aggregation, as a table that other jobs can read.
+    def writer(self, path: str) -> DataStreamWriter:
+        table = self._table(path)
+        return self.rows.writeStream.foreachBatch(lambda batch, _number: table.merge(batch))
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return self._table(path).read(spark)
+
+    def _table(self, path: str) -> KeyedTable:
+        return KeyedTable(path, self.rows.schema, self.keys, self.order)
+
+
+@dataclass(frozen=True)
+class Publish:
+    """The current rows of a running aggregation or of keyed state, as a table for other jobs.
 
     After each batch only the rows that changed are written. Spark's complete mode would write
     the whole result every time.
     """
 
-    def __init__(self, updates: DataFrame, keys: Sequence[str], path: str) -> None:
-        self._updates = updates
-        schema = T.StructType([*updates.schema, T.StructField(BATCH, T.LongType())])
-        self._table = KeyedTable(path, schema, keys, [BATCH])
+    updates: DataFrame
+    keys: Sequence[str]
+
+    def writer(self, path: str) -> DataStreamWriter:
+        table = self._table(path)
 
-    def writer(self) -> DataStreamWriter:
         def publish(changed: DataFrame, number: int) -> None:
-            self._table.merge(changed.withColumn(BATCH, F.lit(number)))
+            table.merge(changed.withColumn(BATCH, F.lit(number)))
+
+        return self.updates.writeStream.outputMode("update").foreachBatch(publish)
 
-        return self._updates.writeStream.outputMode("update").foreachBatch(publish)
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return self._table(path).read(spark).drop(BATCH)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark).drop(BATCH)
+    def _table(self, path: str) -> KeyedTable:
+        schema = T.StructType([*self.updates.schema, T.StructField(BATCH, T.LongType())])
+        return KeyedTable(path, schema, self.keys, [BATCH])

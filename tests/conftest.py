@@ -21,7 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "1",
+            "spark.driver.memory": "4g",
+            # Queries this short end before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -41,6 +41,11 @@ def test_a_folder_is_overwritten_in_the_same_way(spark, frame, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), RESTATED)
 
 
+def test_a_report_table_can_be_refreshed(table, frame):
+    assert_rows(catalog.refresh_table(frame(FIRST), table, ["p"]), FIRST)
+    assert_rows(catalog.refresh_table(frame(SECOND), table, ["p"]), RESTATED)
+
+
 def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, table, frame):
     catalog.create_table(frame(FIRST), table, ["p"])
     failing = frame(SECOND).withColumn("v", F.expr("if(v = 5, raise_error('stop'), v)"))

@@ -117,6 +117,18 @@ def test_database_rows_come_back_once_whatever_the_bounds(spark):
         assert_rows(read, [(n,) for n in range(-20, 80)])
 
 
+def test_a_table_is_replaced_anew_if_rows_were_inserted_twice(spark, monkeypatch):
+    database, write = Database(embedded_database(spark, unique_name("test"))), Database.write
+
+    def write_twice_once(self, frame, *arguments):
+        monkeypatch.undo()
+        write(self, frame.union(frame), *arguments)
+
+    monkeypatch.setattr(Database, "write", write_twice_once)
+    database.replace(spark.range(9), "numbers")
+    assert_rows(database.read(spark, "numbers", "id", ranges=2), [(n,) for n in range(9)])
+
+
 def test_a_store_is_sent_only_what_it_lacks(spark, tmp_path):
     store = stores.ExternalStore("json", {"path": str(tmp_path)})
     assert [store.push_missing(spark.range(n)) for n in (5, 8, 8)] == [5, 3, 0]

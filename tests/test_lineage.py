@@ -108,3 +108,12 @@ def test_shortest_paths_are_corrected_across_tasks(scattered):
     origins = scattered.range(3).selectExpr("string(id) AS node", "id AS origin")
     expected = [(str(node), *label) for node, label in breadth_first(links, range(3)).items()]
     assert_rows(graphs.nearest_origins(edges, origins), expected)
+
+
+def test_a_long_chain_takes_few_iterations(scattered, monkeypatch):
+    steps, cut = [], graphs.cut_and_measure
+    monkeypatch.setattr(graphs, "cut_and_measure", lambda *a, **k: steps.append(a) or cut(*a, **k))
+    chain = scattered.range(500).selectExpr("string(id) src", "string(id + 1) dst", "1 cost")
+    origin = scattered.sql("SELECT '0' AS node, 0L AS origin")
+    assert_rows(graphs.nearest_origins(chain, origin), [(str(n), n, 0) for n in range(501)])
+    assert len(steps) < 20

@@ -7,57 +7,55 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
+from sluiceway.jobs import streams
+from sluiceway.session import child_session
 from sluiceway.sources.upserts import KeyedTable
 from sluiceway.streaming.event_time import closed_windows, join_within
-from sluiceway.streaming.runner import Inbox, StreamJob, stream_session
-from sluiceway.streaming.sinks import LiveTable, append_to_folder
+from sluiceway.streaming.runner import StreamJob
+from sluiceway.streaming.sinks import Append, Publish
 from sluiceway.streaming.state import FoldRule, PythonRule, track_state
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, table_rows
 
 START = datetime(2024, 3, 10, 2)
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 
 
-@pytest.fixture
-def session(spark):
-    streaming = stream_session(spark)
-    streaming.conf.set("spark.sql.shuffle.partitions", "2")
-    return streaming
-
+class Inbox:
+    def __init__(self, job, name, schema):
+        self._session, self._path, self._schema = job.session, f"{job.folder}/{name}", schema
+        self.deliver([])
+        self.stream = job.session.readStream.schema(schema).parquet(self._path)
 
-@pytest.fixture
-def inbox(session, tmp_path):
-    return lambda name, schema: Inbox(str(tmp_path / name), DataType.fromDDL(schema))
+    def deliver(self, rows):
+        frame = self._session.createDataFrame(rows, self._schema)
+        frame.write.mode("append").parquet(self._path)
 
 
-def deliver(session, inbox, rows):
-    inbox.deliver(session.createDataFrame(rows, inbox.schema).coalesce(1))
+@pytest.fixture
+def job(spark):
+    return StreamJob(child_session(spark, {"spark.sql.shuffle.partitions": "2"}), "under_test")
 
 
 def rows_in_state(query):
     return query.lastProgress.stateOperators[0].numRowsTotal
 
 
-def test_closed_windows_drop_late_rows_and_hold_no_state(session, inbox, tmp_path):
-    events, length = inbox("events", "at timestamp_ntz"), 10 * MINUTE
-    windows = closed_windows(events.stream(session), "at", length, [F.count("*").alias("n")], length)
-    job = StreamJob("windows", f"{tmp_path}/progress", append_to_folder(windows, f"{tmp_path}/out"))
+def test_closed_windows_drop_late_rows_and_hold_no_state(job):
+    events, length = Inbox(job, "events", "at timestamp_ntz"), 10 * MINUTE
+    sink = Append(closed_windows(events.stream, "at", length, [F.count("*").alias("n")], length))
     for minutes in ([1, 4], [30], [25], [2, 12, 22], [60]):
-        deliver(session, events, [(START + n * MINUTE,) for n in minutes])
-        query = job.drain()
-    closed = session.read.parquet(f"{tmp_path}/out").select("window_start", "n")
+        events.deliver([(START + n * MINUTE,) for n in minutes])
+        query = job.drain(sink)
+    closed = job.read(sink).select("window_start", "n")
     assert_rows(closed, [(START, 2), (START + 20 * MINUTE, 2), (START + 30 * MINUTE, 1)])
     assert rows_in_state(query) == 1
 
 
-def test_join_waits_for_late_rows_and_then_forgets(session, inbox, tmp_path):
-    causes = inbox("causes", "key string, asked timestamp_ntz")
-    effects = inbox("effects", "key string, answered timestamp_ntz")
-    streams = causes.stream(session), effects.stream(session)
-    pairs = join_within(*streams, "key", "asked", "answered", HOUR, 7 * DAY)
-    job = StreamJob("pairs", f"{tmp_path}/progress", append_to_folder(pairs, f"{tmp_path}/out"))
+def test_join_waits_for_late_rows_and_then_forgets(job):
+    causes = Inbox(job, "causes", "key string, asked timestamp_ntz")
+    effects = Inbox(job, "effects", "key string, answered timestamp_ntz")
+    pairs = join_within(causes.stream, effects.stream, "key", "asked", "answered", HOUR, 7 * DAY)
     last_moment, much_later = START + HOUR + 7 * DAY, START + 30 * DAY
     for asked, answered in (
         ([("slow", START)], [("early", START)]),
@@ -65,27 +63,23 @@ def test_join_waits_for_late_rows_and_then_forgets(session, inbox, tmp_path):
         ([], [("slow", START + HOUR), ("slow", START + HOUR + timedelta(microseconds=1))]),
         ([("x", much_later)], [("y", much_later)]),
     ):
-        deliver(session, causes, asked)
-        deliver(session, effects, answered)
-        query = job.drain()
-    assert_rows(
-        session.read.parquet(f"{tmp_path}/out"), [("early", START, START), ("slow", START, START + HOUR)]
-    )
+        causes.deliver(asked)
+        effects.deliver(answered)
+        query = job.drain(Append(pairs))
+    assert_rows(job.read(Append(pairs)), [("early", START, START), ("slow", START, START + HOUR)])
     assert rows_in_state(query) == 3
 
 
 @pytest.mark.parametrize("in_python", [False, True])
-def test_state_survives_a_restart_and_a_replayed_batch(session, inbox, tmp_path, monkeypatch, in_python):
+def test_state_survives_a_restart_and_a_replayed_batch(job, monkeypatch, in_python):
     def add_up(state, rows):
         return ((state or (0,))[0] + int(rows["n"].sum()),)
 
     rule = PythonRule(add_up, "total long") if in_python else FoldRule({"total": F.sum("n")})
-    events = inbox("events", "key string, n long")
-    totals = LiveTable(track_state(events.stream(session), ["key"], rule), ["key"], f"{tmp_path}/out")
-    job = StreamJob("totals", f"{tmp_path}/progress", totals.writer())
-    deliver(session, events, [("a", 1), ("a", 2), ("b", 5)])
-    job.drain()
-    assert_rows(totals.read(session), [("a", 3), ("b", 5)])
+    events = Inbox(job, "events", "key string, n long")
+    totals = Publish(track_state(events.stream, ["key"], rule), ["key"])
+    events.deliver([("a", 1), ("a", 2), ("b", 5)])
+    assert_rows(job.run(totals), [("a", 3), ("b", 5)])
 
     merge = KeyedTable.merge
 
@@ -93,22 +87,31 @@ def test_state_survives_a_restart_and_a_replayed_batch(session, inbox, tmp_path,
         merge(table, load)
         raise InterruptedError
 
-    deliver(session, events, [("a", 10)])
+    events.deliver([("a", 10)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "merge", stop_before_the_commit)
-        job.drain()
-    assert job.drain().lastProgress.stateOperators[0].numRowsUpdated == 1
-    assert_rows(totals.read(session), [("a", 13), ("b", 5)])
+        job.drain(totals)
+    assert job.drain(totals).lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert_rows(job.read(totals), [("a", 13), ("b", 5)])
 
 
-def test_a_started_job_is_listed_under_its_name(session, inbox, tmp_path):
-    events = inbox("events", "n long")
-    writer = append_to_folder(events.stream(session), f"{tmp_path}/out")
-    query = StreamJob("copy", f"{tmp_path}/progress", writer).start(every="100 milliseconds")
+def test_a_started_job_is_listed_under_its_name(job):
+    events = Inbox(job, "events", "n long")
+    query = job.start(Append(events.stream), every="100 milliseconds")
     try:
-        deliver(session, events, [(1,)])
+        events.deliver([(1,)])
         query.processAllAvailable()
-        assert [active.name for active in session.streams.active] == ["copy"]
+        assert [active.name for active in job.session.streams.active] == ["under_test"]
     finally:
         query.stop()
-    assert_rows(session.read.parquet(f"{tmp_path}/out"), [(1,)])
+    assert_rows(job.read(Append(events.stream)), [(1,)])
+
+
+def test_a_replay_that_runs_again_adds_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        stored = streams.progress_message_intake(spark, awkward_dir, output=str(tmp_path))
+    assert_matches_sql(stored, awkward_dir, streams.PROGRESS_MESSAGE_INTAKE_SQL)
+
+    sent = {row["msg_offset"]: row["msg_value"] for row in table_rows(awkward_dir, "topic_records")}
+    quarantine = spark.read.parquet(f"{tmp_path}/rows").where("route = 'quarantine'").collect()
+    assert quarantine and all(row.msg_value == sent[row.msg_offset] for row in quarantine)

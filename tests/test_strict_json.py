@@ -94,7 +94,7 @@ def test_messages_are_checked_against_their_schema(spark, data_dir, texts):
                 return "ok", value["streamJobName"], *numbers
         return "bad", None, None, None
 
-    triage = streams.triage_progress_messages(read_table(spark, data_dir, "topic_records"))
+    triage = streams.sort_progress_messages(read_table(spark, data_dir, "topic_records"))
     rows = [(0, n, *expected(strict_loads(text))) for n, text in enumerate(texts)]
     assert_rows(triage.rows.select(*triage.accepted), rows)
 
