@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def parse_entries(text: Column, between: str = "/", within: str = "=") -> Column:
-    """``a=1/b`` as a list of ``(key, value)``. Empty entries are skipped; ``b`` has a null value."""
+    """``a=1/b`` as a list of ``(key, value)``. Empty entries are skipped; ``b`` gets null."""
     entries = F.array_remove(F.split(text, re.escape(between)), "")
     halves = F.transform(entries, lambda entry: F.split(entry, re.escape(within), 2))
     return F.transform(

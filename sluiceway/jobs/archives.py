@@ -59,7 +59,9 @@ def catalog_json(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored.select("table_id", "created_at", "tbl_columns", "file_bytes", "remark")
 
 
-CATALOG_JSON_SQL = "SELECT table_id, created_at, tbl_columns, file_bytes, remark FROM catalog_tables"
+CATALOG_JSON_SQL = """
+SELECT table_id, created_at, tbl_columns, file_bytes, remark FROM catalog_tables
+"""
 
 
 def catalog_xml(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,7 +73,9 @@ def catalog_xml(spark: SparkSession, data_dir: str, output: str | None = None) -
             writable_text(entry["col_type"]).alias("type"),
         )
 
-    tables = read_table(spark, data_dir, "catalog_tables").select("table_id", "remark", "tbl_columns")
+    tables = read_table(spark, data_dir, "catalog_tables").select(
+        "table_id", "remark", "tbl_columns"
+    )
     elements = spread(tables).select(
         F.col("table_id").alias("_id"),
         writable_text(F.col("remark")).alias("remark"),
@@ -109,7 +113,11 @@ FROM cleaned
 
 
 def account_database_copy(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "accounts", ranges: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = "accounts",
+    ranges: int = 8,
 ) -> DataFrame:
     """Replace a database table by the accounts, and read it back in parallel key ranges.
 

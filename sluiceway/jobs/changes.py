@@ -75,7 +75,8 @@ def current_accounts(
     for load in (snapshot, *two_loads(changes, cutoff)):
         table.merge(load)
     present = table.read(spark).where(~F.col("change_kind").eqNullSafe("delete"))
-    return present.select("account_id", "team", "budget", F.col("change_id").alias("last_change_id"))
+    last_change = F.col("change_id").alias("last_change_id")
+    return present.select("account_id", "team", "budget", last_change)
 
 
 CURRENT_ACCOUNTS_SQL = """
@@ -148,7 +149,7 @@ WITH changes AS (
     SELECT * FROM account_changes
     QUALIFY row_number() OVER (PARTITION BY account_id, changed_at ORDER BY change_id DESC) = 1)
 SELECT date_trunc('month', accessed_at)::DATE AS bill_month,
-       CASE WHEN c.change_id IS NULL THEN s.team WHEN change_kind <> 'delete' THEN c.team END AS team,
+       CASE WHEN change_id IS NULL THEN s.team WHEN change_kind <> 'delete' THEN c.team END AS team,
        count(*) AS accesses, count(DISTINCT a.account_id) AS n_accounts,
        sum(coalesce(charge, 0))::DECIMAL(22,4) AS total_charge
 FROM (SELECT DISTINCT * FROM table_accesses WHERE accessed_at IS NOT NULL) a

@@ -152,7 +152,8 @@ FROM (SELECT DISTINCT * FROM table_accesses WHERE n_bytes IS NOT NULL) QUALIFY p
 
 def failure_rich_sample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """A repeatable sample of job records that keeps half of the failures and few of the rest."""
-    records = read_table(spark, data_dir, "job_records").select("record_id", "job_status", "take_time")
+    log = read_table(spark, data_dir, "job_records")
+    records = log.select("record_id", "job_status", "take_time")
     # Copies share their draw, so they can be removed after sampling, from far fewer rows.
     return stratified_sample(
         records, "record_id", "job_status", SAMPLE_CHANCES, OTHER_SAMPLE_CHANCE, seed

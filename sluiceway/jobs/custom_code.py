@@ -71,7 +71,7 @@ def weighted_median(values: pa.Array, weights: pa.Array) -> int:
 
 
 def median_access_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row-weighted median access size per engine and day, through an aggregate called from SQL."""
+    """The row-weighted median access size per engine and day, by an aggregate called from SQL."""
     log = (
         read_table(spark, data_dir, "table_accesses")
         .where(F.col("n_bytes").isNotNull() & (F.col("n_rows") > 0))
@@ -119,7 +119,8 @@ SELECT request_id, generate_subscripts(pieces, 1)::INT AS statement_no,
        unnest(pieces) AS statement_text
 FROM (SELECT request_id,
              regexp_extract_all(instruction, '([^;''"]|''[^'']*(''|$)|"[^"]*("|$))+')
-                 .list_transform(lambda p: regexp_replace(p, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))
+                 .list_transform(lambda p:
+                     regexp_replace(p, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))
                  .list_filter(lambda p: p <> '') AS pieces
       FROM instructions)
 """
@@ -158,7 +159,8 @@ def merged_sizes(sizes: list[int]) -> list[int]:
 
 
 def _plan_merges(tables: pa.RecordBatch) -> user_code.Columns:
-    files = [[n for n in sizes or [] if n is not None] for sizes in tables["file_bytes"].to_pylist()]
+    listed = tables["file_bytes"].to_pylist()
+    files = [[size for size in sizes or [] if size is not None] for sizes in listed]
     small = [len(sizes) > 1 and sum(sizes) < SMALL_FILE_BYTES * len(sizes) for sizes in files]
     groups = [merged_sizes(sizes) if merge else sizes for sizes, merge in zip(files, small)]
     return {

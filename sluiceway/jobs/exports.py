@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import period_number
-from sluiceway.operators.sizing import spread
 from sluiceway.session import scratch_folder
 from sluiceway.sources import documents, formats, key_values, text, topics
 from sluiceway.sources.tables import read_table
@@ -69,7 +68,8 @@ def setting_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SETTING_JSON_ROWS_SQL = """
-SELECT setting_id, to_json(struct_pack(job_key, setting_key, setting_value))::VARCHAR AS setting_json
+SELECT setting_id,
+       to_json(struct_pack(job_key, setting_key, setting_value))::VARCHAR AS setting_json
 FROM job_settings
 """
 
@@ -96,7 +96,9 @@ def account_documents(spark: SparkSession, data_dir: str, output: str | None = N
         F.col("account_id").alias("_id"), "user_name", "team"
     )
     tables = read_table(spark, data_dir, "catalog_tables").select(
-        F.col("owner_id").alias("_id"), "table_id", F.concat_ws(".", "db_name", "tbl_name").alias("name")
+        F.col("owner_id").alias("_id"),
+        "table_id",
+        F.concat_ws(".", "db_name", "tbl_name").alias("name"),
     )
     nested = documents.nest(accounts, tables, "_id", into="tables")
     return formats.JSON.copy(nested, output or scratch_folder(spark, "account_documents")).select(
@@ -140,7 +142,9 @@ FROM job_records WHERE result_type = 'error'
 """
 
 
-def account_cache_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def account_cache_entries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish each account's name, team and budget as key-value entries, here into files."""
     output = output or scratch_folder(spark, "account_entries")
     accounts = read_table(spark, data_dir, "accounts")

@@ -170,14 +170,16 @@ def table_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # The facts come before the unfolding so that they are worked out once per table.
     tables = read_table(spark, data_dir, "catalog_tables").withColumns(facts)
-    files = tables.select("table_id", *facts, F.posexplode_outer(sizes).alias("index", "size_bytes"))
+    each_file = F.posexplode_outer(sizes).alias("index", "size_bytes")
+    files = tables.select("table_id", *facts, each_file)
     file_no = F.zeroifnull(F.col("index") + 1).alias("file_no")
     return files.select("table_id", file_no, "size_bytes", *facts)
 
 
 TABLE_FILE_SIZES_SQL = """
 WITH facts AS (
-    SELECT table_id, len(file_bytes)::INT AS n_files, list_contains(file_bytes, 0) AS has_empty_file,
+    SELECT table_id, len(file_bytes)::INT AS n_files,
+           list_contains(file_bytes, 0) AS has_empty_file,
            file_bytes[3] AS third_size,
            list_reverse_sort(list_filter(file_bytes, lambda b: b IS NOT NULL))[:3] AS largest_sizes
     FROM catalog_tables),
@@ -215,7 +217,8 @@ def partition_spec_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 PARTITION_SPEC_ENTRIES_SQL = """
 WITH entries AS (
     SELECT access_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS entry
-    FROM (SELECT DISTINCT access_id, string_split(partition_spec, '/') AS parts FROM table_accesses)),
+    FROM (SELECT DISTINCT access_id, string_split(partition_spec, '/') AS parts
+          FROM table_accesses)),
 winners AS (
     SELECT access_id, string_split(entry, '=')[1] AS spec_key,
            if(contains(entry, '='), entry[instr(entry, '=') + 1:], NULL) AS spec_value
@@ -303,7 +306,9 @@ def error_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "job_records")
     errors = records.where(F.col("result_type") == "error").select("record_id", text).distinct()
     return errors.select(
-        "record_id", error_headline(text).alias("headline"), error_traceback(text).alias("traceback")
+        "record_id",
+        error_headline(text).alias("headline"),
+        error_traceback(text).alias("traceback"),
     )
 
 

@@ -20,7 +20,7 @@ from sluiceway.sources.triage import Triage
 
 COMMAND_MODES = ("sql", "code")
 USAGE_SCHEMA = "usage_day date, user_name string, job_count int, amount decimal(12,2), note string"
-PROPERTY_FIELDS = "prop_name: string, prop_value: string, is_locked: boolean, origins: array<string>"
+PROPERTY_FIELDS = "prop_name string, prop_value string, is_locked boolean, origins array<string>"
 
 
 def _store(triage: Triage, name: str, output: str | None, database: str | None) -> DataFrame:
@@ -112,7 +112,7 @@ WITH split AS (
     SELECT line_text,
         list_transform(
             regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
-            lambda f: nullif(nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), ''), '\N')) AS f,
+            lambda f: if(f[1] = '"', replace(f[2:-2], '""', '"'), f).nullif('').nullif('\N')) AS f,
         regexp_full_match(line_text || ',', '(("([^"\r\n]|"")*"|[^",\r\n]*),){5}')
             AND (f[1] IS NULL OR regexp_full_match(f[1], '\d{4}-\d\d-\d\d')
                  AND f[1] >= '0001' AND try_cast(f[1] AS DATE) IS NOT NULL)
@@ -161,10 +161,11 @@ def settings_file_ingest(
         )
     )
     ok = F.col("outcome") == "ok"
+    property_no = F.when(ok, F.col("index") + 1).otherwise(0).alias("property_no")
     fields = rows.select("entry.*").columns
     header = ["config_id", "property_no", "outcome"]
     triage = Triage(
-        rows.select("*", "entry.*", F.when(ok, F.col("index") + 1).otherwise(0).alias("property_no")),
+        rows.select("*", "entry.*", property_no),
         good=ok,
         accepted=[*header, *fields],
         quarantined=[*header, "xml_text"],
@@ -190,6 +191,7 @@ kinds AS (
     FROM objects, json_each(body) GROUP BY 1, 2)
 SELECT topic, field_name,
        CASE WHEN len(seen) = 1 THEN seen[1]
-            WHEN list_sort(seen) = ['integer', 'number'] THEN 'number' ELSE 'string' END AS field_type
+            WHEN list_sort(seen) = ['integer', 'number'] THEN 'number'
+            ELSE 'string' END AS field_type
 FROM kinds
 """

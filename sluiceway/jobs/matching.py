@@ -216,7 +216,7 @@ GROUP BY 1, 2
 
 
 def accesses_with_engine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every access with its engine's address, tag and workers. The registry is broadcast if it fits."""
+    """Every access with its engine's address, tag and workers, broadcast if the registry fits."""
     engines = read_table(spark, data_dir, "engines").fillna(
         {"engine_tag": DEFAULT_ENGINE_TAG, "parallelism": DEFAULT_WORKERS}
     )
@@ -237,7 +237,7 @@ FROM table_accesses LEFT JOIN (
 def record_delays(
     spark: SparkSession, data_dir: str, buckets: int | None = None, database: str | None = None
 ) -> DataFrame:
-    """Store requests and job records bucketed by job key, then time each record from its request."""
+    """Store requests and job records bucketed by job key, and time each record from its request."""
     database = database or scratch_database(spark, "bucketed")
     requests, records = f"{database}.instructions", f"{database}.job_records"
     tables = {

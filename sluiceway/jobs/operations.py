@@ -82,7 +82,7 @@ WHERE sent.value IS NOT NULL
 
 
 def catalog_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database, table and column names that an editor can complete, with how much each is used."""
+    """The database, table and column names that an editor can complete, with their use."""
 
     def term(kind: str, name: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), name.alias("term"))
@@ -145,7 +145,8 @@ WITH reports AS (
       AND coalesce(json_type(body, '$.batchId'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
       AND coalesce(json_type(body, '$.inputRows'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')),
 timed AS (SELECT *, [(body ->> 'eventMillis')::BIGINT, partition_no, msg_offset] AS o FROM reports)
-SELECT body ->> 'streamJobName' AS stream_name, last(body ->> 'engineInfo' ORDER BY o) AS engine_info,
+SELECT body ->> 'streamJobName' AS stream_name,
+       last(body ->> 'engineInfo' ORDER BY o) AS engine_info,
        last(body ->> 'batchId' ORDER BY o)::BIGINT AS last_batch_id, max(o[1]) AS last_event_millis,
        count(*) AS reports, sum((body ->> 'inputRows')::BIGINT)::BIGINT AS input_rows
 FROM timed GROUP BY 1

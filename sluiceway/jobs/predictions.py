@@ -17,7 +17,7 @@ MAX_LOG_SECONDS = 43.0
 
 
 def submission_terms() -> Column:
-    """A job as a list of features: the words of its text and variables, who sent it, where and when."""
+    """A job's features: the words of its text and variables, who sent it, where and when."""
 
     def words(column: str) -> Column:
         text = F.lower(F.coalesce(column, F.lit("")))
@@ -30,7 +30,7 @@ def submission_terms() -> Column:
         "hour": F.hour("start_time"),
         "weekday": F.weekday(F.col("start_time").cast("date")),
     }
-    tags = [F.concat_ws("=", F.lit(f"@{name}"), fact.cast("string")) for name, fact in facts.items()]
+    tags = [F.concat_ws("=", F.lit(f"@{tag}"), fact.cast("string")) for tag, fact in facts.items()]
     variables = F.transform(words("variables_json"), lambda word: F.concat(F.lit("$"), word))
     return F.concat(words("instruction"), variables, F.array(*tags))
 
@@ -38,14 +38,15 @@ def submission_terms() -> Column:
 def _past_and_new(jobs: DataFrame, outcome: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
     known = ["command_mode", "instruction", "variables_json", "user_name", "start_time", "job_key"]
     distinct = jobs.select("record_id", *known, outcome.alias("outcome")).distinct()
-    examples = distinct.select("record_id", "start_time", "outcome", submission_terms().alias("terms"))
+    terms = submission_terms().alias("terms")
+    examples = distinct.select("record_id", "start_time", "outcome", terms)
     return two_loads(cut_lineage(examples), cutoff, "start_time")
 
 
 def failure_chances(
     spark: SparkSession, data_dir: str, cutoff: date = LOAD_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """Learn from the jobs before ``cutoff`` which fail, save the model, and score the later jobs."""
+    """Learn which jobs before ``cutoff`` failed, save the model, and score the later jobs."""
     output = output or scratch_folder(spark, "failure_model")
     ended = read_table(spark, data_dir, "job_records").where(has_ended())
     past, new = _past_and_new(ended, F.col("job_status") == "ERROR", cutoff)
@@ -58,7 +59,7 @@ def failure_chances(
 def expected_durations(
     spark: SparkSession, data_dir: str, cutoff: date = LOAD_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """Learn from the jobs before ``cutoff`` how long they take, save the model, and score the later jobs.
+    """Learn how long the jobs before ``cutoff`` took, save the model, and score the later jobs.
 
     Durations span five orders of magnitude, so the model works on ln(1 + seconds).
     """

@@ -71,7 +71,8 @@ WITH checked AS (
     SELECT *, try(decode(msg_value)::JSON) AS body,
            json_type(body, '$.streamJobName') = 'VARCHAR'
            AND coalesce(json_type(body, '$.batchId'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
-           AND coalesce(json_type(body, '$.inputRows'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT') AS ok,
+           AND coalesce(json_type(body, '$.inputRows'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+               AS ok,
            if(ok, body, NULL) AS good
     FROM topic_records WHERE topic = 'stream_progress')
 SELECT partition_no, msg_offset,
@@ -281,7 +282,8 @@ def job_life_cycles(
 
 
 JOB_LIFE_CYCLES_SQL = """
-SELECT job_key, count(DISTINCT record_id) AS records, bool_or(job_status = 'RUNNING') AS acknowledged,
+SELECT job_key, count(DISTINCT record_id) AS records,
+       bool_or(job_status = 'RUNNING') AS acknowledged,
        min(emitted_at) AS first_emitted_at,
        coalesce(last(job_status ORDER BY emitted_at, record_id)
                     FILTER (job_status IN ('FINISH', 'ERROR')), 'RUNNING') AS outcome,

@@ -98,8 +98,10 @@ for hour, requests, in_mode in sorted(load.collect()):
 """
 
 
-def hourly_load_printout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Submit a program that prints the requests per hour of the day, and fetch its console lines."""
+def hourly_load_printout(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Submit a program that prints the requests per hour of the day, and fetch its output."""
     tables = read_tables(spark, data_dir, "instructions")
     store = ResultStore(spark, output or scratch_folder(spark, "results"), tables)
     job = store.submit_code(HOURLY_LOAD_PROGRAM, {"mode": "code"})

@@ -190,7 +190,7 @@ def engine_cpu_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 ENGINE_CPU_STATISTICS_SQL = """
 WITH measured AS (
     SELECT engine_id, cpu_seconds AS c, n_bytes AS b, c - avg(c) OVER (PARTITION BY engine_id) AS d
-    FROM (SELECT DISTINCT * FROM table_accesses WHERE isfinite(cpu_seconds) AND n_bytes IS NOT NULL))
+    FROM (SELECT DISTINCT * FROM table_accesses) WHERE isfinite(c) AND b IS NOT NULL)
 SELECT engine_id, count(*) AS n, avg(c) AS cpu_mean, var_samp(c) AS cpu_variance,
        stddev_samp(c) AS cpu_stddev,
        if(min(c) < max(c), avg(d ** 3) / avg(d ** 2) ** 1.5, NULL) AS cpu_skewness,
@@ -230,7 +230,9 @@ def job_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("access_id").cast("int").alias("times"))
     )
     runs = F.collect_list(F.when(F.col("table_id").isNotNull(), F.struct("table_id", "times")))
-    spelled_out = F.transform(F.sort_array(runs), lambda r: F.array_repeat(r["table_id"], r["times"]))
+    spelled_out = F.transform(
+        F.sort_array(runs), lambda run: F.array_repeat(run["table_id"], run["times"])
+    )
     return touched.groupBy("job_key").agg(
         F.flatten(spelled_out).alias("table_ids"),
         F.sort_array(F.collect_set("partition_spec")).alias("partition_specs"),
@@ -286,7 +288,8 @@ def error_digest(
         )
     )
     # With nothing but the place in this window, each task passes on only its own best kinds.
-    place = F.row_number().over(Window.partitionBy("error_day").orderBy(F.desc("errors"), "error_kind"))
+    most_first = Window.partitionBy("error_day").orderBy(F.desc("errors"), "error_kind")
+    place = F.row_number().over(most_first)
     best = kinds.withColumn("place", place).where(F.col("place") <= kinds_per_day)
     days = kinds.groupBy("error_day").agg(F.sum("errors").alias("day_errors"))
     digest = best.join(days, "error_day").select(

@@ -130,7 +130,8 @@ SELECT access_id, account_id, (sum(coalesce(charge, 0)) OVER w)::DECIMAL(22,4) A
        avg(n_bytes) OVER (w ROWS 4 PRECEDING) AS recent_mean_bytes,
        count(*) OVER (PARTITION BY account_id ORDER BY accessed_at
                       RANGE INTERVAL 24 HOURS PRECEDING) AS day_accesses
-FROM (SELECT DISTINCT * FROM table_accesses WHERE account_id IS NOT NULL AND accessed_at IS NOT NULL)
+FROM (SELECT DISTINCT * FROM table_accesses)
+WHERE account_id IS NOT NULL AND accessed_at IS NOT NULL
 WINDOW w AS (PARTITION BY account_id ORDER BY accessed_at, access_id)
 """
 
@@ -155,10 +156,11 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
 CLIENT_SESSIONS_SQL = """
 WITH paced AS (
     SELECT *, coalesce(received_at - lag(received_at) OVER (
-                  PARTITION BY auth_token ORDER BY received_at) > INTERVAL 30 MINUTES, true) AS opens
+        PARTITION BY auth_token ORDER BY received_at) > INTERVAL 30 MINUTES, true) AS opens
     FROM instructions WHERE auth_token <> ''),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY auth_token ORDER BY received_at) AS session_no
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY auth_token ORDER BY received_at) AS session_no
     FROM paced)
 SELECT auth_token, session_no, min(received_at) AS started_at, max(received_at) AS ended_at,
        count(*) AS requests, count(DISTINCT engine_info) AS engines_used

@@ -21,7 +21,7 @@ def account_tables(
     output: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Fill a managed table of all accounts in two loads, and an external one of the funded accounts."""
+    """Fill a managed table of all accounts in two loads, and an external one of the funded ones."""
     database = database or catalog.scratch_database(spark, "accounts")
     managed, external = f"{database}.all_accounts", f"{database}.funded_accounts"
     accounts = read_table(spark, data_dir, "accounts")
@@ -70,7 +70,9 @@ FROM table_accesses WHERE log_day BETWEEN '2024-02-26' AND '2024-03-03' GROUP BY
 """
 
 
-def request_partitions(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def request_partitions(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """Append the answered, then the unanswered requests to a table partitioned by day and mode."""
     table = f"{database or catalog.scratch_database(spark, 'requests')}.request_log"
     partition_by = ["request_day", "command_mode"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.aggregates import frequent_items
@@ -36,7 +36,7 @@ def _text_folder(spark: SparkSession, data_dir: str) -> str:
 LINES_SQL = r"""
 SELECT file_id, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
 FROM (SELECT file_id,
-             string_split_regex(regexp_replace(file_text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS lines
+             regexp_replace(file_text, '(\r\n|\r|\n)$', '').str_split_regex('\r\n|\r|\n') AS lines
       FROM text_files WHERE file_text <> '')
 """
 

@@ -29,7 +29,7 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def top_distinct(frame: DataFrame, row_id: str, value: str, k: int) -> DataFrame:
-    """The ``k`` distinct rows with the greatest non-null ``value``, ties by id, with their ``place``.
+    """The ``k`` distinct rows with the greatest ``value``, ties by id, with their ``place``.
 
     Removing copies first would shuffle the whole table. Instead the ids are hashed into groups.
     The maxima of ``k`` groups come from ``k`` different rows, so the least of them is a floor

@@ -24,7 +24,9 @@ def hive_session(spark: SparkSession) -> SparkSession:
     return SparkSession(spark.sparkContext, created)
 
 
-def register_compiled(spark: SparkSession, name: str, class_name: str, jar: str | None = None) -> None:
+def register_compiled(
+    spark: SparkSession, name: str, class_name: str, jar: str | None = None
+) -> None:
     """Make a Hive UDF, UDAF or UDTF callable from SQL in a ``hive_session``."""
     source = f" USING JAR {sql_string(jar)}" if jar else ""
     spark.sql(

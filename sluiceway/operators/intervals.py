@@ -69,7 +69,9 @@ def peak_overlap(spans: DataFrame, keys: Sequence[str], span_id: str) -> DataFra
     )
 
 
-def state_as_of(events: DataFrame, states: DataFrame, keys: Sequence[str], event_id: str) -> DataFrame:
+def state_as_of(
+    events: DataFrame, states: DataFrame, keys: Sequence[str], event_id: str
+) -> DataFrame:
     """Give each event the ``state`` that its key had at that time, null if it had none yet.
 
     Both inputs have ``keys`` and a time ``at``. ``states`` has one row per key and time; a null

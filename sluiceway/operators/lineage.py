@@ -30,7 +30,10 @@ def families(touches: DataFrame) -> DataFrame:
     # All tables of a job that reads and writes are connected, so a star around one is enough.
     centres = (
         touches.groupBy("job")
-        .agg(F.min(F.when(F.col("writes"), F.col("node"))).alias("dst"), F.max("reads").alias("fed"))
+        .agg(
+            F.min(F.when(F.col("writes"), F.col("node"))).alias("dst"),
+            F.bool_or("reads").alias("fed"),
+        )
         .where(F.col("fed") & F.col("dst").isNotNull())
     )
     used = touches.where(F.col("reads") | F.col("writes"))
@@ -70,10 +73,11 @@ def depths(touches: DataFrame, narrow_side: int = NARROW_SIDE) -> DataFrame:
 def ranks(
     touches: DataFrame, iterations: int, damping: float, narrow_side: int = NARROW_SIDE
 ) -> DataFrame:
-    """For each linked ``node``: its PageRank ``score``, flowing upstream, and how many it ``feeds``."""
+    """For each linked ``node``: its upstream PageRank ``score``, and how many it ``feeds``."""
     links, hubs = _links_and_hubs(touches, narrow_side, MAX_LISTED_HUBS)
     routes = _routes(links, hubs)
-    downstream, upstream = _Flow(routes, "src", "dst"), _Flow([r[::-1] for r in routes], "dst", "src")
+    downstream = _Flow(routes, "src", "dst")
+    upstream = _Flow([route[::-1] for route in routes], "dst", "src")
     ones = cut_lineage(_linked_tables(links, hubs).select("node", F.lit(1).alias("amount")))
     degrees = cut_lineage(
         downstream.carry(ones)
@@ -178,7 +182,7 @@ class _Flow:
 
 
 def _hub_classes(hubs: DataFrame, flag: str, end: str) -> DataFrame:
-    """Per table on one side of the hubs: the list of its hubs, and the least table with that list."""
+    """Per table on one side of the hubs: its list of hubs, and the least table with that list."""
     listed, head = f"{end}_hubs", f"{end}_class"
     tables = (
         hubs.where(flag)

@@ -24,7 +24,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def task_bytes(frame: DataFrame) -> int:
-    """How much of ``frame`` one writing task should get: a core's share, within sensible file sizes."""
+    """How much of ``frame`` a writing task should get: a core's share, within good file sizes."""
     share = estimated_bytes(frame) // frame.sparkSession.sparkContext.defaultParallelism
     return min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
 

@@ -209,7 +209,8 @@ def _for_each_group(
             yield pa.RecordBatch.from_pydict(results, output)
 
     ordered = frame.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.withColumn(GROUP, F.to_json(F.struct(*keys), EXACT_TIMES)).mapInArrow(run, schema)
+    labelled = ordered.withColumn(GROUP, F.to_json(F.struct(*keys), EXACT_TIMES))
+    return labelled.mapInArrow(run, schema)
 
 
 def _without_broken_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,10 @@ class _Console(io.StringIO):
 
 
 def run_program(
-    spark: SparkSession, source: str, variables: Variables | None = None, tables: Tables | None = None
+    spark: SparkSession,
+    source: str,
+    variables: Variables | None = None,
+    tables: Tables | None = None,
 ) -> Printed:
     """Run Python source with ``spark``, ``sql``, ``F``, ``Window`` and ``variables`` in scope."""
     session, values = job_session(spark, tables), dict(variables or {})

@@ -59,7 +59,9 @@ class ResultStore:
         self._spark, self._root, self._tables = spark, SharedPath(spark, path), tables
 
     def submit_sql(self, text: str, variables: Variables | None = None) -> JobRecord:
-        return self._submit_rows("sql", text, lambda: run_sql(self._spark, text, variables, self._tables))
+        return self._submit_rows(
+            "sql", text, lambda: run_sql(self._spark, text, variables, self._tables)
+        )
 
     def submit_script(
         self, statements: Sequence[Statement], variables: Variables | None = None

@@ -45,7 +45,7 @@ def join_cobucketed(spark: SparkSession, left: str, right: str, key: str) -> Dat
     tables = [spark.table(name).where(F.col(HOT) == 0).drop(HOT) for name in (left, right)]
     tables[1] = tables[1].drop(*set(tables[0].columns) - {key})
     in_place = tables[0].join(tables[1].hint("merge"), key)
-    folders = [SharedPath(spark, table_location(spark, name)) / f"{HOT}=1" for name in (left, right)]
+    folders = [SharedPath(spark, f"{table_location(spark, n)}/{HOT}=1") for n in (left, right)]
     if not all(folder.exists() for folder in folders):
         return in_place
     # Read through the catalog, all files of a hot key's bucket would go to one task.

@@ -46,7 +46,8 @@ def declare_table(
 
     Fails if the name exists.
     """
-    clauses = [f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) USING {file_format}"]
+    columns = schema.toNullable().toDDL()
+    clauses = [f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {file_format}"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partition_by)})")
     if location:
@@ -120,7 +121,9 @@ def insert_into_folder(
     rows.write.parquet(path, "overwrite" if overwrite else "append", list(partition_by))
 
 
-def in_partitions_of(rows: DataFrame, arrivals: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def in_partitions_of(
+    rows: DataFrame, arrivals: DataFrame, partition_by: Sequence[str]
+) -> DataFrame:
     """All ``rows`` of the partitions that ``arrivals`` fall into. Null is a partition too."""
     partition = F.struct(*partition_by).alias("_partition")
     touched = cut_lineage(arrivals.select(partition).distinct())

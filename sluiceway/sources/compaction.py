@@ -75,7 +75,9 @@ def _data_files(folder: SharedPath) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
-def _merge(spark: SparkSession, root: SharedPath, run: SharedPath, partitions: Sequence[Row]) -> None:
+def _merge(
+    spark: SparkSession, root: SharedPath, run: SharedPath, partitions: Sequence[Row]
+) -> None:
     """Write the merged files of all partitions in one job, with one task per new file."""
     prefix = len(urlsplit(root.uri()).path) + 1
     names = [unquote(urlsplit(row.folder).path[prefix:]) for row in partitions]

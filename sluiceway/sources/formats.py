@@ -27,7 +27,8 @@ class FileFormat:
         self, spark: SparkSession, path: str, schema: StructType | str | None, **options: str
     ) -> DataFrame:
         """Read with a declared schema. Passing None infers it, at the cost of an extra pass."""
-        reader = spark.read.format(self.name).options(**{**self.options, **self.read_options, **options})
+        settings = {**self.options, **self.read_options, **options}
+        reader = spark.read.format(self.name).options(**settings)
         return (reader if schema is None else reader.schema(schema)).load(path)
 
     def copy(self, frame: DataFrame, path: str) -> DataFrame:

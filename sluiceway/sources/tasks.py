@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def for_each_partition(frame: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+def for_each_partition(
+    frame: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]
+) -> None:
     """Like ``foreachPartition``, but rows arrive as Arrow batches instead of one by one.
 
     Spark may run a partition again, so ``action`` must be safe to repeat.

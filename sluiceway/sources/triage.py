@@ -30,7 +30,7 @@ class Triage:
     quarantined: Sequence[str]
 
     def store(self, path: str, table: str | None = None) -> DataFrame:
-        """Write a new folder and ``read`` it. With ``table``, the catalog lists its accepted side."""
+        """Write a new folder and ``read`` it. ``table`` names its accepted side in the catalog."""
         spark = self.rows.sparkSession
         self._routed.write.partitionBy(ROUTE).parquet(path)
         if table:
@@ -45,7 +45,7 @@ class Triage:
         return self._routed.writeStream.format("parquet").partitionBy(ROUTE).option("path", path)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """All stored rows with their ``route``; null in the columns that their side does not keep."""
+        """All stored rows with their ``route``, null in the columns that their side lacks."""
         return spark.read.schema(self._routed.schema).parquet(path)
 
     @cached_property

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.numbers import MEBIBYTE
 from sluiceway.operators.aggregates import latest_per_key
 from sluiceway.sources.paths import SharedPath
 
@@ -25,54 +26,63 @@ class KeyedTable:
     it as deleted and filter on reading; the mark then also keeps out older rows that come late.
 
     Each write goes to a new numbered subfolder and counts once Spark has committed it, so a
-    stopped merge leaves the table as it was. A small load waits beside the full table and is
-    applied on reading; the table is rewritten only when waiting loads reach a quarter of its
-    size. There must be one writer at a time.
+    stopped merge leaves the table as it was. A table under ``rewrite_below`` bytes is rewritten
+    with every load. Beside a larger one, loads wait and are applied on reading, until they reach
+    a quarter of its size. There must be one writer at a time.
     """
 
     path: str
     schema: StructType
     keys: Sequence[str]
     order: Sequence[str]
+    rewrite_below: int = 64 * MEBIBYTE
 
     def merge(self, load: DataFrame) -> None:
-        spark = load.sparkSession
+        """Apply a load. Columns are matched by name, and those that it lacks are null."""
+        spark, rows = load.sparkSession, load.to(self.schema.toNullable())
         root = SharedPath(spark, self.path)
-        newest = latest_per_key(load.to(self.schema.toNullable()), self.keys, self.order)
-        self._commit(root, newest, "load" if self._current(root) else "full")
-        full, *pending = self._current(root)
-        share = sum((root / name).size() for name in pending) / (root / full).size()
-        if len(pending) >= MAX_PENDING_LOADS or share >= MAX_PENDING_SHARE:
-            self._commit(root, self.read(spark), "full")
+        current = _current(root)
+        if not current or current[0].size() < self.rewrite_below:
+            self._commit(root, self._rows(spark, current).union(rows), "full")
+            return
+        full, *pending = *current, self._commit(root, rows, "load")
+        waiting = sum(folder.size() for folder in pending)
+        if len(pending) >= MAX_PENDING_LOADS or waiting >= MAX_PENDING_SHARE * full.size():
+            self._commit(root, self._rows(spark, [full, *pending]), "full")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in self._current(SharedPath(spark, self.path))]
-        rows = spark.read.schema(self.schema).parquet(*folders)
-        return latest_per_key(rows, self.keys, self.order) if len(folders) > 1 else rows
+        current = _current(SharedPath(spark, self.path))
+        rows = self._rows(spark, current)
+        return latest_per_key(rows, self.keys, self.order) if len(current) > 1 else rows
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The subfolders that new readers no longer use, for a retention job to expire."""
         root = SharedPath(spark, self.path)
-        oldest_in_use = min(self._current(root), default="")
-        return [f"{root}/{name}" for name in _versions(root) if name < oldest_in_use]
-
-    @staticmethod
-    def _current(root: SharedPath) -> list[str]:
-        """The newest committed full table, then the committed loads after it."""
-        current = []
-        for name in reversed(_versions(root)):
-            if (root / name / "_SUCCESS").exists():
-                current.insert(0, name)
-                if name.endswith("full"):
-                    break
-        return current
-
-    @staticmethod
-    def _commit(root: SharedPath, rows: DataFrame, kind: str) -> None:
+        oldest_in_use = min(map(str, _current(root)), default="")
+        folders = (f"{root}/{name}" for name in _versions(root))
+        return [folder for folder in folders if folder < oldest_in_use]
+
+    def _rows(self, spark: SparkSession, folders: Sequence[SharedPath]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*map(str, folders))
+
+    def _commit(self, root: SharedPath, rows: DataFrame, kind: str) -> SharedPath:
         number = 1 + max((int(VERSION.match(name)[1]) for name in _versions(root)), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{root}/{number:010d}-{kind}")
+        folder = root / f"{number:010d}-{kind}"
+        writer = latest_per_key(rows, self.keys, self.order).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder))
+        return folder
 
 
 def _versions(root: SharedPath) -> list[str]:
     return [name for name in root.names() if VERSION.fullmatch(name)]
+
+
+def _current(root: SharedPath) -> list[SharedPath]:
+    """The newest committed full table, then the committed loads after it."""
+    current = []
+    for name in reversed(_versions(root)):
+        if (root / f"{name}/_SUCCESS").exists():
+            current.insert(0, root / name)
+            if name.endswith("full"):
+                break
+    return current

@@ -40,7 +40,9 @@ class PythonRule:
         update, state_schema = self.update, T.DataType.fromDDL(self.schema)
         output = T.StructType([*stream.select(*keys).schema, *state_schema])
 
-        def step(key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        def step(
+            key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState
+        ) -> Iterator[pd.DataFrame]:
             state = before = stored.getOption
             for rows in chunks:
                 state = update(state, rows)

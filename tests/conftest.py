@@ -8,6 +8,9 @@ from sluiceway.operators.skew import MIN_SLICE_ROWS
 from sluiceway.session import build_session, child_session
 from tests.made_up import awkward_tables, write_tables
 
+# Queries this short end before the JVM's optimising compiler pays off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +25,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Queries this short end before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -36,7 +36,7 @@ ANCHORS = [
 TICK = timedelta(microseconds=1)
 
 TEAMS = [None, "", " Billing ", "billing", "r&d/x=y", "数据组", "🙂illing"]
-USERS = [None, "", "svc_x", "svcx", "Svc_y", "ann_b", "no-underscore-and-long", "_", "é_🙂", "straße"]
+USERS = [None, "", "svc_x", "svcx", "Svc_y", "ann_b", "no-underscore-long", "_", "é_🙂", "straße"]
 ENGINES = ["h:1", "h:2", "h_x:3", "", "unlisted:9"]
 LOCATIONS = [
     *[None, "", "/w/a.db/t", "w/.db/b.db", "a.db", "s3://u:p@x@b:99999/k.db?q=1#f", "x:", "//:80"],
@@ -127,7 +127,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         start = time()
         emitted = later(start)
         return (
-            *(BIG_ID + n, emitted, later(emitted), skewed(jobs), skewed(USERS), pick(["sql", "code"])),
+            *(BIG_ID + n, emitted, later(emitted), skewed(jobs), skewed(USERS)),
+            pick(["sql", "code"]),
             *(text(), pick(VARIABLES), start, pick([-3, 0, 59, 60, 60, 61, 7200, 7201, 10**6])),
             *(skewed(["FINISH", "ERROR", "RUNNING", "finish"]), pick([True, False])),
             *(pick(["error", "pre", "Error"]), text(), pick([None, "", "/r/1", "/r/2"]), text()),
@@ -139,20 +140,24 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             *(BIG_ID + n, pick([None, *[at] * 9]), later(at), skewed([*jobs, None])),
             *(skewed([*accounts, None, 99]), skewed([1, 2, 3, 9]), skewed([*catalog, None, 99])),
             *(pick(["read", "read", "write", "write", "READ", ""]), pick(SPECS)),
-            *(pick([None, -1, -9, 0, 1, 2, 3, 10**10]), size(), pick([cpu, draw.random()]), money(4)),
+            pick([None, -1, -9, 0, 1, 2, 3, 10**10]),
+            *(size(), pick([cpu, draw.random()]), money(4)),
         )
 
     def column():
-        return pick([None, *[{"col_name": text(), "col_type": pick([None, "", "int", "Int ", "é"])}] * 4])
+        entry = {"col_name": text(), "col_type": pick([None, "", "int", "Int ", "é"])}
+        return pick([None, *[entry] * 4])
 
     def listing(n):
         names = pick(["db", "DB", "", "词"]), jumble(draw)
         owner, lists = skewed([*accounts, None, 99]), (listed(column), listed(size))
-        return catalog[n], *names, owner, "orc", LOCATIONS[n % len(LOCATIONS)], time(), *lists, text()
+        location = LOCATIONS[n % len(LOCATIONS)]
+        return catalog[n], *names, owner, "orc", location, time(), *lists, text()
 
     def change(n):
         at, kind = time(), pick(["insert", "update", "update", "delete", "DELETE"])
-        return BIG_ID + n, skewed([*accounts[:10], 99]), kind, at, later(at), skewed(TEAMS), money(2)
+        changed = skewed([*accounts[:10], 99])
+        return BIG_ID + n, changed, kind, at, later(at), skewed(TEAMS), money(2)
 
     def account(n):
         created = pick([datetime(2023, 1, 1), datetime(2023, 1, 1) - TICK, time()])
@@ -166,6 +171,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         key = pick(SETTING_KEYS)
         return BIG_ID + n, skewed(jobs), key, VALUES[n % len(VALUES)]
 
+    def usage_line(n):
+        return n, "u.csv", f"2024-02-29,{jumble(draw, most=2)},1,,x"
+
     def engine(n):
         return n + 1, ENGINES[n % 4], pick([None, "", "x"]), pick([None, 1, 50])
 
@@ -181,6 +189,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             table("account_changes", 90, change, copies=True),
             table("catalog_tables", len(catalog), listing),
             table("table_accesses", 400, access, copies=True),
-            table("usage_lines", 60, lambda n: (n, "u.csv", f"2024-02-29,{jumble(draw, most=2)},1,,x")),
+            table("usage_lines", 60, usage_line),
         ]
     )

@@ -61,7 +61,8 @@ def test_sample_has_the_right_shares_in_any_row_order(spark, medium_dir, tables)
     sample = rows_of(cleaning.failure_rich_sample(spark, medium_dir))
     assert len(sample) == len(set(sample)) and set(sample) <= distinct
     for status, chance in {"ERROR": 0.5, "FINISH": 0.1, "RUNNING": 0.02}.items():
-        assert plausible(*[sum(r[1] == status for r in rows) for rows in (sample, distinct)], chance)
+        drawn, rows = (sum(row[1] == status for row in part) for part in (sample, distinct))
+        assert plausible(drawn, rows, chance)
     assert_rows(cleaning.failure_rich_sample(spark, tables(job_records=records[::-1])), sample)
     assert set(rows_of(cleaning.failure_rich_sample(spark, medium_dir, seed=8))) != set(sample)
 

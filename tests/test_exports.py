@@ -29,8 +29,9 @@ def lines_by_file(folder):
 def test_jobs_are_exported_in_the_clients_form(setting):
     expected = []
     for row in {row["record_id"]: row for row in table_rows(setting[1], "job_records")}.values():
-        row["start_millis"] = (row["start_time"] - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
-        job = {key: row[name] for key, name in exports.JOB_JSON_KEYS.items() if row[name] is not None}
+        since_epoch = row["start_time"] - datetime(1970, 1, 1)
+        row["start_millis"] = since_epoch // timedelta(milliseconds=1)
+        job = {key: row[c] for key, c in exports.JOB_JSON_KEYS.items() if row[c] is not None}
         shown = ["job_key", "job_status", "start_millis", "instruction", "result_data"]
         expected.append((sorted(job.items()), len(job), *[row[name] for name in shown]))
     lines = exports.job_json_lines(*setting).collect()
@@ -52,7 +53,7 @@ def test_xml_files_are_well_formed(spark, awkward_dir, tmp_path):
     roots = [ElementTree.parse(tmp_path / name).getroot() for name in data_files(tmp_path)]
     assert_rows(
         [(root.tag, table.tag, int(table.get("id"))) for root in roots for table in root],
-        [("catalog", "table", row["table_id"]) for row in table_rows(awkward_dir, "catalog_tables")],
+        [("catalog", "table", t["table_id"]) for t in table_rows(awkward_dir, "catalog_tables")],
     )
 
 

@@ -28,7 +28,8 @@ def test_each_job_lies_in_one_of_sixteen_files(setting, tmp_path):
     assert len(names) <= 16
     assert_rows(listing, [(key, count, 1, name) for (key, name), count in held.items()])
     source = table_rows(setting[1], "job_records")
-    assert_rows([(*r.values(),) for rows in stored.values() for r in rows], map(dict.values, source))
+    rewritten = [tuple(row.values()) for rows in stored.values() for row in rows]
+    assert_rows(rewritten, map(dict.values, source))
 
 
 def test_sorted_files_split_a_long_run_of_equal_rows(spark, tmp_path):
@@ -101,7 +102,9 @@ def test_compaction_resumes_after_a_stop_and_keeps_new_rows(spark, fragmented, m
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(str(tmp_path), DataType.fromDDL("id long, version int"), ["id"], ["version"])
+    """A table that behaves as a large one does."""
+    schema = DataType.fromDDL("id long, version int")
+    return KeyedTable(str(tmp_path), schema, ["id"], ["version"], rewrite_below=0)
 
 
 def test_small_loads_do_not_rewrite_the_table(spark, keyed, tmp_path):

@@ -17,6 +17,7 @@ from tests.comparing import assert_rows, data_files, table_rows
 from tests.made_up import jumble
 
 HEADER = "usage_day,user_name,job_count,amount,note"
+DAYS = ["2024-02-29", "2023-02-29", "0000-01-01", "1582-10-10", "2024-2-3", " 2024-02-03"]
 FORMS = [
     (r"\d{4}-\d\d-\d\d", date.fromisoformat),
     (r".*", str),
@@ -91,7 +92,7 @@ def test_usage_lines_are_typed_or_quarantined(spark, tables):
 
     def line():
         values = [
-            field("2024-02-29", "2023-02-29", "0000-01-01", "1582-10-10", "2024-2-3", " 2024-02-03"),
+            field(*DAYS),
             field(jumble(draw, most=3)),
             field("007", "999999999", "1000000000", "-1", "1.0", "٣"),
             field("-0.5", "9999999999.99", "1.", ".5", "1.234", "+1", "1e2", "1,0", "-0"),
@@ -106,7 +107,8 @@ def test_usage_lines_are_typed_or_quarantined(spark, tables):
 
 def test_strict_mode_fails_on_a_bad_line_and_stores_nothing(spark, tables, tmp_path):
     good = [HEADER, "2024-02-01,ann,1,2.5,"]
-    assert ingest.usage_ingest(spark, tables(usage_lines=usage_lines(good)), strict=True).count() == 1
+    clean = tables(usage_lines=usage_lines(good))
+    assert ingest.usage_ingest(spark, clean, strict=True).count() == 1
     broken = tables(usage_lines=usage_lines([*good, "too,short"]))
     with pytest.raises(Exception, match="bad line 2 in u.csv"):
         ingest.usage_ingest(spark, broken, strict=True, output=str(tmp_path / "out"))
@@ -117,7 +119,8 @@ def test_quarantine_keeps_requests_unchanged_and_out_of_the_table(spark, awkward
     database = scratch_database(spark, "intake")
     ingest.request_intake(spark, awkward_dir, str(tmp_path / "out"), database)
     accepted = {row.request_id for row in spark.table(f"{database}.accepted_requests").collect()}
-    refused = [r for r in table_rows(awkward_dir, "instructions") if r["request_id"] not in accepted]
+    requests = table_rows(awkward_dir, "instructions")
+    refused = [request for request in requests if request["request_id"] not in accepted]
     quarantine = spark.read.parquet(str(tmp_path / "out" / "route=quarantine"))
     assert accepted
     assert_rows(quarantine.select(*refused[0]), [row.values() for row in refused])
@@ -162,7 +165,8 @@ def test_settings_files_become_properties(spark, documents):
         for number, entry in enumerate(children(root, "property"), 1):
             name, value = texts(entry, "name")[0], texts(entry, "value")[0]
             locked, origins = entry.getAttribute("locked") == "true", texts(entry, "origin")
-            expected.append((config_id, number, "ok", name, value, locked, [*filter(None, origins)]))
+            origins = [origin for origin in origins if origin]
+            expected.append((config_id, number, "ok", name, value, locked, origins))
     assert_rows(ingest.settings_file_ingest(spark, data_dir), expected)
 
 
@@ -173,7 +177,8 @@ def test_a_file_that_needs_an_external_entity_is_quarantined_unchanged(spark, ta
     data_dir = tables(config_documents=[{"config_id": 1, "xml_text": text}])
     stored = ingest.settings_file_ingest(spark, data_dir, str(tmp_path / "out"))
     assert_rows(stored.select("outcome"), [("bad",)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/route=quarantine").select("xml_text"), [(text,)])
+    quarantine = spark.read.parquet(f"{tmp_path}/out/route=quarantine")
+    assert_rows(quarantine.select("xml_text"), [(text,)])
 
 
 def test_settings_files_are_looked_up_by_path(spark, documents):

@@ -18,7 +18,8 @@ def links_of(accesses):
     for row in accesses:
         if row["job_key"] and row["table_id"] is not None:
             touched[row["job_key"]][row["access_kind"]].add(row["table_id"])
-    links = {(a, b) for job in touched.values() for a in job["read"] for b in job["write"] if a != b}
+    pairs = {(a, b) for job in touched.values() for a in job["read"] for b in job["write"]}
+    links = {(a, b) for a, b in pairs if a != b}
     return links, {table for job in touched.values() for kind in job.values() for table in kind}
 
 

@@ -50,7 +50,8 @@ def texts():
 
     def corrupt(text):
         at = draw.randrange(len(text) + 1)
-        return text[:at] + draw.choice(["", *'"\\,:[]{} 0.e-\'\n']) + text[at + draw.randint(0, 2) :]
+        inserted = draw.choice(["", *"\"\\,:[]{} 0.e-'\n"])
+        return text[:at] + inserted + text[at + draw.randint(0, 2) :]
 
     return [*SEEDS, *HANDPICKED, *[corrupt(draw.choice(SEEDS)) for _ in range(3000)]]
 
@@ -60,7 +61,9 @@ def data_dir(tables, texts):
     request = {"command_mode": "sql", "instruction": "x"}
     message = {"partition_no": 0, "logged_at": datetime(2024, 2, 1)}
     return tables(
-        instructions=[{**request, "request_id": n, "variables_json": t} for n, t in enumerate(texts)],
+        instructions=[
+            {**request, "request_id": n, "variables_json": t} for n, t in enumerate(texts)
+        ],
         topic_records=[
             {**message, "topic": str(n), "msg_offset": n, "msg_value": t.encode()}
             for n, t in enumerate(texts)

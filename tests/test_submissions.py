@@ -7,7 +7,13 @@ import pytest
 from sluiceway import cli
 from sluiceway.plans.programs import run_program
 from sluiceway.plans.results import JobFailed, ResultStore
-from sluiceway.plans.statements import Statement, StatementFailed, parse_variables, run_script, run_sql
+from sluiceway.plans.statements import (
+    Statement,
+    StatementFailed,
+    parse_variables,
+    run_script,
+    run_sql,
+)
 from sluiceway.sources.catalog import scratch_database
 from tests.comparing import assert_rows, data_files
 
@@ -27,7 +33,8 @@ def test_variables_are_read_from_a_request():
 
 
 def test_a_result_is_fetched_later_without_running_again(spark, tmp_path):
-    job = ResultStore(spark, str(tmp_path)).submit_sql("SELECT uuid() AS u FROM range(:n)", {"n": 3})
+    statement = "SELECT uuid() AS u FROM range(:n)"
+    job = ResultStore(spark, str(tmp_path)).submit_sql(statement, {"n": 3})
     later = ResultStore(spark.newSession(), str(tmp_path))
     assert later.record(job.job_key) == job
     assert (job.job_status, job.result_type, job.result_rows) == ("FINISH", "structured", 3)
@@ -37,7 +44,10 @@ def test_a_result_is_fetched_later_without_running_again(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "error"),
-    [("SELEC 1", "PARSE_SYNTAX_ERROR"), ("SELECT 1 / (id - 900) AS x FROM range(999)", "DIVIDE_BY_ZERO")],
+    [
+        ("SELEC 1", "PARSE_SYNTAX_ERROR"),
+        ("SELECT 1 / (id - 900) AS x FROM range(999)", "DIVIDE_BY_ZERO"),
+    ],
 )
 def test_a_failing_statement_stores_its_error_and_no_rows(spark, tmp_path, text, error):
     store = ResultStore(spark, str(tmp_path))
@@ -70,7 +80,7 @@ def test_a_script_shares_tables_but_not_its_names(spark):
     ]
     assert_rows(run_script(spark, script, {"factor": 2}, {"numbers": spark.range(4)}), [(12,)])
     assert spark.catalog.tableExists(table)
-    assert not spark.catalog.tableExists("private_step") and not spark.catalog.tableExists("numbers")
+    assert not any(map(spark.catalog.tableExists, ["private_step", "numbers"]))
 
 
 def test_a_program_keeps_its_console_output_in_order(spark):
@@ -86,7 +96,11 @@ spark.table("private_view").agg(F.max("n").alias("n")).show()
 
 @pytest.mark.parametrize(
     ("source", "headline"),
-    [("1 / 0", "ZeroDivisionError: "), ("def", "SyntaxError: "), ("raise SystemExit(2)", "SystemExit: 2")],
+    [
+        ("1 / 0", "ZeroDivisionError: "),
+        ("def", "SyntaxError: "),
+        ("raise SystemExit(2)", "SystemExit: 2"),
+    ],
 )
 def test_a_failing_program_keeps_its_error(spark, tmp_path, source, headline):
     job = ResultStore(spark, str(tmp_path)).submit_code(source)
