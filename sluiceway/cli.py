@@ -10,13 +10,15 @@ import typing
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.jobs import all_jobs
 from sluiceway.jobs.words import count_words_in_folder
-from sluiceway.plans.results import JobFailed, ResultStore
+from sluiceway.plans.results import JobFailed, ResultStore, UnknownJob
 from sluiceway.plans.statements import Statement, parse_variables
 from sluiceway.session import build_session
 from sluiceway.sources.paths import SharedPath
@@ -29,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments) or 0
-    except JobFailed as failure:
+    except (JobFailed, UnknownJob, AnalysisException) as failure:
         print(failure, file=sys.stderr)
         return 1
 
@@ -73,22 +75,27 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(_arguments: argparse.Namespace) -> None:
-    """List the ready-made jobs."""
-    for name, job in all_jobs().items():
-        parameters = ", ".join(list(inspect.signature(job).parameters)[2:])
-        print(f"{name}({parameters})\n    {inspect.getdoc(job).splitlines()[0]}")
+    """List the ready-made jobs, as Markdown."""
+    print("# Jobs\n\nEvery job takes a session and the data folder, then the parameters shown.")
+    for module, jobs in groupby(all_jobs().values(), inspect.getmodule):
+        print(f"\n## {module.__name__}\n\n{_summary(module)}\n")
+        for job in jobs:
+            print(f"- `{job.__name__}({', '.join(_parameters(job))})`: {_summary(job)}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     """Run a ready-made job."""
     job = all_jobs()[arguments.job]
     types, options = typing.get_type_hints(job), {}
-    accepted = list(inspect.signature(job).parameters)[2:]
+    accepted = _parameters(job)
     for name, _, text in (parameter.partition("=") for parameter in arguments.parameters):
         if name not in accepted:
             raise SystemExit(f"{arguments.job} has no parameter {name!r}; it takes {accepted}")
         wanted, *_ = typing.get_args(types[name]) or [types[name]]
-        options[name] = PARSERS[wanted](text)
+        try:
+            options[name] = PARSERS[wanted](text)
+        except ValueError:
+            raise SystemExit(f"{name} must be of type {wanted.__name__}, not {text!r}") from None
     _deliver(job(_session(arguments), arguments.data_dir, **options), arguments.save)
 
 
@@ -118,7 +125,19 @@ def _submit(arguments: argparse.Namespace) -> int:
 def _fetch(arguments: argparse.Namespace) -> None:
     """Show or save the result of an earlier submission."""
     store = ResultStore(_session(arguments), arguments.store)
-    _deliver(store.fetch(arguments.job_key), arguments.save)
+    record = store.record(arguments.job_key)
+    if record.result_type == "pre" and not arguments.save:
+        print(record.result_data, end="")
+    else:
+        _deliver(store.fetch(arguments.job_key), arguments.save)
+
+
+def _parameters(job: Callable) -> list[str]:
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0].replace("``", "`")
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:

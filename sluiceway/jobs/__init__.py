@@ -12,6 +12,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,8 +22,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for entry in pkgutil.iter_modules(__path__):
         module = importlib.import_module(f"{__name__}.{entry.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            own = function.__module__ == module.__name__ and not name.startswith("_")
-            if own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= {name: value for name, value in vars(module).items() if _is_job(value, module)}
     return jobs
+
+
+def _is_job(value: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(value) or inspect.getmodule(value) is not module:
+        return False
+    parameters = list(inspect.signature(value).parameters)
+    return parameters[:2] == ["spark", "data_dir"] and not value.__name__.startswith("_")

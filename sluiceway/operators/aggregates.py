@@ -99,7 +99,7 @@ def condense_for_median(
     )
     if not window.has_hot_keys:
         return ranked.select(*keys, "total_weight", value, weight)
-    cell = [*keys, window.slice]
+    cell = window.partition_by
     in_slice = Window.partitionBy(*cell)
     before = F.min(F.col("_through") - F.col(weight)).over(in_slice)
     through = F.max("_through").over(in_slice)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from sluiceway.functions.numbers import MEBIBYTE
 
-# An input with less than this for each core may be too few file splits to keep all cores busy.
-SMALL_SHARE_BYTES = 16 * MEBIBYTE
+# The usual size of a Parquet row group, which is the least that a scanning task can be given.
+ROW_GROUP_BYTES = 128 * MEBIBYTE
 
 MIN_TASK_BYTES, MAX_TASK_BYTES = 4 * MEBIBYTE, 256 * MEBIBYTE
 
@@ -32,9 +32,9 @@ def task_bytes(frame: DataFrame) -> int:
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work.
 
-    A large input already has enough splits and is not shuffled.
+    An input with a file or a row group for every core is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) > cores * SMALL_SHARE_BYTES:
+    if estimated_bytes(frame) >= cores * ROW_GROUP_BYTES or len(frame.inputFiles()) >= cores:
         return frame
     return frame.repartition(cores)

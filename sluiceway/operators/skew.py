@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,10 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def has_fingerprint(keys: Sequence[str], among: Collection[int]) -> Column:
+    return fingerprint(keys).isin(sorted(among)) if among else F.lit(False)
+
+
 def slice_sample(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int] | None:
     """A sample of ``columns`` and how many of its rows stand for one slice of the input.
 
@@ -60,14 +64,14 @@ class HotKeys:
             return cls(keys, {})
         sample, per_slice = drawn
         counts = sample.groupBy(fingerprint(keys)).count().where(F.col("count") > per_slice)
-        pieces = {key: 2 ** math.ceil(math.log2(n / per_slice)) for key, n in counts.collect()}
-        return cls(keys, pieces)
+        hottest = counts.orderBy(F.desc("count")).take(MAX_SLICES)
+        return cls(keys, {key: 2 ** math.ceil(math.log2(n / per_slice)) for key, n in hottest})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def is_hot(self) -> Column:
-        return fingerprint(self.keys).isin(list(self.pieces))
+        return has_fingerprint(self.keys, self.pieces)
 
     def scatter(self, frame: DataFrame, salt: str) -> DataFrame:
         """Send each row to one piece of its key.
@@ -89,5 +93,5 @@ class HotKeys:
         by_count = defaultdict(list)
         for key, count in self.pieces.items():
             by_count[count].append(key)
-        cases = [F.when(fingerprint(self.keys).isin(hot), n) for n, hot in by_count.items()]
+        cases = [F.when(has_fingerprint(self.keys, hot), n) for n, hot in by_count.items()]
         return F.coalesce(*cases, F.lit(1))

@@ -136,7 +136,7 @@ def map_groups(
     if not (window and window.has_hot_keys):
         return _for_each_group(frame, keys, order, lambda rows: function(rows, None), schema)
 
-    cell = [*keys, window.slice]
+    cell = window.partition_by
     sliced = window.with_slices(frame)
     per_slice = sliced.select(*cell, F.lit(b"").alias("_state")).schema.toNullable()
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.times import EXACT_TIMES
-from sluiceway.operators.skew import fingerprint, slice_sample
+from sluiceway.operators.skew import MAX_SLICES, fingerprint, has_fingerprint, slice_sample
 from sluiceway.session import unique_name
 
 
@@ -51,20 +51,31 @@ class SlicedWindow:
         self.slice = unique_name("_slice")
         self._cut_type = sample_from.select(*self.keys, *self.order).schema
         self._cuts = self._sample_cuts(sample_from)
+        self.partition_by = [*self.keys, self.slice] if self._cuts else self.keys
 
     @property
     def has_hot_keys(self) -> bool:
         return bool(self._cuts)
 
     def is_hot(self) -> Column:
-        return fingerprint(self.keys).isin(sorted({key for key, _ in self._cuts}))
+        return has_fingerprint(self.keys, {key for key, _ in self._cuts})
 
     def with_slices(self, frame: DataFrame) -> DataFrame:
-        """Add the column ``self.slice``, which never decreases along the order of a key."""
+        """Add the column ``self.slice``: the number of cuts before the row, or 0 for a cold key.
+
+        This is a binary search with one projection per level, so that it stays in generated code.
+        """
         if self.slice in frame.columns:
             return frame
-        number = F.when(self.is_hot(), self._cuts_before()).otherwise(0) if self._cuts else F.lit(0)
-        return frame.withColumn(self.slice, number)
+        position = F.when(self.is_hot(), F.struct(*self.keys, *self.order))
+        frame = frame.withColumns({"_position": position, self.slice: F.lit(0)})
+        index = F.col(self.slice)
+        for level in reversed(range(len(self._cuts).bit_length())):
+            pivots = ",".join(cut for _, cut in self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            parsed = F.from_json(F.lit(f"[{pivots}]"), T.ArrayType(self._cut_type), EXACT_TIMES)
+            beyond = F.when(F.get(parsed, index) < F.col("_position"), 1).otherwise(0)
+            frame = frame.withColumn(self.slice, 2 * index + beyond)
+        return frame.drop("_position")
 
     def add(self, frame: DataFrame, ties: int = 0, **measures: Measure) -> DataFrame:
         """Add one column per measure. Calls can be chained without shuffling the rows again.
@@ -73,13 +84,13 @@ class SlicedWindow:
         of its own.
         """
         tied, order = self.order[:ties], self.order[ties:]
-        cell = [*self.keys, self.slice, *tied]
+        cell = [*self.partition_by, *tied]
         inside = Window.partitionBy(*cell).orderBy(*order)
         own = {name: measure.within(inside) for name, measure in measures.items()}
         sliced = self.with_slices(frame)
         # Partitions by slice serve this window and later ones; partitions by tie would not.
         first_by_ties = tied and sliced is not frame
-        placed = sliced.repartition(*self.keys, self.slice) if first_by_ties else sliced
+        placed = sliced.repartition(*self.partition_by) if first_by_ties else sliced
         rows = placed.withColumns(own)
         if self._cuts:
             hot_rows = sliced.where(self.is_hot()).withColumns(own)
@@ -92,7 +103,7 @@ class SlicedWindow:
     def _carries(self, hot_rows: DataFrame, ties: int, measures: dict[str, Measure]) -> DataFrame:
         """For each slice, the struct ``_carry`` of what the other slices add to each measure."""
         tied, position = self.order[:ties], F.struct(*self.order[ties:])
-        cell = [*self.keys, self.slice, *tied]
+        cell = [*self.partition_by, *tied]
         summaries = hot_rows.groupBy(*cell).agg(
             *[m.summarise(F.col(name), position).alias(name) for name, m in measures.items()]
         )
@@ -104,12 +115,12 @@ class SlicedWindow:
 
     def _at_slice_ends(self, summaries: DataFrame, tied: list[str]) -> DataFrame:
         """Keep the first and last run of each slice; no other run can continue in a neighbour."""
-        run, whole = F.struct(*tied), Window.partitionBy(*self.keys, self.slice)
+        run, whole = F.struct(*tied), Window.partitionBy(*self.partition_by)
         at_end = (run == F.min(run).over(whole)) | (run == F.max(run).over(whole))
         return summaries.withColumn("_at_end", at_end).where("_at_end")
 
     def _sample_cuts(self, source: DataFrame) -> list[tuple[int, str]]:
-        """The fingerprint of the key and the position, as JSON, of each cut."""
+        """The fingerprint of the key and the position, as JSON, of each cut, in ascending order."""
         columns = [*self.keys, *self.order]
         drawn = slice_sample(source, columns)
         if drawn is None:
@@ -117,26 +128,16 @@ class SlicedWindow:
         sample, per_slice = drawn
         number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         cuts = sample.withColumn("_number", number).where(F.col("_number") % per_slice == 0)
-        position = F.to_json(F.struct(*columns), EXACT_TIMES)
-        return [tuple(cut) for cut in cuts.select(fingerprint(self.keys), position).collect()]
-
-    def _cuts_before(self) -> Column:
-        """How many cuts lie before the row, by binary search in a constant array."""
-        text = F.lit("[" + ",".join(position for _, position in self._cuts) + "]")
-        cuts = F.sort_array(F.from_json(text, T.ArrayType(self._cut_type), EXACT_TIMES))
-        row = F.struct(*self.keys, *self.order)
-        steps = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda n, step: F.when(F.get(cuts, n + step - 1) < row, n + step).otherwise(n),
+        described = cuts.orderBy(*columns).select(
+            fingerprint(self.keys), F.to_json(F.struct(*columns), EXACT_TIMES)
         )
+        return [tuple(cut) for cut in described.take(MAX_SLICES)]
 
 
 def attach_per_slice(rows: DataFrame, per_slice: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a table with at most two rows for each slice of a hot key; null equals null.
 
-    The number of such slices is bounded by ``skew.MAX_SLICES``, so the table is broadcast.
+    The number of such slices is bounded by ``MAX_SLICES``, so the table is broadcast.
     """
     renamed = {name: f"_same_{name}" for name in on}
     same = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))

@@ -22,6 +22,10 @@ class JobFailed(RuntimeError):
     """The result of a job that failed was asked for. The message is the job's error."""
 
 
+class UnknownJob(LookupError):
+    """No job with that key has ended in this store."""
+
+
 @dataclass(frozen=True)
 class JobRecord:
     """How a job ended, under the column names of the job log.
@@ -82,7 +86,9 @@ class ResultStore:
         return self._submit("code", source, work)
 
     def record(self, job_key: str) -> JobRecord:
-        return JobRecord(**json.loads((self._root / job_key / "record.json").read_text()))
+        if not self._record_file(job_key).exists():
+            raise UnknownJob(f"{self._root} holds no finished job {job_key!r}")
+        return JobRecord(**json.loads(self._record_file(job_key).read_text()))
 
     def fetch(self, job_key: str) -> DataFrame:
         """A job's stored rows, or its console output as one row. Nothing is run again."""
@@ -91,7 +97,7 @@ class ResultStore:
             raise JobFailed(record.result_data)
         if record.result_type == "pre":
             reader = self._spark.read.schema("result_data string")
-            return reader.json(str(self._root / job_key / "record.json"))
+            return reader.json(str(self._record_file(job_key)))
         schema = StructType.fromJson(json.loads(record.result_schema))
         return self._spark.read.schema(schema).parquet(record.result_path)
 
@@ -118,5 +124,8 @@ class ResultStore:
         except Exception as error:
             outcome = {"result_type": "error", "result_data": describe_error(error)}
         record = JobRecord(job_key, mode, text, int(time.monotonic() - started), **outcome)
-        (self._root / job_key / "record.json").write_text(json.dumps(asdict(record)))
+        self._record_file(job_key).write_text(json.dumps(asdict(record)))
         return record
+
+    def _record_file(self, job_key: str) -> SharedPath:
+        return self._root / f"{job_key}/record.json"

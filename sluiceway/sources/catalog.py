@@ -13,6 +13,7 @@ from sluiceway.functions.text import empty_to_null
 from sluiceway.operators.joins import balanced_join
 from sluiceway.operators.sizing import task_bytes
 from sluiceway.session import child_session, cut_lineage, move_to, scratch_folder, unique_name
+from sluiceway.sources.paths import SharedPath
 
 # The most partitions that one write may touch. More usually means a wrong partition column.
 MAX_PARTITIONS = 20_000
@@ -30,7 +31,8 @@ def sql_string(text: str) -> str:
 def scratch_database(spark: SparkSession, label: str) -> str:
     """Create a database of its own for one run, with its managed tables in shared storage."""
     name = unique_name(label)
-    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_string(scratch_folder(spark, label))}")
+    location = _absolute(spark, scratch_folder(spark, label))
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_string(location)}")
     return name
 
 
@@ -51,7 +53,7 @@ def declare_table(
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partition_by)})")
     if location:
-        clauses.append(f"LOCATION {sql_string(location)}")
+        clauses.append(f"LOCATION {sql_string(_absolute(spark, location))}")
     spark.sql(" ".join(clauses), args={"name": name})
 
 
@@ -66,7 +68,7 @@ def create_table(
     """Create a table from a query. With a ``location`` it is external. Fails if the name exists."""
     writer = _arranged(frame, partition_by, max_partitions).write.format(file_format)
     if location:
-        writer = writer.option("path", location)
+        writer = writer.option("path", _absolute(frame.sparkSession, location))
     writer.saveAsTable(name, partitionBy=list(partition_by))
 
 
@@ -146,6 +148,11 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
 
 
+def _absolute(spark: SparkSession, location: str) -> str:
+    """The catalog would take a relative location to lie inside the warehouse folder."""
+    return SharedPath(spark, location).absolute()
+
+
 def _describe(spark: SparkSession, name: str) -> dict:
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
     return json.loads(described.first()[0])

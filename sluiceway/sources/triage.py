@@ -37,7 +37,7 @@ class Triage:
             location = SharedPath(spark, path) / f"{ROUTE}={ACCEPTED}"
             location.make_folder()
             schema = self.rows.select(*self.accepted).schema
-            declare_table(spark, table, schema, location=location.absolute())
+            declare_table(spark, table, schema, location=str(location))
         return self.read(spark, path)
 
     def writer(self, path: str) -> DataStreamWriter:

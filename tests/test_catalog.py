@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -97,6 +99,11 @@ def test_dropping_an_external_table_keeps_its_files(spark, table, frame, tmp_pat
     assert_rows(spark.read.parquet(location), FIRST)
 
 
+def test_a_relative_location_is_relative_to_the_working_directory(table, frame, tmp_path):
+    catalog.create_table(frame(FIRST), table, location=os.path.relpath(tmp_path / "t"))
+    assert data_files(tmp_path / "t")
+
+
 def test_a_range_of_days_reads_no_other_files(spark, small_dir, tmp_path):
     spark.sql(f"CREATE DATABASE pruning LOCATION '{tmp_path}'")
     week = warehouse.weekly_engine_volume(spark, small_dir, database="pruning")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import sys
 
 import pytest
 
 from sluiceway.jobs import all_jobs
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
+
+# Comparing all pairs of rows, and calling Python row by row.
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 JOBS = all_jobs()
 EXPECTED_SQL = {
@@ -20,4 +24,6 @@ EXPECTED_SQL = {
 @pytest.mark.parametrize("name", EXPECTED_SQL)
 def test_job_matches_sql(setting, name):
     session, data_dir = setting
-    assert_matches_sql(JOBS[name](session, data_dir), data_dir, EXPECTED_SQL[name])
+    result = JOBS[name](session, data_dir)
+    assert not UNSCALABLE_STEPS.search(plan_of(result))
+    assert_matches_sql(result, data_dir, EXPECTED_SQL[name])

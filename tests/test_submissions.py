@@ -121,3 +121,11 @@ def test_command_line_submits_and_fetches(spark, small_dir, tmp_path, capsys):
     assert cli.main(["fetch", json.loads(capsys.readouterr().out)["job_key"], *store]) == 0
     assert "hello" in capsys.readouterr().out
     assert cli.main(submit) == 1
+
+
+def test_command_line_prints_console_output_whole(spark, tmp_path, capsys):
+    job = ResultStore(spark, str(tmp_path)).submit_code("print('x' * 200)")
+    assert cli.main(["fetch", job.job_key, "--store", str(tmp_path)]) == 0
+    assert capsys.readouterr().out == "x" * 200 + "\n"
+    assert cli.main(["fetch", "other", "--store", str(tmp_path)]) == 1
+    assert "no finished job 'other'" in capsys.readouterr().err
