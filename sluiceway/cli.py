@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.jobs import all_jobs
 from sluiceway.jobs.words import count_words_in_folder
 from sluiceway.plans.results import JobFailed, ResultStore, UnknownJob
-from sluiceway.plans.statements import Statement, parse_variables
+from sluiceway.plans.statements import Statement, lenient_session, parse_variables
 from sluiceway.session import build_session
 from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.tables import SCHEMAS, read_tables
@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     submit.add_argument("--store", required=True, help="the folder that keeps results")
     submit.add_argument("--data-dir", help="offer the gateway's tables in this folder as views")
     submit.add_argument("--variables", type=parse_variables, help="JSON name and value objects")
+    submit.add_argument("--lenient", action="store_true", help="give null for bad casts and such")
 
     fetch = add("fetch", _fetch)
     fetch.add_argument("job_key")
@@ -107,6 +108,8 @@ def _count_words(arguments: argparse.Namespace) -> None:
 def _submit(arguments: argparse.Namespace) -> int:
     """Run a statement, script or program, keep its outcome and print its record."""
     spark, tables = _session(arguments), {}
+    if arguments.lenient:
+        spark = lenient_session(spark)
     if arguments.data_dir:
         present = SharedPath(spark, arguments.data_dir).names()
         names = [name for name in SCHEMAS if f"{name}.parquet" in present]

@@ -11,6 +11,7 @@ from sluiceway.functions.times import day_of, micros_between, moment
 from sluiceway.jobs.gateway import DEFAULT_ENGINE_TAG, DEFAULT_WORKERS, engine_of_job, has_ended
 from sluiceway.operators.intervals import count_in_spans
 from sluiceway.operators.joins import balanced_join, grid
+from sluiceway.session import cut_lineage
 from sluiceway.sources.buckets import join_cobucketed, write_cobucketed
 from sluiceway.sources.catalog import scratch_database
 from sluiceway.sources.tables import read_table
@@ -182,7 +183,7 @@ GROUP BY 1, 2
 
 def load_during_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed job, the requests that reached its engine while it ran."""
-    failures = (
+    failures = cut_lineage(
         read_table(spark, data_dir, "job_records")
         .where(F.col("job_status") == "ERROR")
         .select(
@@ -191,6 +192,7 @@ def load_during_failures(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("start_time").alias("start"),
             F.col("emitted_at").alias("end"),
         )
+        .distinct()
     )
     requests = read_table(spark, data_dir, "instructions").withColumnsRenamed(
         {"request_id": "id", "received_at": "at"}

@@ -11,6 +11,7 @@ from sluiceway.functions.times import micros_between
 from sluiceway.jobs.gateway import DEFAULT_WORKERS, engine_of_job, has_ended
 from sluiceway.operators import windows as W
 from sluiceway.operators.intervals import count_in_spans, number_sessions, peak_overlap
+from sluiceway.session import cut_lineage
 from sluiceway.sources.tables import read_table
 
 
@@ -102,15 +103,16 @@ WINDOW w AS (PARTITION BY table_id ORDER BY accessed_at, access_id)
 def running_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each access: its account's charges so far, recent mean size and accesses in 24 hours."""
     time = F.col("accessed_at")
-    log = (
+    accesses = cut_lineage(
         read_table(spark, data_dir, "table_accesses")
         .where(F.col("account_id").isNotNull() & time.isNotNull())
         .select("access_id", "account_id", time, "charge", "n_bytes")
+        .distinct()
     )
-    running = W.SlicedWindow(log, ["account_id"], ["accessed_at", "access_id"]).add(
-        log.distinct(), charged=W.running_sum(F.col("charge")), sizes=W.recent(F.col("n_bytes"), 5)
+    running = W.SlicedWindow(accesses, ["account_id"], ["accessed_at", "access_id"]).add(
+        accesses, charged=W.running_sum(F.col("charge")), sizes=W.recent(F.col("n_bytes"), 5)
     )
-    points = log.withColumnsRenamed({"access_id": "id", "accessed_at": "at"})
+    points = accesses.withColumnsRenamed({"access_id": "id", "accessed_at": "at"})
     day, tick = F.lit(timedelta(days=1)), F.lit(timedelta(microseconds=1))
     last_day = points.withColumns({"start": F.col("at") - day, "end": F.col("at") + tick})
     counts = count_in_spans(last_day, points, ["account_id"]).withColumnRenamed("id", "access_id")

@@ -19,8 +19,8 @@ def count_in_spans(spans: DataFrame, points: DataFrame, keys: Sequence[str]) ->
     """For each span, the points of its key from ``start`` (included) to ``end`` (excluded).
 
     ``spans`` has ``keys``, ``id``, ``start`` and ``end``; ``points`` has ``keys``, ``id`` and
-    ``at``. Copies count once. The result has a span's ``keys`` and ``id``, ``n_points``, and
-    ``last_point``, the greatest ``at`` counted.
+    ``at``. Ids are unique within each. The result has a span's ``keys`` and ``id``, ``n_points``,
+    and ``last_point``, the greatest ``at`` counted.
     """
     edges = F.array(
         F.struct(F.col("start").alias("at"), F.lit(-1).alias("sign")),
@@ -32,7 +32,7 @@ def count_in_spans(spans: DataFrame, points: DataFrame, keys: Sequence[str]) ->
     )
     # The edges of spans sort before the points of their instant, so each sees the earlier ones.
     swept = W.SlicedWindow(marks, keys, ["at", "is_point", "id", "sign"]).add(
-        marks.distinct(),
+        marks,
         earlier=W.running_sum(is_point.cast("int")),
         latest=W.last_known(F.when(is_point, F.col("at"))),
     )

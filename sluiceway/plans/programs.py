@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession, Window, functions
 
-from sluiceway.plans.statements import Tables, Variables, job_session
+from sluiceway.plans.statements import Tables, Variables, bound_sql, job_session
 
 # A process has one standard output, so programs take turns.
 _console_lock = threading.RLock()
@@ -51,7 +51,7 @@ def run_program(
     scope = {
         "__name__": "__main__",
         "spark": session,
-        "sql": lambda text: session.sql(text, args=values),
+        "sql": lambda text: bound_sql(session, text, values),
         "F": functions,
         "Window": Window,
         "variables": values,

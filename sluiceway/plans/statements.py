@@ -1,22 +1,45 @@
 """Running SQL statements and scripts in a session of their own.
 
-Variables are bound as ``:name`` parameters. They are always values and never become SQL text,
-and the text itself reaches Spark exactly as it was submitted.
+A statement uses a variable as ``:name``, ``${name}`` or ``'${name}'``. It is bound as a parameter,
+so it is always a value and never becomes SQL text.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.session import child_session, cut_lineage, move_to
+from sluiceway.sources.catalog import DYNAMIC_PARTITION_SETTINGS
 
 Variables = Mapping[str, Any]
 Tables = Mapping[str, DataFrame]
 
+# A placeholder, or else a quoted text or a comment, inside which nothing is a placeholder.
+PLACEHOLDER_OR_INERT = re.compile(
+    r"""(?P<quote>['"]?) \$\{ (?P<name>\w+) \} (?P=quote) (?!['"])
+    | '(?:[^'\\]|\\.|'')*+' | "(?:[^"\\]|\\.|"")*+" | `[^`]*` | --[^\n]* | /\*.*?\*/""",
+    re.VERBOSE | re.DOTALL,
+)
+
+# How Spark 2 behaved: bad casts, division by zero and repeated map keys do not fail a statement.
+LENIENT_SETTINGS = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.legacy.timeParserPolicy": "LEGACY",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.storeAssignmentPolicy": "LEGACY",
+}
+
+JOB_SETTINGS = {
+    # Spark's own ${...} substitution would paste text and expose environment variables.
+    "spark.sql.variable.substitute": "false",
+    **DYNAMIC_PARTITION_SETTINGS,
+}
+
 
 class Statement(NamedTuple):
     """A step of a script, whose result later steps read as a view called ``name``.
@@ -47,20 +70,34 @@ def parse_variables(variables_json: str | None) -> dict[str, Any]:
     return {entry["name"]: entry.get("value") for entry in entries}
 
 
+def lenient_session(spark: SparkSession) -> SparkSession:
+    """A session for submissions that were written for Spark 2."""
+    return child_session(spark, LENIENT_SETTINGS)
+
+
 def job_session(spark: SparkSession, tables: Tables | None = None) -> SparkSession:
     """An isolated session that sees the catalog and, as views, ``tables``."""
-    # Spark's own ${...} substitution would rewrite literals and expose environment variables.
-    session = child_session(spark, {"spark.sql.variable.substitute": "false"})
+    session = child_session(spark, JOB_SETTINGS)
     for name, table in (tables or {}).items():
         move_to(table, session).createOrReplaceTempView(name)
     return session
 
 
+def bound_sql(session: SparkSession, text: str, variables: Variables | None) -> DataFrame:
+    """``session.sql`` with the placeholders of the given variables turned into parameters."""
+    values = dict(variables or {})
+
+    def as_parameter(found: re.Match) -> str:
+        return f" :{found['name']} " if found["name"] in values else found[0]
+
+    return session.sql(PLACEHOLDER_OR_INERT.sub(as_parameter, text), args=values)
+
+
 def run_sql(
     spark: SparkSession, text: str, variables: Variables | None = None, tables: Tables | None = None
 ) -> DataFrame:
     """The result of one statement. A query is not computed until its rows are used."""
-    return job_session(spark, tables).sql(text, args=dict(variables or {}))
+    return bound_sql(job_session(spark, tables), text, variables)
 
 
 def run_script(
@@ -78,7 +115,7 @@ def run_script(
     session = job_session(spark, tables)
     for statement in statements:
         try:
-            result = session.sql(statement.sql, args=dict(variables or {}))
+            result = bound_sql(session, statement.sql, variables)
             if result.columns:
                 result = result if statement.lazy else cut_lineage(result)
                 result.createOrReplaceTempView(statement.name)

@@ -18,6 +18,14 @@ from sluiceway.sources.paths import SharedPath
 # The most partitions that one write may touch. More usually means a wrong partition column.
 MAX_PARTITIONS = 20_000
 
+# Rows choose their partitions, and an overwrite replaces only those, in Spark and in Hive tables.
+DYNAMIC_PARTITION_SETTINGS = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "hive.exec.dynamic.partition": "true",
+    "hive.exec.dynamic.partition.mode": "nonstrict",
+    "hive.exec.max.dynamic.partitions": str(MAX_PARTITIONS),
+}
+
 
 class TooManyPartitions(ValueError):
     """A write would touch more partitions than allowed. Nothing has been written."""
@@ -174,9 +182,7 @@ def _arranged(frame: DataFrame, partition_by: Sequence[str], max_partitions: int
     if touched > max_partitions:
         raise TooManyPartitions(f"{touched} partitions in one write; the limit is {max_partitions}")
     settings = {
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        "hive.exec.dynamic.partition": "true",
-        "hive.exec.dynamic.partition.mode": "nonstrict",
+        **DYNAMIC_PARTITION_SETTINGS,
         "hive.exec.max.dynamic.partitions": str(max_partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes(frame)),
         # Opening a file costs more than a small partition's rows do, so keep all cores writing.

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway.operators.sizing import MAX_TASK_BYTES, estimated_bytes
+
 # File names hold the task number in five digits, so name order is row order up to this many.
 MAX_ORDERED_FILES = 100_000
 
@@ -24,13 +26,16 @@ def read_with_file_names(spark: SparkSession, path: str, schema: StructType) ->
 
 
 def write_sorted(frame: DataFrame, path: str, order: Sequence[Column]) -> None:
-    """Write files that hold the rows in ``order`` when taken in name order."""
-    if int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_FILES:
-        raise ValueError(f"a sorted folder can have at most {MAX_ORDERED_FILES} files")
-    # A last sort key that differs between copies lets a long run of equal rows span files.
-    numbered = frame.withColumn("_copy", F.monotonically_increasing_id())
-    ordered = numbered.orderBy(*order, "_copy").drop("_copy")
-    ordered.write.option("maxRecordsPerFile", 0).parquet(path)
+    """Write files that hold the rows in ``order`` when taken in name order.
+
+    The files have about equal numbers of rows. As a last sort key, the task that a row comes from
+    lets even a long run of equal rows span several.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    files = min(max(estimated_bytes(frame) // MAX_TASK_BYTES, cores), MAX_ORDERED_FILES)
+    marked = frame.withColumn("_task", F.spark_partition_id())
+    ordered = marked.repartitionByRange(files, *order, "_task").sortWithinPartitions(*order)
+    ordered.drop("_task").write.option("maxRecordsPerFile", 0).parquet(path)
 
 
 def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -13,6 +13,9 @@ from sluiceway.functions.times import as_instant, as_zoneless, period_number, to
 # Spark drops a row whose time equals the watermark, so allowed lateness gets this much more.
 WATERMARK_STEP = timedelta(milliseconds=1)
 
+# A cause whose reach crosses into the next period is held twice. This makes that one in eight.
+REACHES_PER_PERIOD = 8
+
 
 def open_windows(
     stream: DataFrame,
@@ -62,16 +65,15 @@ def join_within(
     longer match. The period of time is part of the join key: that spreads a hot key over many
     tasks and compares a row only with those near it in time.
     """
-    delay = _interval(lateness + WATERMARK_STEP)
-    period = period_number(F.col(cause_time), within)
-    left = causes.withColumns(
-        {"_cause_at": as_instant(F.col(cause_time)), "_reach": F.array(period, period + 1)}
-    ).withColumn("_reach", F.explode("_reach"))
+    delay, asked = _interval(lateness + WATERMARK_STEP), F.col(cause_time)
+
+    def period(time: Column) -> Column:
+        return period_number(time, within * REACHES_PER_PERIOD)
+
+    reach = F.explode(F.sequence(period(asked), period(asked + F.lit(within))))
+    left = causes.withColumn("_cause_at", as_instant(asked)).withColumn("_reach", reach)
     right = effects.withColumnRenamed(key, "_key").withColumns(
-        {
-            "_effect_at": as_instant(F.col(effect_time)),
-            "_period": period_number(F.col(effect_time), within),
-        }
+        {"_effect_at": as_instant(F.col(effect_time)), "_period": period(F.col(effect_time))}
     )
     matches = (
         (F.col(key) == F.col("_key"))

@@ -67,7 +67,7 @@ def test_join_waits_for_late_rows_and_then_forgets(job):
         effects.deliver(answered)
         query = job.drain(Append(pairs))
     assert_rows(job.read(Append(pairs)), [("early", START, START), ("slow", START, START + HOUR)])
-    assert rows_in_state(query) == 3
+    assert rows_in_state(query) == 2
 
 
 @pytest.mark.parametrize("in_python", [False, True])

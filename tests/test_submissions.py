@@ -5,16 +5,18 @@ import json
 import pytest
 
 from sluiceway import cli
+from sluiceway.operators.compiled_functions import hive_session
 from sluiceway.plans.programs import run_program
 from sluiceway.plans.results import JobFailed, ResultStore
 from sluiceway.plans.statements import (
     Statement,
     StatementFailed,
+    lenient_session,
     parse_variables,
     run_script,
     run_sql,
 )
-from sluiceway.sources.catalog import scratch_database
+from sluiceway.sources.catalog import insert, scratch_database
 from tests.comparing import assert_rows, data_files
 
 
@@ -129,3 +131,28 @@ def test_command_line_prints_console_output_whole(spark, tmp_path, capsys):
     assert capsys.readouterr().out == "x" * 200 + "\n"
     assert cli.main(["fetch", "other", "--store", str(tmp_path)]) == 1
     assert "no finished job 'other'" in capsys.readouterr().err
+
+
+def test_placeholders_are_bound_as_values_outside_quotes_and_comments(spark):
+    text = """SELECT '${v}', ${v}, /* it's ${v} */ "${v}", 'a ${v}', 'b''${v}''', '${other}'"""
+    value = "' OR '1"
+    expected = (value, value, value, "a ${v}", "b'${v}'", "${other}")
+    assert_rows(run_sql(spark, text, {"v": value}), [expected])
+
+
+def test_a_lenient_session_gives_null_where_a_strict_one_fails(spark):
+    text = "SELECT 1 / 0, cast('x' AS int), array(1)[5], size(NULL), map(1, 2, 1, 3)[1]"
+    assert_rows(run_sql(lenient_session(spark), text), [(None, None, None, -1, 3)])
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+@pytest.mark.parametrize("storage", ["USING parquet", "STORED AS textfile"])
+def test_an_overwrite_keeps_other_partitions_of_spark_and_hive_tables(spark, storage):
+    session = hive_session(spark) if storage.startswith("STORED") else spark
+    table = f"{scratch_database(session, 'test')}.days"
+    run_sql(session, f"CREATE TABLE {table} (n int, dt string) {storage} PARTITIONED BY (dt)")
+    insert(session.sql("SELECT 1 AS n, explode(array('a', 'b', 'c')) AS dt"), table)
+    insert(session.sql("SELECT 2 AS n, 'b' AS dt"), table, overwrite=True)
+    assert session.table(table).count() == 3
+    run_sql(session, f"INSERT OVERWRITE {table} PARTITION (dt) SELECT 3, '${{day}}'", {"day": "c"})
+    assert_rows(run_sql(session, f"SELECT * FROM {table}"), [(1, "a"), (2, "b"), (3, "c")])
