@@ -47,12 +47,12 @@ def families(touches: DataFrame) -> DataFrame:
     return balanced_join(labels, sizes, ["component"], "left").select("node", "family", "size")
 
 
-def depths(touches: DataFrame, narrow_side: int = NARROW_SIDE) -> DataFrame:
+def depths(touches: DataFrame) -> DataFrame:
     """For each linked ``node``: the ``distance`` in links from its nearest source, ``origin``.
 
     A source feeds some table and is fed by none. Both are null where no source reaches.
     """
-    links, hubs = _links_and_hubs(touches, narrow_side)
+    links, hubs = _links_and_hubs(touches)
     edges = links.select(
         F.col("src").cast("string"), F.col("dst").cast("string"), F.lit(1).alias("cost")
     )
@@ -70,11 +70,9 @@ def depths(touches: DataFrame, narrow_side: int = NARROW_SIDE) -> DataFrame:
     )
 
 
-def ranks(
-    touches: DataFrame, iterations: int, damping: float, narrow_side: int = NARROW_SIDE
-) -> DataFrame:
+def ranks(touches: DataFrame, iterations: int, damping: float) -> DataFrame:
     """For each linked ``node``: its upstream PageRank ``score``, and how many it ``feeds``."""
-    links, hubs = _links_and_hubs(touches, narrow_side, MAX_LISTED_HUBS)
+    links, hubs = _links_and_hubs(touches, MAX_LISTED_HUBS)
     routes = _routes(links, hubs)
     downstream = _Flow(routes, "src", "dst")
     upstream = _Flow([route[::-1] for route in routes], "dst", "src")
@@ -94,14 +92,14 @@ def ranks(
 
 
 def _links_and_hubs(
-    touches: DataFrame, narrow_side: int, max_hubs: int | None = None
+    touches: DataFrame, max_hubs: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The distinct links ``(src, dst)`` of ordinary jobs, and the touches of hubs if any."""
     touches = cut_lineage(touches)
     wide = (
         touches.groupBy("job")
         .agg(F.count_if("reads").alias("inputs"), F.count_if("writes").alias("outputs"))
-        .where(F.least("inputs", "outputs") > narrow_side)
+        .where(F.least("inputs", "outputs") > NARROW_SIDE)
     )
     if max_hubs is not None:
         wide = wide.orderBy((F.col("inputs") * F.col("outputs")).desc(), "job").limit(max_hubs)

@@ -18,12 +18,15 @@ from pyspark.sql.types import AtomicType
 MIN_SLICE_ROWS = "spark.sluiceway.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
-# An input is divided into at most this many slices, which bounds every list of hot keys, cut
-# points and slice summaries, however large the input is.
-MAX_SLICES = 16_384
+# Slices are a fraction of a shuffle partition, and few enough rows for a Python worker to hold.
 SLICES_PER_PARTITION = 4
+PREFERRED_SLICE_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 32
 
+# An input is divided into at most this many slices, which bounds every list of hot keys, cut
+# points and slice summaries, however large the input is.
+MAX_SLICES = 65_536
+
 
 def fingerprint(keys: Sequence[str]) -> Column:
     """One never-null number for a key of any type. A collision only makes a cold key look hot."""
@@ -39,9 +42,9 @@ def slice_sample(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, i
 
     None if the whole input is no more than one slice.
     """
-    conf = frame.sparkSession.conf
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    rows = frame.count()
+    conf, rows = frame.sparkSession.conf, frame.count()
+    by_partitions = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(by_partitions, rows // PREFERRED_SLICE_ROWS), MAX_SLICES)
     least = int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(least, math.ceil(rows / slices))
     if rows <= slice_rows:

@@ -87,8 +87,8 @@ def register_table_function(
 ) -> None:
     """Make ``function``, which yields rows for one input row, callable with SQL's ``LATERAL``.
 
-    Python returns a list per row, a batch at a time, and Spark unfolds the lists. That is several
-    times faster than a Python UDTF, which exchanges a batch for every input row.
+    Python returns a list per row, a batch at a time, and Spark unfolds the lists. A Python UDTF
+    would instead send back a batch of its own for every input row.
     """
     rows_type = T.ArrayType(T.DataType.fromDDL(returns))
     arrow_type, lists = to_arrow_type(rows_type), unique_name(name)
@@ -176,8 +176,8 @@ def map_cogroups(
         right = hot.scatter(right, "_piece")
 
     def run(rows: pa.RecordBatch) -> Columns:
-        lefts, rights = rows["_left"], rows["_right"]
-        sides = lefts[: rights.null_count], rights[rights.null_count :]
+        n_left = rows["_right"].null_count
+        sides = rows["_left"][:n_left], rows["_right"][n_left:]
         return function(*map(pa.RecordBatch.from_struct_array, sides))
 
     stacked = left.select(*cell, F.struct("*").alias("_left")).unionByName(
@@ -218,7 +218,7 @@ def _without_broken_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     held = []
     for batch in batches:
         last_start = pc.index(batch[GROUP], batch[GROUP][-1]).as_py()
-        if last_start or held and held[-1][GROUP][-1] != batch[GROUP][0]:
+        if last_start or (held and held[-1][GROUP][-1] != batch[GROUP][0]):
             yield pa.concat_batches([*held, batch[:last_start]])
             held = []
         held.append(batch[last_start:])

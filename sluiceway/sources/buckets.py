@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import balanced_join
-from sluiceway.operators.sizing import estimated_bytes
+from sluiceway.operators.sizing import MAX_TASK_BYTES, estimated_bytes
 from sluiceway.operators.skew import HotKeys
 from sluiceway.sources.catalog import table_location
 from sluiceway.sources.paths import SharedPath
 
-BUCKET_BYTES = 256 * 1024 * 1024
 HOT = "hot_key"
 
 
@@ -28,7 +27,7 @@ def write_cobucketed(tables: Mapping[str, DataFrame], key: str, buckets: int | N
     frames = list(tables.values())
     spark = frames[0].sparkSession
     if buckets is None:
-        by_size = math.ceil(sum(map(estimated_bytes, frames)) / BUCKET_BYTES)
+        by_size = math.ceil(sum(map(estimated_bytes, frames)) / MAX_TASK_BYTES)
         allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         buckets = min(max(by_size, spark.sparkContext.defaultParallelism), allowed)
     hot = HotKeys.find(reduce(DataFrame.union, [frame.select(key) for frame in frames]), [key])
@@ -42,12 +41,18 @@ def write_cobucketed(tables: Mapping[str, DataFrame], key: str, buckets: int | N
 
 def join_cobucketed(spark: SparkSession, left: str, right: str, key: str) -> DataFrame:
     """The inner join of two such tables. Other columns that both have come from ``left``."""
-    tables = [spark.table(name).where(F.col(HOT) == 0).drop(HOT) for name in (left, right)]
-    tables[1] = tables[1].drop(*set(tables[0].columns) - {key})
-    in_place = tables[0].join(tables[1].hint("merge"), key)
-    folders = [SharedPath(spark, f"{table_location(spark, n)}/{HOT}=1") for n in (left, right)]
-    if not all(folder.exists() for folder in folders):
-        return in_place
-    # Read through the catalog, all files of a hot key's bucket would go to one task.
-    hot = [spark.read.schema(t.schema).parquet(str(f)) for t, f in zip(tables, folders)]
-    return in_place.unionByName(balanced_join(*hot, [key]))
+    left_rows, left_hot = _ordinary_and_hot(spark, left)
+    right_rows, right_hot = _ordinary_and_hot(spark, right)
+    shared = set(left_rows.columns) - {key}
+    joined = left_rows.join(right_rows.drop(*shared).hint("merge"), key)
+    if left_hot is None or right_hot is None:
+        return joined
+    return joined.unionByName(balanced_join(left_hot, right_hot.drop(*shared), [key]))
+
+
+def _ordinary_and_hot(spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame | None]:
+    """Hot rows are read by path; through the catalog, a bucket's files would all go to one task."""
+    ordinary = spark.table(name).where(F.col(HOT) == 0).drop(HOT)
+    folder = SharedPath(spark, table_location(spark, name)) / f"{HOT}=1"
+    hot = spark.read.schema(ordinary.schema).parquet(str(folder)) if folder.exists() else None
+    return ordinary, hot

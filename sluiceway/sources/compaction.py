@@ -1,9 +1,10 @@
 """Merging the small files of a partitioned Parquet folder.
 
 A run writes the merged files below ``_compaction``, which readers skip, records its plan there,
-and then swaps one partition folder after another. The next run finishes a swap that was cut
-short. Nothing is deleted: the old files stay in the run's ``replaced`` folder, from where they
-can be restored or expired. The file system must rename folders atomically, as HDFS does.
+and then swaps one partition folder after another. A swap is two renames; after a stop between
+them that partition is out of sight until the next run finishes the swap. Nothing is deleted: the
+old files stay in the run's ``replaced`` folder, from where they can be restored or expired. The
+file system must rename folders atomically, as HDFS does.
 """
 
 from __future__ import annotations
@@ -108,12 +109,11 @@ def _merge(
     (run / "plan.json").write_text(json.dumps(plan))
 
 
-def _swap(root: SharedPath, run: SharedPath) -> list[str]:
+def _swap(root: SharedPath, run: SharedPath) -> None:
     """Put a run's merged files in place. Safe to repeat from any point."""
     plan = run / "plan.json"
     if not plan.exists():
-        return []
-    swapped = []
+        return
     for number, step in enumerate(json.loads(plan.read_text())):
         live, old = root / step["partition"], run / "replaced" / step["partition"]
         merged = run / "merged" / f"_number={number}"
@@ -126,6 +126,4 @@ def _swap(root: SharedPath, run: SharedPath) -> list[str]:
         # If a writer has made the folder again since a stop, the merged files join the new ones.
         for name in _data_files(merged):
             (merged / name).move_to(live / name)
-        swapped.append(step["partition"])
     plan.move_to(run / "done.json")
-    return swapped

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sluiceway.session import child_session, scratch_folder, unique_name
+from sluiceway.session import child_session, is_local, scratch_folder, unique_name
 from sluiceway.sources.paths import SharedPath
 from sluiceway.streaming.sinks import Sink
 
@@ -26,14 +26,16 @@ ROCKSDB_STATE = {
 def stream_session(spark: SparkSession) -> SparkSession:
     """An isolated session for one stream job.
 
-    A stream's state keeps the store and the number of partitions that it starts with. Unless the
-    caller has chosen them, they are RocksDB and the cluster's number of cores.
+    State is kept in RocksDB unless the caller has chosen a store. Adaptive execution does not
+    merge a stream's partitions, so a local session gets no more of them than it has cores.
     """
     settings = {
-        PARTITIONS: spark.conf.get(PARTITIONS, str(spark.sparkContext.defaultParallelism)),
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         "spark.sql.streaming.multipleWatermarkPolicy": "min",
     }
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        settings[PARTITIONS] = str(min(int(spark.conf.get(PARTITIONS)), cores))
     if spark.conf.get(STATE_STORE, None) is None:
         settings |= ROCKSDB_STATE
     return child_session(spark, settings)

@@ -35,7 +35,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def strained(spark):
     """A session that treats tiny tables as huge: nothing is broadcast, and busy keys are split."""
-    return child_session(spark, {MIN_SLICE_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings = {
+        MIN_SLICE_ROWS: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    return child_session(spark, settings)
 
 
 @pytest.fixture(scope="session")
