@@ -19,6 +19,7 @@ from sluiceway.jobs.exports import REQUEST_MESSAGE_FIELDS, encode_requests
 from sluiceway.jobs.gateway import LOAD_CUTOFF, PROGRESS_TOPIC, has_ended, two_loads, volume
 from sluiceway.jobs.words import TOKEN_POSITIONS_SQL
 from sluiceway.operators.joins import balanced_join
+from sluiceway.operators.skew import HotKeys
 from sluiceway.operators.words import count_words
 from sluiceway.sources import topics
 from sluiceway.sources.tables import read_table, stream_table
@@ -26,7 +27,7 @@ from sluiceway.sources.triage import Triage
 from sluiceway.streaming.event_time import closed_windows, join_within, open_windows
 from sluiceway.streaming.runner import Replay, StreamJob
 from sluiceway.streaming.sinks import Append, Publish, Upsert
-from sluiceway.streaming.state import FoldRule, PythonRule, track_state
+from sluiceway.streaming.state import FoldRule, PythonRule, drop_redelivered, track_state
 
 HOUR = timedelta(hours=1)
 PROGRESS_SCHEMA = "streamJobName string NOT NULL, batchId bigint, inputRows bigint"
@@ -215,11 +216,15 @@ FROM table_accesses LEFT JOIN accounts USING (account_id) LEFT JOIN catalog_tabl
 """
 
 
-def pair_outcomes(requests: DataFrame, records: DataFrame, lateness: timedelta) -> Append:
+def pair_outcomes(
+    requests: DataFrame, records: DataFrame, lateness: timedelta, hot_jobs: HotKeys | None = None
+) -> Append:
     """Records that reach the log more than ``lateness`` after they arose are ignored."""
     in_time = F.col("logged_at") - F.col("emitted_at") <= F.lit(lateness)
     outcomes = records.where(has_ended() & in_time)
-    pairs = join_within(requests, outcomes, "job_key", "received_at", "emitted_at", HOUR, lateness)
+    pairs = join_within(
+        requests, outcomes, "job_key", "received_at", "emitted_at", HOUR, lateness, hot_jobs
+    )
     delay = micros_between(F.col("received_at"), F.col("emitted_at")).alias("delay_micros")
     return Append(pairs.select("request_id", "record_id", "job_key", "job_status", delay))
 
@@ -233,11 +238,12 @@ def prompt_outcomes(
 ) -> DataFrame:
     """Pair the request stream with the stream of job outcomes that follow within an hour."""
     asked = two_loads(read_table(spark, data_dir, "instructions"), cutoff, "received_at")
-    logged = two_loads(read_table(spark, data_dir, "job_records"), cutoff)
+    log = read_table(spark, data_dir, "job_records")
     job = Replay(spark, "prompt_outcomes", output)
     requests = job.stream(asked, ["request_id", "job_key", "received_at"])
-    records = job.stream(logged, RECORD_COLUMNS)
-    return job.run(pair_outcomes(requests, records, timedelta(days=late_days)))
+    records = job.stream(two_loads(log, cutoff), RECORD_COLUMNS)
+    hot_jobs = job.hot_keys(log.where(has_ended()), "job_key")
+    return job.run(pair_outcomes(requests, records, timedelta(days=late_days), hot_jobs))
 
 
 PROMPT_OUTCOMES_SQL = """
@@ -263,12 +269,14 @@ def life_cycle_rule() -> FoldRule:
     )
 
 
-def track_jobs(records: DataFrame, rule: FoldRule | PythonRule) -> Publish:
+def track_jobs(
+    records: DataFrame, rule: FoldRule | PythonRule, hot_records: HotKeys | None = None
+) -> Publish:
     """Update each job's state by ``rule``, which sees every record once.
 
     Redeliveries are recognised by a state per record id, so a job's own state keeps a fixed size.
     """
-    fresh = records.where(F.col("job_key") != "").dropDuplicates(["record_id"])
+    fresh = drop_redelivered(records.where(F.col("job_key") != ""), "record_id", hot_records)
     return Publish(track_state(fresh, ["job_key"], rule), ["job_key"])
 
 
@@ -276,9 +284,10 @@ def job_life_cycles(
     spark: SparkSession, data_dir: str, cutoff: date = LOAD_CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Track each job's life cycle from the stream of job records."""
-    loads = two_loads(read_table(spark, data_dir, "job_records"), cutoff)
+    log = read_table(spark, data_dir, "job_records")
     job = Replay(spark, "life_cycles", output)
-    return job.run(track_jobs(job.stream(loads, RECORD_COLUMNS), life_cycle_rule()))
+    records = job.stream(two_loads(log, cutoff), RECORD_COLUMNS)
+    return job.run(track_jobs(records, life_cycle_rule(), job.hot_keys(log, "record_id")))
 
 
 JOB_LIFE_CYCLES_SQL = """

@@ -98,14 +98,11 @@ def page_rank(
 
     ``nodes`` has ``node`` and ``fan_out``, the number of nodes it passes its score to; with 0 it
     passes it to all. ``pass_on`` turns rows of ``node`` and ``amount`` into one such row for each
-    receiver.
+    receiver. Scores average 1 while iterating and are scaled to add up to 1 at the end.
     """
     stranded = F.zeroifnull(F.sum(F.when(F.col("fan_out") == 0, F.col("score"))))
-    scores, totals = cut_and_measure(
-        nodes.select("node", "fan_out", F.lit(1.0).alias("score")),
-        nodes=F.count("*"),
-        stranded=stranded,
-    )
+    scores = nodes.select("node", "fan_out", F.lit(1.0).alias("score"))
+    totals = scores.agg(F.count("*").alias("nodes"), stranded.alias("stranded")).first()
     size = max(totals["nodes"], 1)
     for _ in range(iterations):
         share = (F.col("score") / F.col("fan_out")).alias("amount")

@@ -15,9 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from sluiceway.operators.sizing import estimated_bytes
+
 MIN_SLICE_ROWS = "spark.sluiceway.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
+# Used only to tell from its size, without counting, that an input is too small to divide.
+TYPICAL_ROW_BYTES = 40
+
 # Slices are a fraction of a shuffle partition, and few enough rows for a Python worker to hold.
 SLICES_PER_PARTITION = 4
 PREFERRED_SLICE_ROWS = 1_000_000
@@ -42,10 +47,13 @@ def slice_sample(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, i
 
     None if the whole input is no more than one slice.
     """
-    conf, rows = frame.sparkSession.conf, frame.count()
+    conf = frame.sparkSession.conf
+    least = int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+    if estimated_bytes(frame.select(*columns)) <= least * TYPICAL_ROW_BYTES:
+        return None
+    rows = frame.count()
     by_partitions = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
     slices = min(max(by_partitions, rows // PREFERRED_SLICE_ROWS), MAX_SLICES)
-    least = int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(least, math.ceil(rows / slices))
     if rows <= slice_rows:
         return None

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import as_instant, as_zoneless, period_number, to_micros
+from sluiceway.operators.skew import HotKeys
 
 # Spark drops a row whose time equals the watermark, so allowed lateness gets this much more.
 WATERMARK_STEP = timedelta(milliseconds=1)
@@ -58,32 +59,36 @@ def join_within(
     effect_time: str,
     within: timedelta,
     lateness: timedelta,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Pair each cause with the effects of its key from its own time to ``within`` later, inclusive.
+    """Pair each cause with its key's effects from its own time to ``within`` later, inclusive.
 
     Rows of either stream may arrive up to ``lateness`` behind, and are forgotten once they can no
-    longer match. The period of time is part of the join key: that spreads a hot key over many
-    tasks and compares a row only with those near it in time.
+    longer match. The period of time is part of the join key, so a row is compared only with those
+    near it and a busy key spreads over many tasks. The effects of a ``hot`` key are split further.
     """
     delay, asked = _interval(lateness + WATERMARK_STEP), F.col(cause_time)
+    hot = hot or HotKeys([key], {})
 
     def period(time: Column) -> Column:
         return period_number(time, within * REACHES_PER_PERIOD)
 
-    reach = F.explode(F.sequence(period(asked), period(asked + F.lit(within))))
-    left = causes.withColumn("_cause_at", as_instant(asked)).withColumn("_reach", reach)
-    right = effects.withColumnRenamed(key, "_key").withColumns(
-        {"_effect_at": as_instant(F.col(effect_time)), "_period": period(F.col(effect_time))}
+    def side(rows: DataFrame, time: str, name: str) -> DataFrame:
+        timed = rows.withColumn(f"_{name}_at", as_instant(F.col(time)))
+        return timed.withWatermark(f"_{name}_at", delay)
+
+    reached = F.explode(F.sequence(period(asked), period(asked + F.lit(within))))
+    left = hot.replicate(causes, "_piece").withColumn("_period", reached)
+    right = hot.scatter(effects, "_piece").withColumn("_period", period(F.col(effect_time)))
+    cell = {name: f"_same_{name}" for name in (key, "_piece", "_period")}
+    matches = [
+        *[F.col(name) == F.col(same) for name, same in cell.items()],
+        F.col("_effect_at").between(F.col("_cause_at"), F.col("_cause_at") + F.lit(within)),
+    ]
+    paired = side(left, cause_time, "cause").join(
+        side(right.withColumnsRenamed(cell), effect_time, "effect"), matches
     )
-    matches = (
-        (F.col(key) == F.col("_key"))
-        & (F.col("_reach") == F.col("_period"))
-        & F.col("_effect_at").between(F.col("_cause_at"), F.col("_cause_at") + F.lit(within))
-    )
-    paired = left.withWatermark("_cause_at", delay).join(
-        right.withWatermark("_effect_at", delay), matches
-    )
-    return paired.drop("_cause_at", "_reach", "_key", "_effect_at", "_period")
+    return paired.select(*causes.columns, *effects.drop(key).columns)
 
 
 def _interval(span: timedelta) -> str:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sluiceway.operators.skew import HotKeys
 from sluiceway.session import child_session, is_local, scratch_folder, unique_name
 from sluiceway.sources.paths import SharedPath
 from sluiceway.streaming.sinks import Sink
@@ -52,6 +54,16 @@ class StreamJob:
         self.name, self.folder = name, folder or scratch_folder(spark, "stream")
         self.session, self._caller = stream_session(spark), spark
 
+    def hot_keys(self, past_rows: DataFrame, key: str) -> HotKeys:
+        """The hot values of ``key``, as found in a table of past rows when the job first ran.
+
+        They decide where state is kept, so every later run must use the same ones.
+        """
+        saved = SharedPath(self.session, f"{self.folder}/hot/{key}.json")
+        if not saved.exists():
+            saved.write_text(json.dumps(list(HotKeys.find(past_rows, [key]).pieces.items())))
+        return HotKeys([key], dict(json.loads(saved.read_text())))
+
     def start(self, sink: Sink, every: str = "10 seconds") -> StreamingQuery:
         """Keep running until the returned query is stopped."""
         return self._writer(sink).trigger(processingTime=every).start()

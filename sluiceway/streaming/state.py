@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sluiceway.operators.skew import HotKeys
+
 
 @dataclass(frozen=True)
 class FoldRule:
@@ -58,3 +60,15 @@ class PythonRule:
 def track_state(stream: DataFrame, keys: Sequence[str], rule: FoldRule | PythonRule) -> DataFrame:
     """A stream of the states that each batch changed, for a sink in update mode."""
     return rule.apply(stream, keys)
+
+
+def drop_redelivered(stream: DataFrame, row_id: str, hot: HotKeys | None = None) -> DataFrame:
+    """Pass on only the first row with each id, however much later a copy comes.
+
+    The copies of a ``hot`` id are first thinned out in pieces, so they do not all meet in one task.
+    """
+    if hot:
+        pieces = hot.scatter(stream.where(hot.is_hot()), "_piece")
+        thinned = pieces.dropDuplicates([row_id, "_piece"]).drop("_piece")
+        stream = stream.where(~hot.is_hot()).union(thinned)
+    return stream.dropDuplicates([row_id])

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from sluiceway.jobs import cleaning, fields, ingest, matching, summaries, timelines
+from sluiceway.jobs import cleaning, custom_code, fields, ingest, matching, summaries, timelines
 from sluiceway.operators.sizing import spread
 from tests.comparing import plan_of
 
@@ -60,3 +60,25 @@ def test_only_an_input_with_too_few_splits_is_spread(spark, tmp_path):
     assert shuffles(spread(spark.read.parquet(str(tmp_path / "many")))) == 0
     assert shuffles(spread(spark.range(10**12))) == 0
     assert shuffles(spread(spark.range(1000))) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        timelines.slowest_jobs,
+        timelines.access_neighbours,
+        timelines.running_account_usage,
+        timelines.client_sessions,
+        timelines.engine_peaks,
+        timelines.offset_audit,
+        summaries.engine_cpu_statistics,
+        matching.finished_job_accesses,
+        matching.load_during_failures,
+        matching.request_progress,
+        custom_code.median_access_sizes,
+        custom_code.smoothed_durations,
+        custom_code.stray_accesses,
+    ],
+)
+def test_hot_keys_are_shuffled_in_parts(strained, awkward_dir, job):
+    assert re.search(r"hashpartitioning\(.*_(slice|piece)", plan_of(job(strained, awkward_dir)))

@@ -115,3 +115,12 @@ def test_a_replay_that_runs_again_adds_nothing(spark, awkward_dir, tmp_path):
     sent = {row["msg_offset"]: row["msg_value"] for row in table_rows(awkward_dir, "topic_records")}
     quarantine = spark.read.parquet(f"{tmp_path}/rows").where("route = 'quarantine'").collect()
     assert quarantine and all(row.msg_value == sent[row.msg_offset] for row in quarantine)
+
+
+def test_hot_keys_stay_the_same_across_restarts(strained, tmp_path):
+    def hot_keys(busiest):
+        past_rows = strained.range(900).selectExpr(f"if(id % 3 = 0, {busiest}, id) AS key")
+        return StreamJob(strained, "under_test", str(tmp_path)).hot_keys(past_rows, "key")
+
+    at_first = hot_keys(-1)
+    assert at_first and hot_keys(-2) == at_first
