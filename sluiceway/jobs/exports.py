@@ -43,7 +43,7 @@ def job_json_lines(spark: SparkSession, data_dir: str, output: str | None = None
     fields = [F.col(column).alias(key) for key, column in JOB_JSON_KEYS.items()]
     records = read_table(spark, data_dir, "job_records").withColumn("start_millis", start_millis)
     jobs = records.select("record_id", *fields).distinct().drop("record_id")
-    formats.JSON.write(jobs, output)
+    formats.JSON_WITHOUT_NULLS.write(jobs, output)
 
     job = F.col("job")
     held = {column: job[key] for key, column in JOB_JSON_KEYS.items()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,7 +39,8 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet", read_options={"mergeSchema": "true"})
 ORC = FileFormat("orc", read_options={"mergeSchema": "true"})
-JSON = FileFormat("json", EXACT_TIMES, {"mode": "FAILFAST"})
+JSON = FileFormat("json", {"ignoreNullFields": "false", **EXACT_TIMES}, {"mode": "FAILFAST"})
+JSON_WITHOUT_NULLS = replace(JSON, options={**JSON.options, "ignoreNullFields": "true"})
 
 # RFC 4180. Spark's defaults would trim fields, escape with backslashes and lose empty texts.
 CSV = FileFormat(
