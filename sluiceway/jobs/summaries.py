@@ -9,7 +9,8 @@ from sluiceway.functions.numbers import finite
 from sluiceway.functions.text import empty_to_null, error_headline
 from sluiceway.functions.times import day_of
 from sluiceway.jobs.gateway import has_ended
-from sluiceway.operators.aggregates import estimate_distinct, exact_percentiles, profile_columns
+from sluiceway.operators.aggregates import exact_percentiles, profile_columns
+from sluiceway.operators.sketches import estimate_distinct
 from sluiceway.session import cut_lineage
 from sluiceway.sources import catalog
 from sluiceway.sources.tables import read_table

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.operators.aggregates import frequent_items
 from sluiceway.operators.sizing import spread
+from sluiceway.operators.sketches import frequent_items
 from sluiceway.operators.words import count_words, tokenize
 from sluiceway.session import scratch_folder
 from sluiceway.sources import text

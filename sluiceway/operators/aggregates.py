@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +11,9 @@ from pyspark.sql import types as T
 from sluiceway.functions.numbers import finite
 from sluiceway.operators import windows as W
 
-# 2^14 registers give a relative standard error of about 0.8%.
-DISTINCT_SKETCH_BITS = 14
-
+# More groups give ``top_distinct`` a higher floor, and so fewer rows to shuffle.
 GROUPS_PER_TOP_ROW = 8
 
-# A whole-table sketch is first merged in this many groups, so no task receives every task's own.
-SKETCH_MERGE_GROUPS = 1024
-
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``."""
@@ -132,51 +126,3 @@ def profile_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
 
     return frame.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
-
-
-def estimate_distinct(
-    frame: DataFrame, key: str, columns: Mapping[str, str], rows_as: str
-) -> DataFrame:
-    """Row counts and estimated distinct counts per ``key``, and overall under a null key.
-
-    ``columns`` maps each output name to the column it counts. The overall row merges the groups'
-    sketches, so the input is read once.
-    """
-
-    def sketch(column: str) -> Column:
-        # Sketches skip empty strings; hashing first keeps them and makes any type countable.
-        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
-
-    groups = frame.groupBy(key).agg(
-        F.count("*").alias(rows_as), *[sketch(source).alias(n) for n, source in columns.items()]
-    )
-    overall = groups.agg(
-        F.zeroifnull(F.sum(rows_as)).alias(rows_as), *[F.hll_union_agg(n).alias(n) for n in columns]
-    )
-    return groups.unionByName(overall, allowMissingColumns=True).withColumns(
-        {name: F.hll_sketch_estimate(name) for name in columns}
-    )
-
-
-def frequent_items(frame: DataFrame, column: str, share: float) -> DataFrame:
-    """The non-null values that make up about ``share`` of all or more, from a fixed-size sketch.
-
-    Gives ``item``, its ``estimate`` and the exact ``total``. An estimate is off by less than a
-    tenth of ``share`` times the total.
-    """
-    most = math.ceil(2 / share)
-    tracked = F.lit(20 * most)
-    sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
-    sketched = (
-        frame.where(F.col(column).isNotNull())
-        .withColumn("_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
-        .groupBy("_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
-        .groupBy(F.lit("all"))
-        .agg(top.alias("top"), F.sum("total").alias("total"))
-    )
-    found = sketched.select(F.inline("top"), "total").withColumnRenamed("count", "estimate")
-    return found.where(F.col("estimate") >= share * F.col("total"))

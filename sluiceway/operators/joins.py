@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,9 @@ class LargeSide:
             raise ValueError(f"the keys {keys} must have the same types on both sides")
         if fits_broadcast(other):
             return rows.join(F.broadcast(other), keys, how)
+        # Null keys match nothing, so rows that only a match would keep are not worth copying.
+        has_key = reduce(operator.and_, map(F.isnotnull, keys))
+        rows, other = rows.where(has_key) if how == "inner" else rows, other.where(has_key)
         other_hot = how == "inner" and HotKeys.find(other, keys)
         if self._hot:
             salts.append(salt := "_left_piece")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.times import EXACT_TIMES
+from sluiceway.operators.joins import balanced_join
 from sluiceway.sources.text import write_lines
 
 # How every action line of a bulk file begins.
@@ -17,11 +18,11 @@ def nest(parents: DataFrame, children: DataFrame, key: str, into: str) -> DataFr
     """Add to each parent the list of its children, sorted by their columns; empty if none.
 
     The list is one value of one document, so a parent's children must fit the target store's
-    document size.
+    document size. Children without a parent are never gathered.
     """
     child = F.struct(*[name for name in children.columns if name != key])
     lists = (
-        children.join(parents.select(key), key, "left_semi")
+        balanced_join(children, parents.select(key), [key], "left_semi")
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(child)).alias(into))
     )

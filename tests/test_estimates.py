@@ -11,7 +11,7 @@ from statistics import fmean
 import pytest
 
 from sluiceway.jobs import cleaning, predictions, summaries
-from sluiceway.operators.aggregates import estimate_distinct, frequent_items
+from sluiceway.operators.sketches import estimate_distinct, frequent_items
 from tests.comparing import assert_rows, rows_of, table_rows
 
 MARCH = datetime(2024, 3, 1)

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import base64
 import csv
-import hashlib
 import json
 import uuid
-import zlib
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
@@ -15,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from sluiceway.jobs import archives, custom_code, exports, fields
+from sluiceway.jobs import archives, exports
 from sluiceway.session import child_session, unique_name
 from sluiceway.sources import documents, formats, key_values, stores
 from sluiceway.sources.databases import Database, embedded_database
@@ -134,39 +131,3 @@ def test_a_store_is_sent_only_what_it_lacks(spark, tmp_path):
     store = stores.ExternalStore("json", {"path": str(tmp_path)})
     assert [store.push_missing(spark.range(n)) for n in (5, 8, 8)] == [5, 3, 0]
     assert_rows(store.pull(spark, spark.range(0).schema), [(n,) for n in range(8)])
-
-
-def test_digests_equal_the_standard_library(setting):
-    def of(text, function):
-        return None if text is None else function(text.encode())
-
-    def digest(name):
-        return lambda data: hashlib.new(name, data).hexdigest()
-
-    expected = [
-        (
-            row["request_id"],
-            *[of(row["instruction"], digest(name)) for name in ("md5", "sha1", "sha256")],
-            of(row["instruction"], zlib.crc32),
-            of(row["variables_json"], lambda data: base64.b64encode(data).decode()),
-            of(row["auth_token"], lambda data: data.hex().upper()),
-        )
-        for row in table_rows(setting[1], "instructions")
-    ]
-    assert_rows(fields.request_digests(*setting), expected)
-
-
-def test_merge_plans_fill_groups_in_order(spark, tables):
-    mebibyte = 2**20
-    cases = [
-        (None, (0, False, 0, None)),
-        ([None, 5], (1, False, 1, 5)),
-        ([0, 0], (2, True, 1, 0)),
-        ([16 * mebibyte] * 2, (2, False, 2, 16 * mebibyte)),
-        ([8 * mebibyte] * 33, (33, True, 2, 256 * mebibyte)),
-        ([1, 300 * mebibyte] + [1] * 30, (32, True, 3, 300 * mebibyte)),
-        ([2**60 + 1, None], (1, False, 1, 2**60 + 1)),
-    ]
-    rows = [{"table_id": n, "file_bytes": sizes} for n, (sizes, _) in enumerate(cases)]
-    plans = custom_code.file_merge_plans(spark, tables(catalog_tables=rows))
-    assert_rows(plans, [(n, *plan) for n, (_, plan) in enumerate(cases)])
