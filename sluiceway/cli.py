@@ -72,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("job_key")
     fetch.add_argument("--store", required=True)
     fetch.add_argument("--save", help="write the result to this new Parquet folder")
+
+    history = add("history", _history)
+    history.add_argument("--store", required=True)
+    history.add_argument("--save", help="write the records to this new Parquet folder")
     return parser
 
 
@@ -121,7 +125,7 @@ def _submit(arguments: argparse.Namespace) -> int:
     else:
         submit = store.submit_sql if arguments.mode == "sql" else store.submit_code
         record = submit(text, arguments.variables)
-    print(json.dumps({**asdict(record), "job_status": record.job_status}, ensure_ascii=False))
+    print(json.dumps(asdict(record), ensure_ascii=False))
     return 0 if record.success else 1
 
 
@@ -135,6 +139,12 @@ def _fetch(arguments: argparse.Namespace) -> None:
         _deliver(store.fetch(arguments.job_key), arguments.save)
 
 
+def _history(arguments: argparse.Namespace) -> None:
+    """Show or save the records of earlier submissions, newest first."""
+    records = ResultStore(_session(arguments), arguments.store).history()
+    _deliver(records.orderBy("start_time", ascending=False), arguments.save)
+
+
 def _parameters(job: Callable) -> list[str]:
     return list(inspect.signature(job).parameters)[2:]
 

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluiceway.plans.programs import describe_error, run_program
+from sluiceway.plans.programs import Printed, describe_error, run_program
 from sluiceway.plans.statements import Statement, Tables, Variables, run_script, run_sql
 from sluiceway.session import unique_name
 from sluiceway.sources.paths import SharedPath
 
+RECORD_SCHEMA = """
+    job_key string, command_mode string, instruction string, variables_json string,
+    start_time timestamp_ntz, take_time bigint, job_status string, success boolean,
+    result_type string, result_data string, result_path string, result_schema string,
+    result_rows bigint"""
+
 
 class JobFailed(RuntimeError):
     """The result of a job that failed was asked for. The message is the job's error."""
@@ -30,102 +37,117 @@ class UnknownJob(LookupError):
 class JobRecord:
     """How a job ended, under the column names of the job log.
 
-    ``result_type`` is ``structured`` for stored rows, ``pre`` for console output, or ``error``.
+    ``start_time`` is in UTC and ``take_time`` in whole seconds. ``result_type`` is ``structured``
+    for stored rows, ``pre`` for console output, or ``error``.
     """
 
     job_key: str
     command_mode: str
     instruction: str
+    variables_json: str
+    start_time: str
     take_time: int
+    job_status: str
+    success: bool
     result_type: str
     result_data: str = ""
     result_path: str = ""
     result_schema: str = ""
     result_rows: int | None = None
 
-    @property
-    def success(self) -> bool:
-        return self.result_type != "error"
-
-    @property
-    def job_status(self) -> str:
-        return "FINISH" if self.success else "ERROR"
-
 
 class ResultStore:
-    """A folder with one subfolder per job, holding its record and any rows.
+    """A folder with each job's record under ``records`` and any rows under ``rows``.
 
     Executors write the rows. The record is written last, so a job that has one is complete, and
-    any later session that opens the same folder can fetch it.
+    any later session that opens the same folder can fetch it. A submission that fails raises
+    nothing: its record holds the error.
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Tables | None = None) -> None:
         self._spark, self._root, self._tables = spark, SharedPath(spark, path), tables
 
     def submit_sql(self, text: str, variables: Variables | None = None) -> JobRecord:
-        return self._submit_rows(
-            "sql", text, lambda: run_sql(self._spark, text, variables, self._tables)
-        )
+        run = partial(run_sql, self._spark, text, variables, self._tables)
+        return self._submit("sql", text, variables, run)
 
     def submit_script(
         self, statements: Sequence[Statement], variables: Variables | None = None
     ) -> JobRecord:
-        text = ";\n".join(statement.sql for statement in statements)
-        return self._submit_rows(
-            "sql", text, lambda: run_script(self._spark, statements, variables, self._tables)
-        )
-
-    def submit_frame(self, frame: DataFrame, description: str) -> JobRecord:
-        return self._submit_rows("code", description, lambda: frame)
+        run = partial(run_script, self._spark, statements, variables, self._tables)
+        return self._submit("sql", ";\n".join(step.sql for step in statements), variables, run)
 
     def submit_code(self, source: str, variables: Variables | None = None) -> JobRecord:
-        def work(_folder: SharedPath) -> dict[str, Any]:
-            output, error = run_program(self._spark, source, variables, self._tables)
-            return {"result_type": "error" if error else "pre", "result_data": error or output}
+        run = partial(run_program, self._spark, source, variables, self._tables)
+        return self._submit("code", source, variables, run)
 
-        return self._submit("code", source, work)
+    def submit_frame(self, frame: DataFrame, description: str) -> JobRecord:
+        return self._submit("code", description, None, lambda: frame)
 
     def record(self, job_key: str) -> JobRecord:
         if not self._record_file(job_key).exists():
             raise UnknownJob(f"{self._root} holds no finished job {job_key!r}")
         return JobRecord(**json.loads(self._record_file(job_key).read_text()))
 
+    def history(self) -> DataFrame:
+        """The records of all jobs that have ended, as a table."""
+        records = self._root / "records"
+        records.make_folder()
+        return self._spark.read.json(str(records), RECORD_SCHEMA, pathGlobFilter="*.json")
+
     def fetch(self, job_key: str) -> DataFrame:
         """A job's stored rows, or its console output as one row. Nothing is run again."""
         record = self.record(job_key)
         if not record.success:
             raise JobFailed(record.result_data)
         if record.result_type == "pre":
-            reader = self._spark.read.schema("result_data string")
-            return reader.json(str(self._record_file(job_key)))
+            return self._spark.read.json(str(self._record_file(job_key)), "result_data string")
         schema = StructType.fromJson(json.loads(record.result_schema))
         return self._spark.read.schema(schema).parquet(record.result_path)
 
-    def _submit_rows(self, mode: str, text: str, query: Callable[[], DataFrame]) -> JobRecord:
-        def work(folder: SharedPath) -> dict[str, Any]:
-            result = query()
-            if not result.columns:
-                return {"result_type": "pre"}
-            written, path = Observation(), (folder / "rows").absolute()
-            result.observe(written, F.count("*").alias("rows")).write.parquet(path)
-            return {
-                "result_type": "structured",
-                "result_path": path,
-                "result_schema": result.schema.json(),
-                "result_rows": written.get["rows"],
-            }
-
-        return self._submit(mode, text, work)
-
-    def _submit(self, mode: str, text: str, work: Callable[[SharedPath], dict]) -> JobRecord:
-        job_key, started = unique_name("job"), time.monotonic()
+    def _submit(
+        self,
+        mode: str,
+        text: str,
+        variables: Variables | None,
+        run: Callable[[], DataFrame | Printed],
+    ) -> JobRecord:
+        job_key, started = unique_name("job"), datetime.now(UTC)
         try:
-            outcome = work(self._root / job_key)
+            outcome = self._keep(job_key, run())
         except Exception as error:
             outcome = {"result_type": "error", "result_data": describe_error(error)}
-        record = JobRecord(job_key, mode, text, int(time.monotonic() - started), **outcome)
+        success = outcome["result_type"] != "error"
+        sent = [{"name": name, "value": value} for name, value in (variables or {}).items()]
+        record = JobRecord(
+            job_key=job_key,
+            command_mode=mode,
+            instruction=text,
+            variables_json=json.dumps(sent, default=str),
+            start_time=started.replace(tzinfo=None).isoformat(),
+            take_time=int((datetime.now(UTC) - started).total_seconds()),
+            job_status="FINISH" if success else "ERROR",
+            success=success,
+            **outcome,
+        )
         self._record_file(job_key).write_text(json.dumps(asdict(record)))
         return record
 
+    def _keep(self, job_key: str, result: DataFrame | Printed) -> dict[str, Any]:
+        """Store a result's rows, if it has any, and return the record's fields that describe it."""
+        if isinstance(result, Printed):
+            kind = "error" if result.error else "pre"
+            return {"result_type": kind, "result_data": result.error or result.output}
+        if not result.columns:
+            return {"result_type": "pre"}
+        written, path = Observation(), (self._root / f"rows/{job_key}").absolute()
+        result.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        return {
+            "result_type": "structured",
+            "result_path": path,
+            "result_schema": result.schema.json(),
+            "result_rows": written.get["rows"],
+        }
+
     def _record_file(self, job_key: str) -> SharedPath:
-        return self._root / f"{job_key}/record.json"
+        return self._root / f"records/{job_key}.json"

@@ -55,11 +55,38 @@ def test_a_failing_statement_stores_its_error_and_no_rows(spark, tmp_path, text,
     store = ResultStore(spark, str(tmp_path))
     job = store.submit_sql(text)
     assert (job.job_status, job.result_path) == ("ERROR", "")
-    assert data_files(tmp_path) == {f"{job.job_key}/record.json"}
+    assert data_files(tmp_path) == {f"records/{job.job_key}.json"}
     with pytest.raises(JobFailed, match=error):
         store.fetch(job.job_key)
 
 
+@pytest.mark.parametrize(
+    ("text", "rows"),
+    [
+        ("SELECT * FROM range(5000) ORDER BY id DESC", 5000),
+        ("SELECT * FROM range(5000) LIMIT 7", 7),
+        ("SELECT * FROM range(5) WHERE false", 0),
+        ("SHOW DATABASES LIKE 'default'", 1),
+    ],
+)
+def test_the_recorded_row_count_is_that_of_the_stored_rows(spark, tmp_path, text, rows):
+    store = ResultStore(spark, str(tmp_path))
+    job = store.submit_sql(text)
+    assert job.result_rows == store.fetch(job.job_key).count() == rows
+
+
+def test_history_lists_every_outcome(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    assert store.history().isEmpty()
+    store.submit_code("print(variables['a'])", {"a": 1})
+    store.submit_script([Statement("broken", "SELECT nothing")])
+    history = store.history().where("start_time IS NOT NULL")
+    assert_rows(
+        history.select("command_mode", "job_status", "variables_json"),
+        [("code", "FINISH", '[{"name": "a", "value": 1}]'), ("sql", "ERROR", "[]")],
+    )
+
+
 @pytest.mark.parametrize("failing", ["SELECT nothing FROM a", "SELECT 1 / id AS x FROM a"])
 def test_a_script_stops_at_the_failing_statement(spark, failing):
     table = f"{scratch_database(spark, 'test')}.never"
