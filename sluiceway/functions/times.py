@@ -38,21 +38,15 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(moment(EPOCH), time)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, moment(EPOCH))
+
+
 def period_number(time: Column, length: timedelta) -> Column:
     """How many whole periods of ``length`` lie between 1970 and ``time``; negative before."""
     micros, size = epoch_micros(time), F.lit(to_micros(length))
     return F.call_function("div", micros - F.pmod(micros, size), size)
 
 
-def as_instant(time: Column) -> Column:
-    """The instant that a zoneless UTC time stands for, as watermarks require."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def as_zoneless(instant: Column) -> Column:
-    """The inverse of ``as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
-
-
 def day_of(column: str) -> Column:
     return F.col(column).cast("date")

@@ -156,8 +156,7 @@ GROUP BY window_start
 
 def close_windows(accesses: DataFrame, length: timedelta) -> Append:
     """A window closes once the stream has moved on by another window's length."""
-    timed = accesses.where(F.col("accessed_at").isNotNull())
-    return Append(closed_windows(timed, "accessed_at", length, volume(), delay=length))
+    return Append(closed_windows(accesses, "accessed_at", length, volume(), delay=length))
 
 
 def closed_access_windows(

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.times import as_instant, as_zoneless, period_number, to_micros
+from sluiceway.functions.times import epoch_micros, from_epoch_micros, period_number, to_micros
 from sluiceway.operators.skew import HotKeys
 
 # Spark drops a row whose time equals the watermark, so allowed lateness gets this much more.
@@ -44,11 +44,11 @@ def closed_windows(
 
     A closed window holds no state, and rows that arrive for it later are dropped.
     """
-    timed = stream.withColumn(time, as_instant(F.col(time))).withWatermark(time, _interval(delay))
-    totals = timed.groupBy(F.window(time, _interval(length)), *keys).agg(*measures)
-    return _with_bounds(
-        totals, as_zoneless(F.col("window.start")), as_zoneless(F.col("window.end"))
-    )
+    period = period_number(F.col(time), length).alias("_period")
+    timed = _with_watermark(stream, time, "_at", delay)
+    totals = timed.groupBy(F.window("_at", _interval(length)), period, *keys).agg(*measures)
+    start = from_epoch_micros(F.col("_period") * to_micros(length))
+    return _with_bounds(totals, start, start + F.lit(length)).drop("_period")
 
 
 def join_within(
@@ -67,30 +67,37 @@ def join_within(
     longer match. The period of time is part of the join key, so a row is compared only with those
     near it and a busy key spreads over many tasks. The effects of a ``hot`` key are split further.
     """
-    delay, asked = _interval(lateness + WATERMARK_STEP), F.col(cause_time)
-    hot = hot or HotKeys([key], {})
+    hot, delay = hot or HotKeys([key], {}), lateness + WATERMARK_STEP
 
     def period(time: Column) -> Column:
         return period_number(time, within * REACHES_PER_PERIOD)
 
-    def side(rows: DataFrame, time: str, name: str) -> DataFrame:
-        timed = rows.withColumn(f"_{name}_at", as_instant(F.col(time)))
-        return timed.withWatermark(f"_{name}_at", delay)
+    def follows(effect: str, cause: str) -> Column:
+        return F.col(effect).between(F.col(cause), F.col(cause) + F.lit(within))
 
-    reached = F.explode(F.sequence(period(asked), period(asked + F.lit(within))))
-    left = hot.replicate(causes, "_piece").withColumn("_period", reached)
+    reached = F.sequence(period(F.col(cause_time)), period(F.col(cause_time) + F.lit(within)))
+    left = hot.replicate(causes, "_piece").withColumn("_period", F.explode(reached))
     right = hot.scatter(effects, "_piece").withColumn("_period", period(F.col(effect_time)))
     cell = {name: f"_same_{name}" for name in (key, "_piece", "_period")}
-    matches = [
-        *[F.col(name) == F.col(same) for name, same in cell.items()],
-        F.col("_effect_at").between(F.col("_cause_at"), F.col("_cause_at") + F.lit(within)),
-    ]
-    paired = side(left, cause_time, "cause").join(
-        side(right.withColumnsRenamed(cell), effect_time, "effect"), matches
+    same_cell = [F.col(name) == F.col(same) for name, same in cell.items()]
+    paired = _with_watermark(left, cause_time, "_cause_at", delay).join(
+        _with_watermark(right.withColumnsRenamed(cell), effect_time, "_effect_at", delay),
+        [*same_cell, follows(effect_time, cause_time), follows("_effect_at", "_cause_at")],
     )
     return paired.select(*causes.columns, *effects.drop(key).columns)
 
 
+def _with_watermark(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
+    """The rows that have a ``time``, with that instant as the watermarked column ``name``.
+
+    Spark's first watermark is the start of 1970, and it would drop all rows up to then as late.
+    For the watermark alone, they count as coming just after it.
+    """
+    micros = F.greatest(epoch_micros(F.col(time)), F.lit(to_micros(WATERMARK_STEP)))
+    timed = stream.where(F.col(time).isNotNull()).withColumn(name, F.timestamp_micros(micros))
+    return timed.withWatermark(name, _interval(delay))
+
+
 def _interval(span: timedelta) -> str:
     return f"{to_micros(span)} microseconds"
 

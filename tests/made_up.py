@@ -24,8 +24,9 @@ FRAGMENTS = [
     *["${day}", "${x}"],
 ]
 
-# The load cutoff, a month's edge, and the hour that New York skips in spring.
+# The epoch, the load cutoff, a month's edge, and the hour that New York skips in spring.
 ANCHORS = [
+    datetime(1969, 12, 31, 23, 30),
     datetime(2024, 2, 10),
     datetime(2024, 2, 28, 23, 30),
     datetime(2024, 2, 29, 23, 30),

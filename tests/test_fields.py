@@ -36,8 +36,8 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     seconds = {skipped: 1_710_037_800, before_1970: -1, None: None}
     second = timedelta(seconds=1)
     assert_maps(spark, lambda time: times.period_number(time, second), "timestamp_ntz", seconds)
-    same = {time: time for time in seconds}
-    assert_maps(spark, lambda t: times.as_zoneless(times.as_instant(t)), "timestamp_ntz", same)
+    micros = {1_710_037_800_000_000: skipped, -999_999: before_1970}
+    assert_maps(spark, times.from_epoch_micros, "bigint", micros)
 
 
 def test_a_host_loses_its_user_and_port(spark):
