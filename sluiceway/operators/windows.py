@@ -81,7 +81,7 @@ class SlicedWindow:
         """Add one column per measure. Calls can be chained without shuffling the rows again.
 
         With ``ties``, each run of rows that agree in that many leading order columns is a group
-        of its own.
+        of its own. The result keeps the column ``self.slice``; drop it after the last call.
         """
         tied, order = self.order[:ties], self.order[ties:]
         cell = [*self.partition_by, *tied]

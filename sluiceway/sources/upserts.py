@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.numbers import MEBIBYTE
 from sluiceway.operators.aggregates import latest_per_key
+from sluiceway.operators.sizing import fits_broadcast
 from sluiceway.sources.paths import SharedPath
 
 VERSION = re.compile(r"(\d{10})-(?:full|load)")
@@ -35,7 +37,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     order: Sequence[str]
-    rewrite_below: int = 64 * MEBIBYTE
+    rewrite_below: int = 16 * MEBIBYTE
 
     def merge(self, load: DataFrame) -> None:
         """Apply a load. Columns are matched by name, and those that it lacks are null."""
@@ -43,17 +45,27 @@ class KeyedTable:
         root = SharedPath(spark, self.path)
         current = _current(root)
         if not current or current[0].size() < self.rewrite_below:
-            self._commit(root, self._rows(spark, current).union(rows), "full")
+            _commit(root, self._latest(self._rows(spark, current).union(rows)), "full")
             return
-        full, *pending = *current, self._commit(root, rows, "load")
+        full, *pending = *current, _commit(root, self._latest(rows), "load")
         waiting = sum(folder.size() for folder in pending)
         if len(pending) >= MAX_PENDING_LOADS or waiting >= MAX_PENDING_SHARE * full.size():
-            self._commit(root, self._rows(spark, [full, *pending]), "full")
+            _commit(root, self.read(spark), "full")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows. If the waiting keys fit a broadcast, only their rows are shuffled."""
         current = _current(SharedPath(spark, self.path))
-        rows = self._rows(spark, current)
-        return latest_per_key(rows, self.keys, self.order) if len(current) > 1 else rows
+        full = self._rows(spark, current[:1])
+        if len(current) <= 1:
+            return full
+        pending = self._rows(spark, current[1:])
+        waiting_keys = pending.select(F.struct(*self.keys).alias("_waiting"))
+        if not fits_broadcast(waiting_keys):
+            return self._latest(full.union(pending))
+        is_waiting = F.struct(*self.keys) == F.col("_waiting")
+        untouched = full.join(F.broadcast(waiting_keys), is_waiting, "left_anti")
+        touched = full.join(F.broadcast(waiting_keys), is_waiting, "left_semi")
+        return untouched.union(self._latest(touched.union(pending)))
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The subfolders that new readers no longer use, for a retention job to expire."""
@@ -63,14 +75,19 @@ class KeyedTable:
         return [folder for folder in folders if folder < oldest_in_use]
 
     def _rows(self, spark: SparkSession, folders: Sequence[SharedPath]) -> DataFrame:
+        if not folders:
+            return spark.range(0).select().to(self.schema.toNullable()).limit(0)
         return spark.read.schema(self.schema).parquet(*map(str, folders))
 
-    def _commit(self, root: SharedPath, rows: DataFrame, kind: str) -> SharedPath:
-        number = 1 + max((int(VERSION.match(name)[1]) for name in _versions(root)), default=0)
-        folder = root / f"{number:010d}-{kind}"
-        writer = latest_per_key(rows, self.keys, self.order).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder))
-        return folder
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order)
+
+
+def _commit(root: SharedPath, rows: DataFrame, kind: str) -> SharedPath:
+    number = 1 + max((int(VERSION.match(name)[1]) for name in _versions(root)), default=0)
+    folder = root / f"{number:010d}-{kind}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder))
+    return folder
 
 
 def _versions(root: SharedPath) -> list[str]:

@@ -60,8 +60,8 @@ class Upsert:
 class Publish:
     """The current rows of a running aggregation or of keyed state, as a table for other jobs.
 
-    After each batch only the rows that changed are written. Spark's complete mode would write
-    the whole result every time.
+    After each batch only the rows that changed are merged in. Spark's complete mode would
+    produce the whole result every time.
     """
 
     updates: DataFrame

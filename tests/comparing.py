@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -53,9 +51,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The text of ``explain("formatted")``."""
+    helpers = frame.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def data_files(folder: Path) -> set[str]:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -74,3 +75,19 @@ def setting(request):
 def tables(spark, tmp_path_factory):
     """Writes the given rows as the gateway's tables and returns their folder."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Runs a check for each selected case of the module, several at a time, and keeps the futures.
+
+    Small jobs leave most cores idle. This also shows that jobs can share a session.
+    """
+
+    def run(check):
+        selected = (item for item in request.session.items if item.module is request.module)
+        cases = [item.callspec.params for item in selected]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {tuple(case.values()): pool.submit(check, **case) for case in cases}
+
+    return run

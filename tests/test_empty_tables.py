@@ -12,6 +12,11 @@ JOBS = all_jobs()
 SUMMARY_ROWS = {"access_log_profile": 4, "engine_reach_estimates": 1}
 
 
+@pytest.fixture(scope="module")
+def results(side_by_side, spark, empty_dir):
+    return side_by_side(lambda name: JOBS[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == SUMMARY_ROWS.get(name, 0)
+def test_job_runs_on_empty_tables(results, name):
+    assert len(results[(name,)].result()) == SUMMARY_ROWS.get(name, 0)

@@ -120,6 +120,16 @@ def test_small_loads_do_not_rewrite_the_table(spark, keyed, tmp_path):
     assert_rows(keyed.read(spark).groupBy("version").count(), [(2, 59_998), (3, 2)])
 
 
+@pytest.mark.parametrize("session_name", ["spark", "strained"])
+def test_waiting_loads_are_applied_on_reading(request, session_name, keyed):
+    session = request.getfixturevalue(session_name)
+    keyed.merge(session.range(5000).selectExpr("nullif(id, 0) AS id", "2 AS version"))
+    keyed.merge(session.sql("VALUES (NULL, 3), (1L, 1), (2L, 3), (-1L, 1) AS load(id, version)"))
+    expected = dict.fromkeys(range(1, 5000), 2) | {None: 3, 2: 3, -1: 1}
+    assert keyed.superseded(session) == []
+    assert_rows(keyed.read(session), expected.items())
+
+
 def test_an_uncommitted_write_is_ignored(spark, keyed, tmp_path):
     keyed.merge(spark.sql("SELECT 1L AS id, 1 AS version"))
     (tmp_path / "0000000002-full").mkdir()

@@ -21,9 +21,18 @@ EXPECTED_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(side_by_side, spark, medium_dir, strained, awkward_dir):
+    def compare(name, data):
+        session, data_dir = (spark, medium_dir) if data == "supplied" else (strained, awkward_dir)
+        result = JOBS[name](session, data_dir)
+        assert not UNSCALABLE_STEPS.search(plan_of(result))
+        assert_matches_sql(result, data_dir, EXPECTED_SQL[name])
+
+    return side_by_side(compare)
+
+
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_job_matches_sql(setting, name):
-    session, data_dir = setting
-    result = JOBS[name](session, data_dir)
-    assert not UNSCALABLE_STEPS.search(plan_of(result))
-    assert_matches_sql(result, data_dir, EXPECTED_SQL[name])
+@pytest.mark.parametrize("data", ["supplied", "awkward"])
+def test_job_matches_sql(comparisons, data, name):
+    comparisons[data, name].result()

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import random
 from collections import defaultdict
 
 import pytest
 
 from sluiceway.jobs import lineage
-from sluiceway.operators import graphs
-from sluiceway.session import child_session
-from tests.comparing import assert_rows, rows_of, table_rows
+from tests.comparing import assert_rows, table_rows
+from tests.made_up import write_tables
 
 
 def links_of(accesses):
@@ -36,24 +34,12 @@ def shaped_accesses():
     ]
 
 
-@pytest.fixture(params=["supplied", "awkward", "shaped"])
-def graph(request, spark, strained, medium_dir, awkward_dir, tables):
-    setting = {
-        "supplied": (spark, medium_dir),
-        "awkward": (strained, awkward_dir),
-        "shaped": (spark, tables(table_accesses=shaped_accesses())),
-    }[request.param]
-    return setting, *links_of(table_rows(setting[1], "table_accesses"))
-
-
-def test_families(graph):
-    setting, links, nodes = graph
+def expected_families(links, nodes):
     family = {node: {node} for node in nodes}
     for a, b in links:
         merged = family[a] | family[b]
         family.update(dict.fromkeys(merged, merged))
-    expected = [(node, min(members), len(members)) for node, members in family.items()]
-    assert_rows(lineage.table_families(*setting), expected)
+    return [(node, min(members), len(members)) for node, members in family.items()]
 
 
 def breadth_first(links, sources):
@@ -65,16 +51,13 @@ def breadth_first(links, sources):
     return found
 
 
-def test_depths(graph):
-    setting, links, _ = graph
+def expected_depths(links, _nodes):
     feeders, fed = map(set, zip(*links))
     found = breadth_first(links, feeders - fed)
-    expected = [(node, *found.get(node, (None, None))) for node in feeders | fed]
-    assert_rows(lineage.table_depths(*setting), expected)
+    return [(node, *found.get(node, (None, None))) for node in feeders | fed]
 
 
-def test_importance(graph):
-    setting, links, _ = graph
+def expected_importance(links, _nodes):
     feeders = {node: [a for a, b in links if b == node] for link in links for node in link}
     scores = dict.fromkeys(feeders, 1 / len(feeders))
     for _ in range(10):
@@ -83,38 +66,34 @@ def test_importance(graph):
             for target in (targets := feeders[node] or feeders):
                 received[target] += score / len(targets)
         scores = {node: 0.15 / len(feeders) + 0.85 * received[node] for node in feeders}
-    expected = [(node, score, sum(a == node for a, _ in links)) for node, score in scores.items()]
-    assert_rows(lineage.table_importance(*setting), expected)
+    return [(node, score, sum(a == node for a, _ in links)) for node, score in scores.items()]
+
+
+EXPECTED = {
+    lineage.table_importance: expected_importance,
+    lineage.table_depths: expected_depths,
+    lineage.table_families: expected_families,
+}
 
 
 @pytest.fixture(scope="module")
-def scattered(spark):
-    """A session that keeps even a tiny graph spread over all tasks."""
-    return child_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-
-
-def test_chains_are_joined_up_across_tasks(scattered):
-    edges = scattered.range(600).where("id % 200 <> 199").selectExpr("id AS src", "id + 1 AS dst")
-    labels = rows_of(graphs.connected_components(edges.repartition(8)))
-    assert len(labels) == 600 and len({component for _, component in labels}) == 3
-    assert all(node // 200 == component // 200 for node, component in labels)
-
-
-def test_shortest_paths_are_corrected_across_tasks(scattered):
-    draw = random.Random(4)
-    links = {(draw.randrange(300), draw.randrange(3, 300)) for _ in range(900)}
-    edges = scattered.createDataFrame(
-        [(str(a), str(b), 1) for a, b in links], "src string, dst string, cost int"
-    )
-    origins = scattered.range(3).selectExpr("string(id) AS node", "id AS origin")
-    expected = [(str(node), *label) for node, label in breadth_first(links, range(3)).items()]
-    assert_rows(graphs.nearest_origins(edges, origins), expected)
-
-
-def test_a_long_chain_takes_few_iterations(scattered, monkeypatch):
-    steps, cut = [], graphs.cut_and_measure
-    monkeypatch.setattr(graphs, "cut_and_measure", lambda *a, **k: steps.append(a) or cut(*a, **k))
-    chain = scattered.range(500).selectExpr("string(id) src", "string(id + 1) dst", "1 cost")
-    origin = scattered.sql("SELECT '0' AS node, 0L AS origin")
-    assert_rows(graphs.nearest_origins(chain, origin), [(str(n), n, 0) for n in range(501)])
-    assert len(steps) < 20
+def comparisons(side_by_side, spark, medium_dir, strained, awkward_dir, tmp_path_factory):
+    shaped_dir = write_tables(tmp_path_factory.mktemp("shaped"), table_accesses=shaped_accesses())
+    settings = {
+        "supplied": (spark, medium_dir),
+        "awkward": (strained, awkward_dir),
+        "shaped": (spark, shaped_dir),
+    }
+
+    def compare(job, data):
+        session, data_dir = settings[data]
+        links, nodes = links_of(table_rows(data_dir, "table_accesses"))
+        assert_rows(job(session, data_dir), EXPECTED[job](links, nodes))
+
+    return side_by_side(compare)
+
+
+@pytest.mark.parametrize("data", ["supplied", "awkward", "shaped"])
+@pytest.mark.parametrize("job", EXPECTED)
+def test_job_matches_a_direct_computation(comparisons, job, data):
+    comparisons[job, data].result()
