@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.times import micros_between
 from sluiceway.jobs.gateway import DEFAULT_WORKERS, engine_of_job, has_ended
 from sluiceway.operators import windows as W
-from sluiceway.operators.intervals import count_in_spans, number_sessions, peak_overlap
-from sluiceway.session import cut_lineage
+from sluiceway.operators.intervals import count_trailing, number_sessions, peak_overlap
 from sluiceway.sources.tables import read_table
 
 
@@ -103,28 +102,24 @@ WINDOW w AS (PARTITION BY table_id ORDER BY accessed_at, access_id)
 def running_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each access: its account's charges so far, recent mean size and accesses in 24 hours."""
     time = F.col("accessed_at")
-    accesses = cut_lineage(
+    log = (
         read_table(spark, data_dir, "table_accesses")
         .where(F.col("account_id").isNotNull() & time.isNotNull())
         .select("access_id", "account_id", time, "charge", "n_bytes")
-        .distinct()
     )
-    running = W.SlicedWindow(accesses, ["account_id"], ["accessed_at", "access_id"]).add(
-        accesses, charged=W.running_sum(F.col("charge")), sizes=W.recent(F.col("n_bytes"), 5)
+    by_account = W.SlicedWindow(log, ["account_id"], ["accessed_at", "access_id"])
+    running = by_account.add(
+        log.distinct(), charged=W.running_sum(F.col("charge")), sizes=W.recent(F.col("n_bytes"), 5)
     )
-    points = accesses.withColumnsRenamed({"access_id": "id", "accessed_at": "at"})
-    day, tick = F.lit(timedelta(days=1)), F.lit(timedelta(microseconds=1))
-    last_day = points.withColumns({"start": F.col("at") - day, "end": F.col("at") + tick})
-    counts = count_in_spans(last_day, points, ["account_id"]).withColumnRenamed("id", "access_id")
     sizes = F.array_compact("sizes")
     size_sum = F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size)
-    return running.join(counts, ["account_id", "access_id"]).select(
-        "access_id",
-        "account_id",
-        F.zeroifnull("charged").cast("decimal(22,4)").alias("running_charge"),
-        F.try_divide(size_sum, F.size(sizes)).alias("recent_mean_bytes"),
-        F.col("n_points").alias("day_accesses"),
-    )
+    measures = {
+        "running_charge": F.zeroifnull("charged").cast("decimal(22,4)"),
+        "recent_mean_bytes": F.try_divide(size_sum, F.size(sizes)),
+    }
+    measured = running.withColumns(measures).drop("charge", "n_bytes", "charged", "sizes")
+    counted = count_trailing(by_account, measured, timedelta(days=1), "day_accesses")
+    return counted.select("access_id", "account_id", *measures, "day_accesses")
 
 
 RUNNING_ACCOUNT_USAGE_SQL = """

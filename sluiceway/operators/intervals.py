@@ -9,10 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.functions.times import epoch_micros, to_micros
 from sluiceway.operators import windows as W
+from sluiceway.session import cut_lineage
+
+TICK = timedelta(microseconds=1)
 
 
 def count_in_spans(spans: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,6 +48,32 @@ def count_in_spans(spans: DataFrame, points: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def count_trailing(
+    timeline: W.SlicedWindow, events: DataFrame, length: timedelta, name: str
+) -> DataFrame:
+    """Add how many events of its key lie from ``length`` before each event up to it, inclusive.
+
+    ``timeline`` is ordered by a time and a unique id. For an ordinary key the count is the
+    difference of two growing frames; one sliding frame would be counted anew for every row. A
+    frame of a hot key can span many slices, so those keys are swept with ``count_in_spans``.
+    """
+    (time, event_id), keys = timeline.order, timeline.keys
+    by_time = Window.partitionBy(*timeline.partition_by).orderBy(epoch_micros(F.col(time)))
+
+    def up_to(offset: int) -> Column:
+        return F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, offset))
+
+    in_frame = up_to(0) - up_to(-to_micros(length + TICK))
+    ordinary = events.where(~timeline.is_hot()).withColumn(name, in_frame)
+    if not timeline.has_hot_keys:
+        return ordinary
+    hot = cut_lineage(events.where(timeline.is_hot()))
+    points, at = hot.select(*keys, event_id, time).toDF(*keys, "id", "at"), F.col("at")
+    spans = points.withColumns({"start": at - F.lit(length), "end": at + F.lit(TICK)})
+    counts = count_in_spans(spans, points, keys).drop("last_point").toDF(*keys, event_id, name)
+    return ordinary.unionByName(hot.join(counts, [*keys, event_id]))
+
+
 def peak_overlap(spans: DataFrame, keys: Sequence[str], span_id: str) -> DataFrame:
     """Per key: ``n_spans``, the ``peak`` number covering one instant, and its earliest time.
 
