@@ -1,7 +1,8 @@
 """Reading single-line CSV records strictly against a declared schema.
 
-Spark's CSV reader repairs broken quoting and accepts many number formats. Here a pattern derived
-from the schema decides whether a line fits, and ``from_csv`` only splits the lines that do.
+``from_csv`` repairs broken quoting, accepts many number formats, and lets a line that holds U+FFFF
+spill into the next row. Here a pattern derived from the schema decides whether a line fits, and
+each line is split on its own.
 """
 
 from __future__ import annotations
@@ -14,35 +15,37 @@ from pyspark.sql import types as T
 
 NULL_MARKER = r"\N"
 
-# Quotes are escaped by doubling. Without the second option the parser drops NUL characters.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 # RFC 4180: a quoted field with doubled quotes inside, or a bare one without quotes and commas.
 TEXT_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 
 
 def split_record(line: Column, schema: T.StructType) -> Column:
-    """A struct with the text of each field, or null unless the line has the schema's shape."""
+    """The text of each field, or null unless the line has the schema's shape.
+
+    An empty field and the null marker give a null text, whether or not they are quoted.
+    """
     shape = r"\A" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
-    texts = ", ".join(f"`{name}` string" for name in schema.names)
-    return F.from_csv(F.when(line.rlike(shape), line), texts, QUOTING)
+    terminated = F.when(line.rlike(shape), F.concat(line, F.lit(",")))
+    return F.transform(F.regexp_extract_all(terminated, F.lit(f"({TEXT_FIELD}),"), 1), _text)
 
 
 def typed_fields(record: Column, schema: T.StructType) -> dict[str, Column]:
-    """The values of a split record. Empty fields and the null marker give null."""
-    return {field.name: _text(record, field.name).try_cast(field.dataType) for field in schema}
+    """The values of a split record."""
+    return {field.name: record[i].try_cast(field.dataType) for i, field in enumerate(schema)}
 
 
 def fits(record: Column, schema: T.StructType) -> Column:
     """Whether the line was split and every text converts; 30 February, say, does not."""
     result = record.isNotNull()
-    for name, value in typed_fields(record, schema).items():
-        result &= _text(record, name).isNull() | value.isNotNull()
+    for i, value in enumerate(typed_fields(record, schema).values()):
+        result &= record[i].isNull() | value.isNotNull()
     return result
 
 
-def _text(record: Column, name: str) -> Column:
-    return F.when(~record[name].isin("", NULL_MARKER), record[name])
+def _text(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_null = field.isin("", '""', NULL_MARKER, f'"{NULL_MARKER}"')
+    return F.when(is_null, None).when(field.startswith('"'), inside).otherwise(field)
 
 
 def _field_pattern(data_type: T.DataType) -> str:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sluiceway.functions.strict_csv import NULL_MARKER, QUOTING
+from sluiceway.functions.strict_csv import NULL_MARKER
 from sluiceway.functions.times import EXACT_TIMES
 
 
@@ -47,11 +47,13 @@ CSV = FileFormat(
     "csv",
     {
         "header": "true",
+        "escape": '"',
+        # Without this the reader drops NUL characters.
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "nullValue": NULL_MARKER,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        **QUOTING,
         **EXACT_TIMES,
     },
     {"multiLine": "true", "mode": "FAILFAST"},

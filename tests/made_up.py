@@ -19,7 +19,7 @@ from sluiceway.sources.tables import SCHEMAS
 BIG_ID = 2**60 + 1
 
 FRAGMENTS = [
-    *" \t\n\r\x00\x01\x1f\x85\xa0\u2028\u3000\ufeff,;:'\"\\/=&<>()[]{}#%$_éİΣ词🙂",
+    *" \t\n\r\x00\x01\x1f\x85\xa0\u2028\u3000\ufeff\uffff,;:'\"\\/=&<>()[]{}#%$_éİΣ词🙂",
     *["a", "B", "12", "  ", "\r\n", '""', "\\N", "]]>", "&amp;", "<table>", "join", "OVERWRITE"],
     *["${day}", "${x}"],
 ]
