@@ -30,8 +30,8 @@ TARGET_FILE_BYTES = 256 * MEBIBYTE
 
 WORK_FOLDER = "_compaction"
 
-# Rows move in runs of 2^16, so that neighbours stay together and compress as well as before.
-RUN_BITS = 16
+# Rows move in runs of 2^12: long enough to compress as before, short enough to fill files evenly.
+RUN_BITS = 12
 
 
 def compact(
@@ -72,10 +72,6 @@ def file_folder() -> Column:
     return before_last(F.col("_metadata.file_path"), "/")
 
 
-def _data_files(folder: SharedPath) -> list[str]:
-    return [name for name in folder.names() if not name.startswith(("_", "."))]
-
-
 def _merge(
     spark: SparkSession, root: SharedPath, run: SharedPath, partitions: Sequence[Row]
 ) -> None:
@@ -84,7 +80,7 @@ def _merge(
     names = [unquote(urlsplit(row.folder).path[prefix:]) for row in partitions]
     if not all(names):
         raise ValueError(f"{root} is not a partitioned folder")
-    plan = [{"partition": name, "files": _data_files(root / name)} for name in names]
+    plan = [{"partition": name, "stamp": (root / name).stamp()} for name in names]
     starts = [0, *accumulate(row.wanted for row in partitions)]
     slots = spark.createDataFrame(
         pa.table(
@@ -118,12 +114,12 @@ def _swap(root: SharedPath, run: SharedPath) -> None:
         live, old = root / step["partition"], run / "replaced" / step["partition"]
         merged = run / "merged" / f"_number={number}"
         if not old.exists():
-            if _data_files(live) != step["files"]:
+            if not live.exists() or live.stamp() != step["stamp"]:
                 continue  # Written to since it was read, so the merged files are out of date.
             live.move_to(old)
         if merged.exists() and not live.exists():
             merged.move_to(live)
         # If a writer has made the folder again since a stop, the merged files join the new ones.
-        for name in _data_files(merged):
+        for name in merged.names():
             (merged / name).move_to(live / name)
     plan.move_to(run / "done.json")

@@ -38,6 +38,12 @@ class SharedPath:
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> list[int]:
+        """Numbers that change when a folder is written to, found without fetching its names."""
+        summary = self._files.getContentSummary(self._path)
+        changed_at = self._files.getFileStatus(self._path).getModificationTime()
+        return [summary.getFileCount(), summary.getLength(), changed_at]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -71,11 +71,16 @@ def test_only_partitions_of_small_files_are_merged(spark, fragmented):
 
 
 def test_a_large_partition_is_merged_into_files_of_the_target_size(spark, tmp_path):
-    spark.range(0, 60_000, numPartitions=60).write.parquet(str(tmp_path / "part=a"))
-    total = sum((tmp_path / name).stat().st_size for name in data_files(tmp_path))
-    compact(spark, str(tmp_path), target_bytes=total // 3 + 1)
-    assert len(data_files(tmp_path)) == 3
-    assert_rows(stored_rows(spark, tmp_path), [(n, "a") for n in range(60_000)])
+    def file_sizes():
+        return [(tmp_path / name).stat().st_size for name in data_files(tmp_path)]
+
+    rows = spark.range(0, 4_000_000, numPartitions=20)
+    rows.write.parquet(str(tmp_path / "part=a"))
+    target = sum(file_sizes()) // 3 + 1
+    compact(spark, str(tmp_path), target_bytes=target)
+    assert file_sizes() == pytest.approx([target] * 3, rel=0.25)
+    digest = ["count(*)", "bit_xor(xxhash64(id))"]
+    assert_rows(stored_rows(spark, tmp_path).selectExpr(digest), rows_of(rows.selectExpr(digest)))
 
 
 @pytest.mark.parametrize("moves", [0, 1, 2, 3, 7])
