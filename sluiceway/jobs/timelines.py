@@ -112,10 +112,10 @@ def running_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         log.distinct(), charged=W.running_sum(F.col("charge")), sizes=W.recent(F.col("n_bytes"), 5)
     )
     sizes = F.array_compact("sizes")
-    size_sum = F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size)
+    size_sum = F.aggregate(sizes, F.lit(0).cast("decimal(38,0)"), lambda total, size: total + size)
     measures = {
         "running_charge": F.zeroifnull("charged").cast("decimal(22,4)"),
-        "recent_mean_bytes": F.try_divide(size_sum, F.size(sizes)),
+        "recent_mean_bytes": F.try_divide(size_sum.cast("double"), F.size(sizes)),
     }
     measured = running.withColumns(measures).drop("charge", "n_bytes", "charged", "sizes")
     counted = count_trailing(by_account, measured, timedelta(days=1), "day_accesses")
