@@ -7,12 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluiceway.session import cut_and_measure
+from sluiceway.session import cut_and_measure, cut_lineage
+from sluiceway.sources.catalog import insert
+
+
+class Synced(NamedTuple):
+    rows_sent: int
+    rows_received: int
 
 
 @dataclass(frozen=True)
@@ -32,17 +39,23 @@ class ExternalStore:
     def push(self, rows: DataFrame) -> None:
         rows.write.format(self.source).options(**self.options).mode("append").save()
 
-    def push_missing(self, rows: DataFrame) -> int:
-        """Send only the rows that the store does not hold yet, and return how many those were.
+    def sync(self, spark: SparkSession, table: str) -> Synced:
+        """Copy to the store the rows that only a catalog table has, and the other way too.
 
-        Running it again, also after a stop, sends no row twice.
+        The store is read once. Running this again, also after a stop, copies no row twice.
+        Rows are compared whole and never removed, so this is for data that only grows; use
+        ``push`` or ``pull`` for rows that change.
         """
-        held = self.pull(rows.sparkSession, rows.schema)
-        # Fixed before sending, since the difference shrinks while the store is being written.
-        missing, found = cut_and_measure(rows.distinct().subtract(held), rows=F.count("*"))
-        if found["rows"]:
-            self.push(missing)
-        return found["rows"]
+        ours = spark.table(table).distinct()
+        theirs = cut_lineage(self.pull(spark, ours.schema).distinct())
+        # Both differences are fixed first, since they shrink while they are being written.
+        outgoing, sent = cut_and_measure(ours.subtract(theirs), rows=F.count("*"))
+        incoming, received = cut_and_measure(theirs.subtract(ours), rows=F.count("*"))
+        if sent["rows"]:
+            self.push(outgoing)
+        if received["rows"]:
+            insert(incoming, table)
+        return Synced(sent["rows"], received["rows"])
 
 
 def kafka_topic(servers: Sequence[str], topic: str) -> ExternalStore:

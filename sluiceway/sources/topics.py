@@ -15,8 +15,6 @@ from sluiceway.functions import strict_json
 from sluiceway.functions.maps import last_wins_map
 from sluiceway.functions.times import EXACT_TIMES
 
-MESSAGE_SCHEMA = "topic string, key binary, value binary"
-
 
 def encode(rows: DataFrame, topic: str, key: str, fields: Sequence[str]) -> DataFrame:
     """One message per row, with the key as UTF-8 text and the fields as a JSON object."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.jobs import archives, exports
 from sluiceway.session import child_session, unique_name
-from sluiceway.sources import documents, formats, key_values, stores
+from sluiceway.sources import catalog, documents, formats, key_values, stores
 from sluiceway.sources.databases import Database, embedded_database
 from tests.comparing import assert_rows, data_files, table_rows
 
@@ -127,7 +127,25 @@ def test_a_table_is_replaced_anew_if_rows_were_inserted_twice(spark, monkeypatch
     assert_rows(database.read(spark, "numbers", "id", ranges=2), [(n,) for n in range(9)])
 
 
-def test_a_store_is_sent_only_what_it_lacks(spark, tmp_path):
+def test_a_sync_copies_only_what_either_side_lacks(spark, tmp_path):
     store = stores.ExternalStore("json", {"path": str(tmp_path)})
-    assert [store.push_missing(spark.range(n)) for n in (5, 8, 8)] == [5, 3, 0]
-    assert_rows(store.pull(spark, spark.range(0).schema), [(n,) for n in range(8)])
+    table = f"{catalog.scratch_database(spark, 'test')}.numbers"
+    catalog.create_table(spark.range(5), table)
+    store.push(spark.range(3, 9))
+    assert [store.sync(spark, table) for _ in range(2)] == [(3, 4), (0, 0)]
+    for side in (spark.table(table), store.pull(spark, spark.table(table).schema)):
+        assert_rows(side, [(n,) for n in range(9)])
+
+
+# The addresses and the password are made up.
+@pytest.mark.parametrize(
+    "store",
+    [
+        stores.kafka_topic(["secret.example:9092"], "requests"),
+        stores.mongodb_collection("mongodb://user:secret@db.example", "gateway", "accounts"),
+        stores.elasticsearch_index(["secret.example"], "job_errors", "record_id"),
+    ],
+    ids=lambda store: store.source,
+)
+def test_a_store_keeps_its_address_out_of_logs(store):
+    assert "secret" in str(store.options) and "secret" not in repr(store)
