@@ -47,8 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = _relabel(edges, end, merges[-1])
         ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
         between = edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
-        edges, left = cut_and_measure(between, edges=F.count("*"))
-        if not left["edges"]:
+        edges, left = store_edges(between)
+        if not left:
             break
     labels = merges.pop()
     while merges:
@@ -56,6 +56,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
+def least_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``range(size)`` in a task, the least node that the edges join it to."""
+    leader = np.arange(size)
+    while not np.array_equal(a := leader[src], b := leader[dst]):
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := leader[leader], leader):
+            leader = above
+    return leader
+
+
+def store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count edges, and read them back in as few tasks as can hold them."""
+    stored, totals = cut_and_measure(edges, edges=F.count("*"))
+    return stored.coalesce(totals["edges"] // CHUNK_EDGES + 1), totals["edges"]
+
+
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``distance`` and ``origin`` for every node that some origin reaches.
 
@@ -167,11 +183,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
         # Both hashes are one-to-one on 64 bits, so different nodes never share a draw.
         hashed = pd.util.hash_array(pd.util.hash_array(ends) + np.uint64(seed)).view(np.int64)
         draws, first, index = np.unique(hashed, return_index=True, return_inverse=True)
-        (src, dst), leader = np.split(index, 2), np.arange(len(draws))
-        while not np.array_equal(a := leader[src], b := leader[dst]):
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(above := leader[leader], leader):
-                leader = above
+        leader = least_connected(len(draws), *np.split(index, 2))
         nodes = ends[first]
         yield pa.record_batch({"node": nodes, "component": nodes[leader], "draw": draws[leader]})
 
