@@ -1,8 +1,9 @@
 """Selecting good documents by importance resampling (Xie, Santurkar, Ma and Liang, 2023).
 
 Two bag-of-n-grams models over hashed buckets describe the target text and the raw corpus. A
-document's importance weight is the ratio of its probabilities under them. Adding Gumbel noise to
-the log weights and keeping the top k samples k documents in proportion to their weights, without
+document's importance weight is the ratio of its probabilities under them, taken over the whole text
+and scaled to a passage of fixed length, so that length alone decides nothing. Adding Gumbel noise
+to the log weights and keeping the top k samples k documents in proportion to their weights, without
 replacement.
 
 The n-grams are single tokens and pairs, where a token is a word or a run of punctuation. A token
@@ -31,9 +32,16 @@ BUCKETS = 1 << 14
 # The target model is fitted on at most this many documents, whose ids are broadcast.
 MAX_TARGET_DOCS = 200_000
 
-# The target model starts from this many n-grams per bucket of raw text. Without any target text it
-# equals the raw model.
-PRIOR_GRAMS = 2.0
+# Both models get this many extra n-grams in each bucket, counted on the scale of the target text.
+# So thin evidence gives a ratio near 1, and no target text at all gives exactly 1.
+SMOOTHING = 2.0
+
+PASSAGE_TOKENS = 128
+
+# By default the sample has room for every document that the target model finds at most this much
+# less likely than the raw model does, in nats per n-gram. Small targets put good text a little
+# below 0, whereas junk lies about 1 below.
+TOLERANCE = 0.4
 
 DITTO, TEXT_START = 1, 2
 
@@ -96,19 +104,21 @@ def fit_log_ratios(
     counts = np.zeros(2 * buckets)
     counts[found["cell"].to_numpy()] = found["n"].to_numpy()
     others, target = counts.reshape(2, buckets)
-    raw = (others + target + 1) / (counts.sum() + buckets)
-    prior = PRIOR_GRAMS * buckets
-    return np.log((target / raw + prior) / (target.sum() + prior))
+    raw = (others + target) * target.sum() / max(counts.sum(), 1)
+    return np.log((target + SMOOTHING) / (raw + SMOOTHING))
 
 
 def resample(
-    docs: DataFrame, log_ratios: np.ndarray, size: int | None = None, seed: int = 0
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    size: int | None = None,
+    tolerance: float = TOLERANCE,
+    seed: int = 0,
 ) -> Resampling:
     """Weigh the whole ``text`` of every document and draw ``size`` of them.
 
-    By default the size is the sum of the weights, each counted as at most 1: the number of
-    documents that are at least as likely under the target model as under the raw one, and a
-    fraction for each other. So the sample is as large as the target-like part of the corpus.
+    By default the size is the number of documents within ``tolerance``, so that the sample is as
+    large as the target-like part of the corpus.
 
     A null, empty or blank text has no weight and is never drawn. The noise depends only on ``seed``
     and ``doc_id``, null included. Repeated rows therefore tie, and rows that tie with the last one
@@ -121,7 +131,8 @@ def resample(
         singles, pairs = _gram_buckets(words, len(ratios))
         rows = np.repeat(np.arange(len(texts)), words.counts)
         sums = np.bincount(rows, ratios[singles] + ratios[pairs], len(texts))
-        return pa.array(sums, pa.float64(), mask=words.counts == 0)
+        per_token = sums / np.maximum(words.counts, 1)
+        return pa.array(PASSAGE_TOKENS * per_token, mask=words.counts == 0)
 
     log_weight = text_function(weigh, pa.float64())("text")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
@@ -130,12 +141,12 @@ def resample(
     stored = F.col("log_weight")
     weights, totals = cut_and_measure(
         weighed.withColumn("key", stored + noise),
-        alike=F.sum(F.when(stored > 0, 1.0).otherwise(F.exp(stored))),
+        alike=F.count_if(stored >= -tolerance * 2 * PASSAGE_TOKENS),
         count=F.count("key"),
         low=F.min("key"),
         high=F.max("key"),
     )
-    size = min(round(totals["alike"] or 0) if size is None else size, totals["count"])
+    size = min(totals["alike"] if size is None else size, totals["count"])
     threshold = _kth_largest(weights, size, totals["low"], totals["high"]) if size else math.inf
     return Resampling(weights, log_weight + noise, threshold)
 
