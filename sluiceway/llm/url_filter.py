@@ -4,8 +4,9 @@ A host's paths form a tree with one level per segment, which is turned into temp
 
 1. Variable segments become wildcards: ``{n}`` for digits, ``{id}`` for long hex ids, and ``*`` for
    a segment that is rare at its depth, such as the title of one article.
-2. Sibling branches whose share of bad pages does not differ significantly from that of their
-   best-labelled sibling are merged with it, as in ``/{en|...}/{n}``, and pool their labels.
+2. Among sibling branches that are mostly good, and again among the others, those whose share of bad
+   pages does not differ significantly from the best-labelled one's are merged with it, as in
+   ``/{en|...}/{n}``, and pool their labels.
 3. A template is rejected if its purity, the smoothed share of bad pages among its labelled ones, is
    high. The share is smoothed towards the host's, and that towards the whole table's.
 
@@ -151,9 +152,11 @@ def _merged_branches(tree: DataFrame, settings: TreeSettings) -> DataFrame:
         .groupBy("parent", "node", "segment")
         .agg(*_label_sums())
         .where(F.col("labelled") >= max(settings.min_labels, 1))
+        .withColumn("mostly_good", 2 * F.col("bad") < F.col("labelled"))
     )
     best = F.max(F.struct("labelled", "segment", "bad", "node")).alias("best")
-    paired = balanced_join(branches, branches.groupBy("parent").agg(best), ["parent"], "left")
+    siblings = ["parent", "mostly_good"]
+    paired = balanced_join(branches, branches.groupBy(*siblings).agg(best), siblings, "left")
     (n, bad), (best_n, best_bad) = (
         (F.col(f"{side}labelled"), F.col(f"{side}bad")) for side in ("", "best.")
     )
