@@ -24,11 +24,14 @@ from sluiceway.llm.cluster import share
 TOKENIZING_BYTES = 4 << 20
 
 # A worker remembers the ids of at most this many words of at most this many bytes.
-REMEMBERED_WORDS, REMEMBERED_WORD_BYTES = 600_000, 48
-WORDS_PER_CALL = 2048
+REMEMBERED_WORDS, REMEMBERED_WORD_BYTES = 1_000_000, 48
+WORDS_PER_CALL = 64
+
+IS_WORD_END = bytes(byte in b" \n.,;:!?" for byte in range(256))
+IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A vocabulary is used word by word only if that gives its usual ids for this text.
-PROBE = "It's  a test, of the U.S.A.:\n\n 12 345 é \t naïve ΟΔΟΣ 日本 語 in the end. \n x "
+PROBE = "It's  a test, of the U.S.A.:\n\n 12 345 é. \t naïve ΟΔΟΣ 日本 語 ends.\nNo?\n\nYes! \n x "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,8 +47,8 @@ def share_encoder(spark: SparkSession, path: str, end_id: int) -> Broadcast:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` and then ``end_id``.
 
-    No token of a byte-level or word-level vocabulary reaches from a word into the space after it.
-    So texts are cut there, and the library is asked only once about each distinct word.
+    No token of a byte-level or word-level vocabulary reaches from a word into the space or stop
+    after it. So texts are cut there, and the library is asked only once about each distinct word.
     """
 
     def __init__(self, vocabulary: str, end_id: int) -> None:
@@ -75,7 +78,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self._by_word:
-            is_cut[_word_ends(data)] = True
+            is_cut[_word_edges(data, starts_text=is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
         distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
@@ -103,12 +106,19 @@ class Encoder:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The positions of the spaces that surely follow something other than white space.
+def _word_edges(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
+    """Positions in UTF-8 texts that no token reaches across, whatever stands around them.
 
-    In UTF-8, white space beyond ASCII starts with C2 (two bytes) or with E1 to E3 (three bytes).
+    These lie before a space that follows no white space, between a letter and a stop or line end,
+    and on both sides of a line end that a letter follows. Beyond ASCII, white space starts with C2
+    (two bytes) or E1 to E3 (three bytes), and C3 starts a letter unless 97 or B7 follows.
     """
-    spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
-    third = data[spaces - 3]
-    doubtful = (data[spaces - 2] == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    return spaces[(data[spaces - 1] > ord(" ")) & ~doubtful]
+    found = np.frombuffer(data[3:-1].tobytes().translate(IS_WORD_END), bool)
+    at = np.flatnonzero(found) + 3
+    third, second, last, own = (data[at - back] for back in (3, 2, 1, 0))
+    after_blank = (last <= ord(" ")) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
+    after_letter = IS_ASCII_LETTER[last] | ((second == 0xC3) & (last | 0x20 != 0xB7))
+    before_letter = (IS_ASCII_LETTER[data[at + 1]] | (data[at + 1] == 0xC3)) & ~starts_text[at + 1]
+    opens_line = (own == ord("\n")) & before_letter
+    before = after_letter | opens_line | ((own == ord(" ")) & ~after_blank)
+    return np.concatenate([at[before], at[opens_line] + 1])
