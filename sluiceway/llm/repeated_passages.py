@@ -65,7 +65,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     period = max(period for period in COVERS if period <= max(2 * window // 3, 1))
     doc_id = F.col("doc_id")
-    texts = docs.select(doc_id.cast("long"), "text")
+    # A needless cast would make the three uses of the shuffle look different to Spark.
+    is_long = docs.select("doc_id").dtypes[0][1] == "bigint"
+    texts = docs.select(doc_id if is_long else doc_id.cast("long"), "text")
     variant = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text")) - 1
     ordered = texts.where(doc_id.isNotNull()).repartition("doc_id").withColumn("variant", variant)
 
