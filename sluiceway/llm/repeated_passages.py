@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import pack, portions, run_heads
-from sluiceway.llm.words import Words
+from sluiceway.llm.words import GOLDEN, Grams, Words
 
 WINDOW_WORDS = 50
 
@@ -91,12 +91,11 @@ class _Settler:
     def __init__(self, first_too: bool) -> None:
         self._first_too, self._repeated = first_too, np.zeros(0, np.int64)
 
-    def occurrences(
-        self, portion: pa.RecordBatch, hashes: np.ndarray, rows: np.ndarray, positions: np.ndarray
-    ) -> pa.RecordBatch:
-        """Rows to be grouped by ``key``, which is the hash only in its first document here."""
-        order = np.argsort(keys := hashes.view(np.int64))
-        keys, rows = keys[order], rows[order]
+    def occurrences(self, portion: pa.RecordBatch, runs: Grams) -> pa.RecordBatch:
+        """One row per hash and text, with the hash as ``key`` only in its first document here."""
+        order = np.argsort(keys := runs.hashes.view(np.int64), kind="stable")
+        order = order[run_heads(keys[order], runs.rows[order])]
+        keys, rows = keys[order], runs.rows[order]
         doc_ids = portion["doc_id"].to_numpy()[rows]
         heads = np.flatnonzero(run_heads(keys))
         sizes = np.diff(heads, append=len(keys))
@@ -111,32 +110,41 @@ class _Settler:
             {
                 "key": np.where(later, doc_ids, keys),
                 "doc_id": doc_ids,
-                "place": variants * VARIANT + positions[order],
+                "place": variants * VARIANT + runs.positions[order],
                 "settled": later | ((first < last) & self._first_too),
             }
         )
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], window: int, period: int) -> Iterator[pa.RecordBatch]:
-    settler, in_cover = _Settler(first_too=True), np.isin(np.arange(period), COVERS[period])
+def _anchors_of(words: Words, window: int, period: int) -> Grams:
+    in_cover = np.isin(np.arange(period), COVERS[period])
+    return words.grams(window - period + 1, in_cover[words.positions() % period])
+
+
+def _anchors(
+    batches: Iterator[pa.RecordBatch], window: int, period: int
+) -> Iterator[pa.RecordBatch]:
+    settler = _Settler(first_too=True)
     for portion in portions(batches):
-        words = Words(portion["text"])
-        anchors = words.grams(window - period + 1, in_cover[words.positions() % period])
-        yield settler.occurrences(portion, anchors.hashes, anchors.rows, anchors.positions)
+        yield settler.occurrences(portion, _anchors_of(Words(portion["text"]), window, period))
 
 
-def _extend(batches: Iterator[pa.RecordBatch], window: int, period: int) -> Iterator[pa.RecordBatch]:
+def _extend(
+    batches: Iterator[pa.RecordBatch], window: int, period: int
+) -> Iterator[pa.RecordBatch]:
     settler = _Settler(first_too=False)
     for portion in portions(batch.filter(batch["places"].is_valid()) for batch in batches):
         words = Words(portion["text"])
-        windows = words.grams(window, _around_places(portion, words, 1 - period, 1))
-        yield settler.occurrences(portion, windows.hashes, windows.rows, windows.positions)
+        nearby = _around_places(portion, words, _anchors_of(words, window, period), 1 - period, 1)
+        yield settler.occurrences(portion, words.grams(window, nearby))
 
 
 def _trim(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches):
         words = Words(portion["text"])
-        is_removed = _around_places(portion, words, 0, window)
+        has_places = portion["places"].is_valid().to_numpy(zero_copy_only=False)
+        windows = words.grams(window, np.repeat(has_places, words.counts))
+        is_removed = _around_places(portion, words, windows, 0, window)
         kept = np.flatnonzero(~is_removed)
         kept_offsets = np.searchsorted(kept, words.offsets)
         bounds = np.append(np.column_stack([words.starts, words.ends]), len(words.data))
@@ -152,14 +160,23 @@ def _trim(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
         )
 
 
-def _around_places(portion: pa.RecordBatch, words: Words, start: int, stop: int) -> np.ndarray:
-    """Whether each word lies from ``start`` up to ``stop`` words after one of its row's places."""
+def _around_places(
+    portion: pa.RecordBatch, words: Words, runs: Grams, start: int, stop: int
+) -> np.ndarray:
+    """Whether each word lies from ``start`` up to ``stop`` words after a marked run's first word.
+
+    A place marks the run that starts there, and every equal one of ``runs`` in the same text.
+    """
     rows = pc.list_parent_indices(portion["places"]).to_numpy()
     variants, positions = np.divmod(pc.list_flatten(portion["places"]).to_numpy(), VARIANT)
     own = variants == portion["variant"].fill_null(0).to_numpy()[rows]
-    origins, size = words.offsets[rows[own]], len(words.hashes) + 1
-    opened = np.bincount(origins + np.maximum(positions[own] + start, 0), minlength=size)
-    closed = np.bincount(origins + positions[own] + stop, minlength=size)
+    origins, size = words.offsets[runs.rows], len(words.hashes) + 1
+    is_place = np.bincount((words.offsets[rows] + positions)[own], minlength=size) > 0
+    names = runs.hashes + runs.rows.astype(np.uint64) * GOLDEN
+    marked = pc.is_in(names, pa.array(names[is_place[origins + runs.positions]]))
+    origins, positions = (each[pc.indices_nonzero(marked)] for each in (origins, runs.positions))
+    opened = np.bincount(origins + np.maximum(positions + start, 0), minlength=size)
+    closed = np.bincount(origins + positions + stop, minlength=size)
     return np.cumsum(opened - closed)[:-1] > 0
 
 
