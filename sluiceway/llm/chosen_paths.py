@@ -107,7 +107,7 @@ def _tokens(sketches: pa.Array) -> np.ndarray:
 
 
 def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Split buckets over several levels. A path alone decides which positions its bucket samples."""
+    """Split buckets over several levels. Its path alone decides what a bucket samples."""
     for batch in batches:
         tokens = _tokens(batch["sketch"])
         rows = pc.list_parent_indices(batch["paths"]).to_numpy()
@@ -116,7 +116,8 @@ def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
             draws = mix(paths)
             children = (1 / threshold + (draws >> 11) / 2**53).astype(np.int64)
             numbers = ranges(np.ones_like(children), children).view(np.uint64)
-            rows, samples = np.repeat(rows, children), mix(np.repeat(draws, children) + numbers * GOLDEN)
+            rows = np.repeat(rows, children)
+            samples = mix(np.repeat(draws, children) + numbers * GOLDEN)
             paths = mix(samples + tokens[rows, (samples % SKETCH_TOKENS).view(np.int64)])
         yield pa.record_batch({"node": batch["node"].take(rows), "path": paths.view(np.int64)})
 

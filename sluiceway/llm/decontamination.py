@@ -34,7 +34,7 @@ BROADCAST_BYTES = 16 << 20
 FILTER_BITS = 22
 
 # Punctuation and spaces beyond ASCII: of Latin-1, the general block and the CJK block.
-WIDE_PUNCTUATION = r"[\x{A0}-\x{A9}\x{AB}-\x{B1}\x{B7}\x{BB}\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
+WIDE_PUNCTUATION = r"[\xA0-\xA9\xAB-\xB1\xB7\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
 TILE = pa.struct(dict.fromkeys(["item_word", "doc_word", "length"], pa.int32()))
 LEAK = pa.struct({"coverage": pa.float64(), "item_id": pa.int64(), "tiles": pa.list_(TILE)})

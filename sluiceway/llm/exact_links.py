@@ -60,8 +60,8 @@ def count_links(
 ) -> DataFrame:
     """Links within each ``cluster`` of stored rows with a ``node``, its ``text`` and ``copies``.
 
-    The ``links`` of a node ``src`` add up to the copies of all other nodes that it is linked to. The
-    edges ``(src, dst)`` connect exactly the nodes that links connect.
+    The ``links`` of a node ``src`` add up to the copies of all other nodes that it is linked to.
+    The edges ``(src, dst)`` connect exactly the nodes that links connect.
     """
     describe = partial(_differences, similarity=similarity)
     with_pivots = balanced_join(members, _pivots(members, similarity), ["cluster"], "left")
@@ -79,7 +79,8 @@ def count_links(
         F.min(F.when(core, F.col("node"))).alias("core_leader"),
     )
     placed = balanced_join(sets, cut_lineage(layouts), ["cluster"], "left")
-    in_core = placed.where(core).select("node", "core_leader", F.col("core_copies") - F.col("copies"))
+    fellows = F.col("core_copies") - F.col("copies")
+    in_core = placed.where(core).select("node", "core_leader", fellows)
 
     # The blocks of the core are numbered last, and meet only the blocks before them.
     outer, inner, draw = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("node")
@@ -105,7 +106,8 @@ def _pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table({"cluster": voters["cluster"][:1], "pivot": [pivot]})
 
     drawn = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("node")))
-    firsts = members.select("cluster", "node", drawn.alias("turn")).where(F.col("turn") <= PIVOT_VOTERS)
+    turns = members.select("cluster", "node", drawn.alias("turn"))
+    firsts = turns.where(F.col("turn") <= PIVOT_VOTERS)
     voters = firsts.withColumn("voters", F.count("*").over(Window.partitionBy("cluster")))
     chosen = members.join(voters.where(F.col("voters") == PIVOT_VOTERS), "node", "left_semi")
     return cut_lineage(chosen.groupBy("cluster").applyInArrow(vote, "cluster long, pivot binary"))
@@ -141,7 +143,8 @@ def _compare_blocks(tile: pa.Table, threshold: float) -> pa.Table:
     elements, offsets = unpack(tile["difference"].combine_chunks(), np.uint64)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     lengths = np.diff(offsets)
-    apart = np.add.outer(lengths[left], lengths[right]) - 2 * _overlaps(elements, lengths, left, right)
+    overlaps = _overlaps(elements, lengths, left, right)
+    apart = np.add.outer(lengths[left], lengths[right]) - 2 * overlaps
     together = np.add.outer(sizes[left], sizes[right])
     linked = ((together - apart) / (together + apart) >= threshold) & (left[:, None] != right)
     links = np.zeros(len(nodes), np.int64)

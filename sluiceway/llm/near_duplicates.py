@@ -69,7 +69,8 @@ def _digest() -> Column:
 def _row_key(digest: Column) -> Column:
     """Equal only for repeated rows, and ordered by id with nulls last."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("nameless"), doc_id.alias("doc_id"), digest.alias("digest"))
+    nameless = doc_id.isNull().alias("nameless")
+    return F.struct(nameless, doc_id.alias("doc_id"), digest.alias("digest"))
 
 
 def _classify(
@@ -80,7 +81,8 @@ def _classify(
     sketch = text_function(
         lambda texts: chosen_paths.sketch(*Words(texts).shingles(similarity.words)), pa.binary()
     )
-    rows = cut_lineage(docs.select("doc_id", _digest().alias("digest"), sketch("text").alias("sketch")))
+    described = docs.select("doc_id", _digest().alias("digest"), sketch("text").alias("sketch"))
+    rows = cut_lineage(described)
     texts, totals = cut_and_measure(
         rows.groupBy("digest")
         .agg(

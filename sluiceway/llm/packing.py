@@ -87,7 +87,8 @@ def pack_pieces(
     lanes = short.groupBy("length", "lane").count()
     plan = plan_bins(dict(short.groupBy("length").count().collect()), capacity, search_steps)
 
-    earlier = Window.partitionBy("length").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
+    by_lane = Window.partitionBy("length").orderBy("lane")
+    earlier = by_lane.rowsBetween(Window.unboundedPreceding, -1)
     before = F.zeroifnull(F.sum("count").over(earlier)).alias("before")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row"))
     ranked = short.join(lanes.select("length", "lane", before), ["length", "lane"]).withColumn(
@@ -96,12 +97,13 @@ def pack_pieces(
     # A plan has a few rows for each length and each step of the search, whatever the corpus.
     places = F.broadcast(spark.createDataFrame(_places(plan)))
     turn = F.col("rank") - F.col("from_rank")
+    sequences_filled = F.call_function("div", turn, F.col("copies"))
     shared = (
         ranked.join(places, "length")
         .where(F.col("rank").between(F.col("from_rank"), F.col("to_rank")))
         .select(
             "piece.*",
-            (F.col("sequence") + F.call_function("div", turn, F.col("copies"))).alias("sequence_id"),
+            (F.col("sequence") + sequences_filled).alias("sequence_id"),
             (F.col("offset") + turn % F.col("copies") * length).alias("offset"),
         )
     )

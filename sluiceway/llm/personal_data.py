@@ -64,7 +64,9 @@ ANNOUNCED_ACCOUNT = re.compile(
     r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
     r"|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{0,2}[0-9]{6,17})\b"
 )
-ASSIGNED_SECRET = re.compile(r"""["']?(?: ?= ?|: ?(?=["']|[^\s0-9]{0,64}[0-9]))["']?([^\s"']{6,})""")
+ASSIGNED_SECRET = re.compile(
+    r"""["']?(?: ?= ?|: ?(?=["']|[^\s0-9]{0,64}[0-9]))["']?([^\s"']{6,})"""
+)
 KEY_BODY = re.compile(r"(?<=IA)[A-Z0-9]{16}\b|(?<=[_-])[A-Za-z0-9-]{20,}")
 
 Span = tuple[str, int, int]

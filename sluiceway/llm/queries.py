@@ -106,7 +106,8 @@ def stored_token_digests(
 def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove each run of 50 words that an earlier document has, and digest what is left."""
     trimmed = repeated_passages.remove_repeats(read_corpus_table(spark, data_dir, "documents"))
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
 
 
 REPEATED_PASSAGE_DIGESTS_SQL = r"""

@@ -59,9 +59,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove every word under a ``window`` of words that a smaller ``doc_id`` also has.
 
     Words are what lies between ASCII white space, and windows are judged on the input. Returns
-    ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of words, and as ``text`` the kept
-    words joined by one space. A null text has no words. Rows with the same id take nothing from
-    each other, and a row without an id neither loses words nor causes a loss.
+    ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of words, and as ``text`` the
+    kept words joined by one space. A null text has no words. Rows with the same id take nothing
+    from each other, and a row without an id neither loses words nor causes a loss.
     """
     period = max(period for period in COVERS if period <= max(2 * window // 3, 1))
     doc_id = F.col("doc_id")
@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     ordered = texts.where(doc_id.isNotNull()).repartition("doc_id").withColumn("variant", variant)
 
     def with_places(occurrences: DataFrame) -> DataFrame:
-        found = occurrences.where("hit").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+        places = F.collect_list("place").alias("places")
+        found = occurrences.where("hit").groupBy("doc_id").agg(places)
         return ordered.join(found, "doc_id", "left").sortWithinPartitions("doc_id")
 
     group = Window.partitionBy("key")

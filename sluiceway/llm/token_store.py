@@ -148,7 +148,8 @@ def _write_shards(
         with files.open_output_stream(path) as sink:
             write_shard(sink, pa.concat_arrays(doc_ids), offsets, np.concatenate(ids))
         size = int(offsets[-1])
-        yield pa.record_batch({"part": [part], "shard": [name], "start": [start], "n_tokens": [size]})
+        entry = {"part": part, "shard": name, "start": start, "n_tokens": size}
+        yield pa.RecordBatch.from_pylist([entry])
         start += size
 
 

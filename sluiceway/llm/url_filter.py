@@ -44,6 +44,10 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -76,8 +80,8 @@ def judge_urls(
     """
     host, path = host_and_path(F.col("url"))
     shape = F.regexp_replace(F.regexp_replace("path", HEX_ID, "{id}"), "[0-9]+", "{n}")
-    located = pages.select("page_id", host.alias("host"), path.alias("path"), is_bad.alias("is_bad"))
-    located = cut_lineage(located.withColumn("shape", shape))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), is_bad.alias("is_bad"))
+    located = cut_lineage(parts.withColumn("shape", shape))
     shapes, totals = cut_and_measure(
         located.groupBy("host", "shape")
         .agg(
@@ -111,11 +115,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     host, path = F.col("host"), F.col("path")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == ALLOW))
+    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == ALLOW))
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in ranked
     ]
@@ -142,7 +146,8 @@ def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     tree = cut_lineage(general.withColumns({"node": node, "parent": node.bitwiseXOR(step)}))
     merged = balanced_join(tree, _merged_branches(tree, settings), ["node"], "left")
     way = F.collect_list(F.struct("depth", F.coalesce("merged", "segment").alias("segment")))
-    return merged.groupBy("leaf").agg(F.array_join(F.sort_array(way).segment, "/").alias("template"))
+    template = F.array_join(F.sort_array(way).segment, "/")
+    return merged.groupBy("leaf").agg(template.alias("template"))
 
 
 def _merged_branches(tree: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -92,11 +92,12 @@ class Words:
         return ranges(np.zeros_like(self.counts), self.counts)
 
     def grams(self, n: int, wanted: np.ndarray | None = None) -> Grams:
-        """The runs of ``n`` words within one text: all, or those that start at a ``wanted`` word."""
+        """The runs of ``n`` words within one text: all, or those from a ``wanted`` word on."""
         starts = ranges(self.offsets[:-1], np.maximum(self.counts - n + 1, 0))
         if wanted is not None:
             starts = starts[wanted[starts]]
-        rows = np.repeat(np.arange(len(self.counts)), np.diff(np.searchsorted(starts, self.offsets)))
+        per_text = np.diff(np.searchsorted(starts, self.offsets))
+        rows = np.repeat(np.arange(len(self.counts)), per_text)
         return Grams(RollingHash(self.hashes).at(starts, n), rows, starts - self.offsets[rows])
 
     def shingles(self, n: int) -> tuple[np.ndarray, np.ndarray]:
