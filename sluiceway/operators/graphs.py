@@ -7,8 +7,6 @@ Every iteration ends in a table in shared storage.
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
@@ -25,7 +23,7 @@ from sluiceway.session import cut_and_measure, cut_lineage
 # A task holds at most about this many edges in memory at a time.
 CHUNK_EDGES = 1_000_000
 
-# Most paths are short, so the search for them runs this often before it spends work on shortcuts.
+# Most paths are short, so the search for them runs this often before it spends work on regions.
 PLAIN_ITERATIONS = 4
 
 
@@ -72,18 +70,41 @@ def store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored.coalesce(totals["edges"] // CHUNK_EDGES + 1), totals["edges"]
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def growing_regions(edges: DataFrame, most_edges: int = CHUNK_EDGES) -> Iterator[DataFrame]:
+    """Ever coarser ways to cut a graph into neighbourhoods, as a ``region`` for each ``node``.
+
+    A component of up to ``most_edges`` is one region from the start. In a larger one each node
+    starts alone, and with every step regions join their neighbours as far as that size allows.
+    """
+    edges, _ = store_edges(edges.select("src", "dst"))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
+    regions = cut_lineage(ends.withColumn("region", F.col("node")))
+    regions, all_joined = _join_regions(regions, connected_components(edges), most_edges)
+    for step in count():
+        yield regions.select("node", "region")
+        if not all_joined:
+            regions, _ = _join_regions(regions, _nearby_leaders(edges, regions, step), most_edges)
+
+
+def nearest_origins(
+    edges: DataFrame, origins: DataFrame, region_edges: int = CHUNK_EDGES
+) -> DataFrame:
     """``node``, ``distance`` and ``origin`` for every node that some origin reaches.
 
-    ``edges`` has string ends ``src`` and ``dst`` and an int ``cost`` of 0 or more. ``origins``
+    ``edges`` has bigint ends ``src`` and ``dst`` and an int ``cost`` of 0 or more. ``origins``
     has ``node`` and a bigint ``origin``; among equally near ones the smallest wins.
+
+    Where paths turn out to be long, edges are placed by ``growing_regions``. An iteration then
+    crosses a whole region of up to ``region_edges``, however deep that is.
     """
     labels = origins.select("node", F.lit(0).alias("distance"), "origin", F.lit(True).alias("new"))
+    placed, regions = edges, None
     for iteration in count(1):
         frontier = labels.where("new").select(F.col("node").alias("src"), "distance", "origin")
-        offers = balanced_join(edges, frontier, ["src"], "left").mapInArrow(
-            _local_paths, "node string, distance int, origin long"
-        )
+        labelled = balanced_join(placed, frontier, ["src"], "left", sample_from=edges)
+        if regions:
+            labelled = labelled.hint("rebalance", "region").sortWithinPartitions("region")
+        offers = labelled.mapInArrow(_local_paths, "node long, distance int, origin long")
         # An offer that only equals the known label sorts after it, and so is not new.
         best = (
             labels.withColumn("new", F.lit(False))
@@ -97,10 +118,11 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
             break
         # Later offers all start from a changed label, so nothing nearer can still improve.
         settled = labels.where(F.col("distance") < changed["nearest"]).selectExpr("node AS dst")
-        edges = balanced_join(edges, settled, ["dst"], "left_anti")
+        unsettled = balanced_join(edges, settled, ["dst"], "left_anti")
+        placed = edges = cut_lineage(unsettled.hint("rebalance"))
         if iteration >= PLAIN_ITERATIONS:
-            edges = _with_shortcuts(cut_lineage(edges), labels)
-        edges = cut_lineage(edges.hint("rebalance"))
+            regions = regions or growing_regions(edges, region_edges)
+            placed = balanced_join(edges, next(regions).toDF("src", "region"), ["src"], "left")
     return labels.drop("new")
 
 
@@ -137,25 +159,28 @@ def page_rank(
     return scores.select("node", (F.col("score") / size).alias("score"))
 
 
-def _with_shortcuts(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Let an edge start one step earlier where its unreached start has only one way in.
-
-    This halves every chain, so that even the longest takes few iterations.
-    """
-    only_ways = (
-        edges.groupBy("dst")
-        .agg(F.count("*").alias("ways"), F.min(F.struct("src", "cost")).alias("way"))
-        .where(F.col("ways") == 1)
-        .join(labels, F.col("dst") == F.col("node"), "left_anti")
-        .select(F.col("dst").alias("src"), "way")
-    )
-    longer = balanced_join(edges, only_ways, ["src"], "left").select(
-        F.coalesce("way.src", "src").alias("src"),
-        "dst",
-        F.try_add("cost", F.zeroifnull("way.cost")).alias("cost"),
+def _join_regions(
+    regions: DataFrame, leaders: DataFrame, most_edges: int
+) -> tuple[DataFrame, bool]:
+    """Merge the regions that have one leader if they fit together, and tell whether all did."""
+    proposed = _relabel(regions.withColumn("leader", F.col("region")), "leader", leaders)
+    fits = (F.sum("count") <= 2 * most_edges).alias("fits")
+    verdicts, found = cut_and_measure(proposed.groupBy("leader").agg(fits), all=F.bool_and("fits"))
+    joined = balanced_join(proposed, verdicts, ["leader"], "left").select(
+        "node", "count", F.when(F.col("fits"), F.col("leader")).otherwise(F.col("region"))
     )
-    # A cost overflows only by circling in a cycle that nothing leads into.
-    return longer.where((F.col("src") != F.col("dst")) & F.col("cost").isNotNull())
+    return cut_lineage(joined.toDF("node", "count", "region")), found["all"] is not False
+
+
+def _nearby_leaders(edges: DataFrame, regions: DataFrame, seed: int) -> DataFrame:
+    """Lead each region two steps towards the neighbours with the least random draws."""
+    labels = regions.select("node", F.col("region").alias("component"))
+    borders = _relabel(_relabel(edges, "src", labels), "dst", labels)
+    ends = [F.col("src"), F.col("dst")]
+    least = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), end.alias("id")) for end in ends])
+    offers = borders.select(F.explode(F.array(*ends)).alias("node"), least.alias("draw"))
+    nearest = cut_lineage(offers.groupBy("node").agg(F.min("draw")["id"].alias("component")))
+    return cut_lineage(_relabel(nearest, "component", nearest))
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -189,20 +214,35 @@ def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
 
 
 def _local_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Dijkstra's algorithm over a chunk, from the edges whose start has a label."""
-    schema = pa.schema({"node": pa.string(), "distance": pa.int32(), "origin": pa.int64()})
+    """Search a chunk from the edges whose start has a label, one distance after the other."""
     for chunk in _chunks(batches):
-        onward, queue, reached = defaultdict(list), [], {}
-        columns = chunk.select(["src", "dst", "cost", "distance", "origin"]).to_pydict()
-        for src, dst, cost, distance, origin in zip(*columns.values()):
-            onward[src].append((dst, cost))
-            if distance is not None:
-                queue.append((distance + cost, origin, dst))
-        heapq.heapify(queue)
-        while queue:
-            distance, origin, node = heapq.heappop(queue)
-            if node not in reached:
-                reached[node] = {"node": node, "distance": distance, "origin": origin}
-                for dst, cost in onward[node]:
-                    heapq.heappush(queue, (distance + cost, origin, dst))
-        yield pa.RecordBatch.from_pylist(list(reached.values()), schema)
+        chunk = chunk.sort_by("src")
+        ends = np.concatenate([chunk["src"].to_numpy(), chunk["dst"].to_numpy()])
+        nodes, index = np.unique(ends, return_inverse=True)
+        src, dst = np.split(index, 2)
+        first_edge = np.searchsorted(src, np.arange(len(nodes) + 1))
+
+        # One number orders labels by distance and then by origin, in units of one step.
+        known = chunk.filter(has_label := chunk["distance"].is_valid())
+        origins, ranks = np.unique(known["origin"].to_numpy(), return_inverse=True)
+        step, unreached = max(len(origins), 1), np.iinfo(np.int64).max
+        costs = chunk["cost"].to_numpy().astype(np.int64) * step
+        labels, starts = np.full(len(nodes), unreached), src[has_label.to_numpy()]
+        labels[starts] = known["distance"].to_numpy().astype(np.int64) * step + ranks
+
+        before, waiting = labels.copy(), np.unique(starts)
+        while len(waiting):
+            is_nearest = labels[waiting] // step == labels[waiting].min() // step
+            active = waiting[is_nearest]
+            degrees = first_edge[active + 1] - first_edge[active]
+            leaving = np.repeat(first_edge[active + 1] - np.cumsum(degrees), degrees)
+            leaving += np.arange(len(leaving))
+            offers, targets = labels[src[leaving]] + costs[leaving], dst[leaving]
+            waiting = np.union1d(waiting[~is_nearest], targets[offers < labels[targets]])
+            np.minimum.at(labels, targets, offers)
+        improved = np.flatnonzero(labels < before)
+        distances, ranks = np.divmod(labels[improved], step)
+        yield pa.record_batch(
+            [nodes[improved], distances.astype(np.int32), origins[ranks]],
+            names=["node", "distance", "origin"],
+        )

@@ -8,8 +8,9 @@ instead of becoming a link for every pair.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators import graphs
@@ -19,10 +20,6 @@ from sluiceway.session import cut_and_measure, cut_lineage
 # A job with at most this many tables on one side has at most this many links per touch.
 NARROW_SIDE = 8
 
-# Ranking lists the hubs of each table, so only the widest jobs stay hubs. The others are
-# expanded into links, which gives the same scores.
-MAX_LISTED_HUBS = 1024
-
 
 def families(touches: DataFrame) -> DataFrame:
     """``node``, ``family`` (the least node it is connected to) and ``size``."""
@@ -53,26 +50,19 @@ def depths(touches: DataFrame) -> DataFrame:
     A source feeds some table and is fed by none. Both are null where no source reaches.
     """
     links, hubs = _links_and_hubs(touches)
-    edges = links.select(
-        F.col("src").cast("string"), F.col("dst").cast("string"), F.lit(1).alias("cost")
-    )
+    tables = cut_lineage(_linked_tables(links, hubs))
+    edges = links.withColumn("cost", F.lit(1))
     if hubs is not None:
-        table, job = F.col("node").cast("string"), F.concat(F.lit("job "), "job")
-        edges = edges.union(hubs.where("reads").select(table, job, F.lit(0)))
-        edges = edges.union(hubs.where("writes").select(job, table, F.lit(1)))
-    tables = _linked_tables(links, hubs).select(
-        F.col("node").cast("string"), F.col("node").alias("table"), "fed"
-    )
-    sources = tables.where(~F.col("fed")).select("node", F.col("table").alias("origin"))
-    reached = graphs.nearest_origins(edges, sources)
-    return tables.join(reached, "node", "left").select(
-        F.col("table").alias("node"), "distance", "origin"
-    )
+        job = _hub_number(hubs, tables)
+        edges = edges.union(hubs.where("reads").select("node", job, F.lit(0)))
+        edges = edges.union(hubs.where("writes").select(job, "node", F.lit(1)))
+    sources = tables.where(~F.col("fed")).select("node", F.col("node").alias("origin"))
+    return tables.select("node").join(graphs.nearest_origins(edges, sources), "node", "left")
 
 
 def ranks(touches: DataFrame, iterations: int, damping: float) -> DataFrame:
     """For each linked ``node``: its upstream PageRank ``score``, and how many it ``feeds``."""
-    links, hubs = _links_and_hubs(touches, MAX_LISTED_HUBS)
+    links, hubs = _links_and_hubs(touches)
     routes = _routes(links, hubs)
     downstream = _Flow(routes, "src", "dst")
     upstream = _Flow([route[::-1] for route in routes], "dst", "src")
@@ -91,9 +81,7 @@ def ranks(touches: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.join(degrees.select("node", "feeds"), "node")
 
 
-def _links_and_hubs(
-    touches: DataFrame, max_hubs: int | None = None
-) -> tuple[DataFrame, DataFrame | None]:
+def _links_and_hubs(touches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The distinct links ``(src, dst)`` of ordinary jobs, and the touches of hubs if any."""
     touches = cut_lineage(touches)
     wide = (
@@ -101,8 +89,6 @@ def _links_and_hubs(
         .agg(F.count_if("reads").alias("inputs"), F.count_if("writes").alias("outputs"))
         .where(F.least("inputs", "outputs") > NARROW_SIDE)
     )
-    if max_hubs is not None:
-        wide = wide.orderBy((F.col("inputs") * F.col("outputs")).desc(), "job").limit(max_hubs)
     wide, found = cut_and_measure(wide.select("job"), jobs=F.count("*"))
     hubs = None
     if found["jobs"]:
@@ -123,6 +109,16 @@ def _linked_tables(links: DataFrame, hubs: DataFrame | None) -> DataFrame:
     return ends.groupBy("node").agg(F.max("fed").alias("fed"))
 
 
+def _hub_number(hubs: DataFrame, tables: DataFrame) -> Column:
+    """A hash of ``job`` that is checked to differ from every other hub's and from all tables."""
+    jobs = hubs.select("job").distinct()
+    for seed in count():
+        number = F.xxhash64("job", F.lit(seed))
+        uses = tables.select("node").union(jobs.select(number)).groupBy("node").count()
+        if uses.where(F.col("count") > 1).isEmpty():
+            return number
+
+
 def _routes(links: DataFrame, hubs: DataFrame | None) -> list[list[DataFrame]]:
     """Chains of ``(src, dst, weight)`` tables that together cover every link exactly once.
 
@@ -134,25 +130,29 @@ def _routes(links: DataFrame, hubs: DataFrame | None) -> list[list[DataFrame]]:
     if hubs is None:
         return [[links.select("src", "dst", one)]]
     read, written = _hub_classes(hubs, "reads", "src"), _hub_classes(hubs, "writes", "dst")
-    through_hub = F.coalesce(F.arrays_overlap("src_hubs", "dst_hubs"), F.lit(False))
-    described = balanced_join(links, read, ["src"], "left")
-    described = balanced_join(described, written, ["dst"], "left", sample_from=links)
-    direct = described.where(~through_hub).select("src", "dst", one)
-    # The hub route also leads from a table to itself, which a negative link takes back.
-    both = read.join(written, F.col("src") == F.col("dst")).where(through_hub)
-    direct = direct.union(both.select("src", "dst", F.lit(-1)))
-
-    def hubs_of(classes: DataFrame, end: str) -> DataFrame:
-        heads = classes.where(F.col(end) == F.col(f"{end}_class"))
-        return heads.select(end, F.explode(f"{end}_hubs").alias("job"))
-
-    shared = balanced_join(hubs_of(read, "src"), hubs_of(written, "dst"), ["job"])
+
+    def classes_of_jobs(classes: DataFrame, flag: str, end: str) -> DataFrame:
+        heads = classes.where(F.col(end) == F.col(f"{end}_class")).select(F.col(end).alias("node"))
+        own = balanced_join(hubs.where(flag), heads, ["node"], "left_semi")
+        return cut_lineage(own.select("job", F.col("node").alias(f"{end}_class")))
+
+    # A job has at most as many classes on a side as tables, and one if no other hub overlaps it.
+    pair = ["src_class", "dst_class"]
+    sides = classes_of_jobs(read, "reads", "src"), classes_of_jobs(written, "writes", "dst")
+    shared = cut_lineage(balanced_join(*sides, ["job"]).select(*pair).distinct())
+
+    # The hub route can also lead from a table to itself, which a negative link takes back.
+    loops = read.select("src", F.col("src").alias("dst"), F.lit(-1))
+    described = balanced_join(links.select("src", "dst", one).union(loops), read, ["src"], "left")
+    described = cut_lineage(balanced_join(described, written, ["dst"], "left", sample_from=links))
+    marked = balanced_join(described, shared.withColumn("through_hub", F.lit(True)), pair, "left")
+    direct = marked.where(F.col("through_hub").isNull() == (F.col("weight") > 0))
     hub_route = [
         read.select("src", F.col("src_class").alias("dst"), one),
-        cut_lineage(shared.select("src", "dst", one).distinct()),
+        shared.toDF("src", "dst").select("*", one),
         written.select(F.col("dst_class").alias("src"), "dst", one),
     ]
-    return [[cut_lineage(direct)], hub_route]
+    return [[cut_lineage(direct.select("src", "dst", "weight"))], hub_route]
 
 
 class _Flow:
@@ -180,12 +180,11 @@ class _Flow:
 
 
 def _hub_classes(hubs: DataFrame, flag: str, end: str) -> DataFrame:
-    """Per table on one side of the hubs: its list of hubs, and the least table with that list."""
-    listed, head = f"{end}_hubs", f"{end}_class"
-    tables = (
-        hubs.where(flag)
-        .groupBy(F.col("node").alias(end))
-        .agg(F.sort_array(F.collect_list("job")).alias(listed))
-    )
-    heads = tables.groupBy(listed).agg(F.min(end).alias(head))
-    return cut_lineage(balanced_join(tables, heads, [listed], "left"))
+    """Each table on one side of the hubs, and the least table that has the same hubs there.
+
+    A table's hubs are compared by a 128-bit digest, so they are never gathered into a list.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "job")).alias(half) for half in ("high", "low")]
+    tables = cut_lineage(hubs.where(flag).groupBy(F.col("node").alias(end)).agg(*halves))
+    heads = tables.groupBy("high", "low").agg(F.min(end).alias(f"{end}_class"))
+    return cut_lineage(balanced_join(tables, heads, ["high", "low"], "left").drop("high", "low"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -28,18 +29,38 @@ def test_chains_are_joined_up_across_tasks(scattered):
 def test_shortest_paths_are_corrected_across_tasks(scattered):
     draw = random.Random(4)
     links = {(draw.randrange(300), draw.randrange(3, 300)) for _ in range(900)}
-    edges = scattered.createDataFrame(
-        [(str(a), str(b), 1) for a, b in links], "src string, dst string, cost int"
-    )
-    origins = scattered.range(3).selectExpr("string(id) AS node", "id AS origin")
-    expected = [(str(node), *label) for node, label in breadth_first(links, range(3)).items()]
+    rows = [(*link, 1) for link in links]
+    edges = scattered.createDataFrame(rows, "src long, dst long, cost int")
+    origins = scattered.range(3).selectExpr("id AS node", "id AS origin")
+    expected = [(node, *label) for node, label in breadth_first(links, range(3)).items()]
     assert_rows(graphs.nearest_origins(edges, origins), expected)
 
 
-def test_a_long_chain_takes_few_iterations(scattered, monkeypatch):
-    steps, cut = [], graphs.cut_and_measure
-    monkeypatch.setattr(graphs, "cut_and_measure", lambda *a, **k: steps.append(a) or cut(*a, **k))
-    chain = scattered.range(500).selectExpr("string(id) src", "string(id + 1) dst", "1 cost")
-    origin = scattered.sql("SELECT '0' AS node, 0L AS origin")
-    assert_rows(graphs.nearest_origins(chain, origin), [(str(n), n, 0) for n in range(501)])
-    assert len(steps) < 20
+def ladder(session, levels):
+    """Levels of two nodes, each with an edge to both nodes of the next level."""
+    ends = ["id DIV 2 AS src", "id DIV 4 * 2 + 2 + id % 2 AS dst", "1 AS cost"]
+    return session.range(4 * levels).selectExpr(*ends).repartition(8)
+
+
+@pytest.mark.parametrize(("levels", "region_edges"), [(500, graphs.CHUNK_EDGES), (100, 300)])
+def test_a_deep_graph_takes_few_iterations(scattered, monkeypatch, levels, region_edges):
+    measured, cut = [], graphs.cut_and_measure
+
+    def measuring(rows, **totals):
+        measured.extend(totals)
+        return cut(rows, **totals)
+
+    monkeypatch.setattr(graphs, "cut_and_measure", measuring)
+    origins = scattered.range(2).selectExpr("id AS node", "id AS origin")
+    found = graphs.nearest_origins(ladder(scattered, levels), origins, region_edges)
+    assert_rows(found, [(n, n // 2, int(n == 1)) for n in range(2 * levels + 2)])
+    assert measured.count("nearest") < 20
+
+
+def test_only_a_component_that_fits_becomes_one_region(spark):
+    edges = ladder(spark, 100).union(ladder(spark, 5).selectExpr("~src", "~dst", "cost"))
+    regions = graphs.growing_regions(edges, most_edges=40)
+    for _ in range(3):
+        members = Counter(region for _, region in rows_of(next(regions)))
+    assert [size for region, size in members.items() if region < 0] == [12]
+    assert 10 < len(members) < 100 and max(members.values()) <= 22

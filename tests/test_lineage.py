@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from sluiceway.jobs import lineage
+from sluiceway.operators import lineage as operators
 from tests.comparing import assert_rows, table_rows
 from tests.made_up import write_tables
 
@@ -97,3 +98,20 @@ def comparisons(side_by_side, spark, medium_dir, strained, awkward_dir, tmp_path
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_matches_a_direct_computation(comparisons, job, data):
     comparisons[job, data].result()
+
+
+def test_any_number_of_wide_jobs_is_ranked_without_their_pairs(spark, monkeypatch):
+    stored, cut = [], operators.cut_lineage
+
+    def storing(rows):
+        stored.append(cut(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(operators, "cut_lineage", storing)
+    jobs, side = 1500, 40
+    touches = spark.range(jobs * 2 * side).selectExpr(
+        f"string(id DIV {2 * side}) job", "id node", "id % 2 = 0 AS reads", "NOT reads AS writes"
+    )
+    ranked = operators.ranks(touches, iterations=1, damping=0.85)
+    assert_rows(ranked.groupBy("feeds").count(), [(0, jobs * side), (side, jobs * side)])
+    assert max(table.count() for table in stored) <= touches.count()
