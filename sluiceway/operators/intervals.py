@@ -64,10 +64,11 @@ def count_trailing(
         return F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, offset))
 
     in_frame = up_to(0) - up_to(-to_micros(length + TICK))
-    ordinary = events.where(~timeline.is_hot()).withColumn(name, in_frame)
+    events = timeline.with_slices(events)
+    ordinary = events.where(~timeline.in_hot_slice()).withColumn(name, in_frame)
     if not timeline.has_hot_keys:
         return ordinary
-    hot = cut_lineage(events.where(timeline.is_hot()))
+    hot = cut_lineage(events.where(timeline.in_hot_slice()))
     points, at = hot.select(*keys, event_id, time).toDF(*keys, "id", "at"), F.col("at")
     spans = points.withColumns({"start": at - F.lit(length), "end": at + F.lit(TICK)})
     counts = count_in_spans(spans, points, keys).drop("last_point").toDF(*keys, event_id, name)

@@ -82,4 +82,7 @@ def grid(rows: DataFrame, columns: DataFrame, block_rows: int = GRID_BLOCK_ROWS)
     block = F.pmod(F.xxhash64(*columns.columns), F.lit(n_blocks)).cast("int").alias("_block")
     blocks = columns.groupBy(block).agg(F.collect_list(F.struct(*columns.columns)).alias("_cells"))
     slots = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    return balanced_join(slots, blocks, ["_block"]).select(*rows.columns, F.inline("_cells"))
+    # A short list is scanned by one task, which would otherwise unpack every broadcast block.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = balanced_join(slots.repartition(tasks), blocks, ["_block"])
+    return met.select(*rows.columns, F.inline("_cells"))

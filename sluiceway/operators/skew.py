@@ -42,23 +42,32 @@ def has_fingerprint(keys: Sequence[str], among: Collection[int]) -> Column:
     return fingerprint(keys).isin(sorted(among)) if among else F.lit(False)
 
 
-def slice_sample(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """A sample of ``columns`` and how many of its rows stand for one slice of the input.
-
-    None if the whole input is no more than one slice.
-    """
-    conf = frame.sparkSession.conf
-    least = int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    if estimated_bytes(frame.select(*columns)) <= least * TYPICAL_ROW_BYTES:
-        return None
-    rows = frame.count()
-    by_partitions = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(by_partitions, rows // PREFERRED_SLICE_ROWS), MAX_SLICES)
-    slice_rows = max(least, math.ceil(rows / slices))
-    if rows <= slice_rows:
-        return None
-    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    return frame.select(*columns).sample(per_slice / slice_rows, seed=0), per_slice
+@dataclass(frozen=True)
+class SliceSample:
+    """A sample that is dense enough for the smallest slices, so the input need not be counted."""
+
+    rows: DataFrame
+    rate: float
+
+    @classmethod
+    def draw(cls, frame: DataFrame, columns: Sequence[str]) -> SliceSample | None:
+        """None if the input's size shows that it is no more than one slice."""
+        least, narrow = _min_slice_rows(frame), frame.select(*columns)
+        if estimated_bytes(narrow) <= least * TYPICAL_ROW_BYTES:
+            return None
+        rate = min(SAMPLES_PER_SLICE / least, 1.0)
+        return cls(narrow.sample(rate, seed=0), rate)
+
+    def per_slice(self, drawn: int) -> float:
+        """How many of the sample's rows stand for one slice, if it has ``drawn`` in all."""
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_size = drawn / self.rate // PREFERRED_SLICE_ROWS
+        slices = min(max(SLICES_PER_PARTITION * partitions, by_size), MAX_SLICES)
+        return max(_min_slice_rows(self.rows) * self.rate, drawn / slices)
+
+
+def _min_slice_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -70,13 +79,15 @@ class HotKeys:
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-        drawn = slice_sample(frame, keys)
-        if drawn is None:
+        sample = SliceSample.draw(frame, keys)
+        if sample is None:
             return cls(keys, {})
-        sample, per_slice = drawn
-        counts = sample.groupBy(fingerprint(keys)).count().where(F.col("count") > per_slice)
-        hottest = counts.orderBy(F.desc("count")).take(MAX_SLICES)
-        return cls(keys, {key: 2 ** math.ceil(math.log2(n / per_slice)) for key, n in hottest})
+        counts = sample.rows.rollup(fingerprint(keys)).count()
+        busy = counts.where(F.col("count") > sample.per_slice(0)).orderBy(F.desc("count"))
+        sizes = dict(busy.take(MAX_SLICES + 1))
+        per_slice = sample.per_slice(sizes.pop(None, 0))
+        slices = {key: size / per_slice for key, size in sizes.items() if size > per_slice}
+        return cls(keys, {key: 2 ** math.ceil(math.log2(n)) for key, n in slices.items()})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

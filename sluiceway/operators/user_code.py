@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -19,15 +19,19 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from sluiceway.functions.times import EXACT_TIMES
+from sluiceway.operators.sizing import broadcast_limit, fits_broadcast
 from sluiceway.operators.skew import HotKeys
 from sluiceway.operators.windows import SlicedWindow, attach_per_slice
-from sluiceway.session import unique_name
+from sluiceway.session import cut_and_measure, unique_name
 
 GROUP = "_group"
 
 # What the caller's code returns: the values of each output column, by name.
 Columns = Mapping[str, Any]
 
+# What it keeps for a key from one call to the next: the value of each field, by name.
+State = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Handover:
@@ -53,6 +57,13 @@ class Pieces:
     merge: Mapping[str, Column]
 
 
+@dataclass
+class _OpenGroup:
+    label: str
+    key: pa.StructScalar
+    state: State | None
+
+
 def register_scalar(
     spark: SparkSession, name: str, function: Callable[..., pa.Array], returns: str
 ) -> None:
@@ -152,9 +163,70 @@ def map_groups(
         state = rows["_state"][0].as_py()
         return function(rows, state and cloudpickle.loads(state))
 
-    summaries = _for_each_group(sliced.where(window.is_hot()), cell, order, summarise, per_slice)
-    states = _for_each_group(summaries, keys, [window.slice], hand_over, per_slice)
-    return _for_each_group(attach_per_slice(sliced, states, cell), cell, order, resume, schema)
+    hot_rows = sliced.where(window.in_hot_slice())
+    summaries = _for_each_group(hot_rows, cell, order, summarise, per_slice)
+    states, size = cut_and_measure(
+        _for_each_group(summaries, keys, [window.slice], hand_over, per_slice),
+        bytes=F.zeroifnull(F.sum(F.octet_length("_state"))),
+    )
+    small = fits_broadcast(states) and size["bytes"] <= broadcast_limit(frame.sparkSession)
+    with_states = attach_per_slice(sliced, states, cell, broadcast=small)
+    return _for_each_group(with_states, cell, order, resume, schema)
+
+
+def resume_groups(
+    frame: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Callable[[pa.RecordBatch, State | None], tuple[Columns, State]],
+    schema: str,
+) -> DataFrame:
+    """Run ``step(rows, state)`` along the sorted rows of each key, from its state in ``states``.
+
+    ``states`` has ``keys`` and a struct ``state``; a key that it lacks starts from None. ``step``
+    returns its output and the next state, and gets a large group a batch at a time, so no group has
+    to fit in memory. A result row has either an ``output``, or a ``key`` and its last ``state``.
+    """
+    key = F.struct(*keys).alias("key")
+    rows = frame.select(key, F.struct("*").alias("row"))
+    known = states.select(key, "state").join(rows.select("key").distinct(), "key", "left_semi")
+    result = T.StructType([T.StructField("output", T.DataType.fromDDL(schema)), *known.schema])
+    output, layout = _arrow_schema(schema), _arrow_schema(result.toNullable())
+
+    def padded(**given: pa.Array) -> pa.RecordBatch:
+        size = max(map(len, given.values()))
+        columns = [given.get(field.name, pa.nulls(size)).cast(field.type) for field in layout]
+        return pa.record_batch(columns, schema=layout)
+
+    def last_states(groups: list[_OpenGroup]) -> pa.RecordBatch:
+        values = pa.array([group.state for group in groups], layout.field("state").type)
+        return padded(key=pa.array([group.key for group in groups]), state=values)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: list[_OpenGroup] = []
+        for batch in batches:
+            runs, produced = pc.run_end_encode(batch[GROUP]), []
+            bounds = pairwise([0, *runs.run_ends.to_pylist()])
+            for label, (start, end) in zip(runs.values.to_pylist(), bounds):
+                if not groups or groups[-1].label != label:
+                    saved = batch["state"][start].as_py()
+                    groups.append(_OpenGroup(label, batch["key"][start], saved))
+                if len(own := batch["row"][start:end].drop_null()):
+                    new_rows = pa.RecordBatch.from_struct_array(own)
+                    columns, groups[-1].state = step(new_rows, groups[-1].state)
+                    produced.append(columns)
+            yield padded(output=_gather(produced, output).to_struct_array())
+            # The last group may go on in the next batch.
+            if finished := groups[:-1]:
+                yield last_states(finished)
+            groups = groups[-1:]
+        if groups:
+            yield last_states(groups)
+
+    stacked = rows.unionByName(known, allowMissingColumns=True)
+    state_first = [F.col("row").isNotNull(), *[F.col("row")[name] for name in order]]
+    return _in_groups(stacked, ["key"], state_first).mapInArrow(run, result.toNullable())
 
 
 def map_cogroups(
@@ -200,17 +272,28 @@ def _for_each_group(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _without_broken_groups(batches):
             ends = pc.run_end_encode(batch[GROUP]).run_ends.to_pylist()
-            rows, results = batch.drop_columns(GROUP), {name: [] for name in output.names}
-            for start, end in pairwise([0, *ends]):
-                produced = function(rows[start:end])
-                for name, values in results.items():
-                    new = produced[name]
-                    values.extend(new.tolist() if hasattr(new, "tolist") else new)
-            yield pa.RecordBatch.from_pydict(results, output)
+            rows = batch.drop_columns(GROUP)
+            groups = (rows[start:end] for start, end in pairwise([0, *ends]))
+            yield _gather(list(map(function, groups)), output)
 
+    return _in_groups(frame, keys, order).mapInArrow(run, schema)
+
+
+def _in_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     ordered = frame.repartition(*keys).sortWithinPartitions(*keys, *order)
-    labelled = ordered.withColumn(GROUP, F.to_json(F.struct(*keys), EXACT_TIMES))
-    return labelled.mapInArrow(run, schema)
+    return ordered.withColumn(GROUP, F.to_json(F.struct(*keys), EXACT_TIMES))
+
+
+def _gather(results: Sequence[Columns], schema: pa.Schema) -> pa.RecordBatch:
+    """Join the outputs of many calls. Arrays stay arrays, and lists are converted together."""
+
+    def column(field: pa.Field) -> pa.Array:
+        parts = [result[field.name] for result in results]
+        if all(isinstance(part, (list, tuple)) for part in parts):
+            return pa.array(list(chain.from_iterable(parts)), field.type)
+        return pa.concat_arrays([pa.array(part, field.type) for part in parts])
+
+    return pa.record_batch(list(map(column, schema)), schema=schema)
 
 
 def _without_broken_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

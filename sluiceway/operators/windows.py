@@ -4,10 +4,14 @@
 of each hot key into slices at sampled quantiles and evaluates the window inside each slice. What
 a slice needs from the others, such as the sum before it, comes from a table with one row per
 slice. Keys of ordinary size are one slice, and without hot keys the plan is a plain window.
+
+With hot keys the input is read twice: for the sample, and to store its hot and its other rows
+apart. However many windows follow, their tables of slices are computed from the hot rows alone.
 """
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,8 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.times import EXACT_TIMES
-from sluiceway.operators.skew import MAX_SLICES, fingerprint, has_fingerprint, slice_sample
-from sluiceway.session import unique_name
+from sluiceway.operators.skew import (
+    MAX_SLICES,
+    SAMPLES_PER_SLICE,
+    SliceSample,
+    fingerprint,
+    has_fingerprint,
+)
+from sluiceway.session import cut_and_measure, cut_in_two, unique_name
+
+# The slice of a key that is not cut.
+WHOLE = -1
 
 
 @dataclass(frozen=True)
@@ -57,17 +70,24 @@ class SlicedWindow:
     def has_hot_keys(self) -> bool:
         return bool(self._cuts)
 
-    def is_hot(self) -> Column:
-        return has_fingerprint(self.keys, {key for key, _ in self._cuts})
+    def in_hot_slice(self) -> Column:
+        return F.col(self.slice) != WHOLE
 
     def with_slices(self, frame: DataFrame) -> DataFrame:
-        """Add the column ``self.slice``: the number of cuts before the row, or 0 for a cold key.
+        """Add the column ``self.slice``: the number of cuts before the row, or ``WHOLE``.
 
-        This is a binary search with one projection per level, so that it stays in generated code.
+        A later filter on ``in_hot_slice`` reads only the stored hot rows.
         """
         if self.slice in frame.columns:
             return frame
-        position = F.when(self.is_hot(), F.struct(*self.keys, *self.order))
+        if not self._cuts:
+            return frame.withColumn(self.slice, F.lit(WHOLE))
+        hot, others = cut_in_two(frame, has_fingerprint(self.keys, {key for key, _ in self._cuts}))
+        return others.withColumn(self.slice, F.lit(WHOLE)).union(self._numbered(hot))
+
+    def _numbered(self, frame: DataFrame) -> DataFrame:
+        """A binary search with one projection per level, so that it stays in generated code."""
+        position = F.struct(*self.keys, *self.order)
         frame = frame.withColumns({"_position": position, self.slice: F.lit(0)})
         index = F.col(self.slice)
         for level in reversed(range(len(self._cuts).bit_length())):
@@ -93,7 +113,7 @@ class SlicedWindow:
         placed = sliced.repartition(*self.partition_by) if first_by_ties else sliced
         rows = placed.withColumns(own)
         if self._cuts:
-            hot_rows = sliced.where(self.is_hot()).withColumns(own)
+            hot_rows = sliced.where(self.in_hot_slice()).withColumns(own)
             carried = attach_per_slice(rows, self._carries(hot_rows, ties, measures), cell)
         else:
             carried = rows.withColumn("_carry", F.lit(None).cast(rows.select(*own).schema))
@@ -122,10 +142,15 @@ class SlicedWindow:
     def _sample_cuts(self, source: DataFrame) -> list[tuple[int, str]]:
         """The fingerprint of the key and the position, as JSON, of each cut, in ascending order."""
         columns = [*self.keys, *self.order]
-        drawn = slice_sample(source, columns)
+        drawn = SliceSample.draw(source, columns)
         if drawn is None:
             return []
-        sample, per_slice = drawn
+        stored, size = cut_and_measure(drawn.rows, rows=F.count("*"))
+        available = drawn.per_slice(size["rows"])
+        if size["rows"] <= available:
+            return []
+        per_slice = min(math.ceil(available), SAMPLES_PER_SLICE)
+        sample = stored.sample(min(per_slice / available, 1.0), seed=1)
         number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         cuts = sample.withColumn("_number", number).where(F.col("_number") % per_slice == 0)
         described = cuts.orderBy(*columns).select(
@@ -134,15 +159,18 @@ class SlicedWindow:
         return [tuple(cut) for cut in described.take(MAX_SLICES)]
 
 
-def attach_per_slice(rows: DataFrame, per_slice: DataFrame, on: Sequence[str]) -> DataFrame:
+def attach_per_slice(
+    rows: DataFrame, per_slice: DataFrame, on: Sequence[str], broadcast: bool = True
+) -> DataFrame:
     """Left-join a table with at most two rows for each slice of a hot key; null equals null.
 
-    The number of such slices is bounded by ``MAX_SLICES``, so the table is broadcast.
+    There are at most ``MAX_SLICES`` such slices, so a table of short rows can be broadcast.
     """
     renamed = {name: f"_same_{name}" for name in on}
     same = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
-    small = F.broadcast(per_slice.withColumnsRenamed(renamed))
-    return rows.join(small, same, "left").drop(*renamed.values())
+    small = per_slice.withColumnsRenamed(renamed)
+    joined = rows.join(F.broadcast(small) if broadcast else small, same, "left")
+    return joined.drop(*renamed.values())
 
 
 def running_sum(value: Column) -> Measure:

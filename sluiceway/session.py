@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -95,10 +95,32 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, a written table gives later joins its true size and lets later scans
     skip columns.
     """
-    spark = frame.sparkSession
+    spark, storable = frame.sparkSession, with_storable_names(frame)
     path = scratch_folder(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    storable.write.parquet(path)
+    stored = spark.read.schema(storable.schema).parquet(path)
+    return stored if storable is frame else stored.toDF(*frame.columns)
+
+
+def cut_in_two(frame: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """``cut_lineage`` of the rows that meet a never-null condition and of the rest, in one pass."""
+    spark, side = frame.sparkSession, unique_name("side")
+    path, marked = scratch_folder(spark, "step"), frame.withColumn(side, condition)
+    marked.write.partitionBy(side).parquet(path)
+    stored = spark.read.schema(marked.schema).parquet(path)
+    return stored.where(stored[side]).drop(side), stored.where(~stored[side]).drop(side)
+
+
+def storable_names(columns: Sequence[str]) -> list[str]:
+    """The names, each with its position added if any two would clash in a file."""
+    if len({name.lower() for name in columns}) == len(columns):
+        return list(columns)
+    return [f"{name}_{position}" for position, name in enumerate(columns)]
+
+
+def with_storable_names(frame: DataFrame) -> DataFrame:
+    names = storable_names(frame.columns)
+    return frame if names == frame.columns else frame.toDF(*names)
 
 
 def cut_and_measure(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,6 +8,7 @@ import pytest
 
 from sluiceway.jobs import cleaning, custom_code, fields, ingest, matching, summaries, timelines
 from sluiceway.operators.sizing import spread
+from sluiceway.sources.tables import read_table
 from tests.comparing import plan_of
 
 
@@ -82,3 +83,28 @@ def test_only_an_input_with_too_few_splits_is_spread(spark, tmp_path):
 )
 def test_hot_keys_are_shuffled_in_parts(strained, awkward_dir, job):
     assert re.search(r"hashpartitioning\(.*_(slice|piece)", plan_of(job(strained, awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        timelines.slowest_jobs,
+        timelines.access_neighbours,
+        timelines.running_account_usage,
+        timelines.client_sessions,
+    ],
+)
+def test_sliced_windows_read_their_source_at_most_twice(strained, awkward_dir, monkeypatch, job):
+    scans = strained.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    def counted_table(*arguments):
+        table = read_table(*arguments)
+        return table.mapInArrow(counted, table.schema)
+
+    monkeypatch.setattr(timelines, "read_table", counted_table)
+    result = job(strained, awkward_dir)
+    assert result.collect() and "_slice" in plan_of(result) and scans.value == 2

@@ -113,6 +113,16 @@ def test_user_code_never_gets_a_hot_group_whole(lopsided):
     assert [before for before, _ in slices] + [ROWS / 3] == [0] + [sum(pair) for pair in slices]
 
 
+@pytest.mark.parametrize("state_bytes", [10, 3_000_000])
+def test_only_small_states_of_user_code_are_broadcast(lopsided, state_bytes):
+    handover = user_code.Handover(lambda rows: bytes(state_bytes), lambda earlier, later: later)
+    calls = user_code.map_groups(
+        lopsided, ["key"], ["id"], lambda rows, _: {"n": [len(rows)]}, "n long", handover
+    )
+    is_broadcast = "ResolvedHint" in calls._jdf.queryExecution().analyzed().toString()
+    assert is_broadcast == (state_bytes == 10)
+
+
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_salted_join_equals_a_plain_join(strained, how):
     left = random_rows(strained, 90, seed=2)
