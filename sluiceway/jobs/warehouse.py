@@ -11,6 +11,7 @@ from sluiceway.functions.times import day_of
 from sluiceway.jobs.gateway import LOAD_CUTOFF, two_loads, volume
 from sluiceway.session import scratch_folder
 from sluiceway.sources import catalog, layout
+from sluiceway.sources.gates import Forbid, MustExist, gate_loads
 from sluiceway.sources.tables import read_table
 
 
@@ -109,8 +110,7 @@ def restated_days(
     known, arrived = two_loads(accesses, cutoff)
 
     catalog.create_table(known.withColumn("load_no", F.lit(1)), table, ["access_day"])
-    restated = catalog.in_partitions_of(accesses, arrived, ["access_day"])
-    catalog.insert(restated.withColumn("load_no", F.lit(2)), table, overwrite=True)
+    catalog.restate(accesses.withColumn("load_no", F.lit(2)), table, affected=arrived)
     return spark.table(table).groupBy("access_day", "load_no").agg(*volume())
 
 
@@ -121,6 +121,46 @@ FROM table_accesses GROUP BY 1
 """
 
 
+def audited_access_loads(
+    spark: SparkSession, data_dir: str, max_bad_share: float = 0.03, database: str | None = None
+) -> DataFrame:
+    """Audit each day's accesses against the tables they refer to; publish the days that pass."""
+    database = database or catalog.scratch_database(spark, "audited")
+    places = {side: f"{database}.{side}_accesses" for side in ("published", "quarantined")}
+    rules = [
+        Forbid("no_time", F.col("accessed_at").isNull()),
+        MustExist("unknown_engine", "engine_id", read_table(spark, data_dir, "engines")),
+        MustExist("unknown_table", "table_id", read_table(spark, data_dir, "catalog_tables")),
+        MustExist("unknown_job", "job_key", read_table(spark, data_dir, "job_records")),
+    ]
+    log = read_table(spark, data_dir, "table_accesses").withColumn("log_day", day_of("logged_at"))
+    report = gate_loads(
+        log.distinct(), "log_day", rules, max_bad_share, *places.values(), sample_from=log
+    )
+    for side, table in places.items():
+        held = spark.table(table).groupBy("log_day").agg(F.count("*").alias(f"{side}_rows"))
+        report = report.join(held, "log_day", "left").fillna({f"{side}_rows": 0})
+    return report.withColumnRenamed("n_rows", "accesses")
+
+
+AUDITED_ACCESS_LOADS_SQL = """
+WITH checked AS (
+    SELECT logged_at::DATE AS log_day, accessed_at IS NULL AS untimed,
+           engine_id NOT IN (SELECT engine_id FROM engines) AS odd_engine,
+           coalesce(table_id NOT IN (SELECT table_id FROM catalog_tables), false) AS odd_table,
+           coalesce(job_key NOT IN (SELECT job_key FROM job_records), false) AS odd_job
+    FROM (SELECT DISTINCT * FROM table_accesses))
+SELECT log_day, count(*) AS accesses, count(*) FILTER (untimed) AS no_time,
+       count(*) FILTER (odd_engine) AS unknown_engine, count(*) FILTER (odd_table) AS unknown_table,
+       count(*) FILTER (odd_job) AS unknown_job,
+       count(*) FILTER (untimed OR odd_engine OR odd_table OR odd_job) AS bad_rows,
+       100 * bad_rows <= 3 * accesses AS passed,
+       if(passed, accesses - bad_rows, 0) AS published_rows,
+       accesses - published_rows AS quarantined_rows
+FROM checked GROUP BY log_day
+"""
+
+
 def job_log_files(
     spark: SparkSession, data_dir: str, files: int = 16, output: str | None = None
 ) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,9 +19,16 @@ from sluiceway.sources.paths import SharedPath
 # The most partitions that one write may touch. More usually means a wrong partition column.
 MAX_PARTITIONS = 20_000
 
+PLAIN_NAME = re.compile(r"\w+(\.\w+)?", re.ASCII)
+
+# The folder of null and empty partition values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 # Rows choose their partitions, and an overwrite replaces only those, in Spark and in Hive tables.
 DYNAMIC_PARTITION_SETTINGS = {
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    OVERWRITE_MODE: "dynamic",
     "hive.exec.dynamic.partition": "true",
     "hive.exec.dynamic.partition.mode": "nonstrict",
     "hive.exec.max.dynamic.partitions": str(MAX_PARTITIONS),
@@ -51,6 +59,8 @@ def declare_table(
     partition_by: Sequence[str] = (),
     location: str | None = None,
     file_format: str = "parquet",
+    bucket_by: Sequence[str] = (),
+    buckets: int = 1,
 ) -> None:
     """Create a table without writing rows. With a ``location`` it is external.
 
@@ -59,12 +69,22 @@ def declare_table(
     columns = schema.toNullable().toDDL()
     clauses = [f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {file_format}"]
     if partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partition_by)})")
+        clauses.append(f"PARTITIONED BY ({_column_list(partition_by)})")
+    if bucket_by:
+        clauses.append(f"CLUSTERED BY ({_column_list(bucket_by)}) INTO {buckets} BUCKETS")
     if location:
         clauses.append(f"LOCATION {sql_string(_absolute(spark, location))}")
     spark.sql(" ".join(clauses), args={"name": name})
 
 
+def declare_like(spark: SparkSession, name: str, model: str) -> None:
+    """Create an empty managed table with the columns, partitioning and format of ``model``."""
+    # This statement takes no qualified name as a parameter.
+    if not (PLAIN_NAME.fullmatch(name) and PLAIN_NAME.fullmatch(model)):
+        raise ValueError(f"{name!r} and {model!r} must be plain table names")
+    spark.sql(f"CREATE TABLE {name} LIKE {model}")
+
+
 def create_table(
     frame: DataFrame,
     name: str,
@@ -106,7 +126,7 @@ def insert(
 
 
 def refresh_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create a table, or on a later run overwrite the partitions in ``frame``, and return it."""
+    """Create a table or overwrite the partitions in ``frame``, and read back just those."""
     spark = frame.sparkSession
     # Counting the partitions and writing them both read the rows, so those are computed first.
     rows = cut_lineage(frame) if partition_by else frame
@@ -114,7 +134,27 @@ def refresh_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ())
         insert(rows, name, overwrite=True)
     else:
         create_table(rows, name, partition_by)
-    return spark.table(name).select(*frame.columns)
+    stored = spark.table(name).select(*frame.columns)
+    return _within(stored, _partitions_of(rows, partition_by)) if partition_by else stored
+
+
+def restate(rows: DataFrame, name: str, affected: DataFrame) -> None:
+    """Replace each partition that a row of ``affected`` falls into by the ``rows`` that it has now.
+
+    Such a partition is emptied if it has none. Null is a partition too.
+    """
+    spark = rows.sparkSession
+    table, partition_by = spark.table(name), partition_columns(spark, name)
+    touched = _partitions_of(affected, partition_by)
+    check_partition_count(touched, partition_by)
+    # The write itself reports which partitions it filled; their number has just been checked.
+    written, filled = Observation(), F.collect_set(F.struct(*partition_by)).alias("filled")
+    restated = _gathered(_within(rows, touched).select(*table.columns), partition_by)
+    restated.observe(written, filled).write.insertInto(name, overwrite=True)
+    if unfilled := set(touched.collect()) - set(written.get["filled"]):
+        for values in unfilled & set(_within(listed_partitions(spark, name), touched).collect()):
+            _empty_partition(spark, name, values.asDict())
+    spark.catalog.refreshTable(name)
 
 
 def insert_into_folder(
@@ -131,20 +171,52 @@ def insert_into_folder(
     rows.write.parquet(path, "overwrite" if overwrite else "append", list(partition_by))
 
 
-def in_partitions_of(
-    rows: DataFrame, arrivals: DataFrame, partition_by: Sequence[str]
-) -> DataFrame:
-    """All ``rows`` of the partitions that ``arrivals`` fall into. Null is a partition too."""
-    partition = F.struct(*partition_by).alias("_partition")
-    touched = cut_lineage(arrivals.select(partition).distinct())
-    matching = balanced_join(rows.select("*", partition), touched, ["_partition"], "left_semi")
-    return matching.drop("_partition")
+def check_partition_count(
+    frame: DataFrame, partition_by: Sequence[str], max_partitions: int = MAX_PARTITIONS
+) -> None:
+    """Raise ``TooManyPartitions`` if the rows fall into more partitions than a write may touch."""
+    touched = _as_stored(frame, partition_by).select(*partition_by).distinct().count()
+    if touched > max_partitions:
+        raise TooManyPartitions(f"{touched} partitions in one write; the limit is {max_partitions}")
+
+
+def partition_spec(values: Mapping[str, object]) -> tuple[str, dict[str, object]]:
+    """A ``PARTITION`` clause with a parameter for each value, and the arguments for those."""
+    arguments = {f"partition_{number}": value for number, value in enumerate(values.values())}
+    pairs = ", ".join(f"`{column}` = :{parameter}" for column, parameter in zip(values, arguments))
+    return f"PARTITION ({pairs})", arguments
+
+
+def partition_location(spark: SparkSession, name: str, values: Mapping[str, object]) -> str:
+    return _describe(spark, name, values)["location"]
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return _describe(spark, name).get("partition_columns", [])
 
 
+def listed_partitions(spark: SparkSession, name: str) -> DataFrame:
+    """The typed values of each partition that the catalog lists, whether or not it has rows."""
+    schema, columns = spark.table(name).schema, partition_columns(spark, name)
+    folders = F.split("partition", "/")
+
+    def value(level: int) -> Column:
+        escaped = F.substring_index(folders[level], "=", -1)
+        text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.nullif(text, F.lit(NULL_PARTITION))
+
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": name})
+    typed = [value(level).cast(schema[key].dataType) for level, key in enumerate(columns)]
+    return listed.select(*typed).toDF(*columns)
+
+
+def table_layout(spark: SparkSession, name: str) -> dict:
+    """What two tables must have in common for the files of one to serve in the other."""
+    facts = _describe(spark, name)
+    kinds = ["provider", "serde_library", "partition_columns", "bucket_columns", "num_buckets"]
+    return {kind: facts.get(kind) for kind in kinds} | {"columns": spark.table(name).dtypes}
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     return _describe(spark, name)["location"]
 
@@ -156,31 +228,63 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
 
 
+def _empty_partition(spark: SparkSession, name: str, values: Mapping[str, object]) -> None:
+    spec, arguments = partition_spec(values)
+    nothing = ", ".join(["NULL"] * (len(spark.table(name).columns) - len(values)))
+    statement = f"INSERT OVERWRITE IDENTIFIER(:name) {spec} SELECT {nothing} WHERE false"
+    child_session(spark, {OVERWRITE_MODE: "static"}).sql(statement, {"name": name, **arguments})
+
+
+def _column_list(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{column}`" for column in columns)
+
+
 def _absolute(spark: SparkSession, location: str) -> str:
     """The catalog would take a relative location to lie inside the warehouse folder."""
     return SharedPath(spark, location).absolute()
 
 
-def _describe(spark: SparkSession, name: str) -> dict:
-    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
-    return json.loads(described.first()[0])
+def _describe(
+    spark: SparkSession, name: str, partition: Mapping[str, object] | None = None
+) -> dict:
+    spec, arguments = partition_spec(partition) if partition else ("", {})
+    statement = f"DESCRIBE EXTENDED IDENTIFIER(:name) {spec} AS JSON"
+    return json.loads(spark.sql(statement, args={"name": name, **arguments}).first()[0])
+
+
+def _as_stored(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Null and empty partition values share one folder, and both read back as null."""
+    texts = [key for key in partition_by if isinstance(frame.schema[key].dataType, T.StringType)]
+    return frame.withColumns({key: empty_to_null(F.col(key)) for key in texts})
+
+
+def _partitions_of(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return cut_lineage(_as_stored(frame, partition_by).select(*partition_by).distinct())
+
+
+def _within(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    partition = F.struct(*partitions.columns).alias("_partition")
+    marked = _as_stored(rows, partitions.columns).select("*", partition)
+    matching = balanced_join(marked, partitions.select(partition), ["_partition"], "left_semi")
+    return matching.drop("_partition")
 
 
 def _arranged(frame: DataFrame, partition_by: Sequence[str], max_partitions: int) -> DataFrame:
-    """Check the number of partitions, then gather each partition's rows for writing.
+    if not partition_by:
+        return frame
+    check_partition_count(frame, partition_by, max_partitions)
+    return _gathered(_as_stored(frame, partition_by), partition_by, max_partitions)
+
+
+def _gathered(
+    frame: DataFrame, partition_by: Sequence[str], max_partitions: int = MAX_PARTITIONS
+) -> DataFrame:
+    """Gather each partition's rows for writing.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks. The
     write runs in a session of its own because ``insertInto`` takes the overwrite mode only from
     the session, and the default mode would empty the whole table.
     """
-    if not partition_by:
-        return frame
-    # Null and empty values share one folder.
-    texts = [key for key in partition_by if isinstance(frame.schema[key].dataType, T.StringType)]
-    frame = frame.withColumns({key: empty_to_null(F.col(key)) for key in texts})
-    touched = frame.select(*partition_by).distinct().count()
-    if touched > max_partitions:
-        raise TooManyPartitions(f"{touched} partitions in one write; the limit is {max_partitions}")
     settings = {
         **DYNAMIC_PARTITION_SETTINGS,
         "hive.exec.max.dynamic.partitions": str(max_partitions),

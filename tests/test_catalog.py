@@ -43,9 +43,18 @@ def test_a_folder_is_overwritten_in_the_same_way(spark, frame, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), RESTATED)
 
 
-def test_a_report_table_can_be_refreshed(table, frame):
+def test_a_refresh_keeps_older_partitions_but_returns_only_its_own(spark, table, frame):
     assert_rows(catalog.refresh_table(frame(FIRST), table, ["p"]), FIRST)
-    assert_rows(catalog.refresh_table(frame(SECOND), table, ["p"]), RESTATED)
+    assert_rows(catalog.refresh_table(frame(SECOND), table, ["p"]), RESTATED[1:])
+    assert_rows(spark.table(table), RESTATED)
+
+
+def test_restating_empties_an_affected_partition_that_has_no_rows_left(spark, table, frame):
+    catalog.create_table(frame([*RESTATED, (6, "c")]), table, ["p"])
+    catalog.restate(frame([(7, "a"), (8, "c")]), table, frame([*RESTATED, (0, "new")]))
+    assert_rows(spark.table(table), [(7, "a"), (6, "c")])
+    catalog.restate(frame([]), table, frame(FIRST))
+    assert_rows(spark.table(table), [(6, "c")])
 
 
 def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, table, frame):
