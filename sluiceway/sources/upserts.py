@@ -3,22 +3,33 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.numbers import MEBIBYTE
 from sluiceway.operators.aggregates import latest_per_key
 from sluiceway.operators.sizing import fits_broadcast
+from sluiceway.session import unique_name
+from sluiceway.sources import catalog
 from sluiceway.sources.paths import SharedPath
 
-VERSION = re.compile(r"(\d{10})-(?:full|load)")
-MAX_PENDING_LOADS = 32
+# A version is the whole table, with its number of buckets if it has any, or a load. Loads that were
+# merged into one bear the number of the first of them.
+VERSION = re.compile(
+    r"(?P<number>\d{10})-(?:(?P<full>full)(?:-(?P<buckets>\d+))?|load(?:-(?P<first>\d{10}))?)"
+)
+
+MAX_PENDING_LOADS = 16
 MAX_PENDING_SHARE = 0.25
 
+# Spark allows no more buckets than this by default.
+BUCKET_BYTES, MAX_BUCKETS = 256 * MEBIBYTE, 100_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -28,9 +39,12 @@ class KeyedTable:
     it as deleted and filter on reading; the mark then also keeps out older rows that come late.
 
     Each write goes to a new numbered subfolder and counts once Spark has committed it, so a
-    stopped merge leaves the table as it was. A table under ``rewrite_below`` bytes is rewritten
-    with every load. Beside a larger one, loads wait and are applied on reading, until they reach
-    a quarter of its size. There must be one writer at a time.
+    stopped merge leaves the table as it was. There must be one writer at a time.
+
+    A table under ``rewrite_below`` bytes is rewritten with every load. A larger one is kept in
+    buckets by key. Loads wait beside it and are applied on reading without shuffling it, and many
+    small loads are merged with each other. It is rewritten only once the loads reach a quarter of
+    its size, so a rewrite costs at most five times the loads that caused it.
     """
 
     path: str
@@ -45,34 +59,71 @@ class KeyedTable:
         root = SharedPath(spark, self.path)
         current = _current(root)
         if not current or current[0].size() < self.rewrite_below:
-            _commit(root, self._latest(self._rows(spark, current).union(rows)), "full")
+            whole = _commit(root, self._latest(self._rows(spark, current).union(rows)), "full")
+            if whole.size() >= self.rewrite_below:
+                self._rewrite(spark, root, [whole])
             return
         full, *pending = *current, _commit(root, self._latest(rows), "load")
-        waiting = sum(folder.size() for folder in pending)
-        if len(pending) >= MAX_PENDING_LOADS or waiting >= MAX_PENDING_SHARE * full.size():
-            _commit(root, self.read(spark), "full")
+        sizes = [folder.size() for folder in pending]
+        if sum(sizes) >= MAX_PENDING_SHARE * full.size():
+            self._rewrite(spark, root, [full, *pending])
+        elif len(pending) > MAX_PENDING_LOADS:
+            # An older load joins in only if the newer ones add up to its size, so it is not
+            # written again and again.
+            start = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+            oldest = _parsed(pending[start])
+            merged = self._latest(self._rows(spark, pending[start:]))
+            _commit(root, merged, f"load-{oldest['first'] or oldest['number']}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows. If the waiting keys fit a broadcast, only their rows are shuffled."""
+        """The current rows.
+
+        If the waiting keys fit a broadcast, only their rows are looked at again. Otherwise the
+        waiting rows are dealt into the table's buckets.
+        """
         current = _current(SharedPath(spark, self.path))
         full = self._rows(spark, current[:1])
         if len(current) <= 1:
             return full
         pending = self._rows(spark, current[1:])
         waiting_keys = pending.select(F.struct(*self.keys).alias("_waiting"))
-        if not fits_broadcast(waiting_keys):
-            return self._latest(full.union(pending))
-        is_waiting = F.struct(*self.keys) == F.col("_waiting")
-        untouched = full.join(F.broadcast(waiting_keys), is_waiting, "left_anti")
-        touched = full.join(F.broadcast(waiting_keys), is_waiting, "left_semi")
-        return untouched.union(self._latest(touched.union(pending)))
+        if fits_broadcast(waiting_keys):
+            is_waiting = F.struct(*self.keys) == F.col("_waiting")
+            untouched = full.join(F.broadcast(waiting_keys), is_waiting, "left_anti")
+            touched = full.join(F.broadcast(waiting_keys), is_waiting, "left_semi")
+            return untouched.union(self._latest(touched.union(pending)))
+        if buckets := int(_parsed(current[0])["buckets"] or 0):
+            with self._in_catalog(spark, current[0], buckets) as name:
+                full, pending = spark.table(name), pending.repartition(buckets, *self.keys)
+        return self._latest(full.union(pending))
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The subfolders that new readers no longer use, for a retention job to expire."""
         root = SharedPath(spark, self.path)
-        oldest_in_use = min(map(str, _current(root)), default="")
+        in_use = list(map(str, _current(root)))
         folders = (f"{root}/{name}" for name in _versions(root))
-        return [folder for folder in folders if folder < oldest_in_use]
+        return [old for old in folders if old not in in_use and old < max(in_use, default="")]
+
+    def _rewrite(self, spark: SparkSession, root: SharedPath, folders: list[SharedPath]) -> None:
+        by_size = sum(folder.size() for folder in folders) // BUCKET_BYTES
+        buckets = min(max(by_size, spark.sparkContext.defaultParallelism, 2), MAX_BUCKETS)
+        rows = self._latest(self._rows(spark, folders).repartition(buckets, *self.keys))
+        name, folder = unique_name("keyed"), _next_folder(root, f"full-{buckets}")
+        writer = _marking(rows).format("parquet").option("path", folder.absolute())
+        writer.bucketBy(buckets, *self.keys).saveAsTable(name)
+        catalog.drop_external_table(spark, name)
+
+    @contextmanager
+    def _in_catalog(self, spark: SparkSession, folder: SharedPath, buckets: int) -> Iterator[str]:
+        """Spark learns of buckets only from a catalog, so the folder is briefly listed there."""
+        name = unique_name("keyed")
+        catalog.declare_table(
+            spark, name, self.schema, location=str(folder), bucket_by=self.keys, buckets=buckets
+        )
+        try:
+            yield name
+        finally:
+            catalog.drop_external_table(spark, name)
 
     def _rows(self, spark: SparkSession, folders: Sequence[SharedPath]) -> DataFrame:
         if not folders:
@@ -83,23 +134,38 @@ class KeyedTable:
         return latest_per_key(rows, self.keys, self.order)
 
 
+def _marking(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def _commit(root: SharedPath, rows: DataFrame, kind: str) -> SharedPath:
-    number = 1 + max((int(VERSION.match(name)[1]) for name in _versions(root)), default=0)
-    folder = root / f"{number:010d}-{kind}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder))
+    folder = _next_folder(root, kind)
+    _marking(rows).parquet(str(folder))
     return folder
 
 
+def _next_folder(root: SharedPath, kind: str) -> SharedPath:
+    number = 1 + max((int(VERSION.match(name)["number"]) for name in _versions(root)), default=0)
+    return root / f"{number:010d}-{kind}"
+
+
+def _parsed(folder: SharedPath) -> re.Match:
+    return VERSION.fullmatch(str(folder).rpartition("/")[2])
+
+
 def _versions(root: SharedPath) -> list[str]:
     return [name for name in root.names() if VERSION.fullmatch(name)]
 
 
 def _current(root: SharedPath) -> list[SharedPath]:
-    """The newest committed full table, then the committed loads after it."""
-    current = []
+    """The newest committed full table, then the committed loads that no later version includes."""
+    current, included_from = [], None
     for name in reversed(_versions(root)):
-        if (root / f"{name}/_SUCCESS").exists():
+        version = VERSION.fullmatch(name)
+        is_included = included_from is not None and version["number"] >= included_from
+        if not is_included and (root / f"{name}/_SUCCESS").exists():
             current.insert(0, root / name)
-            if name.endswith("full"):
+            included_from = version["first"]
+            if version["full"]:
                 break
     return current
