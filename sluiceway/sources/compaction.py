@@ -1,10 +1,13 @@
 """Merging the small files of a partitioned Parquet folder.
 
 A run writes the merged files below ``_compaction``, which readers skip, records its plan there,
-and then swaps one partition folder after another. A swap is two renames; after a stop between
-them that partition is out of sight until the next run finishes the swap. Nothing is deleted: the
-old files stay in the run's ``replaced`` folder, from where they can be restored or expired. The
-file system must rename folders atomically, as HDFS does.
+and then swaps one partition folder after another. A swap is two renames, and if the second fails
+the first is undone. Between them the partition is out of sight, so while a run swaps, a barrier
+folder that is no valid partition stands in the table and makes every Spark reader fail instead of
+missing rows. After a hard stop it stays there until ``finish_stopped_runs`` or the next compaction.
+
+Nothing is deleted: the old files stay in the run's ``replaced`` folder, from where they can be
+restored or expired. The file system must rename folders atomically, as HDFS does.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ SMALL_FILE_BYTES = 16 * MEBIBYTE
 TARGET_FILE_BYTES = 256 * MEBIBYTE
 
 WORK_FOLDER = "_compaction"
+BARRIER = "compaction_unfinished=run_it_again"
 
 # Rows move in runs of 2^12: long enough to compress as before, short enough to fill files evenly.
 RUN_BITS = 12
@@ -45,8 +49,7 @@ def compact(
     Returns each partition's ``folder`` with its ``files_before`` and ``files_after``.
     """
     root = SharedPath(spark, path)
-    for earlier_run in (root / WORK_FOLDER).names():
-        _swap(root, root / WORK_FOLDER / earlier_run)
+    finish_stopped_runs(spark, path)
     before = cut_lineage(partition_sizes(spark, path))
     fragmented = before.withColumn("wanted", ceil_div(F.col("bytes"), target_bytes)).where(
         (F.col("bytes") < F.col("files") * small_bytes) & (F.col("wanted") < F.col("files"))
@@ -59,6 +62,13 @@ def compact(
     return before.select("folder", F.col("files").alias("files_before")).join(after, "folder")
 
 
+def finish_stopped_runs(spark: SparkSession, path: str) -> None:
+    """Complete the swaps of any run that was stopped, which makes the folder readable again."""
+    root = SharedPath(spark, path)
+    for run in (root / WORK_FOLDER).names():
+        _swap(root, root / WORK_FOLDER / run)
+
+
 def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` in each ``folder``, without reading them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
@@ -102,6 +112,7 @@ def _merge(
     task = (F.col("_start") + F.pmod("_run", "_wanted")).cast("int")
     merged = placed.repartitionById(starts[-1], task).select(*stored.columns, "_number")
     merged.write.option("maxRecordsPerFile", 0).partitionBy("_number").parquet(f"{run}/merged")
+    (run / f"{BARRIER}/notice.txt").write_text("Partitions may be missing. Finish the compaction.")
     (run / "plan.json").write_text(json.dumps(plan))
 
 
@@ -110,6 +121,8 @@ def _swap(root: SharedPath, run: SharedPath) -> None:
     plan = run / "plan.json"
     if not plan.exists():
         return
+    if (run / BARRIER).exists():
+        (run / BARRIER).move_to(root / BARRIER)
     for number, step in enumerate(json.loads(plan.read_text())):
         live, old = root / step["partition"], run / "replaced" / step["partition"]
         merged = run / "merged" / f"_number={number}"
@@ -118,8 +131,14 @@ def _swap(root: SharedPath, run: SharedPath) -> None:
                 continue  # Written to since it was read, so the merged files are out of date.
             live.move_to(old)
         if merged.exists() and not live.exists():
-            merged.move_to(live)
+            try:
+                merged.move_to(live)
+            except BaseException:
+                old.move_to(live)
+                (root / BARRIER).move_to(run / BARRIER)
+                raise
         # If a writer has made the folder again since a stop, the merged files join the new ones.
         for name in merged.names():
             (merged / name).move_to(live / name)
+    (root / BARRIER).move_to(run / BARRIER)
     plan.move_to(run / "done.json")

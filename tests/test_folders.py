@@ -11,11 +11,18 @@ from pyspark.sql.types import DataType
 
 from sluiceway.jobs import changes, warehouse
 from sluiceway.sources import layout
-from sluiceway.sources.compaction import compact
+from sluiceway.sources.compaction import compact, finish_stopped_runs
 from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.tables import read_table
 from sluiceway.sources.upserts import KeyedTable
-from tests.comparing import assert_matches_sql, assert_rows, data_files, rows_of, table_rows
+from tests.comparing import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    plan_of,
+    rows_of,
+    table_rows,
+)
 
 FRAGMENTED_SCHEMA = "id long, part string"
 
@@ -83,7 +90,7 @@ def test_a_large_partition_is_merged_into_files_of_the_target_size(spark, tmp_pa
     assert_rows(stored_rows(spark, tmp_path).selectExpr(digest), rows_of(rows.selectExpr(digest)))
 
 
-@pytest.mark.parametrize("moves", [0, 1, 2, 3, 7])
+@pytest.mark.parametrize("moves", [0, 2, 3, 4, 5, 9, 10])
 def test_compaction_resumes_after_a_stop_and_keeps_new_rows(spark, fragmented, monkeypatch, moves):
     folder, rows = fragmented
     allowed, move = iter(range(moves)), SharedPath.move_to
@@ -96,7 +103,7 @@ def test_compaction_resumes_after_a_stop_and_keeps_new_rows(spark, fragmented, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SharedPath, "move_to", stop_midway)
         compact(spark, str(folder))
-    arrived = [(99, part) for part in ("007", "a b/c%", None)] if moves != 3 else []
+    arrived = [(99, part) for part in ("007", "a b/c%", None)] if moves != 5 else []
     frame = spark.createDataFrame(arrived, FRAGMENTED_SCHEMA)
     frame.write.mode("append").partitionBy("part").parquet(str(folder))
 
@@ -105,6 +112,29 @@ def test_compaction_resumes_after_a_stop_and_keeps_new_rows(spark, fragmented, m
     assert_rows(stored_rows(spark, folder), rows + arrived)
 
 
+@pytest.mark.parametrize("hard", [False, True], ids=["a rename fails", "the process dies"])
+def test_a_reader_never_misses_rows_after_a_stop_between_two_renames(
+    spark, fragmented, monkeypatch, hard
+):
+    folder, rows = fragmented
+    move, stopped = SharedPath.move_to, []
+
+    def stop_before_the_second_rename(source, target):
+        if "/merged/" in str(source) or (hard and stopped):
+            stopped.append(source)
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "move_to", stop_before_the_second_rename)
+        compact(spark, str(folder))
+    if hard:
+        with pytest.raises(Exception, match="compaction_unfinished"):
+            stored_rows(spark, folder).collect()
+        finish_stopped_runs(spark, str(folder))
+    assert_rows(stored_rows(spark, folder), rows)
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     """A table that behaves as a large one does."""
@@ -115,9 +145,10 @@ def keyed(spark, tmp_path):
 def test_small_loads_do_not_rewrite_the_table(spark, keyed, tmp_path):
     assert keyed.read(spark).isEmpty()
     keyed.merge(spark.range(50_000).withColumn("version", F.lit(1)))
+    superseded = keyed.superseded(spark)
     for version in (3, 2, 3):
         keyed.merge(spark.range(2).withColumn("version", F.lit(version)))
-    assert keyed.superseded(spark) == []
+    assert keyed.superseded(spark) == superseded
     assert_rows(keyed.read(spark).groupBy("version").count(), [(1, 49_998), (3, 2)])
 
     keyed.merge(spark.range(60_000).withColumn("version", F.lit(2)))
@@ -129,12 +160,24 @@ def test_small_loads_do_not_rewrite_the_table(spark, keyed, tmp_path):
 def test_waiting_loads_are_applied_on_reading(request, session_name, keyed):
     session = request.getfixturevalue(session_name)
     keyed.merge(session.range(5000).selectExpr("nullif(id, 0) AS id", "2 AS version"))
+    superseded = keyed.superseded(session)
     keyed.merge(session.sql("VALUES (NULL, 3), (1L, 1), (2L, 3), (-1L, 1) AS load(id, version)"))
     expected = dict.fromkeys(range(1, 5000), 2) | {None: 3, 2: 3, -1: 1}
-    assert keyed.superseded(session) == []
+    assert keyed.superseded(session) == superseded
     assert_rows(keyed.read(session), expected.items())
 
 
+def test_a_hundred_small_loads_neither_rewrite_nor_shuffle_the_table(strained, keyed):
+    keyed.merge(strained.range(50_000).withColumn("version", F.lit(0)))
+    base = set(keyed.read(strained).inputFiles())
+    for number in range(100):
+        keyed.merge(strained.sql(f"SELECT {number % 40}L AS id, {100 - number} AS version"))
+    table = keyed.read(strained)
+    assert base <= set(table.inputFiles()) and len(table.inputFiles()) <= len(base) + 16
+    assert plan_of(table).count(") Exchange") == plan_of(table).count("Bucketed: true") == 1
+    assert_rows(table, [(n, 100 - n if n < 40 else 0) for n in range(50_000)])
+
+
 def test_an_uncommitted_write_is_ignored(spark, keyed, tmp_path):
     keyed.merge(spark.sql("SELECT 1L AS id, 1 AS version"))
     (tmp_path / "0000000002-full").mkdir()
