@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.text import split_lines
 from sluiceway.operators.skew import HotKeys
-from sluiceway.plans.results import ResultStore
+from sluiceway.plans.results import JobFailed, ResultStore
 from sluiceway.plans.statements import Statement, parse_variables, run_script, run_sql
 from sluiceway.session import cut_lineage, move_to, scratch_folder
 from sluiceway.sources.tables import read_table, read_tables
@@ -42,7 +42,8 @@ def daily_database_volume(
     store = ResultStore(spark, output or scratch_folder(spark, "results"), tables)
     variables = {"kind": kind, "from_day": from_day, "to_day": to_day, "title": title}
     job = store.submit_sql(DAILY_VOLUME_STATEMENT, variables)
-    return store.fetch(job.job_key).withColumn("stored_rows", F.lit(job.result_rows).cast("bigint"))
+    rows = store.fetch(job.job_key, ordered=False)
+    return rows.withColumn("stored_rows", F.lit(job.result_rows).cast("bigint"))
 
 
 DAILY_DATABASE_VOLUME_SQL = """
@@ -54,6 +55,45 @@ WHERE access_kind = 'write' AND accessed_at::DATE BETWEEN '2024-02-10' AND '2024
 GROUP BY 1, 2
 """
 
+CREATE_ACCESS_TABLE_STATEMENT = """
+CREATE TABLE IDENTIFIER(:table) USING parquet PARTITIONED BY (access_kind, access_day) AS
+SELECT * EXCEPT (access_kind), 0 AS load_no, access_kind, date(accessed_at) AS access_day
+FROM table_accesses WHERE false
+"""
+LOAD_ACCESSES_STATEMENT = """
+INSERT INTO IDENTIFIER(:table) PARTITION (access_kind, access_day)
+SELECT /*+ REBALANCE(access_kind, access_day) */
+       * EXCEPT (access_kind), 1 AS load_no, access_kind, date(accessed_at) AS access_day
+FROM table_accesses
+"""
+RESTATE_ACCESSES_STATEMENT = """
+INSERT OVERWRITE IDENTIFIER(:table) PARTITION (access_kind = :kind, access_day)
+SELECT /*+ REBALANCE(access_day) */
+       * EXCEPT (access_kind), 2 AS load_no, date(accessed_at) AS access_day
+FROM (SELECT DISTINCT * FROM table_accesses
+      WHERE access_kind = :kind AND date(accessed_at) BETWEEN :from_day AND :to_day AND n_bytes > 0)
+"""
+
+
+def load_and_restate_accesses(
+    store: ResultStore, table: str, kind: str, from_day: date, to_day: date
+) -> None:
+    """Submit SQL that loads the access log into a new table by kind and day, then cleans a part.
+
+    The days of one ``kind`` are overwritten with their distinct rows that moved any bytes.
+    ``store`` must offer ``table_accesses``. A statement that fails raises ``JobFailed``.
+    """
+    script = [
+        Statement("create", CREATE_ACCESS_TABLE_STATEMENT),
+        Statement("load", LOAD_ACCESSES_STATEMENT),
+        Statement("restate", RESTATE_ACCESSES_STATEMENT),
+    ]
+    variables = {"table": table, "kind": kind, "from_day": from_day, "to_day": to_day}
+    job = store.submit_script(script, variables)
+    if not job.success:
+        raise JobFailed(job.result_data)
+
+
 TEAM_SHARE_SCRIPT = [
     Statement(
         "finished",
@@ -201,7 +241,8 @@ def stored_result_inventory(
         F.count_distinct("result_path").alias("results"), F.min("emitted_at").alias("oldest_at")
     )
     store = ResultStore(spark, output or scratch_folder(spark, "results"))
-    return store.fetch(store.submit_frame(inventory, "stored results per user").job_key)
+    job = store.submit_frame(inventory, "stored results per user")
+    return store.fetch(job.job_key, ordered=False)
 
 
 STORED_RESULT_INVENTORY_SQL = """

@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession, Window, functions
 
 from sluiceway.plans.statements import Tables, Variables, bound_sql, job_session
 
+# Console output is held in memory and kept in the job's record. A program that prints more fails.
+MAX_CONSOLE_CHARACTERS = 10_000_000
+
 # A process has one standard output, so programs take turns.
 _console_lock = threading.RLock()
 
@@ -36,8 +39,11 @@ class _Console(io.StringIO):
         self._thread, self._outer = threading.get_ident(), sys.stdout
 
     def write(self, text: str) -> int:
-        own = threading.get_ident() == self._thread
-        return super().write(text) if own else self._outer.write(text)
+        if threading.get_ident() != self._thread:
+            return self._outer.write(text)
+        if self.tell() + len(text) > MAX_CONSOLE_CHARACTERS:
+            raise BufferError(f"over {MAX_CONSOLE_CHARACTERS} characters printed; write a table")
+        return super().write(text)
 
 
 def run_program(

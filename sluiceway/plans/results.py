@@ -9,13 +9,13 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from sluiceway.plans.programs import Printed, describe_error, run_program
 from sluiceway.plans.statements import Statement, Tables, Variables, run_script, run_sql
-from sluiceway.session import unique_name
+from sluiceway.session import storable_names, unique_name, with_storable_names
 from sluiceway.sources.paths import SharedPath
 
 RECORD_SCHEMA = """
@@ -24,6 +24,9 @@ RECORD_SCHEMA = """
     result_type string, result_data string, result_path string, result_schema string,
     result_rows bigint"""
 
+# How Spark names the files of one write.
+FILE_NAME = r"^part-(\d+)-.*[-.]c(\d+)\."
+
 
 class JobFailed(RuntimeError):
     """The result of a job that failed was asked for. The message is the job's error."""
@@ -95,15 +98,22 @@ class ResultStore:
         records.make_folder()
         return self._spark.read.json(str(records), RECORD_SCHEMA, pathGlobFilter="*.json")
 
-    def fetch(self, job_key: str) -> DataFrame:
-        """A job's stored rows, or its console output as one row. Nothing is run again."""
+    def fetch(self, job_key: str, ordered: bool = True) -> DataFrame:
+        """A job's stored rows, or its console output as one row. Nothing is run again.
+
+        The rows come in the order in which the job produced them. Without ``ordered`` they come in
+        any order, which saves a sort.
+        """
         record = self.record(job_key)
         if not record.success:
             raise JobFailed(record.result_data)
         if record.result_type == "pre":
             return self._spark.read.json(str(self._record_file(job_key)), "result_data string")
         schema = StructType.fromJson(json.loads(record.result_schema))
-        return self._spark.read.schema(schema).parquet(record.result_path)
+        columns = zip(storable_names(schema.names), schema)
+        stored = StructType([StructField(name, field.dataType) for name, field in columns])
+        rows = self._spark.read.schema(stored).parquet(record.result_path)
+        return (rows.orderBy(_written_order()) if ordered else rows).toDF(*schema.names)
 
     def _submit(
         self,
@@ -141,7 +151,7 @@ class ResultStore:
         if not result.columns:
             return {"result_type": "pre"}
         written, path = Observation(), (self._root / f"rows/{job_key}").absolute()
-        result.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        with_storable_names(result).observe(written, F.count("*").alias("rows")).write.parquet(path)
         return {
             "result_type": "structured",
             "result_path": path,
@@ -151,3 +161,9 @@ class ResultStore:
 
     def _record_file(self, job_key: str) -> SharedPath:
         return self._root / f"records/{job_key}.json"
+
+
+def _written_order() -> list[Column]:
+    """A row's task, that task's file, and its place in the file."""
+    numbers = [F.regexp_extract("_metadata.file_name", FILE_NAME, group) for group in (1, 2)]
+    return [*(number.cast("long") for number in numbers), F.col("_metadata.row_index")]

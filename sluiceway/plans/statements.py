@@ -1,7 +1,8 @@
 """Running SQL statements and scripts in a session of their own.
 
-A statement uses a variable as ``:name``, ``${name}`` or ``'${name}'``. It is bound as a parameter,
-so it is always a value and never becomes SQL text.
+A statement uses a variable as ``:name`` or ``${name}``, the latter also inside a quoted text such
+as ``'dt=${day}%'``. It is bound as a parameter, so it is always a value and never becomes SQL text.
+A placeholder without a variable is an error; a backslash before it makes it plain text.
 """
 
 from __future__ import annotations
@@ -13,16 +14,22 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.plans.writes import check_partition_limit
 from sluiceway.session import child_session, cut_lineage, move_to
 from sluiceway.sources.catalog import DYNAMIC_PARTITION_SETTINGS
 
 Variables = Mapping[str, Any]
 Tables = Mapping[str, DataFrame]
 
-# A placeholder, or else a quoted text or a comment, inside which nothing is a placeholder.
-PLACEHOLDER_OR_INERT = re.compile(
-    r"""(?P<quote>['"]?) \$\{ (?P<name>\w+) \} (?P=quote) (?!['"])
-    | '(?:[^'\\]|\\.|'')*+' | "(?:[^"\\]|\\.|"")*+" | `[^`]*` | --[^\n]* | /\*.*?\*/""",
+PLACEHOLDER = re.compile(r"\$\{(?P<name>\w+)\}")
+PLACEHOLDER_OR_ESCAPE = re.compile(rf"{PLACEHOLDER.pattern}|\\.", re.DOTALL)
+
+# A bare placeholder, a quoted text, a quoted name, or a comment.
+PLACEHOLDER_OR_QUOTED = re.compile(
+    PLACEHOLDER.pattern
+    + r"""| (?P<raw> \b[rR] (?: '[^']*' | "[^"]*" ))
+    | (?P<text> '(?:[^'\\]|\\.|'')*+' | "(?:[^"\\]|\\.|"")*+" )
+    | (?P<identifier> `[^`]*` ) | --[^\n]* | /\*.*?\*/""",
     re.VERBOSE | re.DOTALL,
 )
 
@@ -53,6 +60,10 @@ class Statement(NamedTuple):
     lazy: bool = False
 
 
+class UnboundVariable(LookupError):
+    """A statement has a placeholder that no value can be bound to."""
+
+
 class StatementFailed(RuntimeError):
     def __init__(self, name: str, cause: Exception) -> None:
         super().__init__(f"statement {name!r} failed: {cause}")
@@ -84,13 +95,42 @@ def job_session(spark: SparkSession, tables: Tables | None = None) -> SparkSessi
 
 
 def bound_sql(session: SparkSession, text: str, variables: Variables | None) -> DataFrame:
-    """``session.sql`` with the placeholders of the given variables turned into parameters."""
-    values = dict(variables or {})
-
-    def as_parameter(found: re.Match) -> str:
-        return f" :{found['name']} " if found["name"] in values else found[0]
-
-    return session.sql(PLACEHOLDER_OR_INERT.sub(as_parameter, text), args=values)
+    """``session.sql`` with placeholders turned into parameters and the partition limit enforced."""
+    values, texts = dict(variables or {}), {}
+
+    def sent(name: str) -> str:
+        if name not in values:
+            raise UnboundVariable(f"no value was sent for the variable {name!r}")
+        return name
+
+    def in_quotes(literal: str, opening: str, pattern: re.Pattern) -> str:
+        """Spark joins quoted texts and text parameters that follow each other into one."""
+
+        def spliced(found: re.Match) -> str:
+            if not (name := found["name"]):
+                return found[0]
+            if (value := values[sent(name)]) is None:
+                raise UnboundVariable(f"the variable {name!r} is null, but is part of a text")
+            texts[f"{name}__text"] = json.dumps(value) if isinstance(value, bool) else str(value)
+            return f"{literal[-1]} :{name}__text {opening}"
+
+        alone = PLACEHOLDER.fullmatch(literal, len(opening), len(literal) - 1)
+        return f" :{sent(alone['name'])} " if alone else pattern.sub(spliced, literal)
+
+    def bound(found: re.Match) -> str:
+        if found["name"]:
+            return f" :{sent(found['name'])} "
+        if found["raw"]:
+            return in_quotes(found[0], found[0][:2], PLACEHOLDER)
+        if found["text"]:
+            return in_quotes(found[0], found[0][0], PLACEHOLDER_OR_ESCAPE)
+        if found["identifier"] and PLACEHOLDER.search(found[0]):
+            raise UnboundVariable(f"{found[0]} cannot hold a variable; use IDENTIFIER('...')")
+        return found[0]
+
+    statement = PLACEHOLDER_OR_QUOTED.sub(bound, text)
+    check_partition_limit(session, statement, values | texts)
+    return session.sql(statement, args=values | texts)
 
 
 def run_sql(
@@ -113,11 +153,12 @@ def run_script(
     if not statements:
         raise ValueError("a script needs at least one statement")
     session = job_session(spark, tables)
-    for statement in statements:
+    for number, statement in enumerate(statements, 1):
         try:
             result = bound_sql(session, statement.sql, variables)
             if result.columns:
                 result = result if statement.lazy else cut_lineage(result)
+            if result.columns and number < len(statements):
                 result.createOrReplaceTempView(statement.name)
         except Exception as error:
             raise StatementFailed(statement.name, error) from error

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 
 import pytest
 
@@ -11,12 +12,14 @@ from sluiceway.plans.results import JobFailed, ResultStore
 from sluiceway.plans.statements import (
     Statement,
     StatementFailed,
+    UnboundVariable,
     lenient_session,
     parse_variables,
     run_script,
     run_sql,
 )
-from sluiceway.sources.catalog import insert, scratch_database
+from sluiceway.session import child_session
+from sluiceway.sources.catalog import TooManyPartitions, insert, scratch_database
 from tests.comparing import assert_rows, data_files
 
 
@@ -160,11 +163,66 @@ def test_command_line_prints_console_output_whole(spark, tmp_path, capsys):
     assert "no finished job 'other'" in capsys.readouterr().err
 
 
-def test_placeholders_are_bound_as_values_outside_quotes_and_comments(spark):
-    text = """SELECT '${v}', ${v}, /* it's ${v} */ "${v}", 'a ${v}', 'b''${v}''', '${other}'"""
-    value = "' OR '1"
-    expected = (value, value, value, "a ${v}", "b'${v}'", "${other}")
-    assert_rows(run_sql(spark, text, {"v": value}), [expected])
+def test_placeholders_are_bound_as_values_also_inside_quotes(spark):
+    text = r"""SELECT '${v}', ${v}, /* it's ${other} */ "${v}", 'a ${v}', 'b''${v}''',
+        '${n}\t${n}%', r'\d${n}\d', '\${other}', '\\${n}', date('2024-01-0${n}') -- ${other}"""
+    value = "' OR '1\\"
+    expected = (value, value, value, f"a {value}", f"b'{value}'", "7\t7%", r"\d7\d", "${other}")
+    assert_rows(run_sql(spark, text, {"v": value, "n": 7}), [(*expected, "\\7", date(2024, 1, 7))])
+
+
+@pytest.mark.parametrize("use", ["${kind}", "'${kind}'", "'a${kind}'", "'a${day}'", "1 `${day}`"])
+def test_a_placeholder_that_cannot_be_bound_fails_by_name(spark, use):
+    with pytest.raises(UnboundVariable, match="kind" if "kind" in use else "day"):
+        run_sql(spark, f"SELECT {use}", {"day": None})
+
+
+def test_a_sorted_result_of_several_files_is_fetched_in_order(spark, tmp_path):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxRecordsPerFile": "400",
+    }
+    store = ResultStore(child_session(spark, settings), str(tmp_path))
+    job = store.submit_sql("SELECT id, repeat(uuid(), int(id % 7)) FROM range(5000) ORDER BY -id")
+    assert len(data_files(tmp_path / "rows")) > 8
+    assert [row.id for row in store.fetch(job.job_key).collect()] == list(range(5000))[::-1]
+
+
+def test_repeated_column_names_survive(spark, tmp_path):
+    store, text = ResultStore(spark, str(tmp_path)), "SELECT 1 AS a, 2 AS a, 3 AS A, 4 AS a_0"
+    for job in (store.submit_sql(text), store.submit_script([Statement("only", text)])):
+        fetched = store.fetch(job.job_key)
+        assert fetched.columns == ["a", "a", "A", "a_0"] and fetched.collect() == [(1, 2, 3, 4)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "INSERT INTO IDENTIFIER(:t) SELECT 1, id FROM range(:n)",
+        "INSERT OVERWRITE {table} PARTITION (dt) BY NAME SELECT id dt, 1 n FROM range(${{n}})",
+        "WITH days AS (FROM range(:n)) INSERT OVERWRITE IDENTIFIER(:t) SELECT 1, id FROM days",
+        "FROM range(:n) INSERT INTO {table} SELECT 1, 1 INSERT INTO {table} SELECT 1, id",
+        "CREATE TABLE {table}2 USING parquet PARTITIONED BY (id) AS SELECT 1 n, id FROM range(:n)",
+    ],
+)
+def test_a_submitted_write_of_too_many_partitions_is_refused(spark, tmp_path, text):
+    table = f"{scratch_database(spark, 'test')}.days"
+    run_sql(spark, f"CREATE TABLE {table} USING parquet PARTITIONED BY (dt) AS SELECT 7 n, 7L dt")
+    store = ResultStore(spark, str(tmp_path))
+    job = store.submit_sql(text.format(table=table), {"t": table, "n": 20_001})
+    assert job.job_status == "ERROR" and job.result_data.startswith("TooManyPartitions: 20001")
+    assert_rows(spark.table(table), [(7, 7)])
+    assert not spark.catalog.tableExists(f"{table}2")
+
+
+@pytest.mark.parametrize("text", ["EXECUTE IMMEDIATE 'SELECT 1'", "BEGIN SELECT 1; END"])
+def test_statements_that_would_hide_a_write_are_refused(spark, text):
+    with pytest.raises(ValueError, match="not accepted"):
+        run_sql(spark, text)
+
+
+def test_a_program_that_prints_without_end_fails(spark):
+    assert run_program(spark, "while True: print('x' * 10_000)").error.startswith("BufferError")
 
 
 def test_a_lenient_session_gives_null_where_a_strict_one_fails(spark):
@@ -182,4 +240,6 @@ def test_an_overwrite_keeps_other_partitions_of_spark_and_hive_tables(spark, sto
     insert(session.sql("SELECT 2 AS n, 'b' AS dt"), table, overwrite=True)
     assert session.table(table).count() == 3
     run_sql(session, f"INSERT OVERWRITE {table} PARTITION (dt) SELECT 3, '${{day}}'", {"day": "c"})
+    with pytest.raises(TooManyPartitions):
+        run_sql(session, f"INSERT OVERWRITE {table} SELECT 4, string(id) FROM range(20001)")
     assert_rows(run_sql(session, f"SELECT * FROM {table}"), [(1, "a"), (2, "b"), (3, "c")])
