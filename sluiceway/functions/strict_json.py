@@ -7,6 +7,9 @@ be appended that the text itself cannot imitate.
 
 A *value* in this module is such a marked text, or null for JSON null and for malformed input.
 Give it a column of its own before taking it apart, so that it is parsed only once.
+
+Spark's parser has limits, as RFC 8259 allows. A text counts as malformed if it nests 1,000 levels
+deep or more, or holds a number of over 1,000 digits or a member name of 50,000 characters or more.
 """
 
 from __future__ import annotations

@@ -3,14 +3,15 @@
 Spark's ``xpath`` functions fail the job on a malformed document, and ``from_xml`` checks neither
 the root's name nor what follows it. So documents are parsed here by the standard library, once
 each, in Arrow batches. External entities are never fetched; a document that uses one is unreadable.
+Namespaces are not processed: a name is what stands in the text, and ``xmlns`` is a plain attribute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from typing import Any
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,8 +34,8 @@ def read_document(text: Column, extract: Callable[[Element], Any], schema: str)
 
     def read_one(document: str | None) -> Any:
         try:
-            root = ElementTree.fromstring(document or "")
-        except ElementTree.ParseError:
+            root = _parse(document or "")
+        except expat.ExpatError:
             return None
         return extract(root)
 
@@ -55,3 +56,16 @@ def element_text(element: Element | None) -> str | None:
 def writable_text(text: Column) -> Column:
     """The text without what XML cannot carry, trimmed; null if nothing is left."""
     return empty_to_null(F.btrim(F.regexp_replace(text, UNWRITABLE, ""), F.lit(XML_SPACE)))
+
+
+def _parse(document: str) -> Element:
+    def refuse_entity(*_: object) -> None:
+        raise expat.ExpatError("the document uses an entity that it does not define")
+
+    builder, parser = TreeBuilder(), expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = refuse_entity
+    parser.Parse(document, True)
+    return builder.close()

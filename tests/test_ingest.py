@@ -170,6 +170,17 @@ def test_settings_files_become_properties(spark, documents):
     assert_rows(ingest.settings_file_ingest(spark, data_dir), expected)
 
 
+def test_namespaces_and_undeclared_prefixes_are_plain_names(spark, tables):
+    queue = "<property><name>run.queue</name><value>q</value></property>"
+    openings = ['<configuration xmlns="urn:x">', '<configuration xsi:a="b"><xi:include/>']
+    files = [f"{opening}{queue}</configuration>" for opening in openings]
+    rows = [{"config_id": n, "xml_text": text} for n, text in enumerate(files)]
+    data_dir = tables(config_documents=rows)
+    properties = [(n, 1, "ok", "run.queue", "q", False, []) for n in (0, 1)]
+    assert_rows(ingest.settings_file_ingest(spark, data_dir), properties)
+    assert_rows(fields.settings_file_facts(spark, data_dir), [(n, True, 1, 0, "q") for n in (0, 1)])
+
+
 def test_a_file_that_needs_an_external_entity_is_quarantined_unchanged(spark, tables, tmp_path):
     (tmp_path / "other.xml").write_text("<property/>")
     entity = f'<!ENTITY e SYSTEM "{(tmp_path / "other.xml").as_uri()}">'

@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pytest
 
+from sluiceway.functions import strict_json
 from sluiceway.jobs import fields, ingest, streams
 from sluiceway.sources.tables import read_table
 from tests.comparing import assert_rows
@@ -111,3 +112,13 @@ def test_field_types_follow_the_literals(spark, data_dir, texts):
         for key, value in parsed.items()
     ]
     assert_rows(ingest.topic_fields(spark, data_dir), expected)
+
+
+def test_texts_beyond_the_limits_of_the_parser_count_as_malformed(spark):
+    def texts(depth, digits, name):
+        return ["[" * depth + "]" * depth, f"[{'1' * digits}]", f'{{"{"n" * name}": 1}}']
+
+    within, beyond = texts(999, 1000, 49_999), texts(1000, 1001, 50_000)
+    frame = spark.createDataFrame([(text,) for text in within + beyond], "text string")
+    parsed = frame.select("text", strict_json.parse(frame.text).isNotNull())
+    assert_rows(parsed, [(text, text in within) for text in within + beyond])
