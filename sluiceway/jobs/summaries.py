@@ -10,14 +10,11 @@ from sluiceway.functions.text import empty_to_null, error_headline
 from sluiceway.functions.times import day_of
 from sluiceway.jobs.gateway import has_ended
 from sluiceway.operators.aggregates import exact_percentiles, profile_columns
-from sluiceway.operators.sketches import estimate_distinct
+from sluiceway.operators.sketches import estimate_distinct, estimate_quantiles
 from sluiceway.session import cut_lineage
 from sluiceway.sources import catalog
 from sluiceway.sources.tables import read_table
 
-# An estimated quantile is off by at most the group's size divided by this, in positions.
-QUANTILE_ACCURACY = 10_000
-
 
 def daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and active engines for every date of the log's span, so that silent days show."""
@@ -256,12 +253,9 @@ def engine_reach_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_size_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail sizes of the reads and writes of each engine."""
-    shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    quantiles = F.percentile_approx("n_bytes", list(shares.values()), QUANTILE_ACCURACY)
+    quantiles = estimate_quantiles("n_bytes", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
     sized = read_table(spark, data_dir, "table_accesses").where(F.col("n_bytes").isNotNull())
-    return sized.groupBy("engine_id", "access_kind").agg(
-        F.count("*").alias("n"), *[quantiles[i].alias(name) for i, name in enumerate(shares)]
-    )
+    return sized.groupBy("engine_id", "access_kind").agg(F.count("*").alias("n"), *quantiles)
 
 
 def error_digest(

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # 2^14 registers give a relative standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+# With this many values per level, a quantile's rank has a standard error of about 0.015%.
+QUANTILE_SKETCH_SIZE = 8192
+
 # A whole-table sketch is first merged in this many groups, so no task receives every task's own.
 SKETCH_MERGE_GROUPS = 1024
 
@@ -40,6 +43,18 @@ def estimate_distinct(
     )
 
 
+def estimate_quantiles(column: str, shares: Mapping[str, float]) -> list[Column]:
+    """Aggregates that estimate quantiles of a bigint column, each by a value that occurs in it.
+
+    ``percentile_approx`` would round the values to doubles.
+    """
+    sketch = F.kll_sketch_agg_bigint(column, QUANTILE_SKETCH_SIZE)
+    return [
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
+        for name, share in shares.items()
+    ]
+
+
 def frequent_items(frame: DataFrame, column: str, share: float) -> DataFrame:
     """The non-null values that make up about ``share`` of all or more, from a fixed-size sketch.
 

@@ -11,7 +11,7 @@ from statistics import fmean
 import pytest
 
 from sluiceway.jobs import cleaning, predictions, summaries
-from sluiceway.operators.sketches import estimate_distinct, frequent_items
+from sluiceway.operators.sketches import estimate_distinct, estimate_quantiles, frequent_items
 from tests.comparing import assert_rows, rows_of, table_rows
 
 MARCH = datetime(2024, 3, 1)
@@ -55,6 +55,17 @@ def test_quantiles_are_close(setting):
     assert not sizes
 
 
+def test_quantiles_keep_all_64_bits(spark, tables):
+    alone = {"engine_id": 1, "access_kind": "read", "n_bytes": 2**53 + 1}
+    estimates = summaries.access_size_estimates(spark, tables(table_accesses=[alone]))
+    assert_rows(estimates, [(1, "read", 1, *[9007199254740993] * 3)])
+
+    odd = spark.range(2**60 + 1, 2**60 + 2_000_000, 2)
+    shares = {"median": 0.5, "tail": 0.99}
+    for share, value in zip(shares.values(), odd.agg(*estimate_quantiles("id", shares)).first()):
+        assert value % 2 and abs((value - 2**60) / 2_000_000 - share) < 0.001
+
+
 def test_sample_has_the_right_shares_in_any_row_order(spark, medium_dir, tables):
     records = table_rows(medium_dir, "job_records")
     distinct = {(row["record_id"], row["job_status"], row["take_time"]) for row in records}
