@@ -83,4 +83,4 @@ def file_writers(spark: SparkSession, path: str) -> Callable[[], EntryWriter]:
 def read_received(spark: SparkSession, path: str) -> DataFrame:
     """The entries that ``file_writers`` were sent, each once however often a task was retried."""
     schema = ", ".join(f"{name} string" for name in ENTRY_COLUMNS)
-    return spark.read.schema(schema).json(path, mode="DROPMALFORMED").distinct()
+    return spark.read.schema(schema).json(path, mode="FAILFAST").distinct()

@@ -24,11 +24,15 @@ class Synced(NamedTuple):
 
 @dataclass(frozen=True)
 class ExternalStore:
-    """One topic, collection or index: a Spark data source and its options."""
+    """One topic, collection or index: a Spark data source and its options.
+
+    In a ``keyed`` store a pushed row replaces the one with the same key.
+    """
 
     source: str
     options: Mapping[str, str] = field(repr=False)
     takes_schema: bool = True
+    keyed: bool = False
 
     def pull(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """What the store holds, as ``schema``."""
@@ -43,9 +47,11 @@ class ExternalStore:
         """Copy to the store the rows that only a catalog table has, and the other way too.
 
         The store is read once. Running this again, also after a stop, copies no row twice.
-        Rows are compared whole and never removed, so this is for data that only grows; use
-        ``push`` or ``pull`` for rows that change.
+        Rows are compared whole and never removed, so this is for data that only grows. A keyed
+        store is refused, because nothing tells which of two rows with one key is the newer.
         """
+        if self.keyed:
+            raise ValueError(f"rows of a {self.source} store can change; push or pull them instead")
         ours = spark.table(table).distinct()
         theirs = cut_lineage(self.pull(spark, ours.schema).distinct())
         # Both differences are fixed first, since they shrink while they are being written.
@@ -67,10 +73,10 @@ def kafka_topic(servers: Sequence[str], topic: str) -> ExternalStore:
 def mongodb_collection(uri: str, database: str, collection: str) -> ExternalStore:
     """A pushed row replaces the document with the same ``_id``."""
     options = {"connection.uri": uri, "database": database, "collection": collection}
-    return ExternalStore("mongodb", options)
+    return ExternalStore("mongodb", options, keyed=True)
 
 
 def elasticsearch_index(nodes: Sequence[str], index: str, id_column: str) -> ExternalStore:
     """A pushed row replaces the document whose id is its ``id_column``."""
     options = {"es.nodes": ",".join(nodes), "es.resource": index, "es.mapping.id": id_column}
-    return ExternalStore("org.elasticsearch.spark.sql", options)
+    return ExternalStore("org.elasticsearch.spark.sql", options, keyed=True)

@@ -137,6 +137,19 @@ def test_a_sync_copies_only_what_either_side_lacks(spark, tmp_path):
         assert_rows(side, [(n,) for n in range(9)])
 
 
+def test_a_store_whose_rows_can_change_is_not_synced(spark):
+    for store in (stores.mongodb_collection("", "d", "c"), stores.elasticsearch_index([], "", "")):
+        with pytest.raises(ValueError, match="can change"):
+            store.sync(spark, "any_table")
+
+
+def test_a_damaged_entry_is_not_skipped(spark, tmp_path):
+    # A line that is cut off on purpose.
+    (tmp_path / "sent.json").write_text('{"store_key": "a", "field_na')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        key_values.read_received(spark, str(tmp_path)).collect()
+
+
 # The addresses and the password are made up.
 @pytest.mark.parametrize(
     "store",
