@@ -10,23 +10,25 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import lower_hex, split_lines
-from sluiceway.functions.times import day_of, micros_between
+from sluiceway.functions.times import day_of, micros_between, to_micros
 from sluiceway.jobs.exports import REQUEST_MESSAGE_FIELDS, encode_requests
 from sluiceway.jobs.gateway import LOAD_CUTOFF, PROGRESS_TOPIC, has_ended, two_loads, volume
 from sluiceway.jobs.words import TOKEN_POSITIONS_SQL
 from sluiceway.operators.joins import balanced_join
 from sluiceway.operators.skew import HotKeys
+from sluiceway.operators.user_code import Columns, State
 from sluiceway.operators.words import count_words
 from sluiceway.sources import topics
-from sluiceway.sources.tables import read_table, stream_table
+from sluiceway.sources.tables import STREAM_BATCH_BYTES, read_table, stream_table
 from sluiceway.sources.triage import Triage
 from sluiceway.streaming.event_time import closed_windows, join_within, open_windows
 from sluiceway.streaming.runner import Replay, StreamJob
-from sluiceway.streaming.sinks import Append, Publish, Upsert
+from sluiceway.streaming.sinks import Append, Decide, Publish, Upsert
 from sluiceway.streaming.state import FoldRule, PythonRule, drop_redelivered, track_state
 
 HOUR = timedelta(hours=1)
@@ -59,11 +61,13 @@ def progress_message_intake(
     name: str = "progress_intake",
     cutoff: date = LOAD_CUTOFF,
     output: str | None = None,
+    batch_bytes: int = STREAM_BATCH_BYTES,
 ) -> DataFrame:
     """Decode the progress topic into a folder, with a quarantine, exactly once."""
     log = read_table(spark, data_dir, "topic_records").where(F.col("topic") == PROGRESS_TOPIC)
     job = Replay(spark, name, output)
-    triage = sort_progress_messages(job.stream(two_loads(log, cutoff), MESSAGE_COLUMNS))
+    messages = job.stream(two_loads(log, cutoff), MESSAGE_COLUMNS, batch_bytes)
+    triage = sort_progress_messages(messages)
     return job.run(triage).select(*triage.accepted)
 
 
@@ -300,6 +304,70 @@ FROM job_records WHERE job_key <> '' GROUP BY 1
 """
 
 
+def throttle(requests: DataFrame, most_credit: timedelta, price: timedelta) -> Decide:
+    """Each token earns credit as time passes, up to ``most_credit``, which it also starts with.
+
+    A request that finds ``price`` is admitted and uses it up. Any other uses nothing.
+    """
+    full, cost = to_micros(most_credit), to_micros(price)
+
+    def admit(rows: pa.RecordBatch, state: State | None) -> tuple[Columns, State]:
+        times = rows["received_at"].cast(pa.int64()).to_numpy().tolist()
+        credit, last = (state["credit"], state["last"]) if state else (full, times[0])
+        admitted, left = [], []
+        for time in times:
+            # A request from before the last one, in a later batch, earns nothing.
+            credit, last = min(credit + max(time - last, 0), full), max(time, last)
+            admitted.append(credit >= cost)
+            credit -= cost * admitted[-1]
+            left.append(credit)
+        asked = {name: rows[name] for name in ("request_id", "auth_token")}
+        decided = {"admitted": admitted, "credit_micros": left}
+        return asked | decided, {"credit": credit, "last": last}
+
+    return Decide(
+        requests.where(F.col("auth_token") != ""),
+        keys=["auth_token"],
+        order=["received_at", "request_id"],
+        decide=admit,
+        state_schema="credit bigint, last bigint",
+        output_schema="request_id long, auth_token string, admitted boolean, credit_micros long",
+    )
+
+
+def throttled_requests(
+    spark: SparkSession,
+    data_dir: str,
+    credit_hours: int = 24,
+    price_hours: int = 4,
+    cutoff: date = LOAD_CUTOFF,
+    output: str | None = None,
+) -> DataFrame:
+    """Decide which of each client's requests a rate limit admits, as the requests arrive."""
+    asked = two_loads(read_table(spark, data_dir, "instructions"), cutoff, "received_at")
+    job = Replay(spark, "request_throttle", output)
+    requests = job.stream(asked, ["request_id", "auth_token", "received_at"])
+    return job.run(throttle(requests, credit_hours * HOUR, price_hours * HOUR))
+
+
+THROTTLED_REQUESTS_SQL = """
+WITH RECURSIVE turns AS MATERIALIZED (
+    SELECT request_id, auth_token, row_number() OVER w AS turn,
+           epoch_us(received_at) - epoch_us(lag(received_at) OVER w) AS pause
+    FROM instructions WHERE auth_token <> ''
+    WINDOW w AS (PARTITION BY auth_token ORDER BY received_at, request_id)),
+walk AS (
+    SELECT request_id, auth_token, turn, 86400000000 AS found FROM turns WHERE turn = 1
+    UNION ALL
+    SELECT t.request_id, t.auth_token, t.turn,
+           least(86400000000, if(found >= 14400000000, found - 14400000000, found) + pause)
+    FROM walk JOIN turns t ON t.auth_token = walk.auth_token AND t.turn = walk.turn + 1)
+SELECT request_id, auth_token, found >= 14400000000 AS admitted,
+       if(admitted, found - 14400000000, found) AS credit_micros
+FROM walk
+"""
+
+
 def keep_latest(messages: DataFrame) -> Upsert:
     """A deleted key stays in the table with its null value, which keeps older messages out."""
     keyed = messages.where(F.col("msg_key").isNotNull())

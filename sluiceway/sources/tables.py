@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream works off a backlog in batches of this size, so that a failure repeats only one of them.
+STREAM_BATCH_BYTES = 256 << 30
+
 SCHEMAS = {
     "text_files": "file_id bigint, file_path string, file_text string",
     "instructions": """
@@ -15,6 +18,8 @@ SCHEMAS = {
         start_time timestamp_ntz, take_time bigint, job_status string, success boolean,
         result_type string, result_data string, result_path string, result_schema string""",
     "job_settings": "setting_id bigint, job_key string, setting_key string, setting_value string",
+    "setting_templates": """
+        setting_id bigint, job_key string, setting_key string, setting_value string""",
     "engines": "engine_id bigint, engine_info string, engine_tag string, parallelism int",
     "topic_records": """
         topic string, partition_no int, msg_offset bigint, logged_at timestamp_ntz,
@@ -49,7 +54,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES
+) -> DataFrame:
     """The table as a stream that also picks up files added to it later."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses a path that names one file, but takes a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -99,12 +99,23 @@ class Replay(StreamJob):
         super().__init__(spark, name, folder)
         self._inputs: list[list[DataFrame]] = []
 
-    def stream(self, deliveries: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
-        """Add an input, and return the stream on which ``columns`` of its deliveries arrive."""
+    def stream(
+        self,
+        deliveries: Sequence[DataFrame],
+        columns: Sequence[str],
+        batch_bytes: int | None = None,
+    ) -> DataFrame:
+        """Add an input, and return the stream on which ``columns`` of its deliveries arrive.
+
+        A delivery is one batch. Give ``batch_bytes`` to cut it up where the order of its rows does
+        not matter, that is, without watermarks and ordered rules.
+        """
         inbox = self._inbox(len(self._inputs))
         inbox.make_folder()
         self._inputs.append([delivery.select(*columns) for delivery in deliveries])
         reader = self.session.readStream.schema(self._inputs[-1][0].schema)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(str(inbox), recursiveFileLookup=True)
 
     def run(self, sink: Sink) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from sluiceway.operators.user_code import Columns, State, resume_groups
+from sluiceway.session import unique_name
+from sluiceway.sources.paths import SharedPath
 from sluiceway.sources.upserts import KeyedTable
 
 BATCH = "batch_no"
@@ -81,3 +85,50 @@ class Publish:
     def _table(self, path: str) -> KeyedTable:
         schema = T.StructType([*self.updates.schema, T.StructField(BATCH, T.LongType())])
         return KeyedTable(path, schema, self.keys, [BATCH])
+
+
+@dataclass(frozen=True)
+class Decide:
+    """Appends what a caller's code decides about each key's new rows, taken in ``order``.
+
+    ``decide(rows, state)`` returns columns of ``output_schema`` and the key's next state, a mapping
+    of ``state_schema``; the first state is None. Spark's own stateful operators hand over a key's
+    rows unsorted, so the code would have to hold them all. Here Spark sorts them and the code gets
+    a bounded batch at a time. A key still goes through one task, as its rows depend on each other.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    decide: Callable[[pa.RecordBatch, State | None], tuple[Columns, State]]
+    state_schema: str
+    output_schema: str
+
+    def writer(self, path: str) -> DataStreamWriter:
+        state = F.lit(None).cast(T.DataType.fromDDL(self.state_schema)).alias("state")
+        schema = self.rows.select(*self.keys, state, F.lit(0).cast("long").alias(BATCH)).schema
+        states = KeyedTable(f"{path}/states", schema, self.keys, [BATCH])
+
+        def apply(batch: DataFrame, number: int) -> None:
+            # A batch's output and states appear together in one rename, and are not made again.
+            spark = batch.sparkSession
+            done = SharedPath(spark, f"{path}/batches/{number}")
+            results = resume_groups(
+                batch, states.read(spark), self.keys, self.order, self.decide, self.output_schema
+            )
+            if not done.exists():
+                draft = SharedPath(spark, f"{path}/batches/{unique_name('_draft')}")
+                results.write.parquet(str(draft))
+                draft.move_to(done)
+            stored = spark.read.schema(results.schema).parquet(str(done))
+            changed = stored.where(F.col("key").isNotNull())
+            states.merge(changed.select("key.*", "state", F.lit(number).alias(BATCH)))
+
+        return self.rows.writeStream.foreachBatch(apply)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        folder = SharedPath(spark, f"{path}/batches")
+        folder.make_folder()
+        schema = T.StructType().add("output", T.DataType.fromDDL(self.output_schema))
+        stored = spark.read.schema(schema).parquet(str(folder), recursiveFileLookup=True)
+        return stored.where(F.col("output").isNotNull()).select("output.*")

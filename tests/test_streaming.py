@@ -95,6 +95,32 @@ def test_state_survives_a_restart_and_a_replayed_batch(job, monkeypatch, in_pyth
     assert_rows(job.read(totals), [("a", 13), ("b", 5)])
 
 
+@pytest.mark.parametrize("merged", [False, True])
+def test_decisions_are_neither_lost_nor_repeated_after_a_stop(job, monkeypatch, merged):
+    schema = "request_id long, auth_token string, received_at timestamp_ntz"
+    requests = Inbox(job, "requests", schema)
+    sink = streams.throttle(requests.stream, most_credit=2 * HOUR, price=HOUR)
+    # The tokens are made up.
+    requests.deliver([(3, "a", START), (2, "a", START), (1, "a", START), (4, "b", START)])
+    job.drain(sink)
+
+    merge = KeyedTable.merge
+
+    def stop_before_the_commit(table, load):
+        if merged:
+            merge(table, load)
+        raise InterruptedError
+
+    requests.deliver([(5, "a", START + HOUR), (6, "b", START), (7, "", START)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "merge", stop_before_the_commit)
+        job.drain(sink)
+    requests.deliver([(8, "b", START), (9, "a", START + DAY)])
+    hours_left = job.run(sink).select("request_id", "admitted", F.col("credit_micros") / 3.6e9)
+    admitted = {1: 1.0, 2: 0.0, 4: 1.0, 5: 0.0, 6: 0.0, 9: 1.0}
+    assert_rows(hours_left, [(n, n in admitted, admitted.get(n, 0.0)) for n in [*admitted, 3, 8]])
+
+
 def test_a_started_job_is_listed_under_its_name(job):
     events = Inbox(job, "events", "n long")
     query = job.start(Append(events.stream), every="100 milliseconds")
