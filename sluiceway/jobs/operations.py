@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import parse_int
 from sluiceway.functions.units import parse_bytes, parse_list, parse_micros
 from sluiceway.jobs.gateway import DEFAULT_WORKERS, PROGRESS_TOPIC, VARIABLES_SQL, with_variables
+from sluiceway.operators.aggregates import latest_per_key
 from sluiceway.operators.sizing import spread
+from sluiceway.operators.templates import resolve_references
+from sluiceway.plans.statements import parse_variables
 from sluiceway.sources.tables import read_table
 from sluiceway.sources.topics import decode_checked
 
 PLACEHOLDER = r"\$\{(\w+)\}"
+SITE_VARIABLES = '[{"name": "env:ZONE", "value": "north"}]'
 PROGRESS_REPORT_SCHEMA = """
     streamJobName string NOT NULL, eventMillis bigint NOT NULL, engineInfo string, batchId bigint,
     inputRows bigint"""
@@ -59,6 +63,20 @@ FROM typed GROUP BY job_key
 """
 
 
+def resolved_settings(
+    spark: SparkSession, data_dir: str, variables_json: str = SITE_VARIABLES
+) -> DataFrame:
+    """Resolve the ``${key}`` references among each job's settings, and report the circular ones.
+
+    The last value set for a key counts. ``variables_json`` gives the values of names with a prefix.
+    """
+    assignments = read_table(spark, data_dir, "setting_templates")
+    latest = latest_per_key(assignments, ["job_key", "setting_key"], ["setting_id"])
+    settings = latest.drop("setting_id").toDF("scope", "key", "value")
+    resolved = resolve_references(settings, parse_variables(variables_json))
+    return resolved.toDF("job_key", "setting_key", "verdict", "resolved_value")
+
+
 def unbound_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``${name}`` placeholders in submitted texts for which the request sent no text value."""
     used = F.regexp_extract_all("instruction", F.lit(PLACEHOLDER), 1)
