@@ -6,5 +6,5 @@ package.
 
 Unless an operator says otherwise, a null text counts as empty, a repeated row gets the same result
 each time, an empty table gives an empty result, and a result column replaces an input column of
-the same name while all others pass through.
+the same name while all others pass through. Bytes that are not valid UTF-8 are read as U+FFFD.
 """

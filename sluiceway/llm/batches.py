@@ -39,7 +39,15 @@ def text_function(
         results = [kernel(part["text"].fill_null("")) for part in parts]
         return pa.chunked_array(results, result).combine_chunks()
 
-    return on_texts
+    return lambda text: on_texts(F.make_valid_utf8(text))
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` as a bigint and ``text`` as valid UTF-8."""
+    # A needless cast would keep Spark from seeing that two shuffles of these rows are the same.
+    doc_id, is_long = F.col("doc_id"), docs.select("doc_id").dtypes[0][1] == "bigint"
+    text = F.make_valid_utf8("text").alias("text")
+    return docs.select(doc_id if is_long else doc_id.cast("long"), text)
 
 
 def spark_schema(schema: pa.Schema) -> T.StructType:

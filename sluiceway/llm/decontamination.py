@@ -69,8 +69,8 @@ def find_leaks(
     the document, length), and the best-covered comes last. Null and empty texts, and items with
     fewer than ``min_match`` words, match nothing. A repeated item is reported once.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
-    items = items.distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.where(F.length("text") > 0).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     if size > broadcast_bytes:
         return _join_on_seeds(docs, items, tiling, column)
@@ -188,7 +188,7 @@ def _join_on_seeds(docs: DataFrame, items: DataFrame, tiling: Tiling, column: st
     # Stored numbers tell rows apart even where ids are null or repeated.
     number = F.monotonically_increasing_id()
     rows = cut_lineage(docs.select(F.struct("*").alias("row"), number.alias("doc")))
-    texts = rows.select("doc", "row.text")
+    texts = rows.select("doc", F.make_valid_utf8("row.text").alias("text"))
     items = cut_lineage(items.withColumn("item", number))
 
     def seeds_of(frame: DataFrame, owner: str) -> DataFrame:

@@ -40,7 +40,7 @@ def add_fingerprints(docs: DataFrame, size: int = SIGNATURE_HASHES, **texts: str
         rows = [[once(text.as_py() or "") for text in row] for row in zip(*columns)]
         return pa.array(rows, pa.list_(pa.string()))
 
-    found = fingerprint(*texts.values())
+    found = fingerprint(*map(F.make_valid_utf8, texts.values()))
     return docs.withColumns({name: found[index] for index, name in enumerate(texts)})
 
 

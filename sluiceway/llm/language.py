@@ -123,7 +123,7 @@ def train_language_model(
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     cells = (
-        labelled.select("lang", "text")
+        labelled.select("lang", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(count, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm import chosen_paths
-from sluiceway.llm.batches import text_function
+from sluiceway.llm.batches import ids_and_texts, text_function
 from sluiceway.llm.cluster import with_shuffle_cleanup
 from sluiceway.llm.exact_links import Similarity, count_links
 from sluiceway.llm.words import Words
@@ -63,7 +63,7 @@ def drop_near_duplicates(
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(F.ifnull("text", F.lit(""))))
+    return F.unhex(F.md5(F.ifnull(F.make_valid_utf8("text"), F.lit(""))))
 
 
 def _row_key(digest: Column) -> Column:
@@ -77,7 +77,7 @@ def _classify(
     docs: DataFrame, similarity: Similarity, recall: float, small_bucket: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's ``doc_id`` and ``digest``; and each digest's ``n_links`` and class ``keeper``."""
-    docs = with_shuffle_cleanup(docs.select(F.col("doc_id").cast("long"), "text"))
+    docs = with_shuffle_cleanup(ids_and_texts(docs))
     sketch = text_function(
         lambda texts: chosen_paths.sketch(*Words(texts).shingles(similarity.words)), pa.binary()
     )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.llm.batches import offsets_of, pack, portions, ranges
+from sluiceway.llm.batches import ids_and_texts, offsets_of, pack, portions, ranges
 from sluiceway.llm.bin_completion import SEARCH_STEPS, Plan, plan_bins
 from sluiceway.llm.cluster import shuffle_partitions
 from sluiceway.llm.tokens import TOKENIZING_BYTES, share_encoder
@@ -60,7 +60,7 @@ def cut_pieces(
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return ids_and_texts(docs).mapInArrow(cut, PIECES)
 
 
 def pack_pieces(

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.batches import portions, run_heads, text_function
+from sluiceway.llm.batches import ids_and_texts, portions, run_heads, text_function
 from sluiceway.llm.cluster import share
 from sluiceway.llm.words import GOLDEN, PUNCTUATION_APART, Words, mix
 from sluiceway.session import cut_and_measure
@@ -86,7 +86,7 @@ def fit_log_ratios(
     """
     drawn = target_ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = F.broadcast(drawn.limit(max_target_docs).withColumn("target", F.lit(True)))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    marked = ids_and_texts(docs).join(chosen, "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * buckets, np.int64)

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.llm.batches import pack, portions, run_heads
+from sluiceway.llm.batches import ids_and_texts, pack, portions, run_heads
 from sluiceway.llm.words import GOLDEN, Grams, Words
 
 WINDOW_WORDS = 50
@@ -64,10 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     from each other, and a row without an id neither loses words nor causes a loss.
     """
     period = max(period for period in COVERS if period <= max(2 * window // 3, 1))
-    doc_id = F.col("doc_id")
-    # A needless cast would make the three uses of the shuffle look different to Spark.
-    is_long = docs.select("doc_id").dtypes[0][1] == "bigint"
-    texts = docs.select(doc_id if is_long else doc_id.cast("long"), "text")
+    doc_id, texts = F.col("doc_id"), ids_and_texts(docs)
     variant = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text")) - 1
     ordered = texts.where(doc_id.isNotNull()).repartition("doc_id").withColumn("variant", variant)
 

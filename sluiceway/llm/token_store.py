@@ -20,7 +20,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluiceway.llm.batches import offsets_of, pack, portions
+from sluiceway.llm.batches import ids_and_texts, offsets_of, pack, portions
 from sluiceway.llm.cluster import shuffle_partitions
 from sluiceway.llm.direct_codes import Shard, write_shard
 from sluiceway.llm.tokens import TOKENIZING_BYTES, share_encoder
@@ -53,7 +53,7 @@ def write_token_store(
     root.make_folder()
     encoder = share_encoder(spark, tokenizer, end_id)
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        ids_and_texts(docs)
         .repartitionByRange(shuffle_partitions(spark), "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
