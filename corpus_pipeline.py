@@ -3,10 +3,14 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder with
 the other corpus tables. All but the last return the columns that they were given, whatever their
 names. An empty input gives an empty result.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from sluiceway.llm.queries import (
 )
 from sluiceway.llm.tokens import tokenizer_file
 from sluiceway.operators.sizing import spread
-from sluiceway.session import cut_lineage
+from sluiceway.session import build_session, cut_lineage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,3 +89,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    packed = run(build_session("corpus_pipeline"), arguments.data_dir)
+    packing.assemble_sequences(packed).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
