@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.sources import catalog
+from sluiceway.sources.paths import SharedPath
 
 NULL = "\\N"
 
@@ -42,9 +43,8 @@ def read_text_table(
     """The rows of a folder, as ``schema``. A line that does not fit it fails the job."""
     fields = T.StructType([field for field in schema if field.name not in partition_by])
     lines = _lines(spark, path, schema, partition_by)
-    row = _Codec(fields).decode_line(F.col("value"))
-    decoded = lines.select(F.inline(F.array(row)), *partition_by)
-    return decoded.select(*schema.names)
+    decoded = lines.withColumn("value", _Codec(fields).decode_line(F.col("value")))
+    return decoded.select("value.*", *partition_by).select(*schema.names)
 
 
 def migrate_text_table(
@@ -67,7 +67,10 @@ def _lines(
     spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]
 ) -> DataFrame:
     layout = [T.StructField("value", T.StringType()), *(schema[name] for name in partition_by)]
-    return spark.read.schema(T.StructType(layout)).text(path)
+    lines = spark.read.schema(T.StructType(layout)).text(path)
+    # Without any partition folder, Spark would look for the partition columns inside the text.
+    has_data = any(name[0] not in "._" for name in SharedPath(spark, path).names())
+    return lines if has_data else lines.limit(0)
 
 
 def _levels(data_type: T.DataType) -> int:
