@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import offsets_of, pack, portions, run_heads, unpack
 from sluiceway.llm.words import Words
-from sluiceway.operators.graphs import least_connected
+from sluiceway.operators.graphs import connected_components, least_connected, store_edges
 from sluiceway.operators.joins import balanced_join
-from sluiceway.session import cut_lineage
+from sluiceway.session import cut_and_measure, cut_lineage
 
 # A block holds about this many texts, or fewer if they have more than this many shingles.
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 500_000
@@ -63,22 +63,60 @@ def count_links(
     The ``links`` of a node ``src`` add up to the copies of all other nodes that it is linked to.
     The edges ``(src, dst)`` connect exactly the nodes that links connect.
     """
+    return _links(_described(members, similarity), similarity, block_texts)
+
+
+def connect(
+    members: DataFrame, similarity: Similarity, block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
+    """Only the edges of ``count_links``, which take far fewer comparisons in a large group.
+
+    Each block is first compared with itself and with the cluster's first block. The largest
+    component that this gives then stands in for the core, as more links within it change nothing.
+    """
+    sets = _described(members, similarity)
+    first_pass = _links(sets, similarity, block_texts, only_first_block=True)
+    found, _ = store_edges(first_pass.drop("links"))
+    unfinished = _layouts(sets, block_texts).where(F.col("outer_blocks") > 1).select("cluster")
+    unfinished, left = cut_and_measure(unfinished, clusters=F.count("*"))
+    if not left["clusters"]:
+        return found
+    crowded = balanced_join(sets.drop("core"), unfinished, ["cluster"], "left_semi")
+    labelled = cut_lineage(crowded.join(connected_components(found), "node", "left"))
+    sizes = labelled.dropna(subset="component").groupBy("cluster", "component").count()
+    largest = sizes.groupBy("cluster").agg(F.max_by("component", "count").alias("largest"))
+    regrouped = balanced_join(labelled, cut_lineage(largest), ["cluster"], "left").withColumn(
+        "core", F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    )
+    second_pass = _links(regrouped.select(sets.columns), similarity, block_texts)
+    return found.union(second_pass.drop("links"))
+
+
+def _described(members: DataFrame, similarity: Similarity) -> DataFrame:
     describe = partial(_differences, similarity=similarity)
     with_pivots = balanced_join(members, _pivots(members, similarity), ["cluster"], "left")
-    sets = cut_lineage(with_pivots.mapInArrow(describe, DIFFERENCES))
+    return cut_lineage(with_pivots.mapInArrow(describe, DIFFERENCES))
 
+
+def _layouts(sets: DataFrame, block_texts: int) -> DataFrame:
     def blocks(chosen: Column) -> Column:
         shingles = F.sum(F.when(chosen, F.octet_length("difference") / 8))
         return F.ceil(F.greatest(F.count_if(chosen) / block_texts, shingles / BLOCK_SHINGLES))
 
     core = F.col("core")
-    layouts = sets.groupBy("cluster").agg(
+    return sets.groupBy("cluster").agg(
         blocks(~core).alias("outer_blocks"),
         blocks(core).alias("core_blocks"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("node"))).alias("core_leader"),
     )
-    placed = balanced_join(sets, cut_lineage(layouts), ["cluster"], "left")
+
+
+def _links(
+    sets: DataFrame, similarity: Similarity, block_texts: int, only_first_block: bool = False
+) -> DataFrame:
+    core = F.col("core")
+    placed = balanced_join(sets, cut_lineage(_layouts(sets, block_texts)), ["cluster"], "left")
     fellows = F.col("core_copies") - F.col("copies")
     in_core = placed.where(core).select("node", "core_leader", fellows)
 
@@ -86,6 +124,9 @@ def count_links(
     outer, inner, draw = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("node")
     block = F.when(core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     others = F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + inner) - 1)
+    if only_first_block:
+        nearest = F.when(core, F.array(F.lit(0))).otherwise(F.array(F.lit(0), block))
+        others = F.when(block == 0, others).otherwise(nearest)
     tiles = (
         placed.where(outer > 0)
         .select(*sets.columns, block.alias("block"), F.explode(others).alias("other"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm import chosen_paths
 from sluiceway.llm.batches import ids_and_texts, text_function
 from sluiceway.llm.cluster import with_shuffle_cleanup
-from sluiceway.llm.exact_links import Similarity, count_links
+from sluiceway.llm.exact_links import Similarity, connect, count_links
 from sluiceway.llm.words import Words
 from sluiceway.operators.graphs import connected_components, store_edges
 from sluiceway.operators.joins import balanced_join
@@ -40,11 +40,20 @@ def similarity_classes(
     similar enough to this one, exact copies included. ``small_bucket`` is the number of texts that
     a task compares by brute force; it changes the balance of the work, not the promised recall.
     """
-    rows, texts = _classify(docs, similarity, recall, small_bucket)
-    rows, texts = (move_to(frame, docs.sparkSession) for frame in (rows, texts))
-    return balanced_join(rows, texts, ["digest"], "left").select(
-        "doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links"
+    rows, texts, members = _candidates(docs, similarity, recall, small_bucket)
+    links, _ = store_edges(count_links(members, similarity, 2 * small_bucket))
+    totals = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
+    classified = cut_lineage(
+        _with_keepers(texts, links)
+        .join(totals, "node", "left")
+        .select(
+            "digest",
+            F.col("keeper.doc_id").alias("class_id"),
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+        )
     )
+    result = balanced_join(rows, classified, ["digest"], "left").drop("digest")
+    return move_to(result, docs.sparkSession)
 
 
 def drop_near_duplicates(
@@ -54,10 +63,11 @@ def drop_near_duplicates(
     small_bucket: int = chosen_paths.SMALL_BUCKET,
 ) -> DataFrame:
     """One row of each class with all its columns: that with the smallest id, nulls last."""
-    _, texts = _classify(docs, similarity, recall, small_bucket)
+    _, texts, members = _candidates(docs, similarity, recall, small_bucket)
+    edges, _ = store_edges(connect(members, similarity, 2 * small_bucket))
     key = unique_name("row")
-    own = move_to(texts, docs.sparkSession).where(F.col("keeper.digest") == F.col("digest"))
-    keepers = own.select(F.col("keeper").alias(key))
+    own = _with_keepers(texts, edges).where(F.col("keeper") == F.col("row"))
+    keepers = move_to(cut_lineage(own.select(F.col("row").alias(key))), docs.sparkSession)
     keyed = docs.withColumn(key, _row_key(_digest())).dropDuplicates([key])
     return keyed.join(keepers, key, "left_semi").drop(key)
 
@@ -73,10 +83,10 @@ def _row_key(digest: Column) -> Column:
     return F.struct(nameless, doc_id.alias("doc_id"), digest.alias("digest"))
 
 
-def _classify(
+def _candidates(
     docs: DataFrame, similarity: Similarity, recall: float, small_bucket: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc_id`` and ``digest``; and each digest's ``n_links`` and class ``keeper``."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three stored tables: the rows' digests, the distinct texts, and the members of clusters."""
     docs = with_shuffle_cleanup(ids_and_texts(docs))
     sketch = text_function(
         lambda texts: chosen_paths.sketch(*Words(texts).shingles(similarity.words)), pa.binary()
@@ -104,19 +114,12 @@ def _classify(
         .dropDuplicates(["row"])
         .drop("row")
     )
-    links, _ = store_edges(count_links(cut_lineage(members), similarity, 2 * small_bucket))
+    return rows.drop("sketch"), texts.drop("sketch"), cut_lineage(members)
 
-    linked = cut_lineage(
-        links.groupBy(F.col("src").alias("node"))
-        .agg(F.sum("links").alias("links"))
-        .join(connected_components(links), "node")
-        .join(texts.select("node", "row"), "node")
-    )
+
+def _with_keepers(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``keeper``, the least ``row`` among the texts that the edges connect each one to."""
+    linked = cut_lineage(connected_components(edges).join(texts.select("node", "row"), "node"))
     keepers = linked.groupBy("component").agg(F.min("row").alias("keeper"))
-    kept = balanced_join(linked.drop("row"), keepers, ["component"], "left")
-    classified = texts.join(kept, "node", "left").select(
-        "digest",
-        F.coalesce("keeper", "row").alias("keeper"),
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-    )
-    return rows.drop("sketch"), cut_lineage(classified)
+    kept = balanced_join(linked, keepers, ["component"], "left").select("node", "keeper")
+    return texts.join(kept, "node", "left").withColumn("keeper", F.coalesce("keeper", "row"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.llm import chosen_paths
-from sluiceway.llm.exact_links import Similarity, count_links
+from sluiceway.llm.exact_links import Similarity, connect, count_links
 from sluiceway.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from sluiceway.llm.queries import near_duplicate_classes
 from sluiceway.llm.words import mix
@@ -57,7 +57,7 @@ def test_classes_and_links_match_brute_force_when_buckets_and_blocks_are_tiny(st
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, tangled):
-    kept = rows_of(drop_near_duplicates(documents(spark, tangled)))
+    kept = rows_of(drop_near_duplicates(documents(spark, tangled), small_bucket=8))
     classes = brute_force(tangled)
     heads = {row for row, (doc_id, class_id, _) in zip(tangled, classes) if doc_id == class_id}
     assert_rows(kept, [(*row, *CLASHING_COLUMNS) for row in heads])
@@ -93,6 +93,17 @@ def test_a_tight_group_is_counted_without_comparing_its_members(spark):
     assert_rows(links.groupBy("dst", "links").agg(F.count("*")), [(0, 2 * 199, 200)])
 
 
+def test_connecting_a_loose_group_takes_linear_work(spark):
+    draw = random.Random(3)
+    original = prose(draw, 100)
+    # The camps lie too far from what they have in common to form a core, but are linked.
+    camps = [original + prose(draw, 10) for _ in range(3)]
+    rows = [(0, n, 1, " ".join(camps[n % 3] + prose(draw, 2))) for n in range(600)]
+    members = spark.createDataFrame(rows, "cluster long, node long, copies long, text string")
+    edges = rows_of(connect(cut_lineage(members), Similarity(), block_texts=20))
+    assert 600 < len(edges) < 4 * 600 and not least_connected(600, *np.array(edges).T).any()
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         chosen_paths.runs_for(recall=1.0, threshold=0.8, depth=4)
