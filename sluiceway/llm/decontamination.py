@@ -33,6 +33,9 @@ from sluiceway.session import cut_lineage, unique_name
 BROADCAST_BYTES = 16 << 20
 FILTER_BITS = 22
 
+# A seed in more items than this is a stock phrase, which the join leaves out where it can.
+STOCK_PHRASE_ITEMS = 16
+
 # Punctuation and spaces beyond ASCII: of Latin-1, the general block and the CJK block.
 WIDE_PUNCTUATION = r"[\xA0-\xA9\xAB-\xB1\xB7\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
@@ -190,20 +193,7 @@ def _join_on_seeds(docs: DataFrame, items: DataFrame, tiling: Tiling, column: st
     rows = cut_lineage(docs.select(F.struct("*").alias("row"), number.alias("doc")))
     texts = rows.select("doc", F.make_valid_utf8("row.text").alias("text"))
     items = cut_lineage(items.withColumn("item", number))
-
-    def seeds_of(frame: DataFrame, owner: str) -> DataFrame:
-        emit = partial(_seeds, owner=owner, min_match=tiling.min_match)
-        schema = f"{owner} long, seed long, hits long, size long"
-        return frame.select(owner, "text").mapInArrow(emit, schema)
-
-    doc_seeds = cut_lineage(seeds_of(texts, "doc").select("doc", "seed"))
-    candidates = cut_lineage(
-        balanced_join(doc_seeds, cut_lineage(seeds_of(items, "item")), ["seed"])
-        .groupBy("doc", "item", "size")
-        .agg(F.sum("hits").alias("hits"))
-        .where(F.col("hits") * tiling.min_match / F.col("size") >= tiling.min_coverage)
-        .select("doc", "item")
-    )
+    candidates = cut_lineage(_candidate_pairs(texts, items, tiling))
     pairs = balanced_join(candidates, items.withColumnRenamed("text", "item_text"), ["item"])
     result = pa.schema({"doc": pa.int64(), "leak": LEAK})
 
@@ -220,20 +210,57 @@ def _join_on_seeds(docs: DataFrame, items: DataFrame, tiling: Tiling, column: st
     return rows.join(leaks, "doc", "left").select(whole.alias("row")).select("row.*")
 
 
+def _candidate_pairs(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each ``doc`` and ``item`` whose shared seeds could cover enough of the item.
+
+    A stock phrase would pair all its items with all its documents. Unless such phrases alone could
+    cover enough of an item, they are not joined, and every pair is granted the words under them.
+    """
+
+    def seeds_of(frame: DataFrame, owner: str, once: bool) -> DataFrame:
+        emit = partial(_seeds, owner=owner, min_match=tiling.min_match, once=once)
+        return frame.mapInArrow(emit, f"{owner} long, seed long, place long, size long")
+
+    item_seeds = cut_lineage(seeds_of(items, "item", once=False))
+    is_stock = (F.count_distinct("item") > STOCK_PHRASE_ITEMS).alias("stock")
+    phrases = cut_lineage(item_seeds.groupBy("seed").agg(is_stock).where("stock"))
+    marked = balanced_join(item_seeds, phrases, ["seed"], "left")
+    under = F.explode(F.sequence("place", F.col("place") + tiling.min_match - 1)).alias("word")
+    grants = (
+        marked.where("stock")
+        .select("item", "size", under)
+        .groupBy("item", "size")
+        .agg(F.count_distinct("word").alias("granted"))
+        .where(F.col("granted") / F.col("size") < tiling.min_coverage)
+    )
+    needed = marked.join(grants, ["item", "size"], "left").where("stock IS NULL OR granted IS NULL")
+
+    doc_seeds = cut_lineage(seeds_of(texts, "doc", once=True).select("doc", "seed"))
+    most_covered = F.col("count") * tiling.min_match + F.zeroifnull("granted")
+    return (
+        balanced_join(doc_seeds, cut_lineage(needed), ["seed"])
+        .groupBy("doc", "item", "size", "granted")
+        .count()
+        .where(most_covered / F.col("size") >= tiling.min_coverage)
+        .select("doc", "item")
+    )
+
+
 def _seeds(
-    batches: Iterator[pa.RecordBatch], owner: str, min_match: int
+    batches: Iterator[pa.RecordBatch], owner: str, min_match: int, once: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Each distinct seed of each text, with how often it occurs there and the text's words."""
+    """The seeds of each text, or with ``once`` its distinct ones, and its number of words."""
     for portion in portions(batches):
         words = _plain_words(portion["text"])
         runs = words.grams(min_match)
         order = np.lexsort([runs.hashes, runs.rows])
-        heads = np.flatnonzero(run_heads(runs.rows, hashes := runs.hashes[order]))
+        if once:
+            order = order[run_heads(runs.rows, runs.hashes[order])]
         yield pa.record_batch(
             {
-                owner: portion[owner].take(runs.rows[heads]),
-                "seed": hashes[heads].view(np.int64),
-                "hits": np.diff(heads, append=len(order)),
-                "size": words.counts[runs.rows[heads]],
+                owner: portion[owner].take(runs.rows[order]),
+                "seed": runs.hashes[order].view(np.int64),
+                "place": runs.positions[order],
+                "size": words.counts[runs.rows[order]],
             }
         )

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from sluiceway.llm.decontamination import drop_contaminated, find_leaks, greedy_tiles
+from sluiceway.llm.decontamination import Tiling, drop_contaminated, find_leaks, greedy_tiles
 from sluiceway.llm.queries import benchmark_contamination
 from sluiceway.llm.words import mix
 from tests.comparing import assert_rows, plan_of, rows_of, table_rows
@@ -63,6 +63,17 @@ def test_whole_reordered_and_partial_items_are_found(strained, broadcast_bytes):
     assert all(leaks == texts.get(doc_id, ([], []))[1] for doc_id, leaks in listed)
 
 
+@BOTH_WAYS
+def test_a_phrase_of_many_items_counts_towards_each(spark, broadcast_bytes):
+    draw = random.Random(3)
+    opening = prose(draw, 8)
+    items = [opening + prose(draw, 12) for _ in range(20)] + [opening + prose(draw, 2)]
+    texts = [opening, opening + ["and"] + items[5][12:16], items[5][12:16]]
+    docs, listed = (list(enumerate(map(" ".join, each))) for each in (texts, items))
+    found = find_leaks(documents(spark, docs), benchmark(spark, listed), Tiling(), broadcast_bytes)
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(0, [20]), (1, [5, 20]), (2, [])])
+
+
 def test_only_contaminated_rows_are_dropped_and_nothing_is_shuffled(spark):
     rows = odd_rows()
     docs = documents(spark, rows)
