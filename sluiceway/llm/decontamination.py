@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import portions, ranges, run_heads, spark_schema, text_function
@@ -42,21 +42,33 @@ WIDE_PUNCTUATION = r"[\xA0-\xA9\xAB-\xB1\xB7\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x
 TILE = pa.struct(dict.fromkeys(["item_word", "doc_word", "length"], pa.int32()))
 LEAK = pa.struct({"coverage": pa.float64(), "item_id": pa.int64(), "tiles": pa.list_(TILE)})
 
+Numbers = int | np.ndarray | Column
 Tile = tuple[int, int, int]
 Leak = tuple[float, int | None, list[Tile]]
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """An item has leaked if tiles of at least ``min_match`` words cover ``min_coverage`` of it."""
+    """An item has leaked if tiles of at least ``min_match`` words cover ``min_coverage`` of it.
+
+    So has an item with a single tile of ``long_match`` words, however long the rest of it is.
+    """
 
     min_match: int = 4
     min_coverage: float = 0.5
+    long_match: int = 13
 
     def leak(self, item_id: int | None, item: np.ndarray, doc: np.ndarray) -> Leak | None:
         tiles = greedy_tiles(item, doc, self.min_match)
-        coverage = sum(length for *_, length in tiles) / len(item)
-        return (coverage, item_id, tiles) if coverage >= self.min_coverage else None
+        lengths = [length for *_, length in tiles]
+        coverage = sum(lengths) / len(item)
+        has_leaked = coverage >= self.min_coverage or max(lengths, default=0) >= self.long_match
+        return (coverage, item_id, tiles) if has_leaked else None
+
+    def could_leak(self, size: Numbers, seeds: Numbers, granted: Numbers = 0) -> Numbers:
+        """Whether an item of ``size`` words may have leaked, given its shared seeds and words."""
+        could_cover = (seeds * self.min_match + granted) / size >= self.min_coverage
+        return could_cover | (seeds + self.min_match - 1 + granted >= self.long_match)
 
 
 def find_leaks(
@@ -184,7 +196,7 @@ class _SeedIndex:
         counts = np.searchsorted(self._seeds, self._seeds[firsts], "right") - firsts
         items, hits = np.unique(self._owners[ranges(firsts, counts)], return_counts=True)
         sizes = self._offsets[items + 1] - self._offsets[items]
-        return items[hits * self._tiling.min_match / sizes >= self._tiling.min_coverage]
+        return items[self._tiling.could_leak(sizes, hits)]
 
 
 def _join_on_seeds(docs: DataFrame, items: DataFrame, tiling: Tiling, column: str) -> DataFrame:
@@ -211,10 +223,10 @@ def _join_on_seeds(docs: DataFrame, items: DataFrame, tiling: Tiling, column: st
 
 
 def _candidate_pairs(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each ``doc`` and ``item`` whose shared seeds could cover enough of the item.
+    """Each ``doc`` and ``item`` whose shared seeds could amount to a leak.
 
     A stock phrase would pair all its items with all its documents. Unless such phrases alone could
-    cover enough of an item, they are not joined, and every pair is granted the words under them.
+    make an item leak, they are not joined, and every pair is granted the words under them.
     """
 
     def seeds_of(frame: DataFrame, owner: str, once: bool) -> DataFrame:
@@ -231,17 +243,16 @@ def _candidate_pairs(texts: DataFrame, items: DataFrame, tiling: Tiling) -> Data
         .select("item", "size", under)
         .groupBy("item", "size")
         .agg(F.count_distinct("word").alias("granted"))
-        .where(F.col("granted") / F.col("size") < tiling.min_coverage)
+        .where(~tiling.could_leak(F.col("size"), 0, F.col("granted")))
     )
     needed = marked.join(grants, ["item", "size"], "left").where("stock IS NULL OR granted IS NULL")
 
     doc_seeds = cut_lineage(seeds_of(texts, "doc", once=True).select("doc", "seed"))
-    most_covered = F.col("count") * tiling.min_match + F.zeroifnull("granted")
     return (
         balanced_join(doc_seeds, cut_lineage(needed), ["seed"])
         .groupBy("doc", "item", "size", "granted")
         .count()
-        .where(most_covered / F.col("size") >= tiling.min_coverage)
+        .where(tiling.could_leak(F.col("size"), F.col("count"), F.zeroifnull("granted")))
         .select("doc", "item")
     )
 

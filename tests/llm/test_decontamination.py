@@ -50,8 +50,9 @@ def test_whole_reordered_and_partial_items_are_found(strained, broadcast_bytes):
         1: ([f"“{word.title().replace('Ss', 'ß')}”," for word in item], [(1.0, 7, [(0, 0, 40)])]),
         2: (item[30:] + filler + item[:30], [(1.0, 7, [(0, 13, 30), (30, 0, 10)])]),
         3: (other + item[:20], [(0.5, 7, [(0, 8, 20)]), (1.0, None, [(0, 0, 8)])]),
-        4: (item[:19] * 3, []),
+        4: (item[:12] * 3 + item[20:27], []),
         5: (scraps, []),
+        6: (item[5:18], [(13 / 40, 7, [(5, 0, 13)])]),
     }
     rows = odd_rows(long_words=2_000) + [(n, " ".join(words)) for n, (words, _) in texts.items()]
     items = [(7, " ".join(item))] * 2 + [(None, " ".join(other)), (8, None), (9, ""), (10, "same")]

@@ -37,7 +37,7 @@ def write_corpus(folder, texts, good_ids, items):
     return str(folder)
 
 
-def test_each_stage_removes_or_changes_just_what_it_is_for(spark, tmp_path):
+def test_each_stage_removes_or_changes_just_what_it_is_for(spark, tmp_path, monkeypatch):
     draw = random.Random(1)
     vocabulary = prose(draw, 20)
     words = {n: draw.choices(vocabulary, k=300) for n in [*range(60), LEAK, PRIVATE]}
@@ -47,15 +47,20 @@ def test_each_stage_removes_or_changes_just_what_it_is_for(spark, tmp_path):
     texts = {doc_id: " ".join(own) for doc_id, own in words.items()}
     folder = write_corpus(tmp_path, texts, range(0, 60, 2), [" ".join(words[LEAK][100:140])])
 
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, gone in zip(STAGES, [[JUNK], [COPY, NEAR_COPY], [LEAK], []]):
-        docs = cut_lineage(STAGES[name](spark, docs, folder))
+    stored = []
+
+    def storing(rows):
+        stored.append(cut_lineage(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "cut_lineage", storing)
+    packed = corpus_pipeline.run(spark, folder)
+    for name, docs, gone in zip(STAGES, stored, [[JUNK], [COPY, NEAR_COPY], [LEAK], []]):
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in gone}
         if name == "personal_data":
             texts[PRIVATE] = texts[PRIVATE].replace("ann@mail.example", "<EMAIL>")
         assert sorted(rows_of(docs)) == sorted((n, text, len(text)) for n, text in texts.items())
 
-    packed = corpus_pipeline.run(spark, folder)
     pieces = rows_of(packed.select("doc_id", "piece", "start", "length", "ids"))
     assert sorted(pieces) == sorted(expected_pieces(list(texts.items()), 1024))
     assert sequences_of(packed, 1024)
