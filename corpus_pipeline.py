@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of an item of ``benchmark``, in any order.
+    """Drop documents that hold half of a ``benchmark`` item in any order, or 13 words in a row.
 
     Each row is judged by its text alone, and null and empty texts stay.
     """
