@@ -46,7 +46,10 @@ def check_partition_limit(session: SparkSession, statement: str, values: Mapping
 
 def _parse(session: SparkSession, statement: str, values: Mapping[str, Any]) -> JavaObject:
     sql, spark = session._jvm.org.apache.spark.sql, session._jsparkSession
-    literals = {name: spark.expression(F.lit(value)._jc) for name, value in values.items()}
+    # Planning a query of the values folds each into one literal, lists included.
+    folded = session.range(1).select(*map(F.lit, values.values()))._jdf.queryExecution()
+    columns = _items(folded.optimizedPlan().expressions()) if values else []
+    literals = {name: column.child() for name, column in zip(values, columns)}
     parameters = sql.catalyst.parser.NamedParameterContext(
         session._jvm.PythonUtils.toScalaMap(literals)
     )

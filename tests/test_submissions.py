@@ -29,6 +29,11 @@ def test_text_and_variables_reach_spark_unchanged(spark):
     assert_rows(result, [(value, "a\n${env:HOME}")])
 
 
+def test_a_variable_may_be_a_list_or_null(spark):
+    result = run_sql(spark, "SELECT array_contains(:ids, 2), :none", {"ids": [1, 2], "none": None})
+    assert result.collect() == [(True, None)]
+
+
 def test_variables_are_read_from_a_request():
     sent = '[{"name": "a", "value": "1"}, {"name": "b"}, {"name": "a", "value": "2"}]'
     assert parse_variables(sent) == {"a": "2", "b": None} and parse_variables(None) == {}
