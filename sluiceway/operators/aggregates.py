@@ -103,7 +103,7 @@ def condense_for_median(
         ranked.withColumn(value, stand_in)
         .groupBy(*cell, "total_weight", value)
         .agg(F.sum(weight).alias(weight))
-        .drop(window.slice)
+        .drop(*window.helpers)
     )
 
 

@@ -31,9 +31,6 @@ from sluiceway.operators.skew import (
 )
 from sluiceway.session import cut_and_measure, cut_in_two, unique_name
 
-# The slice of a key that is not cut.
-WHOLE = -1
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -61,33 +58,36 @@ class SlicedWindow:
 
     def __init__(self, sample_from: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys, self.order = list(keys), list(order)
-        self.slice = unique_name("_slice")
+        self.slice, self._hot = self.helpers = [unique_name("_slice"), unique_name("_hot")]
         self._cut_type = sample_from.select(*self.keys, *self.order).schema
         self._cuts = self._sample_cuts(sample_from)
-        self.partition_by = [*self.keys, self.slice] if self._cuts else self.keys
+        self.partition_by = [*self.keys, *self.helpers] if self._cuts else self.keys
 
     @property
     def has_hot_keys(self) -> bool:
         return bool(self._cuts)
 
     def in_hot_slice(self) -> Column:
-        return F.col(self.slice) != WHOLE
+        return F.col(self._hot)
 
     def with_slices(self, frame: DataFrame) -> DataFrame:
-        """Add the column ``self.slice``: the number of cuts before the row, or ``WHOLE``.
+        """Add the ``helpers``: the number of cuts before the row, and whether its key is hot.
 
-        A later filter on ``in_hot_slice`` reads only the stored hot rows.
+        The latter is a constant on each side of a union, so a later filter on ``in_hot_slice``
+        reads only the stored hot rows.
         """
         if self.slice in frame.columns:
             return frame
+        whole = {self.slice: F.lit(0), self._hot: F.lit(False)}
         if not self._cuts:
-            return frame.withColumn(self.slice, F.lit(WHOLE))
-        hot, others = cut_in_two(frame, has_fingerprint(self.keys, {key for key, _ in self._cuts}))
-        return others.withColumn(self.slice, F.lit(WHOLE)).union(self._numbered(hot))
+            return frame.withColumns(whole)
+        is_hot = has_fingerprint(self.keys, {key for key, _ in self._cuts})
+        hot, others = cut_in_two(self._numbered(frame, is_hot), is_hot)
+        return others.withColumns(whole).union(hot.withColumn(self._hot, F.lit(True)))
 
-    def _numbered(self, frame: DataFrame) -> DataFrame:
+    def _numbered(self, frame: DataFrame, is_hot: Column) -> DataFrame:
         """A binary search with one projection per level, so that it stays in generated code."""
-        position = F.struct(*self.keys, *self.order)
+        position = F.when(is_hot, F.struct(*self.keys, *self.order))
         frame = frame.withColumns({"_position": position, self.slice: F.lit(0)})
         index = F.col(self.slice)
         for level in reversed(range(len(self._cuts).bit_length())):
@@ -101,7 +101,7 @@ class SlicedWindow:
         """Add one column per measure. Calls can be chained without shuffling the rows again.
 
         With ``ties``, each run of rows that agree in that many leading order columns is a group
-        of its own. The result keeps the column ``self.slice``; drop it after the last call.
+        of its own. The result keeps the columns ``self.helpers``; drop them after the last call.
         """
         tied, order = self.order[:ties], self.order[ties:]
         cell = [*self.partition_by, *tied]

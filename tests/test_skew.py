@@ -69,7 +69,7 @@ def test_sliced_window_equals_a_plain_window(request, session_name):
         F.last(value, True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
         F.collect_list(F.struct(value)).over(ordered.rowsBetween(-6, 0))["value"],
     )
-    assert_rows(sliced.drop(window.slice), rows_of(plain))
+    assert_rows(sliced.drop(*window.helpers), rows_of(plain))
 
 
 def test_tiles_equal_ntile(spark):
