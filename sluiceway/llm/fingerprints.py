@@ -8,14 +8,18 @@ smallest hashes of the phrases, from which that similarity is estimated without
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.llm.batches import offsets_of, run_heads
+from sluiceway.llm.words import GOLDEN, RollingHash, mix
+
 SIGNATURE_HASHES = 256
-HASH_DIGITS = 8
 
 
 def add_fingerprints(docs: DataFrame, size: int = SIGNATURE_HASHES, **texts: str) -> DataFrame:
@@ -29,12 +33,13 @@ def add_fingerprints(docs: DataFrame, size: int = SIGNATURE_HASHES, **texts: str
 
     @F.arrow_udf("array<string>")
     def fingerprint(*columns: pa.Array) -> pa.Array:
+        parser = PhraseParser()
         known: dict[bytes, str] = {}
 
         def once(text: str) -> str:
             digest = xxhash.xxh3_128_digest(text.encode())
             if digest not in known:
-                known[digest] = _signature(phrases(text), size)
+                known[digest] = parser.parse(text).signature(size)
             return known[digest]
 
         rows = [[once(text.as_py() or "") for text in row] for row in zip(*columns)]
@@ -48,29 +53,50 @@ def likeness(first: Column, second: Column, size: int = SIGNATURE_HASHES) -> Col
     """The estimated Jaccard similarity of the phrase sets behind two fingerprints of ``size``.
 
     It is the share of the union's ``size`` smallest hashes that both have, which is exact for
-    short texts. Two empty texts have likeness 1.
+    short texts. Two empty texts have likeness 1, and a null fingerprint gives null.
+    """
+
+    def estimate(ours: pa.StringScalar, theirs: pa.StringScalar) -> float | None:
+        if not (ours.is_valid and theirs.is_valid):
+            return None
+        both = np.frombuffer(bytes.fromhex(ours.as_py() + theirs.as_py()), ">u4").astype(np.uint32)
+        both.sort()
+        holders = np.bincount(np.cumsum(run_heads(both)))[1 : size + 1]
+        return np.count_nonzero(holders > 1) / len(holders) if len(holders) else 1.0
+
+    @F.arrow_udf("double")
+    def compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(map(estimate, ours, theirs), pa.float64())
+
+    return compare(first, second)
+
+
+class PhraseParser:
+    """Holds the LZ78 dictionary of the text that it parsed last, as ``phrases`` in order.
+
+    A text that starts like that one, as its revisions do, takes over the phrases they share.
     """
-    ours, theirs = (
-        F.regexp_extract_all(one, F.lit(f".{{{HASH_DIGITS}}}"), 0) for one in (first, second)
-    )
-    smallest = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, size)
-    shared = F.array_intersect(smallest, F.array_intersect(ours, theirs))
-    return F.when(first == second, 1.0).otherwise(F.try_divide(F.size(shared), F.size(smallest)))
-
-
-def phrases(text: str) -> set[str]:
-    """The LZ78 dictionary of a text."""
-    dictionary: set[str] = set()
-    phrase = ""
-    for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
-    return dictionary
-
-
-def _signature(dictionary: set[str], size: int) -> str:
-    hashes = map(xxhash.xxh32_intdigest, map(str.encode, dictionary))
-    ordered = np.sort(np.fromiter(hashes, np.uint32, len(dictionary)))
-    return ordered[:size].astype(">u4").tobytes().hex()
+
+    def __init__(self) -> None:
+        self.phrases: dict[str, None] = {}
+        self._points, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def parse(self, text: str) -> PhraseParser:
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        differs = np.append(points[: len(self._points)] != self._points[: len(points)], True)
+        shared = np.searchsorted(self._offsets, differs.argmax(), "right") - 1
+        phrases, phrase = dict.fromkeys(islice(self.phrases, shared)), ""
+        for character in text[self._offsets[shared] :]:
+            phrase += character
+            if phrase not in phrases:
+                phrases[phrase] = None
+                phrase = ""
+        self.phrases, self._points = phrases, points
+        self._offsets = offsets_of(np.fromiter(map(len, phrases), np.int64, len(phrases)))
+        return self
+
+    def signature(self, size: int) -> str:
+        characters = RollingHash(mix(self._points + np.uint64(GOLDEN)))
+        hashes = mix(characters.at(self._offsets[:-1], np.diff(self._offsets))).astype(np.uint32)
+        hashes.sort()
+        return hashes[run_heads(hashes)][:size].astype(">u4").tobytes().hex()

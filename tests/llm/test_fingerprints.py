@@ -4,9 +4,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from sluiceway.llm.fingerprints import SIGNATURE_HASHES, add_fingerprints, likeness, phrases
+from sluiceway.llm.fingerprints import SIGNATURE_HASHES, PhraseParser, add_fingerprints, likeness
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.made_up import jumble
+
+
+def phrases(text):
+    return set(PhraseParser().parse(text).phrases)
 
 
 def test_each_phrase_is_the_shortest_new_one():
@@ -14,6 +19,13 @@ def test_each_phrase_is_the_shortest_new_one():
     assert phrases("aaaa") == {"a", "aa"} and phrases("") == set()
 
 
+def test_a_fingerprint_does_not_depend_on_the_text_parsed_before():
+    draw, parser, text = random.Random(1), PhraseParser(), ""
+    for _ in range(1000):
+        text = text[: draw.randint(0, 60)] + jumble(draw, list("ab\0🙂"), most=20)
+        assert parser.parse(text).signature(99) == PhraseParser().parse(text).signature(99)
+
+
 def test_likeness_estimates_the_similarity_of_the_dictionaries(spark):
     draw = random.Random(2)
     pairs = [("", ""), (None, ""), ("", "a"), ("abab", "abab"), ("abab", "abba")]
