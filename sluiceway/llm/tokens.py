@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sluiceway.llm.batches import offsets_of, pack, unpack
+from sluiceway.llm.batches import pack, unpack
 from sluiceway.llm.cluster import share
 
 # Larger portions repeat more of their words.
