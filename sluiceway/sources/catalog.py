@@ -152,7 +152,11 @@ def restate(rows: DataFrame, name: str, affected: DataFrame) -> None:
     restated = _gathered(_within(rows, touched).select(*table.columns), partition_by)
     restated.observe(written, filled).write.insertInto(name, overwrite=True)
     if unfilled := set(touched.collect()) - set(written.get["filled"]):
-        for values in unfilled & set(_within(listed_partitions(spark, name), touched).collect()):
+        listed = _within(listed_partitions(spark, name), touched)
+        stale = unfilled & set(listed.collect())
+        # Emptying cannot be undone, so the rows themselves must confirm it.
+        confirmed = listed.subtract(_as_stored(rows, partition_by).select(*partition_by))
+        for values in stale and stale & set(confirmed.collect()):
             _empty_partition(spark, name, values.asDict())
     spark.catalog.refreshTable(name)
 
