@@ -27,6 +27,9 @@ from sluiceway.session import cut_and_measure, cut_lineage, move_to, unique_name
 
 RECALL = 0.999
 
+# With the same type as when it is read back from Parquet, a key needs no cast and no new shuffle.
+ROW_KEY = "struct<nameless: boolean, doc_id: bigint, digest: binary>"
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -78,9 +81,7 @@ def _digest() -> Column:
 
 def _row_key(digest: Column) -> Column:
     """Equal only for repeated rows, and ordered by id with nulls last."""
-    doc_id = F.col("doc_id").cast("long")
-    nameless = doc_id.isNull().alias("nameless")
-    return F.struct(nameless, doc_id.alias("doc_id"), digest.alias("digest"))
+    return F.struct(F.isnull("doc_id"), "doc_id", digest).cast(ROW_KEY)
 
 
 def _candidates(

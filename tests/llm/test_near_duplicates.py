@@ -15,8 +15,8 @@ from sluiceway.llm.near_duplicates import drop_near_duplicates, similarity_class
 from sluiceway.llm.queries import near_duplicate_classes
 from sluiceway.llm.words import mix
 from sluiceway.operators.graphs import least_connected
-from sluiceway.session import cut_lineage
-from tests.comparing import assert_rows, rows_of, table_rows
+from sluiceway.session import child_session, cut_lineage
+from tests.comparing import assert_rows, plan_of, rows_of, table_rows
 from tests.llm.corpus import CLASHING_COLUMNS, documents, edited, odd_rows, prose, words_of
 
 
@@ -57,7 +57,9 @@ def test_classes_and_links_match_brute_force_when_buckets_and_blocks_are_tiny(st
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, tangled):
-    kept = rows_of(drop_near_duplicates(documents(spark, tangled), small_bucket=8))
+    session = child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(cut_lineage(documents(session, tangled)), small_bucket=8)
+    assert plan_of(kept).count(") Exchange") == 2
     classes = brute_force(tangled)
     heads = {row for row, (doc_id, class_id, _) in zip(tangled, classes) if doc_id == class_id}
     assert_rows(kept, [(*row, *CLASHING_COLUMNS) for row in heads])
