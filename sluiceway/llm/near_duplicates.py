@@ -37,7 +37,7 @@ def similarity_classes(
     recall: float = RECALL,
     small_bucket: int = chosen_paths.SMALL_BUCKET,
 ) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` of every row with a ``doc_id`` and a ``text``.
+    """``doc_id``, ``class_id`` and ``n_links`` of every row, judged by its ``text``.
 
     ``class_id`` is the smallest id in the class, and ``n_links`` counts the other rows that are
     similar enough to this one, exact copies included. ``small_bucket`` is the number of texts that
