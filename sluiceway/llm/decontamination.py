@@ -4,7 +4,8 @@ Texts are compared as lower-case words without punctuation. A seed is a run of `
 that a document shares with an item, and a pair is looked at only if its seeds touch enough of the
 item. Tiling then marks the longest common run of unmarked words, again and again, down to
 ``min_match`` words. Tiles may lie in any order and anywhere in the document, so an item is found
-even if its passages were shuffled or spread out.
+even if its passages were shuffled or spread out. Only the words under an item's seeds are tiled, so
+a page that copies a whole benchmark is not read again for each of its items.
 
 A benchmark within ``broadcast_bytes`` is broadcast as a seed index, and the corpus is scanned once
 without a shuffle. A larger one is joined with the corpus on the seeds. Both give the same result.
@@ -13,7 +14,7 @@ without a shuffle. A larger one is joined with the corpus on the seeds. Both giv
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,9 +34,15 @@ from sluiceway.session import cut_lineage, unique_name
 BROADCAST_BYTES = 16 << 20
 FILTER_BITS = 22
 
+# A benchmark that is joined reaches a document in bundles of at most about this much text.
+BUNDLE_BYTES = 8 << 20
+
 # A seed in more items than this is a stock phrase, which the join leaves out where it can.
 STOCK_PHRASE_ITEMS = 16
 
+# Stands in for the hashes of the words that an excerpt leaves out.
+ELLIPSIS = 0
+
 # Punctuation and spaces beyond ASCII: of Latin-1, the general block and the CJK block.
 WIDE_PUNCTUATION = r"[\xA0-\xA9\xAB-\xB1\xB7\xBB\xBF\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
@@ -58,12 +65,16 @@ class Tiling:
     min_coverage: float = 0.5
     long_match: int = 13
 
-    def leak(self, item_id: int | None, item: np.ndarray, doc: np.ndarray) -> Leak | None:
-        tiles = greedy_tiles(item, doc, self.min_match)
-        lengths = [length for *_, length in tiles]
-        coverage = sum(lengths) / len(item)
-        has_leaked = coverage >= self.min_coverage or max(lengths, default=0) >= self.long_match
-        return (coverage, item_id, tiles) if has_leaked else None
+    def leaks(self, items: Iterable[tuple[int | None, np.ndarray]], doc: np.ndarray) -> list[Leak]:
+        """Those of the items, each an id and its word hashes, that have leaked into ``doc``."""
+        text, found = SeededText(doc, self.min_match), []
+        for item_id, item in items:
+            tiles = text.tiles(item)
+            lengths = [length for *_, length in tiles]
+            coverage = sum(lengths) / len(item)
+            if coverage >= self.min_coverage or max(lengths, default=0) >= self.long_match:
+                found.append((coverage, item_id, tiles))
+        return found
 
     def could_leak(self, size: Numbers, seeds: Numbers, granted: Numbers = 0) -> Numbers:
         """Whether an item of ``size`` words may have leaked, given its shared seeds and words."""
@@ -88,7 +99,7 @@ def find_leaks(
     items = items.where(F.length("text") > 0).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     if size > broadcast_bytes:
-        return _join_on_seeds(docs, items, tiling, column)
+        return _join_on_seeds(docs, items, -(-size // BUNDLE_BYTES), tiling, column)
     index = share(docs.sparkSession, _SeedIndex(items.toArrow(), tiling))
     leaks = text_function(lambda texts: index.value.leaks(texts), pa.list_(LEAK))("text")
     return docs.withColumn(column, F.sort_array(leaks))
@@ -136,6 +147,42 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile
     return tiles
 
 
+class SeededText:
+    """A document's word hashes with its seeds in sorted order, to be tiled with many items."""
+
+    def __init__(self, words: np.ndarray, min_match: int) -> None:
+        self._words, self._min_match, self._runs = words, min_match, RollingHash(words)
+        seeds = self._runs.at(np.arange(len(words) - min_match + 1), min_match)
+        self._places = np.argsort(seeds, kind="stable")
+        self._seeds = seeds[self._places]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """``greedy_tiles`` of the whole text, found in an excerpt of the words that can match."""
+        starts = self._shared_seeds(item)
+        under = np.unique(np.add.outer(starts, np.arange(self._min_match)))
+        places = np.union1d(under, under + 1)
+        excerpt = np.full(len(places), ELLIPSIS, np.uint64)
+        excerpt[np.searchsorted(places, under)] = self._words[under]
+        found = greedy_tiles(item, excerpt, self._min_match)
+        return [(start, int(places[place]), length) for start, place, length in found]
+
+    def _shared_seeds(self, item: np.ndarray) -> np.ndarray:
+        """Where the item's seeds stand; if it stands here whole, only those of its first copy."""
+        runs, offsets = RollingHash(item), np.arange(len(item) - self._min_match + 1)
+        if not len(offsets):
+            return offsets
+        seeds = runs.at(offsets, self._min_match)
+        firsts, stops = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        rarest = np.argmin(stops - firsts)
+        origins = self._places[firsts[rarest] : stops[rarest]] - rarest
+        origins = origins[(origins >= 0) & (origins + len(item) <= len(self._words))]
+        copies = origins[self._runs.at(origins, len(item)) == runs.at(offsets[:1], len(item))]
+        if len(copies):
+            return copies[0] + offsets
+        _, distinct = np.unique(seeds, return_index=True)
+        return self._places[ranges(firsts[distinct], (stops - firsts)[distinct])]
+
+
 class _Unmarked:
     """The words of one text that no tile covers yet."""
 
@@ -185,12 +232,13 @@ class _SeedIndex:
         heads = np.flatnonzero(run_heads(rows))
         found: list[list[Leak]] = [[] for _ in range(len(texts))]
         for row, seeds in zip(rows[heads], np.split(firsts, heads[1:])):
-            for item in self._candidates(np.unique(seeds)):
-                item_words = self._words[self._offsets[item] : self._offsets[item + 1]]
-                if leak := self._tiling.leak(self._item_ids[item], item_words, words.of(row)):
-                    found[row].append(leak)
+            if len(items := self._candidates(np.unique(seeds))):
+                found[row] = self._tiling.leaks(map(self._item, items), words.of(row))
         return pa.array(found, pa.list_(LEAK))
 
+    def _item(self, item: int) -> tuple[int | None, np.ndarray]:
+        return self._item_ids[item], self._words[self._offsets[item] : self._offsets[item + 1]]
+
     def _candidates(self, firsts: np.ndarray) -> np.ndarray:
         """The items of which these seeds could cover enough."""
         counts = np.searchsorted(self._seeds, self._seeds[firsts], "right") - firsts
@@ -199,25 +247,34 @@ class _SeedIndex:
         return items[self._tiling.could_leak(sizes, hits)]
 
 
-def _join_on_seeds(docs: DataFrame, items: DataFrame, tiling: Tiling, column: str) -> DataFrame:
+def _join_on_seeds(
+    docs: DataFrame, items: DataFrame, n_bundles: int, tiling: Tiling, column: str
+) -> DataFrame:
     # Stored numbers tell rows apart even where ids are null or repeated.
     number = F.monotonically_increasing_id()
     rows = cut_lineage(docs.select(F.struct("*").alias("row"), number.alias("doc")))
     texts = rows.select("doc", F.make_valid_utf8("row.text").alias("text"))
     items = cut_lineage(items.withColumn("item", number))
     candidates = cut_lineage(_candidate_pairs(texts, items, tiling))
-    pairs = balanced_join(candidates, items.withColumnRenamed("text", "item_text"), ["item"])
-    result = pa.schema({"doc": pa.int64(), "leak": LEAK})
+    bundles = (
+        balanced_join(candidates, items, ["item"])
+        .groupBy("doc", F.pmod(F.xxhash64("item"), F.lit(n_bundles)).alias("bundle"))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    )
+    result = pa.schema({"doc": pa.int64(), "leaks": pa.list_(LEAK)})
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
-            ours, theirs = _plain_words(portion["item_text"]), _plain_words(portion["text"])
-            ids = enumerate(portion["item_id"].to_pylist())
-            found = [tiling.leak(item_id, ours.of(row), theirs.of(row)) for row, item_id in ids]
-            yield pa.record_batch([portion["doc"], pa.array(found, LEAK)], schema=result)
-
-    tiled = pairs.join(texts, "doc").mapInArrow(tile, spark_schema(result))
-    leaks = tiled.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+            words, found = _plain_words(portion["text"]), []
+            for row, bundle in enumerate(portion["items"]):
+                ids, item_texts = bundle.values.flatten()
+                item_words = map(_plain_words(item_texts).of, range(len(ids)))
+                found.append(tiling.leaks(zip(ids.to_pylist(), item_words), words.of(row)))
+            yield pa.record_batch([portion["doc"], pa.array(found, pa.list_(LEAK))], schema=result)
+
+    tiled = bundles.join(texts, "doc").mapInArrow(tile, spark_schema(result))
+    merged = F.sort_array(F.flatten(F.collect_list("leaks")))
+    leaks = tiled.groupBy("doc").agg(merged.alias("leaks"))
     whole = F.col("row").withField(column, F.coalesce("leaks", F.array()))
     return rows.join(leaks, "doc", "left").select(whole.alias("row")).select("row.*")
 

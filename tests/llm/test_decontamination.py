@@ -7,7 +7,14 @@ from itertools import product
 import numpy as np
 import pytest
 
-from sluiceway.llm.decontamination import Tiling, drop_contaminated, find_leaks, greedy_tiles
+from sluiceway.llm import decontamination
+from sluiceway.llm.decontamination import (
+    SeededText,
+    Tiling,
+    drop_contaminated,
+    find_leaks,
+    greedy_tiles,
+)
 from sluiceway.llm.queries import benchmark_contamination
 from sluiceway.llm.words import mix
 from tests.comparing import assert_rows, plan_of, rows_of, table_rows
@@ -40,6 +47,41 @@ def test_tiles_are_those_of_the_plain_greedy_algorithm():
         assert greedy_tiles(*hashed, min_match) == brute_force_tiles(item, doc, min_match)
 
 
+def test_an_excerpt_gives_the_tiles_of_the_whole_text():
+    draw = random.Random(4)
+    for _ in range(1500):
+        alphabet, min_match = range(1, draw.randint(2, 7)), draw.randint(1, 4)
+        item, doc = (draw.choices(alphabet, k=draw.randint(0, most)) for most in (14, 50))
+        ours, theirs = (mix(np.array(one, np.uint64)) for one in (item, doc))
+        assert SeededText(theirs, min_match).tiles(ours) == brute_force_tiles(item, doc, min_match)
+
+
+@pytest.mark.parametrize("opening_words, turn", [(6, 0), (0, 15)], ids=["whole", "reordered"])
+def test_a_copy_of_the_benchmark_is_not_read_again_for_each_item(monkeypatch, opening_words, turn):
+    tiled_words = []
+
+    def counting(item, doc, min_match):
+        tiled_words.append(len(doc))
+        return greedy_tiles(item, doc, min_match)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", counting)
+    items = mix(np.arange(1, 300 * 40 + 1, dtype=np.uint64)).reshape(300, 40)
+    items[:, :opening_words] = items[0, :opening_words]
+    page = np.roll(items, turn, axis=1).ravel()
+    leaks = Tiling().leaks(enumerate(items), page)
+    assert [leak[:2] for leak in leaks] == [(1.0, item_id) for item_id in range(len(items))]
+    assert sum(tiled_words) < 2 * len(page)
+
+
+def test_the_leaks_of_several_bundles_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BUNDLE_BYTES", 500)
+    draw = random.Random(5)
+    items = [(item_id, " ".join(prose(draw, 20))) for item_id in range(30)]
+    docs = documents(spark, [(0, " ".join(text for _, text in items)), (1, items[3][1]), (2, "")])
+    found = find_leaks(docs, benchmark(spark, items), broadcast_bytes=0)
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(0, list(range(30))), (1, [3]), (2, [])])
+
+
 @BOTH_WAYS
 def test_whole_reordered_and_partial_items_are_found(strained, broadcast_bytes):
     draw = random.Random(2)
