@@ -16,7 +16,9 @@ the test beside them. A match that fails is skipped whole.
 
 The other kinds add to those. ``number`` is a card or phone number that runs into other digits,
 ``url`` an address that names or logs in a person, ``account`` an announced bank, customer or
-social security number, and ``secret`` a password or key.
+social security number, and ``secret`` a password or key. ``mailbox`` is an e-mail address that the
+base pattern misses or cuts short: one with accented, Greek or Cyrillic letters, or one that is
+spelled out as ``name [at] host [dot] org``.
 """
 
 from __future__ import annotations
@@ -34,21 +36,29 @@ from pyspark.sql import functions as F
 from sluiceway.llm.batches import text_function
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "number", "url", "account", "secret")
+KINDS = (*BASE_KINDS, "number", "url", "account", "secret", "mailbox")
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 # Anchors. Schemes and cues are found in lower case, in upper case and capitalised.
+SPELLED_AT_SIGNS = ("[at]", "(at)", "{at}")
 SCHEMES = ("://", "mailto:", "tel:")
 ACCOUNT_CUES = ("account", "acct", "iban", "ssn", "passport", "customer")
 SECRET_CUES = ("password", "passwd", "pwd", "secret", "token", "api_key", "api-key", "apikey")
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_")
 
 MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
+# The letters from Latin-1 up to Cyrillic. Scripts without spaces give an address no boundary.
+WIDE_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x530))))
+WIDE_MAILBOX_CHARACTERS = MAILBOX_CHARACTERS | frozenset(WIDE_LETTERS)
 SCHEME_CHARACTERS = frozenset(string.ascii_letters + string.digits + "+")
 
 # What may follow an anchor. Each pattern is tried at one position only.
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+WIDE_DOMAIN = re.compile(
+    rf"(?:[A-Za-z0-9{WIDE_LETTERS}-]++(?:\.| ?[\[({{](?i:dot)[\])}}] ?))+"
+    rf"[A-Za-z{WIDE_LETTERS}]{{2,}}+"
+)
 DIGITS = re.compile(r"[0-9]+")
 DOTTED_NUMBER = re.compile(r"[0-9]++(?:\.[0-9]++){0,3}")
 GROUPED_NUMBER = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
@@ -60,15 +70,18 @@ PERSONAL_ADDRESS = re.compile(
     re.IGNORECASE,
 )
 ANNOUNCED_ACCOUNT = re.compile(
-    r"(?i:[ _-]?(?:number|no\.?|nr\.?|id))? ?[:#=]? ?(?P<value>"
+    r"(?i:[ _-]?(?:number|no\.?|nr\.?|id)(?: is)?)? ?[:#=]? ?(?P<value>"
     r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
     r"|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{0,2}[0-9]{6,17})\b"
 )
 ASSIGNED_SECRET = re.compile(
     r"""["']?(?: ?= ?|: ?(?=["']|[^\s0-9]{0,64}[0-9]))["']?([^\s"']{6,})"""
 )
+IBAN_GROUP = re.compile(r"[A-Z0-9]+")
 KEY_BODY = re.compile(r"(?<=IA)[A-Z0-9]{16}\b|(?<=[_-])[A-Za-z0-9-]{20,}")
 
+SHORTEST_IBAN = 15
+
 Span = tuple[str, int, int]
 
 # A parser gets the text, the anchor's start and end, and the position up to which it has read
@@ -109,7 +122,8 @@ def _anchors() -> ahocorasick.Automaton:
 
     automaton = ahocorasick.Automaton()
     for anchors, parsers in [
-        ("@", (_email,)),
+        ("@", (_email, _wide_mailbox)),
+        (spellings(SPELLED_AT_SIGNS), (_spelled_mailbox,)),
         ("+", (_phone,)),
         (string.digits, (_ip, _card)),
         (spellings(SCHEMES), (_url,)),
@@ -157,6 +171,25 @@ def _email(text: str, at: int, after: int, floor: int) -> tuple[list[Span], int]
     return [("email", start, domain.end())], domain.end()
 
 
+def _wide_mailbox(text: str, at: int, after: int, floor: int) -> tuple[list[Span], int]:
+    def is_plain(start: int, end: int) -> bool:
+        return text[start:at].isascii() and bool(DOMAIN.fullmatch(text, after, end))
+
+    spans, read = _mailbox(text, at, after, floor)
+    return [span for span in spans if not is_plain(*span[1:])], read
+
+
+def _spelled_mailbox(text: str, at: int, after: int, floor: int) -> tuple[list[Span], int]:
+    space_before, space_after = text.endswith(" ", 0, at), text.startswith(" ", after)
+    return _mailbox(text, at - space_before, after + space_after, floor)
+
+
+def _mailbox(text: str, at: int, after: int, floor: int) -> tuple[list[Span], int]:
+    start = _back_over(WIDE_MAILBOX_CHARACTERS, text, at, floor)
+    domain = start < at and WIDE_DOMAIN.match(text, after)
+    return ([("mailbox", start, domain.end())], domain.end()) if domain else ([], after)
+
+
 def _ip(text: str, start: int, _after: int, _floor: int) -> tuple[list[Span], int]:
     number = DOTTED_NUMBER.match(text, start)
     parts = [part.lstrip("0").zfill(3) for part in number[0].split(".")]
@@ -216,13 +249,19 @@ def _url(text: str, at: int, after: int, floor: int) -> tuple[list[Span], int]:
 
 def _account(text: str, start: int, after: int, _floor: int) -> tuple[list[Span], int]:
     found = not text[start - 1 : start].isalpha() and ANNOUNCED_ACCOUNT.match(text, after)
-    if not found or (found["iban"] and not _is_iban(found["iban"].replace(" ", ""))):
+    if not found:
         return [], after
-    return [("account", *found.span("value"))], found.end()
+    first, ends = found.start("value"), [found.end()]
+    if found["iban"]:
+        # A following word such as BIC looks like one more group, so the checksum finds the end.
+        stops = (group.end() for group in IBAN_GROUP.finditer(text, first, found.end()))
+        ends = [stop for stop in stops if _is_iban(text[first:stop].replace(" ", ""))]
+    return ([("account", first, ends[-1])], ends[-1]) if ends else ([], after)
 
 
 def _is_iban(code: str) -> bool:
-    return int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1
+    number = "".join(str(int(character, 36)) for character in code[4:] + code[:4])
+    return len(code) >= SHORTEST_IBAN and int(number) % 97 == 1
 
 
 def _assigned_secret(text: str, _start: int, after: int, _floor: int) -> tuple[list[Span], int]:
