@@ -17,6 +17,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether ``frame`` only filters and projects files, with the same result each time."""
+    plan = source = frame._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    return plan.deterministic() and source.children().isEmpty() and bool(frame.inputFiles())
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jconf.autoBroadcastJoinThreshold()

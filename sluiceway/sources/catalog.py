@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from sluiceway.functions.text import empty_to_null
 from sluiceway.operators.joins import balanced_join
-from sluiceway.operators.sizing import task_bytes
+from sluiceway.operators.sizing import is_plain_scan, task_bytes
 from sluiceway.session import child_session, cut_lineage, move_to, scratch_folder, unique_name
 from sluiceway.sources.paths import SharedPath
 
@@ -128,7 +128,7 @@ def insert(
 def refresh_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create a table or overwrite the partitions in ``frame``, and read back just those."""
     spark = frame.sparkSession
-    # Counting the partitions and writing them both read the rows, so those are computed first.
+    # The rows are read again after the write, which may have changed what they derive from.
     rows = cut_lineage(frame) if partition_by else frame
     if spark.catalog.tableExists(name):
         insert(rows, name, overwrite=True)
@@ -276,8 +276,10 @@ def _within(rows: DataFrame, partitions: DataFrame) -> DataFrame:
 def _arranged(frame: DataFrame, partition_by: Sequence[str], max_partitions: int) -> DataFrame:
     if not partition_by:
         return frame
-    check_partition_count(frame, partition_by, max_partitions)
-    return _gathered(_as_stored(frame, partition_by), partition_by, max_partitions)
+    # Counting the partitions and writing them both read the rows, so derived ones are stored first.
+    rows = frame if is_plain_scan(frame) else cut_lineage(frame)
+    check_partition_count(rows, partition_by, max_partitions)
+    return _gathered(_as_stored(rows, partition_by), partition_by, max_partitions)
 
 
 def _gathered(

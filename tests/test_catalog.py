@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sluiceway.jobs import matching, warehouse
+from sluiceway.operators.sizing import is_plain_scan
+from sluiceway.session import cut_lineage
 from sluiceway.sources import catalog
 from sluiceway.sources.buckets import HOT
 from tests.comparing import assert_matches_sql, assert_rows, data_files, plan_of
@@ -37,6 +39,27 @@ def test_overwrite_replaces_only_the_partitions_written(spark, table, frame, tmp
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
 
 
+def test_derived_rows_are_computed_once_for_the_count_and_the_write(spark, table, frame):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        calls.add(1)
+        return value
+
+    catalog.create_table(frame([]), table, ["p"])
+    catalog.insert(frame(FIRST).select(F.lit(None).alias("v"), counted("p").alias("p")), table)
+    assert calls.value == len(FIRST)
+    assert_rows(spark.table(table), [(None, "a"), (None, "b")])
+
+
+def test_only_repeatable_scans_of_files_are_read_twice(frame):
+    stored = cut_lineage(frame(FIRST))
+    assert is_plain_scan(stored.where("v > 1").withColumn("p", F.upper("p")))
+    derived = [stored.distinct(), stored.join(stored, "p"), stored.withColumn("v", F.rand())]
+    assert not any(map(is_plain_scan, derived))
+
+
 def test_a_folder_is_overwritten_in_the_same_way(spark, frame, tmp_path):
     catalog.insert_into_folder(frame(FIRST), str(tmp_path), ["p"])
     catalog.insert_into_folder(frame(SECOND), str(tmp_path), ["p"], overwrite=True)
