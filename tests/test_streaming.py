@@ -12,7 +12,7 @@ from sluiceway.jobs import streams
 from sluiceway.session import child_session
 from sluiceway.sources.upserts import KeyedTable
 from sluiceway.streaming.event_time import closed_windows, join_within
-from sluiceway.streaming.runner import StreamJob
+from sluiceway.streaming.runner import Replay, StreamJob
 from sluiceway.streaming.sinks import Append, Publish
 from sluiceway.streaming.state import FoldRule, PythonRule, track_state
 from tests.comparing import assert_matches_sql, assert_rows, table_rows
@@ -41,6 +41,14 @@ def rows_in_state(query):
     return query.lastProgress.stateOperators[0].numRowsTotal
 
 
+@pytest.mark.parametrize("batch_bytes, batches", [(None, 1), (1, 3)])
+def test_a_backlog_is_cut_into_batches_and_still_read_whole(spark, tmp_path, batch_bytes, batches):
+    replay = Replay(spark, "backlog", str(tmp_path))
+    backlog = replay.stream([spark.range(0, 30, numPartitions=3)], ["id"], batch_bytes)
+    assert_rows(replay.run(Append(backlog)), [(n,) for n in range(30)])
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == batches
+
+
 def test_closed_windows_drop_late_rows_and_hold_no_state(job):
     events, length = Inbox(job, "events", "at timestamp_ntz"), 10 * MINUTE
     sink = Append(closed_windows(events.stream, "at", length, [F.count("*").alias("n")], length))
