@@ -86,7 +86,7 @@ def side_by_side(request):
 
     def run(check):
         selected = (item for item in request.session.items if item.module is request.module)
-        cases = [item.callspec.params for item in selected]
+        cases = [item.callspec.params for item in selected if "side_by_side" in item.fixturenames]
         with ThreadPoolExecutor(max_workers=4) as pool:
             return {tuple(case.values()): pool.submit(check, **case) for case in cases}
 
