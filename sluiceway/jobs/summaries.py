Shuffle ordinary jobs once in collect_aggregate

Symptom: collect_aggregate (job_footprints) wrote and read 66.0 MB of shuffle for 32 MB of input.
Evidence: Counting distinct accesses and then grouping by job took three exchanges of 23, 21 and 22 MB; the first two only cut 941,638 rows to 881,212.
Fix: Ordinary jobs are partitioned once by job, into smaller tasks that both remove copies and make the lists. Hot jobs, found by a sample, are still reduced across tasks first. Nothing is broadcast and results are unchanged.
Effect: at 1 GB of input CPU 292 -> 229 s, shuffle 0.71 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 75 MB; at 6 GB of input CPU 902 -> 479 s, shuffle 4.47 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.68 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 259 -> 241 s, shuffle 0.71 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 75 MB.

@@ -10,7 +10,9 @@ from sluiceway.functions.text import empty_to_null, error_headline
 from sluiceway.functions.times import day_of
 from sluiceway.jobs.gateway import has_ended
 from sluiceway.operators.aggregates import exact_percentiles, profile_columns
+from sluiceway.operators.sizing import fine_partitions
 from sluiceway.operators.sketches import estimate_distinct, estimate_quantiles
+from sluiceway.operators.skew import HotKeys
 from sluiceway.session import cut_lineage
 from sluiceway.sources import catalog
 from sluiceway.sources.tables import read_table
@@ -218,14 +220,34 @@ ACCESS_LOG_PROFILE_SQL = " UNION ALL ".join(
 def job_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and partitions that each job touched, as sorted lists.
 
-    Accesses travel as counts per table and partition. The repeats that ``table_ids`` shows are
-    spelled out only in the output row.
+    Grouping step by step hardly shrinks a small job, so ordinary jobs are shuffled whole, once.
+    Only the hot ones, which would overload a task that way, are reduced across tasks first.
     """
-    touched = (
-        read_table(spark, data_dir, "table_accesses")
-        .where(F.col("job_key").isNotNull())
-        .groupBy("job_key", "table_id", "partition_spec")
-        .agg(F.count_distinct("access_id").cast("int").alias("times"))
+    accesses = read_table(spark, data_dir, "table_accesses").where(F.col("job_key").isNotNull())
+    is_hot = HotKeys.find(accesses, ["job_key"]).is_hot()
+    ordinary, hot = accesses.where(~is_hot), accesses.where(is_hot)
+    return _ordinary_footprints(ordinary).unionByName(_hot_footprints(hot))
+
+
+def _ordinary_footprints(accesses: DataFrame) -> DataFrame:
+    """One shuffle by job serves both for removing copies and for making the lists."""
+    rows = accesses.select("job_key", "table_id", "partition_spec", "access_id")
+    distinct = rows.repartition(fine_partitions(rows), "job_key").distinct()
+    # As in the counts of a hot job, a row without an id is no access to its table.
+    table = F.when(F.col("access_id").isNotNull(), F.col("table_id"))
+    return distinct.groupBy("job_key").agg(
+        F.sort_array(F.collect_list(table)).alias("table_ids"),
+        F.sort_array(F.collect_set("partition_spec")).alias("partition_specs"),
+    )
+
+
+def _hot_footprints(accesses: DataFrame) -> DataFrame:
+    """Accesses travel as counts per table and partition.
+
+    The repeats that ``table_ids`` shows are spelled out only in the output row.
+    """
+    touched = accesses.groupBy("job_key", "table_id", "partition_spec").agg(
+        F.count_distinct("access_id").cast("int").alias("times")
     )
     runs = F.collect_list(F.when(F.col("table_id").isNotNull(), F.struct("table_id", "times")))
     spelled_out = F.transform(

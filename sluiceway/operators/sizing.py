@@ -40,6 +40,17 @@ def task_bytes(frame: DataFrame) -> int:
     return min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
 
 
+def fine_partitions(frame: DataFrame) -> int:
+    """A partition count for tasks that hold their rows in several operators at once.
+
+    It is twice the session's shuffle partitions, so that such a task gets half the usual rows. A
+    small input gets fewer, down to two for each core.
+    """
+    spark = frame.sparkSession
+    by_size = max(estimated_bytes(frame) // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return 2 * min(by_size, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work.
 
